@@ -1,0 +1,50 @@
+"""Joining and partitioning helpers that keep hot keys from landing in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
+
+
+def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join a possibly skewed table to a lookup table, leaving Spark to broadcast by size or to split hot keys.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a
+    shuffle. A lookup table that was just aggregated by the join key would be joined in place and so
+    prevent that. ``coalesce`` to more partitions than it has moves no row, but makes Spark forget how
+    the table is partitioned.
+    """
+    condition = on if isinstance(on, Column) else list(on)
+    return facts.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), condition, how)
+
+
+def mark_listed(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag that says whether a row's key occurs in another table. A null key never does."""
+    listed = table.select(key).distinct().withColumn(name, F.lit(True))
+    return look_up(rows, listed, [key]).withColumn(name, F.col(name).isNotNull())
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """Combine one-row frames with distinct column names into one row."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first rows of each group, with their ``rank`` from 1.
+
+    Spark applies such a limit within every task before it shuffles, so a hot group costs no more than others.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Repartition a scan too small to occupy every core before costly per-row work. Large scans are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -1,0 +1,97 @@
+"""Merging batches into a partitioned Parquet table so that a stopped merge loses and doubles nothing."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stopclock.operators.joins import look_up
+from stopclock.sources import storage
+
+Combine = Callable[[DataFrame], DataFrame]
+
+DEFAULT_BUCKETS = 8
+
+
+def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """A partition column, ``bucket``, for tables whose keys have no natural one such as a date."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A plain Parquet table in ``<folder>/rows`` that one writer updates batch by batch.
+
+    A merge reads and rewrites only the partitions that its batch touches. It stages their new content in
+    full, notes that it has, and then overwrites them. Whatever was interrupted, the next merge can therefore
+    either start afresh or repeat the overwrite. Batches are named, and one already applied is skipped.
+
+    Attributes:
+        folder: Where the table and its bookkeeping are kept.
+        keys: The columns by which new rows meet stored ones.
+        partition_column: A non-null column of few values that is the same for all rows of a key.
+    """
+
+    folder: str
+    keys: Sequence[str]
+    partition_column: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows. Raises ``FileNotFoundError`` before the first merge."""
+        description = storage.read_json(spark, storage.require(spark, f"{self.folder}/table.json", "Table"))
+        return spark.read.schema(StructType.fromJson(description["schema"])).parquet(f"{self.folder}/rows")
+
+    def merge(self, batch: str | int, changes: DataFrame, combine: Combine | None = None) -> None:
+        """Apply a batch once.
+
+        ``combine`` gets the changes together with the stored rows of the same keys, and returns the rows that
+        replace both. Without it, the changes themselves replace the stored rows.
+        """
+        spark, batch = changes.sparkSession, str(batch)
+        description = storage.read_marker(spark, f"{self.folder}/table.json")
+        if description is None:
+            self._create(batch, combine(changes) if combine else changes)
+            return
+        self._publish_staged(spark)
+        if batch == description["first_batch"] or storage.exists(spark, self._receipt(batch)):
+            return
+        staging = f"staging-{uuid.uuid4().hex}"
+        with storage.scratch_scope(spark):
+            storage.save_table(self._clustered(self._merged_partitions(changes, combine)), f"{self.folder}/{staging}")
+        storage.write_json(spark, f"{self.folder}/staged.json", {"batch": batch, "staging": staging})
+        self._publish_staged(spark)
+        storage.remove_own(spark, f"{self.folder}/{staging}")
+
+    def _create(self, batch: str, rows: DataFrame) -> None:
+        storage.save_table(self._clustered(rows), f"{self.folder}/rows", self.partition_column)
+        description = {"first_batch": batch, "schema": rows.schema.jsonValue()}
+        storage.write_json(rows.sparkSession, f"{self.folder}/table.json", description)
+
+    def _merged_partitions(self, changes: DataFrame, combine: Combine | None) -> DataFrame:
+        changes = storage.materialize(changes, "changes")
+        touched = [value for (value,) in changes.select(self.partition_column).distinct().collect()]
+        stored = self.read(changes.sparkSession).where(F.col(self.partition_column).isin(touched))
+        changed_keys = changes.select(*self.keys).distinct()
+        if combine:
+            affected = look_up(stored, changed_keys, self.keys, "left_semi")
+            changes = combine(affected.unionByName(changes, allowMissingColumns=True))
+        return look_up(stored, changed_keys, self.keys, "left_anti").unionByName(changes)
+
+    def _publish_staged(self, spark: SparkSession) -> None:
+        staged = storage.read_marker(spark, f"{self.folder}/staged.json")
+        if staged and not storage.exists(spark, self._receipt(staged["batch"])):
+            rows = spark.read.parquet(f"{self.folder}/{staged['staging']}")
+            storage.save_partitions(rows, f"{self.folder}/rows", self.partition_column)
+            storage.write_json(spark, self._receipt(staged["batch"]), staged)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, to write few files. Spark still splits an oversized partition."""
+        return rows.hint("rebalance", self.partition_column)
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self.folder}/applied/{batch}.json"

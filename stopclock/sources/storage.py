@@ -1,0 +1,135 @@
+"""Folders, small JSON files and intermediate tables on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> str:
+    """Return the path, or raise ``FileNotFoundError`` saying what should have been there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{what} not found: {path}")
+    return path
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Save a small value, such as a feature list, as one JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(value, indent=2, default=str).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON file, or return ``None`` if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> Any:
+    """Load a JSON record of finished work. One that a crash cut short counts as absent."""
+    try:
+        return read_json(spark, path)
+    except json.JSONDecodeError:
+        return None
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a uniquely named folder that the caller created in this run."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    folder = f"file://{tempfile.mkdtemp(prefix='stopclock-')}"
+    context.setCheckpointDir(folder)
+    _remove_at_exit(spark, folder)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def save_table(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one and return a scan of it."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_columns).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def save_partitions(frame: DataFrame, path: str, *partition_columns: str) -> None:
+    """Write a Parquet table in which only the partitions that have rows in ``frame`` are replaced."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_columns).parquet(path)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once into the shared folder, and return a scan of it.
+
+    Unlike a cache, the table survives the loss of executors, cuts the lineage, and gives Spark a
+    true size by which to choose between broadcasting and shuffling it. It is removed at the end of
+    the enclosing ``scratch_scope``, or else of the application.
+    """
+    path = new_folder(frame.sparkSession, label)
+    stored = save_table(frame, path)
+    scope = _scope_tables.get()
+    if scope is None:
+        _remove_at_exit(frame.sparkSession, path)
+    else:
+        scope.append(path)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized within the block when it ends, so that long-lived jobs leave none behind."""
+    tables: list[str] = []
+    token = _scope_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(token)
+        for path in tables:
+            remove_own(spark, path)
