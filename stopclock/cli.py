@@ -86,6 +86,7 @@ def _add_batch_arguments(command: argparse.ArgumentParser, job: Callable) -> Non
     command.add_argument("folder", help="feed folder, holding Parquet tables or GTFS, CSV and JSON files")
     command.add_argument("--positions-file", help="read only this position dump")
     command.add_argument("--timetable-file", help="read this file instead of stop_times.txt")
+    command.add_argument("--sample", metavar="PINGS", type=int, help="work on a repeatable sample of the pings")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to show (default: %(default)s)")
     for name, parameter in inspect.signature(job).parameters.items():
@@ -106,7 +107,9 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
 
 
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    feed = Feed(arguments.folder, arguments.timezone, arguments.positions_file, arguments.timetable_file)
+    feed = Feed(
+        arguments.folder, arguments.timezone, arguments.positions_file, arguments.timetable_file, arguments.sample
+    )
     result = arguments.job(spark, feed, **_job_options(arguments))
     if arguments.save:
         result.write.parquet(arguments.save)

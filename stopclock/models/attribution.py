@@ -52,8 +52,13 @@ def attribute_delays(delays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataF
         (F.col("delay_sum") / F.col("pings") / 60 - overall_mean).alias("label"),
         F.col("pings").cast("double").alias("weight"),
     )
-    model = _ridge_pipeline().fit(observed.union(lone_levels.select(*_FACTORS, F.lit(0.0), F.lit(penalty))))
-    return model.transform(lone_levels).select(*levels.columns, F.col("prediction").alias("effect_minutes"))
+    model = _ridge_pipeline().fit(_tagged(observed.union(lone_levels.select(*_FACTORS, F.lit(0.0), F.lit(penalty)))))
+    return model.transform(_tagged(lone_levels)).select(*levels.columns, F.col("prediction").alias("effect_minutes"))
+
+
+def _tagged(examples: DataFrame) -> DataFrame:
+    """Prefix each level with its factor, because MLlib rejects a category whose name is empty text."""
+    return examples.withColumns({name: F.concat(F.lit(f"{name} "), name) for name in _FACTORS})
 
 
 def _ridge_pipeline() -> Pipeline:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import draw
-from stopclock.models.forest import PREDICTION, Forest, ForestSettings, NoTrainingRowsError
+from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.encoding import LABEL, ROW_KEYS
 from stopclock.operators.joins import look_up
 from stopclock.sources.storage import materialize
@@ -35,7 +35,9 @@ def error_columns(miss: Column, prefix: str = "") -> list[Column]:
     return [F.avg(F.abs(miss)).alias(f"{prefix}mae"), mse.alias(f"{prefix}mse"), F.sqrt(mse).alias(f"{prefix}rmse")]
 
 
-def fit_if_possible(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings) -> Forest | None:
+def fit_if_possible(
+    rows: DataFrame, features: Sequence[str], label: str = LABEL, settings: ForestSettings = DEFAULT_FOREST
+) -> Forest | None:
     """A forest, or ``None`` without training rows."""
     try:
         return Forest.fit(rows, features, label, settings)
@@ -64,13 +66,21 @@ def fit_and_test(
     return forest, {"train_rows": train.count(), "feature_count": len(features), **errors.first().asDict()}
 
 
-def residuals(forest: Forest, rows: DataFrame) -> DataFrame:
-    """Each labelled row's actual and predicted delay, and actual minus predicted."""
-    return forest.score(rows, "predicted_minutes").select(
+def rank_features(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    """One row per feature with its position in the feature list, its importance and its rank."""
+    positions = {name: position for position, name in enumerate(importances, 1)}
+    ranking = sorted(importances, key=lambda name: (-importances[name], name))
+    rows = [(name, positions[name], importances[name], rank) for rank, name in enumerate(ranking, 1)]
+    return spark.createDataFrame(rows, "feature string, feature_no int, importance double, importance_rank int")
+
+
+def residuals(forest: Forest | None, rows: DataFrame) -> DataFrame:
+    """Each labelled row's actual and predicted delay, and actual minus predicted. No forest gives no rows."""
+    return score_against_mean(forest, rows if forest else rows.limit(0)).select(
         *ROW_KEYS,
         F.col(LABEL).alias("actual_minutes"),
-        "predicted_minutes",
-        (F.col(LABEL) - F.col("predicted_minutes")).alias("residual_minutes"),
+        F.col(PREDICTION).alias("predicted_minutes"),
+        (F.col(LABEL) - F.col(PREDICTION)).alias("residual_minutes"),
     )
 
 

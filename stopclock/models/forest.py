@@ -127,12 +127,9 @@ class Forest:
         within_range = F.least(F.greatest(_RAW_PREDICTION, F.lit(self.label_min)), F.lit(self.label_max))
         return scored.withColumn(name, within_range).drop(_VECTOR, _RAW_PREDICTION)
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the reduction in squared error, with its position and rank."""
-        shares = dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
-        ranking = sorted(shares, key=lambda name: (-shares[name], name))
-        rows = [(name, self.features.index(name) + 1, shares[name], rank) for rank, name in enumerate(ranking, 1)]
-        return spark.createDataFrame(rows, "feature string, feature_no int, importance double, importance_rank int")
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the reduction in squared error, in feature order."""
+        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
 
 def _with_vector(rows: DataFrame, values: Sequence) -> DataFrame:

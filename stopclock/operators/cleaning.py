@@ -11,6 +11,8 @@ from stopclock.schemas import MEASUREMENTS
 
 NUMBER_PARSERS = {**dict.fromkeys(MEASUREMENTS, decimal_number), "current_stop_sequence": whole_number}
 
+_TIME_COLUMNS = ("arrival_time", "departure_time")
+
 
 def clean_pings(raw: DataFrame, timezone: str = DEFAULT_TIMEZONE) -> DataFrame:
     """Parse the measurements, and add local ``datetime`` and its ``actual_time_seconds`` since midnight.
@@ -28,14 +30,26 @@ def clean_pings(raw: DataFrame, timezone: str = DEFAULT_TIMEZONE) -> DataFrame:
 
 def add_service_seconds(stop_times: DataFrame) -> DataFrame:
     """Add ``arrival_time_seconds`` and ``departure_time_seconds``, counted from the start of the service day."""
-    present = [name for name in ("arrival_time", "departure_time") if name in stop_times.columns]
+    present = [name for name in _TIME_COLUMNS if name in stop_times.columns]
     return stop_times.withColumns({f"{name}_seconds": service_seconds(F.col(name)) for name in present})
 
 
-def prepare_timetable(stop_times: DataFrame) -> DataFrame:
-    """Add the service seconds and read ``stop_sequence`` as a number. Missing times are not interpolated."""
+def prepare_timetable(stop_times: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the service seconds and read ``stop_sequence`` as a number. Missing times are not interpolated.
+
+    With ``strict``, the table is scanned at once, and an unreadable time raises ``ValueError``.
+    """
     sequence = whole_number(F.col("stop_sequence").cast("string"))
-    return add_service_seconds(_ids_as_text(stop_times)).withColumn("stop_sequence", sequence)
+    timetable = add_service_seconds(_ids_as_text(stop_times)).withColumn("stop_sequence", sequence)
+    if strict and (example := timetable.where(has_unreadable_time()).first()):
+        raise ValueError(f"The timetable has an unreadable time: {example}")
+    return timetable
+
+
+def has_unreadable_time() -> Column:
+    """Whether a row of a prepared timetable has a time that is written but could not be read."""
+    arrival, departure = (F.col(name).isNotNull() & F.col(f"{name}_seconds").isNull() for name in _TIME_COLUMNS)
+    return arrival | departure
 
 
 def _ids_as_text(frame: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from stopclock.functions.draws import DEFAULT_SEED, draw
+from stopclock.functions.measures import total
 from stopclock.operators.features import SPEED_BANDS
 from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import add_position
@@ -89,12 +90,13 @@ def encoded_columns(features: DataFrame, names: Sequence[str]) -> list[Column]:
     if free_text := [name for name in names if types[name] == "string" and name not in CATEGORIES]:
         raise ValueError(f"These features are free text and need a vocabulary: {', '.join(free_text)}")
 
-    def encode(name: str) -> Column:
+    def encode(name: str) -> str:
         if types[name] == "string":
-            return F.coalesce(F.array_position(F.lit(list(CATEGORIES[name])), F.col(name)) - 1, F.lit(UNKNOWN_CODE))
-        return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
+            codes = " ".join(f"WHEN '{value}' THEN {code}" for code, value in enumerate(CATEGORIES[name]))
+            return f"CASE `{name}` {codes} ELSE {UNKNOWN_CODE} END"
+        return f"coalesce(nanvl(double(`{name}`), 0), 0)"
 
-    return [encode(name).cast("double").alias(name) for name in names]
+    return [F.expr(f"double({encode(name)})").alias(name) for name in names]
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -109,13 +111,15 @@ def training_rows(
     return labelled(features).select(*keys, *encoded_columns(features, names), LABEL)
 
 
-def non_finite_counts(names: Sequence[str]) -> list[Column]:
-    """Aggregates: the NaN or null cells and the infinite cells, of the named features together and of the label."""
-    counts = []
-    for part, columns in (("features", names), ("label", [LABEL])):
-        for kind, test in (("nan", "isnan(`{0}`) OR `{0}` IS NULL"), ("infinite", "abs(`{0}`) = double('inf')")):
-            counts.append(F.expr(" + ".join(f"count_if({test.format(name)})" for name in columns)).alias(f"{kind}_in_{part}"))
-    return counts
+def count_non_finite(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row: ``row_count``, and the NaN or null cells and the infinite cells in the features and in the label."""
+    tests = {"nan": "isnan(`{0}`) OR `{0}` IS NULL", "infinite": "abs(`{0}`) <=> double('inf')"}
+    counts = (
+        total(F.expr(" + ".join(f"int({test.format(name)})" for name in columns))).alias(f"{kind}_in_{part}")
+        for part, columns in (("features", names), ("label", [LABEL]))
+        for kind, test in tests.items()
+    )
+    return encoded.agg(F.count("*").alias("row_count"), *counts)
 
 
 def split_of(key: Column, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import all_known, names_that_hold
-from stopclock.operators.cleaning import prepare_timetable
+from stopclock.operators.cleaning import has_unreadable_time, prepare_timetable
 from stopclock.operators.joins import look_up, mark_listed
 from stopclock.operators.ordered import add_earlier_max
 
@@ -63,7 +63,7 @@ def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         checks[noun] = ~F.col(f"has_{noun}")
     if name in _TIME_RULES:
         rows = look_up(rows, _overtaken_visits(table), _VISIT_KEY)
-        checks["time"] = _is_unreadable("arrival_time") | _is_unreadable("departure_time")
+        checks["time"] = has_unreadable_time()
         checks["order"] = F.col("arrival_time_seconds") < F.col("latest_before")
     broken = names_that_hold({f"{name}_{check}": condition for check, condition in checks.items()})
     return rows.select(F.explode(broken).alias("rule_name"), F.to_json("as_written").alias("row"))
@@ -82,7 +82,3 @@ def _overtaken_visits(timetable: DataFrame) -> DataFrame:
     )
     in_order = add_earlier_max(visits, ["trip_id"], "stop_sequence", F.col("latest"), "latest_before")
     return in_order.where(F.col("earliest") < F.col("latest_before")).select(*_VISIT_KEY, "latest_before")
-
-
-def _is_unreadable(time_column: str) -> Column:
-    return F.col(time_column).isNotNull() & F.col(f"{time_column}_seconds").isNull()

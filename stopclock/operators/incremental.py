@@ -78,7 +78,7 @@ class DelayTable:
 
         def measure(rows: DataFrame) -> DataFrame:
             previous = F.col("arrival_delay_seconds").alias("previous_delay_seconds")
-            inputs = materialize(rows.select(*self._INPUTS, "bucket", "added_in", previous), "touched-trips")
+            inputs = rows.select(*self._INPUTS, "bucket", "added_in", previous)
             return add_relative_delays(inputs).withColumn("measured_in", F.lit(batch))
 
         new_rows = matched.select(
@@ -87,7 +87,7 @@ class DelayTable:
             F.lit(batch).alias("added_in"),
             F.lit(None).cast("bigint").alias("arrival_delay_seconds"),
         )
-        self._table.merge(batch, new_rows, measure)
+        self._table.merge(batch, materialize(new_rows, "new-pings"), measure)
 
     def read(self, spark: SparkSession, last_batch: str) -> DataFrame:
         """All rows, with their delay before the last batch and whether it made them ``new``, ``revised`` or ``same``."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
+_MAX_PIECES_PER_SPLIT = 8
 
 
 def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
@@ -45,6 +46,6 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan too small to occupy every core before costly per-row work. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Before costly per-row work, repartition a scan that would leave half the cores idle. Others are left alone."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, splits * _MAX_PIECES_PER_SPLIT)) if 0 < 2 * splits <= cores else scan

@@ -7,7 +7,8 @@ lost, and a ping's match never depends on another ping.
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,20 @@ class MatchRules:
     Attributes:
         suspect_after_seconds: A ping further than this from its scheduled arrival is suspect.
         search_within_seconds: A suspect ping may take the times of any visit to its stop nearer than this.
-        fill_from_sequence: Let times found by stop sequence stand in for missing ones. By default they
-            are only reported, in the columns that end in ``_seq``.
+        by_sequence: What to do with the visit that an unmatched ping's stop sequence points to: ``report`` it in
+            the columns that end in ``_seq``, also ``fill`` the missing times from it, or ``ignore`` it.
         one_match_per_ping: On a trip that visits a stop twice, take the nearer visit instead of both.
     """
 
     suspect_after_seconds: int = 3600
     search_within_seconds: int = 7200
-    fill_from_sequence: bool = False
+    by_sequence: Literal["report", "fill", "ignore"] = "report"
     one_match_per_ping: bool = False
 
 
 DEFAULT_RULES = MatchRules()
+# The same times as by default, for jobs that have no use for the ``_seq`` columns.
+TIMES_ONLY = MatchRules(by_sequence="ignore")
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class Schedule:
     """A timetable arranged for the three stages of matching."""
 
     visits: DataFrame
-    by_sequence: DataFrame
+    by_sequence: DataFrame | None
     by_time: DataFrame
     rules: MatchRules
 
@@ -56,12 +59,13 @@ class Schedule:
         """Arrange a prepared timetable. Nothing is computed yet."""
         borrowed = ["line_no", "trip_id", "stop_sequence", "arrival_time", "departure_time", "departure_time_seconds"]
         by_time = stop_slots(timetable, borrowed, rules.search_within_seconds)
-        return cls(timetable, first_by_sequence(timetable), by_time, rules)
+        by_sequence = None if rules.by_sequence == "ignore" else first_by_sequence(timetable)
+        return cls(timetable, by_sequence, by_time, rules)
 
     def stored(self) -> Schedule:
-        """Compute the three tables once, for matching many batches against them."""
-        names = ("visits", "by_sequence", "by_time")
-        return replace(self, **{name: materialize(getattr(self, name), "schedule") for name in names})
+        """Compute the tables once, for matching many batches against them."""
+        tables = (self.visits, self.by_sequence, self.by_time)
+        return Schedule(*(None if table is None else materialize(table, "schedule") for table in tables), self.rules)
 
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with its timetable columns, the ``_seq`` fallback columns and ``match_method``.
@@ -74,7 +78,7 @@ class Schedule:
         matched = pair(pings, self.visits).withColumn("match_method", method)
         if "actual_time_seconds" in pings.columns:
             matched = self._borrow_nearer_times(matched)
-        if "current_stop_sequence" in pings.columns:
+        if self.by_sequence is not None and "current_stop_sequence" in pings.columns:
             matched = self._add_sequence_fallback(matched)
         return matched
 
@@ -109,7 +113,7 @@ class Schedule:
         sequence = F.when(F.col("match_method") == "none", F.col("current_stop_sequence"))
         same_visit = (F.col("trip_id") == F.col("trip_id_seq")) & (sequence == F.col("stop_sequence_seq"))
         matched = look_up(matched, fallbacks, same_visit)
-        if self.rules.fill_from_sequence:
+        if self.rules.by_sequence == "fill":
             replacements = {name: F.col(f"{name}_seq") for name in (*SCHEDULED_TIMES, "stop_sequence")}
             replacements["match_method"] = F.lit("sequence")
             matched = _replace_where(matched, F.col("arrival_time_seq").isNotNull(), replacements)
@@ -178,7 +182,7 @@ def warn_if_unrelated(pings: DataFrame, timetable: DataFrame) -> None:
 def _pair_with_nearest_visit(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     timetable = _without_clashes(timetable, pings)
     carried = [name for name in timetable.columns if name not in (*VISIT_KEYS, "arrival_time_seconds")]
-    spans = nearest_spans(timetable, VISIT_KEYS, carried, ["line_no"])
+    spans = nearest_spans(timetable, VISIT_KEYS, carried)
     spans = spans.withColumnsRenamed({key: f"span_{key}" for key in VISIT_KEYS})
     # An untimed ping takes the earliest visit.
     is_nearest = span_covers(F.coalesce("actual_time_seconds", F.lit(0)))

@@ -19,7 +19,7 @@ SLOT_SECONDS = 1800
 
 
 def nearest_spans(
-    timetable: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_order: Sequence[str]
+    timetable: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), tie_order: Column | str = "line_no"
 ) -> DataFrame:
     """One row per key and arrival second: the keys, ``span_start``, ``span_end`` and the struct ``visit``.
 
@@ -29,16 +29,20 @@ def nearest_spans(
     """
     arrival = F.col("arrival_time_seconds")
     in_time = Window.partitionBy(*keys).orderBy(arrival)
+    # One aggregate per column lets Spark drop those that a job never reads.
+    firsts = (F.col(name) if name in keys else F.min_by(name, tie_order).alias(name) for name in columns)
     return (
-        timetable.where(all_known([*keys, "arrival_time_seconds"]))
+        timetable.where(all_known(keys))
         .groupBy(*keys, arrival)
-        .agg(F.min_by(F.struct(arrival, *columns), nulls_last(*tie_order)).alias("visit"))
+        .agg(F.struct(arrival, *firsts).alias("visit"))
         .select(
             *keys,
             (F.floor((F.lag(arrival).over(in_time) + arrival) / 2) + 1).alias("span_start"),
             F.floor((arrival + F.lead(arrival).over(in_time)) / 2).alias("span_end"),
             "visit",
         )
+        # Untimed rows are dropped last; an earlier filter would be pushed into the scan and parse every time twice.
+        .where(F.col("visit.arrival_time_seconds").isNotNull())
     )
 
 
@@ -53,7 +57,7 @@ def stop_slots(timetable: DataFrame, columns: Sequence[str], within_seconds: int
     Joining on the half hour as well as the stop spreads a hub over many tasks, and compares a ping
     with the visits around its own time only.
     """
-    spans = nearest_spans(timetable, ["stop_id"], columns, ["trip_id", "stop_sequence", "line_no"])
+    spans = nearest_spans(timetable, ["stop_id"], columns, nulls_last("trip_id", "stop_sequence", "line_no"))
     arrival = F.col("visit.arrival_time_seconds")
     start = F.greatest("span_start", arrival - (within_seconds - 1))
     end = F.least("span_end", arrival + (within_seconds - 1))

@@ -39,10 +39,10 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     ``best_trip_id`` and ``total_cost_seconds`` are null if no trip comes within the cap of any ping.
     """
     timetable = timetable.where(F.col("trip_id").isNotNull())
-    spans = nearest_spans(timetable, ["trip_id", "stop_id"], [], ["line_no"])
+    spans = nearest_spans(timetable, ["trip_id", "stop_id"])
     visits = materialize(spans.withColumnsRenamed({"trip_id": "visit_trip_id", "stop_id": "visit_stop_id"}), "visits")
 
-    lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id"])), visits)
+    lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id", "observed_seconds"])), visits)
     lost = add_nearest_visit(lost, stop_slots(timetable, ["trip_id"], COST_CAP_SECONDS), F.col("observed_seconds"))
     lost = lost.withColumns({"floor": _cost(), "nearest_trip_id": F.col("visit.trip_id")}).drop("visit")
     lost = materialize(lost, "lost-pings")

@@ -21,12 +21,9 @@ RUN_KEYS = ("trip_id", "service_date")
 
 
 def on_service_clock(pings: DataFrame) -> DataFrame:
-    """The pings that have a time and a valid ``start_date``, with ``service_date`` and ``observed_seconds``."""
-    return (
-        pings.withColumn("service_date", service_date(F.col("start_date")))
-        .withColumn("observed_seconds", seconds_between(midnight(F.col("service_date")), F.col("datetime")))
-        .where(F.col("observed_seconds").isNotNull())
-    )
+    """Add ``service_date`` and ``observed_seconds``, which is null without a time or a valid ``start_date``."""
+    dated = pings.withColumn("service_date", service_date(F.col("start_date")))
+    return dated.withColumn("observed_seconds", seconds_between(midnight(F.col("service_date")), F.col("datetime")))
 
 
 @dataclass(frozen=True)
@@ -41,7 +38,7 @@ class TripVisits:
         """Arrange a prepared timetable. Nothing is computed yet."""
 
         def spans(key: str) -> DataFrame:
-            found = nearest_spans(timetable, ["trip_id", key], ["line_no", "stop_id", "stop_sequence"], ["line_no"])
+            found = nearest_spans(timetable, ["trip_id", key], ["line_no", "stop_id", "stop_sequence"])
             return found.withColumnsRenamed({"trip_id": "span_trip_id", key: "span_key"})
 
         return cls(spans("stop_id"), spans("stop_sequence"))
@@ -50,32 +47,30 @@ class TripVisits:
         """Compute both tables once, for matching many batches against them."""
         return TripVisits(materialize(self.by_stop, "visits"), materialize(self.by_sequence, "visits"))
 
-    def match(self, pings: DataFrame) -> DataFrame:
+    def match(self, pings: DataFrame, *columns: str) -> DataFrame:
         """One row per distinct ping that has a visit, with that visit and ``delay_seconds``.
 
         The visit is its trip's nearest in time at the ping's stop, or failing any, at its stop sequence.
+        Removing repeats shuffles the rows, so name the ``columns`` that are needed beside ``id`` if not all are.
         """
         rows = _nearest(on_service_clock(pings), self.by_stop, F.col("stop_id"), "at_stop")
         sequence = F.when(F.col("at_stop").isNull(), F.col("current_stop_sequence"))
         rows = _nearest(rows, self.by_sequence, sequence, "at_sequence")
         visit = F.coalesce("at_stop", "at_sequence")
-        return (
-            rows.where(visit.isNotNull())
-            .select(
-                *("id", "trip_id", "route_id", "vehicle_id", "current_status", "timestamp"),
-                "service_date",
-                "observed_seconds",
-                *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
-                F.when(F.col("at_stop").isNull(), "sequence").otherwise("trip_stop").alias("match_method"),
-                (F.col("observed_seconds") - visit["arrival_time_seconds"]).alias("delay_seconds"),
-            )
-            .dropDuplicates(["id"])
+        delays = rows.where(visit.isNotNull()).select(
+            *("id", "trip_id", "route_id", "vehicle_id", "current_status", "timestamp"),
+            "service_date",
+            "observed_seconds",
+            *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
+            F.when(F.col("at_stop").isNull(), "sequence").otherwise("trip_stop").alias("match_method"),
+            (F.col("observed_seconds") - visit["arrival_time_seconds"]).alias("delay_seconds"),
         )
+        return (delays.select("id", *columns) if columns else delays).distinct()
 
 
-def match_service_days(pings: DataFrame, timetable: DataFrame) -> DataFrame:
+def match_service_days(pings: DataFrame, timetable: DataFrame, *columns: str) -> DataFrame:
     """Match clean pings to a prepared timetable; see ``TripVisits.match``."""
-    return TripVisits.of(timetable).match(pings)
+    return TripVisits.of(timetable).match(pings, *columns)
 
 
 def add_run_relative_delay(delays: DataFrame) -> DataFrame:

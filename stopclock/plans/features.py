@@ -12,7 +12,7 @@ from stopclock.operators import delays, features
 from stopclock.operators.encoding import ROW_KEYS, apply_vocabularies, fit_vocabularies
 from stopclock.operators.incremental import DelayTable
 from stopclock.operators.matching import match_schedule
-from stopclock.plans.inputs import STUDY_DAY, matched_pings, relative_delays
+from stopclock.plans.inputs import STUDY_DAY, matched_pings, pings_and_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import materialize, new_folder, save_table
 
@@ -86,8 +86,7 @@ def incremental_delay_refresh(
     spark: SparkSession, feed: FeedLike, first_day: date = STUDY_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Save the ``delays`` of the pings before ``first_day``, then add the rest and show which old rows changed."""
-    feed = Feed.of(feed)
-    pings, timetable = feed.pings(spark), feed.timetable(spark)
+    pings, timetable = pings_and_timetable(spark, feed)
     table = DelayTable(f"{output_dir or new_folder(spark, 'refresh')}/delays")
     is_history = flag(F.col("datetime").cast("date") < first_day)
     table.update(f"before-{first_day}", match_schedule(pings.where(is_history), timetable))

@@ -10,10 +10,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.operators.cleaning import clean_pings, prepare_timetable
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import add_all_features
-from stopclock.operators.matching import DEFAULT_RULES, MatchRules, match_schedule, warn_if_unrelated
+from stopclock.operators.joins import fill_cores
+from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, match_schedule, warn_if_unrelated
 from stopclock.operators.service_days import match_service_days
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.feed import Feed, FeedLike
@@ -33,23 +35,30 @@ MODEL_INPUTS = (
 )
 
 
-def matched_pings(spark: SparkSession, feed: FeedLike, rules: MatchRules = DEFAULT_RULES, check: bool = False) -> DataFrame:
-    """All pings matched to the timetable. With ``check``, warn first if the two have nothing in common."""
+def pings_and_timetable(spark: SparkSession, feed: FeedLike, check: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a match. With ``check``, warn if they have no trip or no stop in common."""
     feed = Feed.of(feed)
-    pings, timetable = feed.pings(spark), feed.timetable(spark)
+    pings, stop_times = feed.raw_pings(spark), feed.gtfs_table(spark, "stop_times")
     if check:
-        warn_if_unrelated(pings, timetable)
-    return match_schedule(pings, timetable, rules)
+        warn_if_unrelated(pings, stop_times)
+    return clean_pings(fill_cores(pings), feed.timezone), prepare_timetable(fill_cores(stop_times))
+
+
+def matched_pings(
+    spark: SparkSession, feed: FeedLike, rules: MatchRules = DEFAULT_RULES, check: bool = False
+) -> DataFrame:
+    """All pings matched to the timetable."""
+    return match_schedule(*pings_and_timetable(spark, feed, check), rules)
 
 
 def relative_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """The relative delay of every matched ping, beside the given columns."""
-    return add_relative_delays(materialize(matched_pings(spark, feed).select(*DELAY_INPUTS, *columns), "matched"))
+    return add_relative_delays(_stored_matches(spark, feed, *DELAY_INPUTS, *columns))
 
 
 def model_inputs(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """The stored matched pings, with what the model's features need and the given columns."""
-    return materialize(matched_pings(spark, feed).select(*dict.fromkeys((*MODEL_INPUTS, *columns))), "matched")
+    return _stored_matches(spark, feed, *MODEL_INPUTS, *columns)
 
 
 def model_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -57,7 +66,10 @@ def model_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return add_all_features(model_inputs(spark, feed))
 
 
-def service_day_delays(spark: SparkSession, feed: FeedLike) -> DataFrame:
-    """Every distinct ping's visit and delay within its service day."""
-    feed = Feed.of(feed)
-    return match_service_days(feed.pings(spark), feed.timetable(spark))
+def service_day_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
+    """Every distinct ping's visit and delay within its service day: all columns, or ``id`` and the given ones."""
+    return match_service_days(*pings_and_timetable(spark, feed), *columns)
+
+
+def _stored_matches(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
+    return materialize(matched_pings(spark, feed, TIMES_ONLY).select(*dict.fromkeys(columns)), "matched")

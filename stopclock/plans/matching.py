@@ -9,7 +9,7 @@ from stopclock.operators import matching
 from stopclock.operators.matching import DEFAULT_RULES, SCHEDULED_TIMES, MatchRules
 from stopclock.operators.ping_quality import match_rates
 from stopclock.operators.recovery import recover_trips
-from stopclock.plans.inputs import matched_pings
+from stopclock.plans.inputs import matched_pings, pings_and_timetable
 from stopclock.sources.feed import Feed, FeedLike
 
 
@@ -45,8 +45,8 @@ def sequence_fallback_match(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def suspect_match_review(spark: SparkSession, feed: FeedLike, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """The pings over an hour from their scheduled arrival, with the nearest visit to that stop on any trip."""
-    feed = Feed.of(feed)
-    return matching.Schedule.of(feed.timetable(spark), rules).review_suspects(feed.pings(spark))
+    pings, timetable = pings_and_timetable(spark, feed)
+    return matching.Schedule.of(timetable, rules).review_suspects(pings)
 
 
 def key_overlap(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -57,12 +57,10 @@ def key_overlap(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def match_rate_by_route(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """How each route's pings matched the timetable, and why the rest did not."""
-    feed = Feed.of(feed)
-    pings, timetable = feed.pings(spark), feed.timetable(spark)
+    pings, timetable = pings_and_timetable(spark, feed)
     return match_rates(pings, matching.match_schedule(pings, timetable), timetable)
 
 
 def run_trip_recovery(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The scheduled trip that a vehicle most likely ran when the one it reported is unknown or hours off."""
-    feed = Feed.of(feed)
-    return recover_trips(feed.pings(spark), feed.timetable(spark))
+    return recover_trips(*pings_and_timetable(spark, feed))

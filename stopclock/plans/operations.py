@@ -11,11 +11,14 @@ from stopclock.models.attribution import attribute_delays
 from stopclock.models.forecasts import forecast_delays, forecast_travel_times
 from stopclock.operators import service_reports
 from stopclock.operators.routing import MORNING_START_SECONDS, earliest_arrivals
-from stopclock.operators.service_days import add_run_relative_delay, match_service_days
-from stopclock.plans.inputs import STUDY_DAY, service_day_delays
+from stopclock.operators.service_days import RUN_KEYS, add_run_relative_delay, match_service_days
+from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, service_day_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import new_folder, save_partitions, save_table
 
+_RUN_DELAY = (*RUN_KEYS, "route_id", "delay_seconds")
+_STOP_TIMES = ("stop_id", "observed_seconds", "arrival_time_seconds")
+
 
 def service_day_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Each ping's one scheduled visit and its delay within its service day, right across midnight and on loops."""
@@ -29,11 +32,11 @@ def daily_route_punctuality(
 
     With a ``service_date``, only that date is computed and replaced. The whole table is returned.
     """
-    feed, path = Feed.of(feed), f"{output_dir or new_folder(spark, 'daily')}/punctuality"
-    pings = feed.pings(spark)
+    path = f"{output_dir or new_folder(spark, 'daily')}/punctuality"
+    pings, timetable = pings_and_timetable(spark, feed)
     if service_date:
         pings = pings.where(F.col("start_date").isin(f"{service_date:%Y%m%d}", f"{service_date - timedelta(1):%Y%m%d}"))
-    days = service_reports.punctuality_by_day(match_service_days(pings, feed.timetable(spark)))
+    days = service_reports.punctuality_by_day(match_service_days(pings, timetable, *_RUN_DELAY))
     if service_date:
         one_day = days.where(F.col("service_date") == service_date).drop("service_date")
         save_table(one_day, f"{path}/service_date={service_date}")
@@ -44,7 +47,8 @@ def daily_route_punctuality(
 
 def stop_events(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One observed arrival and dwell time per stop visit and service day."""
-    return service_reports.observed_stops(service_day_delays(spark, feed))
+    columns = (*_RUN_DELAY, *_STOP_TIMES, "stop_sequence", "vehicle_id", "current_status")
+    return service_reports.observed_stops(service_day_delays(spark, feed, *columns))
 
 
 def segment_travel_times(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -66,22 +70,25 @@ def service_coverage(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def downstream_arrivals(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Each run's last known delay, carried forward to the stops that it has not yet reported."""
-    return service_reports.carry_delays_forward(service_day_delays(spark, feed), Feed.of(feed).timetable(spark))
+    delays = service_day_delays(spark, feed, *_RUN_DELAY, "observed_seconds", "stop_sequence")
+    return service_reports.carry_delays_forward(delays, Feed.of(feed).timetable(spark))
 
 
 def stop_delay_map(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Every stop's delay over all routes, with its name and coordinates, for a network map."""
-    return service_reports.delay_by_stop(service_day_delays(spark, feed), Feed.of(feed).gtfs_table(spark, "stops"))
+    delays = service_day_delays(spark, feed, "stop_id", "route_id", "delay_seconds")
+    return service_reports.delay_by_stop(delays, Feed.of(feed).gtfs_table(spark, "stops"))
 
 
 def delay_attribution(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Delay split into route, stop and hour effects, so that a stop is not blamed for its routes or busy hours."""
-    return attribute_delays(service_day_delay(spark, feed))
+    return attribute_delays(add_run_relative_delay(service_day_delays(spark, feed, *_RUN_DELAY, *_STOP_TIMES)))
 
 
 def delay_model_next_day(spark: SparkSession, feed: FeedLike, first_day: date = STUDY_DAY) -> DataFrame:
     """Forecast the delays from ``first_day`` on, from earlier service days and the timetable alone."""
-    return forecast_delays(service_day_delays(spark, feed), Feed.of(feed).timetable(spark), first_day)
+    delays = service_day_delays(spark, feed, *RUN_KEYS, "line_no", "arrival_time_seconds", "delay_seconds")
+    return forecast_delays(delays, Feed.of(feed).timetable(spark), first_day)
 
 
 def segment_time_model(spark: SparkSession, feed: FeedLike, first_day: date = STUDY_DAY) -> DataFrame:

@@ -22,9 +22,9 @@ from stopclock.operators.clipping import clip_route_delays
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import LABEL, ROW_KEYS
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.matching import match_schedule
+from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.operators.sketches import estimate_quantiles
-from stopclock.plans.inputs import MODEL_INPUTS, STUDY_CLOCK, model_inputs
+from stopclock.plans.inputs import MODEL_INPUTS, STUDY_CLOCK, model_inputs, pings_and_timetable
 from stopclock.plans.training import fit_delay_forest
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import materialize, new_folder
@@ -151,11 +151,10 @@ def approx_route_quantiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
 def _predictions(
     spark: SparkSession, feed: FeedLike, details: Sequence[str], route_id: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    feed = Feed.of(feed)
-    pings = feed.pings(spark)
+    pings, timetable = pings_and_timetable(spark, feed)
     if route_id is not None:
         pings = _only(pings, "route_id", route_id)
-    matched, forest = match_schedule(pings, feed.timetable(spark)), Forest.find(spark, model_dir)
+    matched, forest = match_schedule(pings, timetable, TIMES_ONLY), Forest.find(spark, model_dir)
     needed = {"route_id", "datetime", *DELAY_INPUTS, *details}
     if forest:
         needed |= {*MODEL_INPUTS, *forest.features}

@@ -6,5 +6,6 @@ FROM (
         'vehicle_frequency', 'trip_start_scheduled_seconds', 'scheduled_elapsed_seconds',
         'departure_scheduled_elapsed_seconds', 'sequence_diff', 'arrival_delay_minutes'
     ])::DOUBLE
-    FROM feature_table_build
+    -- The extra row of nulls lists every feature even when there are no pings.
+    FROM (FROM feature_table_build UNION ALL BY NAME SELECT NULL AS id)
 ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (datetime))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.models import evaluation
@@ -14,13 +14,14 @@ from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
 from stopclock.operators.encoding import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES, ROW_KEYS, TEST_SHARE, split_of
 from stopclock.operators.features import GroupFigures, add_all_features
+from stopclock.operators.joins import fill_cores, side_by_side
 from stopclock.operators.matching import match_schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
-from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, relative_delays
+from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, pings_and_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize, new_folder, write_json
-from stopclock.sources.training_tables import TrainingTable
+from stopclock.sources.storage import materialize, new_folder, read_json, write_json
+from stopclock.sources.training_tables import FEATURE_LIST_FILE, TRAINING_FILE, TrainingTable
 
 METRICS_FILE = "model_metrics.json"
 
@@ -36,10 +37,9 @@ def save_training_table(features: DataFrame, folder: str) -> tuple[TrainingTable
     The report, which is also returned, has the row count, the match rate and the NaN and infinite cells.
     """
     names = encoding.select_features(features)
-    table, checks = TrainingTable(encoding.training_rows(features, names), names), Observation()
-    observed = table.rows.observe(checks, F.count("*").alias("row_count"), *encoding.non_finite_counts(names))
-    TrainingTable(observed, names).save(folder)
-    report = {**checks.get, **features.agg(*match_rate_columns()).first().asDict()}
+    table = TrainingTable(encoding.training_rows(features, names), names)
+    table.save(folder)
+    report = side_by_side(encoding.count_non_finite(table.rows, names), features.agg(*match_rate_columns())).first().asDict()
     write_json(features.sparkSession, f"{folder}/training_report.json", report)
     _log.info("Training table saved in %s: %s", folder, report)
     return table, report
@@ -63,6 +63,13 @@ def train_from_saved_table(
     return metrics
 
 
+def score_saved_table(spark: SparkSession, table_dir: str, model_dir: str, file_name: str = TRAINING_FILE) -> DataFrame:
+    """Add ``predicted_travel_time``, a delay in minutes, to an encoded CSV table with or without a feature list."""
+    table = TrainingTable.load(spark, table_dir, file_name)
+    listed = read_json(spark, f"{model_dir}/{FEATURE_LIST_FILE}")
+    return Forest.load(spark, model_dir, listed or table.features).score(table.rows, "predicted_travel_time")
+
+
 def fit_delay_forest(rows: DataFrame) -> Forest:
     """The forest of ``delay_model_train``, straight from feature or training rows."""
     return Forest.fit(rows.where(~_is_test_ping()), MODEL_FEATURES)
@@ -106,15 +113,16 @@ def delay_model_publish(spark: SparkSession, feed: FeedLike, model_dir: str | No
     forest = fit_delay_forest(add_all_features(matched, figures))
     forest.save(spark, model_dir)
     figures.save(model_dir)
-    return forest.importances(spark)
+    return evaluation.rank_features(spark, forest.importances())
 
 
 def training_audit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The missing, NaN and infinite inputs that the training table's zero filling hides, per column."""
     feed = Feed.of(feed)
-    pings = clean_pings(ping_quality.note_raw_numbers(feed.raw_pings(spark)), feed.timezone)
+    pings = clean_pings(ping_quality.note_raw_numbers(fill_cores(feed.raw_pings(spark))), feed.timezone)
+    _, timetable = pings_and_timetable(spark, feed)
     readings = (f"{name}_reading" for name in NUMBER_PARSERS)
-    matched = materialize(match_schedule(pings, feed.timetable(spark)).select(*MODEL_INPUTS, *readings), "matched")
+    matched = materialize(match_schedule(pings, timetable).select(*MODEL_INPUTS, *readings), "matched")
     return ping_quality.audit_inputs(encoding.labelled(add_all_features(matched)), [*MODEL_FEATURES, LABEL])
 
 
@@ -140,8 +148,8 @@ def saved_model_scoring(spark: SparkSession, feed: FeedLike, model_dir: str | No
 
 def feature_importance(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:
     """The delay forest's features ranked by importance. Without ``model_dir``, the forest is fitted first."""
-    forest = Forest.load(spark, model_dir) if model_dir else fit_delay_forest(model_features(spark, feed))
-    return forest.importances(spark)
+    forest = Forest.load(spark, model_dir) if model_dir else _fit_if_possible(model_features(spark, feed))
+    return evaluation.rank_features(spark, forest.importances() if forest else dict.fromkeys(MODEL_FEATURES, 0.0))
 
 
 def holdout_residuals(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:
@@ -178,11 +186,15 @@ def _is_test_ping() -> Column:
     return split_of(F.col("id")) == "test"
 
 
+def _fit_if_possible(rows: DataFrame) -> Forest | None:
+    return evaluation.fit_if_possible(rows.where(~_is_test_ping()), MODEL_FEATURES)
+
+
 def _training_rows(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return encoding.training_rows(model_features(spark, feed), keys=(*ROW_KEYS, "trip_id"))
 
 
 def _test_residuals(spark: SparkSession, feed: FeedLike, model_dir: str | None) -> DataFrame:
     rows = _training_rows(spark, feed)
-    forest = Forest.load(spark, model_dir) if model_dir else fit_delay_forest(rows)
+    forest = Forest.load(spark, model_dir) if model_dir else _fit_if_possible(rows)
     return evaluation.residuals(forest, rows.where(_is_test_ping()))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import DEFAULT_TIMEZONE
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
+from stopclock.operators.sampling import take_sample
 from stopclock.schemas import GTFS_TABLES, RAW_PINGS, REQUESTS
 from stopclock.sources import dumps
 from stopclock.sources.csv_tables import read_csv
-from stopclock.sources.realtime import scan_snapshots
+from stopclock.sources.realtime import read_snapshots
 from stopclock.sources.storage import exists, materialize, require
 
 _ARCHIVE_NAMES = {"calendar": "service_calendar"}
@@ -32,6 +33,8 @@ class Feed:
         timezone: The zone of the timetable's clock times.
         positions_file: Read only this dump instead of all pings.
         timetable_file: Read this CSV file instead of the folder's usual timetable.
+        sample_size: Work on a repeatable sample of this many pings, for a quick look. Delays and frequencies
+            depend on which pings are present, so they differ from those of the whole feed.
         multiline: Allow line breaks in quoted GTFS cells. Each file is then read by one task.
     """
 
@@ -39,6 +42,7 @@ class Feed:
     timezone: str = DEFAULT_TIMEZONE
     positions_file: str | None = None
     timetable_file: str | None = None
+    sample_size: int | None = None
     multiline: bool = False
 
     @classmethod
@@ -56,10 +60,10 @@ class Feed:
 
     def raw_pings(self, spark: SparkSession) -> DataFrame:
         """Pings as logged. Raises ``FileNotFoundError`` if the folder has none."""
-        archive = None if self.positions_file else self._archived(spark, "vehicle_positions")
-        if archive is not None:
-            return archive
-        return dumps.accepted_records(self.dump_records(spark)).select(*RAW_PINGS, "extra_columns")
+        pings = None if self.positions_file else self._archived(spark, "vehicle_positions")
+        if pings is None:
+            pings = dumps.accepted_records(self.dump_records(spark)).select(*RAW_PINGS, "extra_columns")
+        return take_sample(pings, self.sample_size).drop("sample_rank") if self.sample_size else pings
 
     def dump_records(self, spark: SparkSession) -> DataFrame:
         """The parsed records of the position dumps. Raises ``FileNotFoundError`` if there is no dump."""
@@ -99,7 +103,7 @@ class Feed:
         archive = self._archived(spark, "realtime_snapshots")
         if archive is not None:
             return archive
-        return scan_snapshots(spark.read, require(spark, self.folder, "Feed folder"))
+        return read_snapshots(spark, require(spark, self.folder, "Feed folder"))
 
     def requests(self, spark: SparkSession) -> DataFrame:
         """Riders' questions about routes and stops."""

@@ -19,7 +19,7 @@ DEFAULT_BUCKETS = 8
 
 
 def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partition column, ``bucket``, for tables whose keys have no natural one such as a date."""
+    """A partition column, ``bucket``, for keys without a natural one. Keep ``buckets`` fixed for a table's life."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
 
 
@@ -47,7 +47,7 @@ class MergedTable:
         return spark.read.schema(StructType.fromJson(description["schema"])).parquet(f"{self.folder}/rows")
 
     def merge(self, batch: str | int, changes: DataFrame, combine: Combine | None = None) -> None:
-        """Apply a batch once.
+        """Apply a batch once. ``changes`` is read several times, so store it first unless it is cheap.
 
         ``combine`` gets the changes together with the stored rows of the same keys, and returns the rows that
         replace both. Without it, the changes themselves replace the stored rows.
@@ -61,8 +61,7 @@ class MergedTable:
         if batch == description["first_batch"] or storage.exists(spark, self._receipt(batch)):
             return
         staging = f"staging-{uuid.uuid4().hex}"
-        with storage.scratch_scope(spark):
-            storage.save_table(self._clustered(self._merged_partitions(changes, combine)), f"{self.folder}/{staging}")
+        storage.save_table(self._clustered(self._merged_partitions(changes, combine)), f"{self.folder}/{staging}")
         storage.write_json(spark, f"{self.folder}/staged.json", {"batch": batch, "staging": staging})
         self._publish_staged(spark)
         storage.remove_own(spark, f"{self.folder}/{staging}")
@@ -73,7 +72,6 @@ class MergedTable:
         storage.write_json(rows.sparkSession, f"{self.folder}/table.json", description)
 
     def _merged_partitions(self, changes: DataFrame, combine: Combine | None) -> DataFrame:
-        changes = storage.materialize(changes, "changes")
         touched = [value for (value,) in changes.select(self.partition_column).distinct().collect()]
         stored = self.read(changes.sparkSession).where(F.col(self.partition_column).isin(touched))
         changed_keys = changes.select(*self.keys).distinct()

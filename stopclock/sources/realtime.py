@@ -6,7 +6,7 @@ every value, so one odd member never spoils the rest of its document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,6 +14,7 @@ from stopclock.functions.clock import local_datetime
 from stopclock.functions.parsing import whole_number
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.dumps import COLON_SAFE_OPTIONS
+from stopclock.sources.storage import empty_files
 
 REPORT_COLUMNS = (
     *("snapshot_id", "entity_index", "vehicle_id", "timestamp", "trip_id", "route_id", "start_date"),
@@ -38,11 +39,24 @@ _NUMBER_PATHS = {
 
 
 def scan_snapshots(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One snapshot per JSON file in a folder, as a batch or a stream. Its id is a hash of the file's name."""
+    """One snapshot per non-empty JSON file in a folder, as a batch or a stream."""
     files = reader.format("text").options(**COLON_SAFE_OPTIONS, pathGlobFilter="*.json", wholetext=True).load(folder)
+    modified = F.unix_seconds("_metadata.file_modification_time")
+    return _as_snapshots(files.select("_metadata.file_name", modified.alias("modified"), "value"))
+
+
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One snapshot per JSON file in a folder, including the empty files that failed polls leave behind."""
+    failed_polls = [(name, modified, "") for name, modified in empty_files(spark, folder) if name.endswith(".json")]
+    empty = spark.createDataFrame(failed_polls, "file_name string, modified bigint, value string")
+    return scan_snapshots(spark.read, folder).union(_as_snapshots(empty))
+
+
+def _as_snapshots(files: DataFrame) -> DataFrame:
+    """A file's id is a hash of its name, and so the same in every run."""
     return files.select(
-        F.xxhash64("_metadata.file_name").alias("snapshot_id"),
-        local_datetime(F.unix_seconds("_metadata.file_modification_time"), "UTC").alias("fetched_at"),
+        F.xxhash64("file_name").alias("snapshot_id"),
+        local_datetime(F.col("modified"), "UTC").alias("fetched_at"),
         F.col("value").alias("body"),
     )
 

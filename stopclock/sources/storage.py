@@ -33,6 +33,13 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The name and modification epoch of each zero-byte file in a folder. Spark's scans pass over these."""
+    file_system, location = _locate(spark, folder)
+    empty = (entry for entry in file_system.listStatus(location) if entry.getLen() == 0 and entry.isFile())
+    return [(entry.getPath().getName(), entry.getModificationTime() // 1000) for entry in empty]
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small value, such as a feature list, as one JSON file."""
     file_system, location = _locate(spark, path)

@@ -8,17 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.measures import is_on_time, percentage
 from stopclock.operators.delays import TRIP_STARTS, earliest_times
-from stopclock.operators.matching import Schedule
+from stopclock.operators.matching import TIMES_ONLY, Schedule
 from stopclock.operators.service_days import TripVisits
-from stopclock.sources.merged_table import MergedTable, hash_bucket
-from stopclock.streaming.sinks import first_sightings, for_each_batch
+from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.sources.storage import materialize
+from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
 
 WINDOW_SECONDS = 900
 
 _WINDOW_KEYS = ("route_id", "window_start")
 
 
-def track_trip_delays(pings: DataFrame, timetable: DataFrame, output_dir: str) -> DataStreamWriter:
+def track_trip_delays(
+    pings: DataFrame, timetable: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Keep each trip's relative delay figures current from a stream of clean pings.
 
     A late ping can move its trip's starts and with them every earlier delay, but it moves them all by the
@@ -27,7 +30,7 @@ def track_trip_delays(pings: DataFrame, timetable: DataFrame, output_dir: str) -
     """
     difference = F.col("actual_time_seconds") - F.col("arrival_time_seconds")
     totals = (
-        Schedule.of(timetable)
+        Schedule.of(timetable, TIMES_ONLY)
         .stored()
         .match(pings.where(F.col("trip_id").isNotNull()))
         .groupBy("trip_id")
@@ -47,10 +50,9 @@ def track_trip_delays(pings: DataFrame, timetable: DataFrame, output_dir: str) -
         "known_delays",
         *TRIP_STARTS,
         *(((F.col(name) - late_start) / 60).alias(f"{name}_delay_minutes") for name in ("avg", "min", "max")),
-        hash_bucket("trip_id"),
+        hash_bucket("trip_id", buckets),
     )
-    table = _trips(output_dir)
-    return for_each_batch(trips, output_dir, lambda batch, batch_no: table.merge(batch_no, batch)).outputMode("update")
+    return upsert_into(trips, output_dir, _trips(output_dir))
 
 
 def read_trip_delays(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -63,9 +65,9 @@ def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str)
     visits = TripVisits.of(timetable).stored()
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        delays = visits.match(batch.where(F.col("route_id").isNotNull()))
+        delays = visits.match(batch.where(F.col("route_id").isNotNull()), "timestamp", "route_id", "delay_seconds")
         delay = F.col("delay_seconds")
-        new = first_sightings(delays.select("id", "timestamp", "route_id", delay), batch_no, output_dir).select(
+        new = first_sightings(delays, batch_no, output_dir).select(
             "route_id",
             (F.col("timestamp") - F.col("timestamp") % WINDOW_SECONDS).alias("window_start"),
             "report_date",
@@ -74,7 +76,7 @@ def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str)
             delay.alias("delay_max"),
             is_on_time(delay).cast("int").alias("on_time"),
         )
-        _windows(output_dir).merge(batch_no, _add_up_windows(new), _add_up_windows)
+        _windows(output_dir).merge(batch_no, materialize(_add_up_windows(new), "windows"), _add_up_windows)
 
     return for_each_batch(pings, output_dir, update)
 

@@ -60,7 +60,7 @@ def collect_reports(snapshots: DataFrame, output_dir: str, timezone: str = DEFAU
             F.lit(1).cast("bigint").alias("times_seen"),
             utc_date(F.col("timestamp")).alias("report_date"),
         )
-        _reports(output_dir).merge(batch_no, sightings, _first_copies)
+        _reports(output_dir).merge(batch_no, materialize(sightings, "reports"), _first_copies)
 
     return for_each_batch(snapshots, output_dir, upsert)
 

@@ -9,7 +9,7 @@ from stopclock.models.forest import PREDICTION, Forest
 from stopclock.operators.arrivals import project_arrivals
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.matching import DEFAULT_RULES, MatchRules, Schedule
+from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, Schedule
 from stopclock.streaming.sinks import append_to
 
 
@@ -27,7 +27,7 @@ def score_pings(pings: DataFrame, timetable: DataFrame, output_dir: str, model_d
     """
     spark = pings.sparkSession
     forest, figures = Forest.load(spark, model_dir), GroupFigures.load(spark, model_dir)
-    features = add_all_features(Schedule.of(timetable).stored().match(pings), figures)
+    features = add_all_features(Schedule.of(timetable, TIMES_ONLY).stored().match(pings), figures)
     scored = project_arrivals(forest.score(features)).select(
         *ROW_KEYS, "trip_id", "route_id", "stop_id", "datetime", PREDICTION, "scheduled_arrival", "expected_arrival"
     )

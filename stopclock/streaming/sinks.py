@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.clock import utc_date
 from stopclock.sources import storage
+from stopclock.sources.merged_table import MergedTable
 
 
 def append_to(rows: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
@@ -31,6 +32,16 @@ def for_each_batch(rows: DataFrame, output_dir: str, apply: Callable[[DataFrame,
     return _checkpointed(rows, output_dir).foreachBatch(apply_and_tidy)
 
 
+def upsert_into(aggregates: DataFrame, output_dir: str, table: MergedTable) -> DataStreamWriter:
+    """After each batch, replace the table's rows by those of a streaming aggregation that have changed."""
+
+    def upsert(changed: DataFrame, batch_no: int) -> None:
+        # Spark commits its state while the batch is computed, so even one that the table already has must run.
+        table.merge(batch_no, storage.materialize(changed, "changed"))
+
+    return for_each_batch(aggregates, output_dir, upsert).outputMode("update")
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop. A later call resumes from there."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import earlier_rows
-from stopclock.sources.merged_table import MergedTable, hash_bucket
-from stopclock.streaming.sinks import first_sightings, for_each_batch
+from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.sources.storage import materialize
+from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
 
 SESSION_GAP_SECONDS = 600
 
@@ -24,16 +25,15 @@ _VEHICLE_DAY = ("vehicle_id", "report_date")
 _BOUNDS = ("start_timestamp", "end_timestamp")
 
 
-def track_latest_reports(pings: DataFrame, output_dir: str) -> DataStreamWriter:
+def track_latest_reports(pings: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Keep each vehicle's latest clean ping. Epochs are compared, so the repeated autumn hour cannot mislead."""
     latest = (
         pings.where(all_known(["vehicle_id", "datetime"]))
         .groupBy("vehicle_id")
         .agg(F.max_by(F.struct(*_LATEST_COLUMNS), F.struct("timestamp", "id")).alias("ping"))
-        .select("vehicle_id", "ping.*", hash_bucket("vehicle_id"))
+        .select("vehicle_id", "ping.*", hash_bucket("vehicle_id", buckets))
     )
-    table = _vehicles(output_dir)
-    return for_each_batch(latest, output_dir, lambda batch, batch_no: table.merge(batch_no, batch)).outputMode("update")
+    return upsert_into(latest, output_dir, _vehicles(output_dir))
 
 
 def read_latest_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def track_sessions(pings: DataFrame, output_dir: str) -> DataStreamWriter:
                 F.count("*").alias("ping_count"),
             )
         )
-        _sessions(output_dir).merge(batch_no, pieces.drop("slot"), _join_within_days)
+        _sessions(output_dir).merge(batch_no, materialize(pieces.drop("slot"), "pieces"), _join_within_days)
 
     return for_each_batch(pings, output_dir, update)
 

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from stopclock.plans import sql
+
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a folder of Parquet tables."""
@@ -19,9 +21,10 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """A frame's rows as sorted tuples, with nested values as tuples too."""
-    return _in_order((frame.select(*columns) if columns else frame).collect())
+def sql_records(name: str, folder: str) -> list[dict]:
+    """The rows of one of the library's statements, as dictionaries."""
+    columns, rows = run_sql(sql.statement(name), folder)
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -32,6 +35,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_records(frame: DataFrame, expected: Iterable[dict]) -> None:
+    """The frame has the given rows, of which only its own columns are looked at."""
+    assert_rows(frame, ([record[name] for name in frame.columns] for record in expected))
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """The frame has the statement's columns and rows."""
     columns, rows = run_sql(statement, folder)
