@@ -13,7 +13,17 @@ from pyspark.sql import SparkSession
 
 from stopclock.functions.clock import DEFAULT_TIMEZONE
 from stopclock.operators.cleaning import clean_pings
-from stopclock.plans import exploration, features, ingest, matching, operations, predictions, quality, training, workflow
+from stopclock.plans import (
+    exploration,
+    features,
+    ingest,
+    matching,
+    operations,
+    predictions,
+    quality,
+    training,
+    workflow,
+)
 from stopclock.session import build_session
 from stopclock.sources.feed import Feed
 from stopclock.streaming.delays import track_route_windows, track_trip_delays
@@ -71,7 +81,7 @@ def _build_parser() -> argparse.ArgumentParser:
     def add_command(job: Callable, run: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
-        command.add_argument("--timezone", default=DEFAULT_TIMEZONE, help="zone of the timetable (default: %(default)s)")
+        command.add_argument("--timezone", default=DEFAULT_TIMEZONE, help="the feed's zone (default: %(default)s)")
         command.set_defaults(job=job, run=run)
         return command
 

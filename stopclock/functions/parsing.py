@@ -33,7 +33,8 @@ def service_seconds(text: Column) -> Column:
     """Seconds into the service day from ``H:M`` or ``H:M:S``. Hours may pass 24."""
     with_seconds = F.concat(text, F.lit(":0"))
     hours, minutes, seconds = (
-        F.substring_index(F.substring_index(with_seconds, ":", field), ":", -1).try_cast("bigint") for field in (1, 2, 3)
+        F.substring_index(F.substring_index(with_seconds, ":", field), ":", -1).try_cast("bigint")
+        for field in (1, 2, 3)
     )
     return F.when(text.rlike(_CLOCK_TIME), hours * 3600 + minutes * 60 + seconds)
 

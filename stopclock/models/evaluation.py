@@ -22,6 +22,8 @@ TUNED_DEPTHS = (4, 8, 12)
 FOLDS = 3
 TUNING_FOREST = ForestSettings(trees=10)
 
+_TRIALS_SCHEMA = """max_depth int, fold int, train_rows bigint, test_rows bigint, baseline_mae double, mae double,
+    rmse double"""
 _BASELINE_LEVELS = {
     "route_stop_hour": ("route_id", "hour", "stop_id"),
     "route_hour": ("route_id", "hour"),
@@ -126,8 +128,7 @@ def cross_validate_depth(
         if result["rmse"] is not None:
             errors.setdefault(result["max_depth"], []).append(result["rmse"])
     best = min(errors, key=lambda depth: (fmean(errors[depth]), depth), default=None)
-    schema = "max_depth int, fold int, train_rows bigint, test_rows bigint, baseline_mae double, mae double, rmse double"
-    return spark.createDataFrame(trials, schema).withColumn("is_best", F.col("max_depth").eqNullSafe(best))
+    return spark.createDataFrame(trials, _TRIALS_SCHEMA).withColumn("is_best", F.col("max_depth").eqNullSafe(best))
 
 
 def historical_mean_errors(rows: DataFrame, is_test: Column) -> DataFrame:

@@ -29,13 +29,14 @@ _SCHEMA = """route_id string, known_delays bigint, kept_delays bigint, rounds bi
 def clip_route_delays(predictions: DataFrame, deviations: int = CLIP_DEVIATIONS) -> DataFrame:
     """Per route, the observed delays that remain once none lies over ``deviations`` from their mean."""
     delay = F.col("predicted_delay_seconds")
-    histograms = predictions.where(delay.isNotNull()).groupBy("route_id", F.round(delay).cast("bigint").alias("seconds"))
+    whole_seconds = F.round(delay).cast("bigint").alias("seconds")
+    histograms = predictions.where(delay.isNotNull()).groupBy("route_id", whole_seconds).count()
 
     def clip_route(key: tuple, histogram: pa.Table) -> pa.Table:
         counts = zip(histogram["seconds"].to_pylist(), histogram["count"].to_pylist())
         return pa.Table.from_pylist([{"route_id": key[0].as_py(), **clip_histogram(counts, deviations)}])
 
-    clipped = histograms.count().groupBy("route_id").applyInArrow(clip_route, _SCHEMA)
+    clipped = histograms.groupBy("route_id").applyInArrow(clip_route, _SCHEMA)
     return clipped.withColumn("rounds", F.col("rounds").cast("int"))
 
 

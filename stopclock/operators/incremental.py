@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
+from stopclock.operators.delays import DELAY_INPUTS, TRIP_STARTS, add_relative_delays, measure_from_starts
 from stopclock.schemas import PING_COLUMNS
 from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
 from stopclock.sources.storage import materialize
@@ -41,7 +41,8 @@ class PingArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The pings, each ``kept``, ``replaced`` or ``inserted`` since the start, with the file that did so."""
-        change = F.when(F.col("file_name").isNull(), "kept").when(F.col("was_archived"), "replaced").otherwise("inserted")
+        change = F.when(F.col("file_name").isNull(), "kept")
+        change = change.when(F.col("was_archived"), "replaced").otherwise("inserted")
         return self._table.read(spark).select(*PING_COLUMNS, change.alias("change_type"), "file_name")
 
     def _stored_form(self, pings: DataFrame, was_archived: bool) -> DataFrame:
@@ -79,7 +80,8 @@ class DelayTable:
         def measure(rows: DataFrame) -> DataFrame:
             previous = F.col("arrival_delay_seconds").alias("previous_delay_seconds")
             inputs = rows.select(*self._INPUTS, "bucket", "added_in", previous)
-            return add_relative_delays(inputs).withColumn("measured_in", F.lit(batch))
+            measured = add_relative_delays(inputs).select(*inputs.columns, *TRIP_STARTS, "arrival_delay_seconds")
+            return measured.withColumn("measured_in", F.lit(batch))
 
         new_rows = matched.select(
             *self._INPUTS,
@@ -90,11 +92,11 @@ class DelayTable:
         self._table.merge(batch, materialize(new_rows, "new-pings"), measure)
 
     def read(self, spark: SparkSession, last_batch: str) -> DataFrame:
-        """All rows, with their delay before the last batch and whether it made them ``new``, ``revised`` or ``same``."""
+        """All rows, each ``new``, ``revised`` or the ``same`` after the last batch, with its delay before that."""
         delay = F.col("arrival_delay_seconds")
         previous = F.when(F.col("measured_in") == last_batch, F.col("previous_delay_seconds")).otherwise(delay)
         change = F.when(F.col("added_in") == last_batch, "new").when(previous.eqNullSafe(delay), "same")
         rows = self._table.read(spark).withColumns(
             {"previous_delay_seconds": previous, "change_type": change.otherwise("revised")}
         )
-        return rows.drop("bucket", "added_in", "measured_in")
+        return measure_from_starts(rows).drop("bucket", "added_in", "measured_in")

@@ -100,7 +100,7 @@ def busiest_routes(pings: DataFrame, count: int = TOP_ROUTES) -> DataFrame:
 
 def count_statuses(rows: DataFrame) -> DataFrame:
     """Rows per vehicle status as written, numbered from the most frequent by ``status_rank``."""
-    counts = rows.where(F.col("current_status").isNotNull()).groupBy("current_status").agg(F.count("*").alias("row_count"))
+    counts = rows.dropna(subset="current_status").groupBy("current_status").agg(F.count("*").alias("row_count"))
     ordered = counts.withColumn("order", F.struct(-F.col("row_count"), "current_status"))
     ranked = add_position(ordered, [], "order", "position")
     return ranked.select("current_status", (F.col("position") + 1).cast("int").alias("status_rank"), "row_count")

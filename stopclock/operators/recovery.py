@@ -84,7 +84,8 @@ def _lost_pings(pings: DataFrame, visits: DataFrame) -> DataFrame:
 
 def _score(candidates: DataFrame, lost: DataFrame, visits: DataFrame) -> DataFrame:
     pairs = look_up(lost, candidates.select(*RUN_KEYS, "candidate"), RUN_KEYS, "inner")
-    return _with_visit_of(pairs, "candidate", visits).groupBy(*RUN_KEYS, "candidate").agg(_summed(_cost()).alias("cost"))
+    with_visits = _with_visit_of(pairs, "candidate", visits)
+    return with_visits.groupBy(*RUN_KEYS, "candidate").agg(_summed(_cost()).alias("cost"))
 
 
 def _bounded_runs(lost: DataFrame, visits: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFram
     """The trips that may still win each run. At full breadth the lower bound is already the exact cost."""
     floor, reach, observed = F.col("floor"), F.col("reach"), F.col("observed_seconds")
     beyond_floor = F.ceil(F.col("breadth") * (COST_CAP_SECONDS - floor)) + 1
-    searching = look_up(lost, runs, RUN_KEYS).withColumn("reach", F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS)))
+    capped = F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS))
+    searching = look_up(lost, runs, RUN_KEYS).withColumn("reach", capped)
     reaches = searching.groupBy(*RUN_KEYS, "to_beat", "breadth").agg(_summed(reach).alias("reaches"))
 
     def slot(seconds: Column) -> Column:

@@ -122,7 +122,7 @@ def _worst_first(tallies: DataFrame) -> Column:
 def _delay_statistics(delay_tallies: DataFrame) -> DataFrame:
     if _in_whole_seconds(delay_tallies):
         return delay_tallies.groupBy("route_id").agg(*CountedSeconds("delay", "observations").delay_statistics())
-    counts = delay_tallies.select("route_id", (F.col("delay") / 60).alias("value"), F.col("observations").alias("count"))
+    counts = delay_tallies.select("route_id", F.col("delay") / 60, "observations").toDF("route_id", "value", "count")
     names = {"mean": "avg", "median": "median", "std_sample": "std", "min_value": "min", "max_value": "max"}
     return describe_counts(counts, ["route_id"], {"median": 0.5}).select(
         "route_id", *(F.col(figure).alias(f"{name}_delay_minutes") for figure, name in names.items())

@@ -47,30 +47,32 @@ class TripVisits:
         """Compute both tables once, for matching many batches against them."""
         return TripVisits(materialize(self.by_stop, "visits"), materialize(self.by_sequence, "visits"))
 
-    def match(self, pings: DataFrame, *columns: str) -> DataFrame:
-        """One row per distinct ping that has a visit, with that visit and ``delay_seconds``.
+    def match(self, pings: DataFrame) -> DataFrame:
+        """The pings of a batch or stream that have a visit, with that visit and ``delay_seconds``. Repeats stay.
 
         The visit is its trip's nearest in time at the ping's stop, or failing any, at its stop sequence.
-        Removing repeats shuffles the rows, so name the ``columns`` that are needed beside ``id`` if not all are.
         """
         rows = _nearest(on_service_clock(pings), self.by_stop, F.col("stop_id"), "at_stop")
         sequence = F.when(F.col("at_stop").isNull(), F.col("current_stop_sequence"))
         rows = _nearest(rows, self.by_sequence, sequence, "at_sequence")
         visit = F.coalesce("at_stop", "at_sequence")
-        delays = rows.where(visit.isNotNull()).select(
-            *("id", "trip_id", "route_id", "vehicle_id", "current_status", "timestamp"),
+        return rows.where(visit.isNotNull()).select(
+            "id", "trip_id", "route_id", "vehicle_id", "current_status", "timestamp",
             "service_date",
             "observed_seconds",
             *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
             F.when(F.col("at_stop").isNull(), "sequence").otherwise("trip_stop").alias("match_method"),
             (F.col("observed_seconds") - visit["arrival_time_seconds"]).alias("delay_seconds"),
         )
-        return (delays.select("id", *columns) if columns else delays).distinct()
 
 
 def match_service_days(pings: DataFrame, timetable: DataFrame, *columns: str) -> DataFrame:
-    """Match clean pings to a prepared timetable; see ``TripVisits.match``."""
-    return TripVisits.of(timetable).match(pings, *columns)
+    """One row per distinct clean ping that has a visit in a prepared timetable; see ``TripVisits.match``.
+
+    Removing repeats shuffles the rows, so name the ``columns`` that are needed beside ``id`` if not all are.
+    """
+    delays = TripVisits.of(timetable).match(pings)
+    return (delays.select("id", *columns) if columns else delays).distinct()
 
 
 def add_run_relative_delay(delays: DataFrame) -> DataFrame:

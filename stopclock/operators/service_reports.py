@@ -1,4 +1,4 @@
-"""How the service ran: punctuality, stop events, travel times, headways and coverage."""
+"""Reports over service-day delays: punctuality by day, delay by stop, and arrivals further down the line."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import midnight, plus_seconds
 from stopclock.functions.counted import CountedSeconds
-from stopclock.functions.measures import ON_TIME_SECONDS, all_known, is_on_time, nulls_last, percentage
-from stopclock.functions.parsing import service_date
+from stopclock.functions.measures import ON_TIME_SECONDS, is_on_time, nulls_last
 from stopclock.operators.joins import look_up
 from stopclock.operators.service_days import RUN_KEYS
-from stopclock.schemas import WEEKDAYS
-from stopclock.sources.storage import materialize
 
 _DELAYS = CountedSeconds("delay_seconds")
 
@@ -21,7 +18,8 @@ def punctuality_by_day(delays: DataFrame) -> DataFrame:
     """Per route and service date, its delays and punctuality, beside the on-time share of the day before."""
     delay, day = F.col("delay_seconds"), ["route_id", "service_date"]
     # One pass counts the pings of each delay and lists the trips; a row holds either a delay or a trip.
-    counted = delays.groupingSets([[*day, "delay_seconds"], [*day, "trip_id"]], *day, "delay_seconds", "trip_id").count()
+    facets = ("delay_seconds", "trip_id")
+    counted = delays.groupingSets([[*day, facet] for facet in facets], *day, *facets).count()
     days = (
         counted.where(F.col("route_id").isNotNull())
         .groupBy(*day)
@@ -59,98 +57,6 @@ def delay_by_stop(delays: DataFrame, stops: DataFrame) -> DataFrame:
     return figures.join(places, "stop_id", "left").select("stop_id", "place.*", *figures.columns[1:])
 
 
-def observed_stops(delays: DataFrame) -> DataFrame:
-    """One *stop event* per run and visit at which the vehicle was seen standing: its first ping and its dwell."""
-    carried = ("route_id", "vehicle_id", "stop_id", "arrival_time_seconds")
-    arrived = F.col("first_ping.observed_seconds")
-    return (
-        delays.where((F.col("current_status") == "STOPPED_AT") & all_known(["stop_id", "stop_sequence"]))
-        .groupBy(*RUN_KEYS, "stop_sequence")
-        .agg(
-            F.min(F.struct("observed_seconds", "id", *carried, "delay_seconds")).alias("first_ping"),
-            F.max("observed_seconds").alias("last_seen"),
-            F.count("*").alias("ping_count"),
-        )
-        .select(
-            *RUN_KEYS,
-            "stop_sequence",
-            *(f"first_ping.{name}" for name in carried),
-            arrived.alias("arrived_seconds"),
-            "first_ping.delay_seconds",
-            (F.col("last_seen") - arrived).alias("dwell_seconds"),
-            "ping_count",
-        )
-    )
-
-
-def hops_between(events: DataFrame) -> DataFrame:
-    """One *hop* per two neighbouring stop events of a run, with the earlier event's columns.
-
-    A run has at most one event per stop of its trip, however many pings it sent, which bounds the window.
-    """
-    along_run = Window.partitionBy(*RUN_KEYS).orderBy("stop_sequence")
-    hops = events.withColumns(
-        {
-            "to_stop_id": F.lead("stop_id").over(along_run),
-            "scheduled_seconds": F.lead("arrival_time_seconds").over(along_run) - F.col("arrival_time_seconds"),
-            "travel_seconds": F.lead("arrived_seconds").over(along_run) - F.col("arrived_seconds"),
-        }
-    )
-    renames = {"stop_id": "from_stop_id", "stop_sequence": "from_sequence"}
-    return hops.where(F.col("travel_seconds") > 0).withColumnsRenamed(renames)
-
-
-def summarize_segments(hops: DataFrame) -> DataFrame:
-    """Per ordered pair of stops, observed against scheduled travel time, and the seconds lost in all."""
-    segment, travel = ["from_stop_id", "to_stop_id"], CountedSeconds("travel_seconds")
-    return (
-        hops.groupBy(*segment, "travel_seconds")
-        .agg(F.count("*").alias("count"), F.sum("scheduled_seconds").alias("scheduled_sum"))
-        .groupBy(*segment)
-        .agg(
-            travel.count().alias("hop_count"),
-            travel.mean().alias("avg_travel_seconds"),
-            travel.quantile(0.5).alias("median_travel_seconds"),
-            F.max("travel_seconds").alias("max_travel_seconds"),
-            (F.sum("scheduled_sum") / travel.count()).alias("avg_scheduled_seconds"),
-            (travel.power_sum(1).cast("bigint") - F.sum("scheduled_sum")).alias("lost_seconds"),
-        )
-    )
-
-
-def summarize_headways(events: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per route, direction and stop, the gaps between vehicles and a random rider's expected wait.
-
-    Events are counted per second before they are put in order, so a window holds one day's seconds at most.
-    """
-    place, headway = ["route_id", "direction_id", "stop_id"], CountedSeconds("headway")
-    directions = trips.groupBy("trip_id").agg(F.min("direction_id").alias("direction_id"))
-    moments = (
-        look_up(events, directions, ["trip_id"], "inner")
-        .where(all_known(place))
-        .groupBy(*place, "service_date", "arrived_seconds")
-        .agg(F.count("*").alias("vehicles"))
-    )
-    through_day = Window.partitionBy(*place, "service_date").orderBy("arrived_seconds")
-    since_previous = F.struct(F.col("gap").alias("headway"), F.lit(1).alias("count"))
-    within_second = F.struct(F.lit(0).alias("headway"), (F.col("vehicles") - 1).alias("count"))
-    mean_wait = F.try_divide(headway.power_sum(2).cast("double"), headway.power_sum(1).cast("double") * 2)
-    return (
-        moments.withColumn("gap", F.col("arrived_seconds") - F.lag("arrived_seconds").over(through_day))
-        .select(*place, F.inline(F.array(since_previous, within_second)))
-        .where(F.col("headway").isNotNull() & (F.col("count") > 0))
-        .groupBy(*place)
-        .agg(
-            headway.count().alias("headway_count"),
-            headway.mean().alias("avg_headway_seconds"),
-            headway.std().alias("std_headway_seconds"),
-            F.min("headway").alias("min_headway_seconds"),
-            F.max("headway").alias("max_headway_seconds"),
-            mean_wait.alias("expected_wait_seconds"),
-        )
-    )
-
-
 def carry_delays_forward(delays: DataFrame, timetable: DataFrame) -> DataFrame:
     """For each run, its remaining timed visits, each expected as late as the run's last ping was."""
     last_ping = F.max(F.struct("observed_seconds", "id", "route_id", "delay_seconds", "stop_sequence"))
@@ -172,37 +78,3 @@ def carry_delays_forward(delays: DataFrame, timetable: DataFrame) -> DataFrame:
             plus_seconds(scheduled, F.col("last.delay_seconds")).alias("expected_arrival"),
         )
     )
-
-
-def planned_trip_coverage(pings: DataFrame, trips: DataFrame, calendar: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per route and service date of the pings, how many trips were planned and how many of them were seen."""
-    seen = pings.select("trip_id", "start_date").distinct()
-    seen = seen.select("trip_id", service_date(F.col("start_date")).alias("service_date"), F.lit(True).alias("was_seen"))
-    seen = materialize(seen, "seen-runs")
-
-    # Dates meet services by their weekday, so the calendar is never crossed with the dates.
-    dates = seen.select("service_date").distinct().withColumn("weekday", F.weekday("service_date"))
-    service_weekdays = calendar.select(
-        "service_id",
-        service_date(F.col("start_date")).alias("first_date"),
-        service_date(F.col("end_date")).alias("last_date"),
-        F.posexplode(F.array(*WEEKDAYS)).alias("weekday", "is_running"),
-    )
-    service_dates = (
-        service_weekdays.join(dates, "weekday")
-        .where((F.col("is_running") == 1) & F.col("service_date").between(F.col("first_date"), F.col("last_date")))
-        .select("service_id", "service_date")
-        .distinct()
-    )
-    planned = look_up(trips.where(all_known(["trip_id", "route_id"])), service_dates, ["service_id"], "inner")
-    coverage = (
-        look_up(planned.select("route_id", *RUN_KEYS).distinct(), seen, RUN_KEYS)
-        .groupBy("route_id", "service_date")
-        .agg(
-            F.count("*").alias("planned_trips"),
-            F.count("was_seen").alias("observed_trips"),
-            percentage(F.count("was_seen"), F.count("*")).alias("coverage_percentage"),
-        )
-    )
-    names = routes.groupBy("route_id").agg(F.min("route_short_name").alias("route_short_name"))
-    return coverage.join(names, "route_id", "left").select(*coverage.columns[:2], "route_short_name", *coverage.columns[2:])

@@ -73,8 +73,10 @@ def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     ``outcome`` is ``route`` or ``stop`` for an answered question. A bad one gets ``usage`` (no route given),
     ``unknown_route`` or ``unknown_stop`` and null figures, and never affects the others.
     """
-    predictions = materialize(predictions.select(*_STOP, *_PREDICTED, "trip_id", "current_status", "hour"), "predictions")
-    route_figures = F.struct("total_observations", "avg_delay_minutes", "median_delay_minutes", "on_time_percentage", "worst_stops")
+    needed = predictions.select(*_STOP, *_PREDICTED, "trip_id", "current_status", "hour")
+    predictions = materialize(needed, "predictions")
+    route_only = ("median_delay_minutes", "on_time_percentage", "worst_stops")
+    route_figures = F.struct("total_observations", "avg_delay_minutes", *route_only)
     routes = summarize_routes(predictions, listed_stops=ANSWERED_STOPS).select("route_id", route_figures.alias("route"))
     stops = tally(predictions, "stop_id").select(*_STOP, F.struct("observations", "avg_delay_minutes").alias("stop"))
     latest_first = F.struct((-wall_seconds(F.col("datetime"))).alias("age"), "expected_arrival")
@@ -93,7 +95,7 @@ def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.coalesce(route["total_observations"], stop["observations"]).alias("observations"),
         F.coalesce(route["avg_delay_minutes"], stop["avg_delay_minutes"]).alias("avg_delay_minutes"),
-        *(route[name].alias(name) for name in ("median_delay_minutes", "on_time_percentage", "worst_stops")),
+        *(route[name].alias(name) for name in route_only),
         F.when(stop.isNotNull(), F.transform("best.expected_arrival", _as_text)).alias("next_expected_arrivals"),
     )
 

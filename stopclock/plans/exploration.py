@@ -57,7 +57,7 @@ def status_breakdown(spark: SparkSession, feed: FeedLike) -> DataFrame:
     Only the first stage of matching changes the number of rows, so the later ones are not run.
     """
     feed = Feed.of(feed)
-    return profiling.count_statuses(pair_with_visits(feed.raw_pings(spark), feed.gtfs_table(spark, "stop_times")))
+    return profiling.count_statuses(pair_with_visits(feed.raw_pings(spark), feed.raw_timetable(spark)))
 
 
 def hourly_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -84,7 +84,7 @@ def feature_describe(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def approx_feature_quartiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Estimated quartiles of every numeric model feature per day, to spot drift between training and scoring."""
-    dated = model_features(spark, feed).withColumn("local_date", F.col("datetime").cast("date")).dropna(subset="local_date")
+    dated = model_features(spark, feed).dropna(subset="datetime").withColumn("local_date", F.to_date("datetime"))
     values = distributions.as_values(dated, [*NUMERIC_FEATURES, LABEL], keep=["local_date"])
     return sketches.estimate_quantiles(values, ["local_date", "feature"], "value", distributions.QUARTILES)
 
@@ -98,7 +98,9 @@ def approx_daily_profile(spark: SparkSession, feed: FeedLike, output_dir: str |
     return sketches.estimate_distinct(save_table(sketches.sketch_days(Feed.of(feed).pings(spark)), path))
 
 
-def seeded_sample(spark: SparkSession, feed: FeedLike, size: int = EXPLORATION_SAMPLE, seed: int = DEFAULT_SEED) -> DataFrame:
+def seeded_sample(
+    spark: SparkSession, feed: FeedLike, size: int = EXPLORATION_SAMPLE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A repeatable sample of exactly ``size`` pings, without replacement."""
     pings = Feed.of(feed).raw_pings(spark).select("id", "trip_id", "route_id", "vehicle_id", "stop_id", "timestamp")
     return take_sample(pings, size, seed)

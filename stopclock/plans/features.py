@@ -11,7 +11,7 @@ from stopclock.functions.measures import flag
 from stopclock.operators import delays, features
 from stopclock.operators.encoding import ROW_KEYS, apply_vocabularies, fit_vocabularies
 from stopclock.operators.incremental import DelayTable
-from stopclock.operators.matching import match_schedule
+from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.plans.inputs import STUDY_DAY, matched_pings, pings_and_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import materialize, new_folder, save_table
@@ -29,18 +29,18 @@ def route_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
     ids = Feed.of(feed).raw_pings(spark).select("id", "route_id", "trip_id", "vehicle_id")
     return features.add_route_features(ids).select(
         *ids.columns,
-        *("route_prefix", "route_suffix", "route_frequency"),
-        *("trip_id_numeric", "trip_date_suffix", "vehicle_frequency"),
+        "route_prefix", "route_suffix", "route_frequency",
+        "trip_id_numeric", "trip_date_suffix", "vehicle_frequency",
     )
 
 
 def traffic_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Speed bands, compass directions, and location, status and stop flags for each ping."""
     return features.add_traffic_features(Feed.of(feed).pings(spark)).select(
-        *("id", "speed", "has_speed", "is_moving", "speed_category"),
-        *("bearing", "has_bearing", "bearing_direction", "latitude", "longitude", "has_location"),
+        "id", "speed", "has_speed", "is_moving", "speed_category",
+        "bearing", "has_bearing", "bearing_direction", "latitude", "longitude", "has_location",
         *features.STATUS_FLAGS,
-        *("status_INCOMING_AT", "status_IN_TRANSIT_TO", "status_STOPPED_AT", "stop_sequence", "is_at_stop"),
+        "status_INCOMING_AT", "status_IN_TRANSIT_TO", "status_STOPPED_AT", "stop_sequence", "is_at_stop",
     )
 
 
@@ -48,10 +48,10 @@ def delay_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Each ping's arrival and departure delay, as observed minus scheduled time elapsed within its trip."""
     return relative_delays(spark, feed, *ROW_KEYS, "departure_time_seconds").select(
         *ROW_KEYS,
-        *("trip_id", "trip_start_scheduled_seconds", "scheduled_elapsed_seconds"),
-        *("trip_start_actual_seconds", "actual_elapsed_seconds"),
-        *("arrival_delay_seconds", "arrival_delay_minutes", "is_delayed", "is_early", "is_on_time"),
-        *("departure_scheduled_elapsed_seconds", "departure_delay_seconds", "departure_delay_minutes"),
+        "trip_id", "trip_start_scheduled_seconds", "scheduled_elapsed_seconds",
+        "trip_start_actual_seconds", "actual_elapsed_seconds",
+        "arrival_delay_seconds", "arrival_delay_minutes", "is_delayed", "is_early", "is_on_time",
+        "departure_scheduled_elapsed_seconds", "departure_delay_seconds", "departure_delay_minutes",
     )
 
 
@@ -89,8 +89,8 @@ def incremental_delay_refresh(
     pings, timetable = pings_and_timetable(spark, feed)
     table = DelayTable(f"{output_dir or new_folder(spark, 'refresh')}/delays")
     is_history = flag(F.col("datetime").cast("date") < first_day)
-    table.update(f"before-{first_day}", match_schedule(pings.where(is_history), timetable))
-    table.update(f"from-{first_day}", match_schedule(pings.where(~is_history), timetable))
+    table.update(f"before-{first_day}", match_schedule(pings.where(is_history), timetable, TIMES_ONLY))
+    table.update(f"from-{first_day}", match_schedule(pings.where(~is_history), timetable, TIMES_ONLY))
     return table.read(spark, f"from-{first_day}").select(
         *ROW_KEYS, "trip_id", *delays.TRIP_STARTS, "arrival_delay_seconds", "previous_delay_seconds", "change_type"
     )

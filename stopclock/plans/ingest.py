@@ -28,9 +28,9 @@ def timetable_prepare(spark: SparkSession, feed: FeedLike) -> DataFrame:
         Feed.of(feed)
         .timetable(spark)
         .select(
-            *("line_no", "trip_id", "stop_id", "stop_sequence"),
-            *("arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds"),
-            *("stop_headsign", "pickup_type", "drop_off_type", "route_code", "timepoint"),
+            "line_no", "trip_id", "stop_id", "stop_sequence",
+            "arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds",
+            "stop_headsign", "pickup_type", "drop_off_type", "route_code", "timepoint",
         )
     )
 
@@ -70,7 +70,7 @@ def gtfs_feed_load(spark: SparkSession, feed: FeedLike, output_dir: str | None =
     if not tables:
         raise FileNotFoundError(f"No GTFS table in {feed.folder}")
     if "stop_times" in tables:
-        tables["stop_times"] = add_service_seconds(tables["stop_times"].drop("line_no"))
+        tables["stop_times"] = add_service_seconds(fill_cores(tables["stop_times"].drop("line_no")))
     paths = write_csv_tables(tables, output_dir or new_folder(spark, "processed"))
     saved = {name: read_csv(spark, path, dict(tables[name].dtypes), multiline=True) for name, path in paths.items()}
     return profile_columns(saved)

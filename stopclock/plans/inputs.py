@@ -30,15 +30,20 @@ MODEL_INPUTS = (
     *ROW_KEYS,
     *DELAY_INPUTS,
     *MEASUREMENTS,
-    *("route_id", "vehicle_id", "datetime", "current_stop_sequence", "current_status"),
-    *("departure_time_seconds", "route_code", "timepoint"),
+    "route_id", "vehicle_id", "datetime", "current_stop_sequence", "current_status",
+    "departure_time_seconds", "route_code", "timepoint",
 )
 
 
+def prepared_timetable(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """The prepared timetable, parsed on all cores even if its file is small."""
+    return prepare_timetable(fill_cores(Feed.of(feed).raw_timetable(spark)))
+
+
 def pings_and_timetable(spark: SparkSession, feed: FeedLike, check: bool = False) -> tuple[DataFrame, DataFrame]:
     """The two sides of a match. With ``check``, warn if they have no trip or no stop in common."""
     feed = Feed.of(feed)
-    pings, stop_times = feed.raw_pings(spark), feed.gtfs_table(spark, "stop_times")
+    pings, stop_times = feed.raw_pings(spark), feed.raw_timetable(spark)
     if check:
         warn_if_unrelated(pings, stop_times)
     return clean_pings(fill_cores(pings), feed.timezone), prepare_timetable(fill_cores(stop_times))

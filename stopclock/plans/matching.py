@@ -16,17 +16,17 @@ from stopclock.sources.feed import Feed, FeedLike
 def schedule_match(spark: SparkSession, feed: FeedLike, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Match every ping by trip and stop, then by stop sequence, then by nearest time, losing none."""
     return matched_pings(spark, feed, rules, check=True).select(
-        *("id", "trip_id", "route_id", "vehicle_id", "stop_id", "current_stop_sequence", "current_status"),
-        *("datetime", "actual_time_seconds", "line_no", "stop_sequence", *SCHEDULED_TIMES),
-        *("route_code", "timepoint", "arrival_time_seq", "match_method"),
+        "id", "trip_id", "route_id", "vehicle_id", "stop_id", "current_stop_sequence", "current_status",
+        "datetime", "actual_time_seconds", "line_no", "stop_sequence", *SCHEDULED_TIMES,
+        "route_code", "timepoint", "arrival_time_seq", "match_method",
     )
 
 
 def timetable_by_sequence(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The timetable with one row per trip and stop sequence, keeping each column's first known value."""
     return matching.first_by_sequence(Feed.of(feed).timetable(spark)).select(
-        *("trip_id", "stop_sequence", "line_count", "stop_id", *SCHEDULED_TIMES),
-        *("stop_headsign", "pickup_type", "drop_off_type", "route_code", "timepoint"),
+        "trip_id", "stop_sequence", "line_count", "stop_id", *SCHEDULED_TIMES,
+        "stop_headsign", "pickup_type", "drop_off_type", "route_code", "timepoint",
     )
 
 
@@ -36,7 +36,7 @@ def sequence_fallback_match(spark: SparkSession, feed: FeedLike) -> DataFrame:
         matched_pings(spark, feed)
         .where(F.col("match_method") == "none")
         .select(
-            *("id", "line_no", "trip_id", "stop_id", "current_stop_sequence"),
+            "id", "line_no", "trip_id", "stop_id", "current_stop_sequence",
             *(f"{name}_seq" for name in ("stop_id", *SCHEDULED_TIMES)),
             F.col("arrival_time_seq").isNotNull().alias("recovered"),
         )
@@ -52,7 +52,7 @@ def suspect_match_review(spark: SparkSession, feed: FeedLike, rules: MatchRules
 def key_overlap(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Check before matching that pings and timetable share trip ids and stop ids."""
     feed = Feed.of(feed)
-    return matching.shared_keys(feed.raw_pings(spark), feed.gtfs_table(spark, "stop_times"))
+    return matching.shared_keys(feed.raw_pings(spark), feed.raw_timetable(spark))
 
 
 def match_rate_by_route(spark: SparkSession, feed: FeedLike) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stopclock.models.attribution import attribute_delays
 from stopclock.models.forecasts import forecast_delays, forecast_travel_times
-from stopclock.operators import service_reports
+from stopclock.operators import coverage, events, service_reports
 from stopclock.operators.routing import MORNING_START_SECONDS, earliest_arrivals
 from stopclock.operators.service_days import RUN_KEYS, add_run_relative_delay, match_service_days
-from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, service_day_delays
+from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, prepared_timetable, service_day_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import new_folder, save_partitions, save_table
 
@@ -48,24 +48,24 @@ def daily_route_punctuality(
 def stop_events(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """One observed arrival and dwell time per stop visit and service day."""
     columns = (*_RUN_DELAY, *_STOP_TIMES, "stop_sequence", "vehicle_id", "current_status")
-    return service_reports.observed_stops(service_day_delays(spark, feed, *columns))
+    return events.observed_stops(service_day_delays(spark, feed, *columns))
 
 
 def segment_travel_times(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Observed against scheduled travel time between stops, to show where delay builds up."""
-    return service_reports.summarize_segments(service_reports.hops_between(stop_events(spark, feed)))
+    return events.summarize_segments(events.hops_between(stop_events(spark, feed)))
 
 
 def headway_regularity(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The gaps between successive vehicles at each stop of a route, and the wait that uneven gaps cause."""
-    return service_reports.summarize_headways(stop_events(spark, feed), Feed.of(feed).gtfs_table(spark, "trips"))
+    return events.summarize_headways(stop_events(spark, feed), Feed.of(feed).gtfs_table(spark, "trips"))
 
 
 def service_coverage(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The share of each route's planned trips that the position feed saw on each service day."""
     feed = Feed.of(feed)
     trips, calendar, routes = (feed.gtfs_table(spark, name) for name in ("trips", "calendar", "routes"))
-    return service_reports.planned_trip_coverage(feed.raw_pings(spark), trips, calendar, routes)
+    return coverage.planned_trip_coverage(feed.raw_pings(spark), trips, calendar, routes)
 
 
 def downstream_arrivals(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -74,6 +74,16 @@ def downstream_arrivals(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return service_reports.carry_delays_forward(delays, Feed.of(feed).timetable(spark))
 
 
+def arrival_forecast_accuracy(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """How far ahead the carried delay of ``downstream_arrivals`` can be trusted, tested on the observed stops."""
+    return events.carry_forward_errors(stop_events(spark, feed))
+
+
+def knock_on_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """The delay with which each vehicle ended one trip and began the next, to show where layovers are too short."""
+    return events.turnarounds(stop_events(spark, feed))
+
+
 def stop_delay_map(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Every stop's delay over all routes, with its name and coordinates, for a network map."""
     delays = service_day_delays(spark, feed, "stop_id", "route_id", "delay_seconds")
@@ -93,11 +103,11 @@ def delay_model_next_day(spark: SparkSession, feed: FeedLike, first_day: date =
 
 def segment_time_model(spark: SparkSession, feed: FeedLike, first_day: date = STUDY_DAY) -> DataFrame:
     """Learn travel times between stops, and predict them for the service days from ``first_day`` on."""
-    return forecast_travel_times(service_reports.hops_between(stop_events(spark, feed)), first_day)
+    return forecast_travel_times(events.hops_between(stop_events(spark, feed)), first_day)
 
 
 def earliest_arrival(
     spark: SparkSession, feed: FeedLike, stop_id: str | None = None, start_seconds: int = MORNING_START_SECONDS
 ) -> DataFrame:
     """The scheduled travel time from one stop, by default the busiest, to every stop that it can reach."""
-    return earliest_arrivals(Feed.of(feed).timetable(spark), stop_id, start_seconds)
+    return earliest_arrivals(prepared_timetable(spark, feed), stop_id, start_seconds)

@@ -134,7 +134,9 @@ def route_peak_hours(spark: SparkSession, feed: FeedLike, count: int = route_rep
 def route_stop_ranking(spark: SparkSession, feed: FeedLike, count: int = route_reports.LISTED_STOPS) -> DataFrame:
     """Every route's stops ranked by mean delay, with the worst and best few marked."""
     ranking = route_reports.rank_stops(route_reports.tally(_predictions(spark, feed, ["stop_id"]), "stop_id"), count)
-    return ranking.select("route_id", "stop_id", "stop_rank", "known_delays", "avg_delay_minutes", "is_worst", "is_best")
+    return ranking.select(
+        "route_id", "stop_id", "stop_rank", "known_delays", "avg_delay_minutes", "is_worst", "is_best"
+    )
 
 
 def clipped_route_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -149,7 +151,11 @@ def approx_route_quantiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 
 def _predictions(
-    spark: SparkSession, feed: FeedLike, details: Sequence[str], route_id: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    feed: FeedLike,
+    details: Sequence[str],
+    route_id: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     pings, timetable = pings_and_timetable(spark, feed)
     if route_id is not None:
@@ -158,7 +164,8 @@ def _predictions(
     needed = {"route_id", "datetime", *DELAY_INPUTS, *details}
     if forest:
         needed |= {*MODEL_INPUTS, *forest.features}
-    return predict(materialize(matched.select(*(name for name in matched.columns if name in needed)), "matched"), forest)
+    narrowed = matched.select(*(name for name in matched.columns if name in needed))
+    return predict(materialize(narrowed, "matched"), forest)
 
 
 def _model_predictions(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators import feed_quality, ping_quality
 from stopclock.operators.cleaning import clean_pings
+from stopclock.operators.joins import fill_cores
 from stopclock.schemas import GTFS_TABLES
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import new_folder, save_table
@@ -18,7 +19,7 @@ def positions_quarantine(spark: SparkSession, feed: FeedLike, output_dir: str |
     Every row is saved in exactly one table: raw in ``quarantine``, or cleaned in ``accepted``.
     """
     feed, output_dir = Feed.of(feed), output_dir or new_folder(spark, "validation")
-    checked = ping_quality.add_faults(feed.raw_pings(spark), feed.gtfs_table(spark, "stop_times"))
+    checked = ping_quality.add_faults(feed.raw_pings(spark), feed.raw_timetable(spark))
     is_faulty = F.size("faults") > 0
     quarantine = save_table(checked.where(is_faulty), f"{output_dir}/quarantine")
     save_table(clean_pings(checked.where(~is_faulty).drop("faults"), feed.timezone), f"{output_dir}/accepted")
@@ -33,5 +34,6 @@ def vehicle_feed_health(spark: SparkSession, feed: FeedLike) -> DataFrame:
 def feed_integrity_check(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
     """Check a static feed's keys, references and times, and save the offending rows as ``violations``."""
     tables = {name: Feed.of(feed).gtfs_table(spark, name) for name in GTFS_TABLES}
+    violations = feed_quality.find_violations({**tables, "stop_times": fill_cores(tables["stop_times"])})
     path = f"{output_dir or new_folder(spark, 'integrity')}/violations"
-    return feed_quality.count_violations(tables, save_table(feed_quality.find_violations(tables), path))
+    return feed_quality.count_violations(tables, save_table(violations, path))

@@ -7,7 +7,8 @@ WITH bins AS (
     )
     WHERE high IS NOT NULL
 )
-SELECT bin_no, (low + (bin_no - 1) * width / 50) / 60 AS lower_minutes, (low + bin_no * width / 50) / 60 AS upper_minutes,
+SELECT bin_no, (low + (bin_no - 1) * width / 50) / 60 AS lower_minutes,
+    (low + bin_no * width / 50) / 60 AS upper_minutes,
     count(arrival_delay_seconds) AS row_count
 FROM bins
 LEFT JOIN delay_features

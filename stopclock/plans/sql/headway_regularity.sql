@@ -3,7 +3,8 @@ WITH gaps AS (
     SELECT route_id, direction_id, stop_id, arrived_seconds - lag(arrived_seconds) OVER (
         PARTITION BY route_id, direction_id, stop_id, service_date ORDER BY arrived_seconds
     ) AS gap
-    FROM stop_events JOIN (SELECT trip_id, min(direction_id) AS direction_id FROM trips GROUP BY trip_id) USING (trip_id)
+    FROM stop_events
+    JOIN (SELECT trip_id, min(direction_id) AS direction_id FROM trips GROUP BY trip_id) USING (trip_id)
     WHERE route_id IS NOT NULL AND direction_id IS NOT NULL
 )
 SELECT route_id, direction_id, stop_id, count(*) AS headway_count, avg(gap) AS avg_headway_seconds,

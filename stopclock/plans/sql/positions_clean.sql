@@ -15,7 +15,7 @@ WITH numbers AS (
 )
 SELECT id, trip_id, route_id, start_date, schedule_relationship, vehicle_id, vehicle_label,
     parsed[1] AS latitude, parsed[2] AS longitude, parsed[3] AS bearing, parsed[4] AS speed,
-    CASE WHEN parsed[5] = floor(parsed[5]) AND abs(parsed[5]) < 1e15 THEN parsed[5]::BIGINT END AS current_stop_sequence,
+    if(parsed[5] = floor(parsed[5]) AND abs(parsed[5]) < 1e15, parsed[5]::BIGINT, NULL) AS current_stop_sequence,
     current_status, stop_id, "timestamp", datetime,
     hour(datetime) * 3600 + minute(datetime) * 60 + second(datetime) AS actual_time_seconds
 FROM numbers

@@ -1,7 +1,7 @@
 -- uses: schedule_match
 SELECT id, line_no, route_id, trip_id, stop_id, current_status, datetime, hour(datetime)::INT AS hour, arrival_time,
     delay / 60 AS predicted_delay_minutes,
-    CASE WHEN arrival_time_seconds < 86400 THEN datetime::DATE + to_seconds(arrival_time_seconds) END AS scheduled_arrival,
+    if(arrival_time_seconds < 86400, datetime::DATE + to_seconds(arrival_time_seconds), NULL) AS scheduled_arrival,
     scheduled_arrival + to_seconds(delay) AS expected_arrival
 FROM (
     SELECT *, (actual_time_seconds - min(actual_time_seconds) OVER trip)

@@ -2,7 +2,8 @@
 WITH figures AS (
     SELECT route_id, count(*) AS total_observations, count(DISTINCT trip_id) AS unique_trips,
         count(DISTINCT stop_id) AS unique_stops, avg(predicted_delay_minutes) AS avg_delay_minutes,
-        median(predicted_delay_minutes) AS median_delay_minutes, stddev_samp(predicted_delay_minutes) AS std_delay_minutes,
+        median(predicted_delay_minutes) AS median_delay_minutes,
+        stddev_samp(predicted_delay_minutes) AS std_delay_minutes,
         min(predicted_delay_minutes) AS min_delay_minutes, max(predicted_delay_minutes) AS max_delay_minutes,
         100 * count(*) FILTER (abs(predicted_delay_minutes) <= 1) / count(*) AS on_time_percentage
     FROM route_predictions GROUP BY route_id

@@ -5,7 +5,7 @@ SELECT coalesce(kind, 'all') AS day_type, coalesce(rush, 'all') AS day_period, c
     100 * avg(is_early::INT) AS early_percentage
 FROM (
     SELECT *, if(is_weekend, 'weekend', 'weekday') AS kind, speed_category AS band,
-        CASE WHEN is_morning_rush THEN 'morning_rush' WHEN is_evening_rush THEN 'evening_rush' ELSE 'off_peak' END AS rush
+        if(is_morning_rush, 'morning_rush', if(is_evening_rush, 'evening_rush', 'off_peak')) AS rush
     FROM feature_table_build
     WHERE arrival_delay_minutes IS NOT NULL
 )

@@ -14,6 +14,7 @@ WITH dates AS (
 SELECT route_id, service_date, route_short_name, count(*) AS planned_trips, count(seen) AS observed_trips,
     100 * count(seen) / count(*) AS coverage_percentage
 FROM planned
-LEFT JOIN (SELECT DISTINCT trip_id, start_date AS date_text, true AS seen FROM vehicle_positions) USING (trip_id, date_text)
+LEFT JOIN (SELECT DISTINCT trip_id, start_date AS date_text, true AS seen FROM vehicle_positions)
+    USING (trip_id, date_text)
 LEFT JOIN (SELECT route_id, min(route_short_name) AS route_short_name FROM routes GROUP BY route_id) USING (route_id)
 GROUP BY route_id, service_date, route_short_name

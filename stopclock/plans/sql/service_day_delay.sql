@@ -10,7 +10,8 @@ WITH chosen AS (
         PARTITION BY p.id ORDER BY match_method = 'sequence', abs(delay_seconds), t.arrival_time_seconds, t.line_no
     ) = 1
 )
-SELECT *, (observed_seconds - min(observed_seconds) OVER run) - (arrival_time_seconds - min(arrival_time_seconds) OVER run)
+SELECT *,
+    (observed_seconds - min(observed_seconds) OVER run) - (arrival_time_seconds - min(arrival_time_seconds) OVER run)
     AS relative_delay_seconds
 FROM chosen
 WINDOW run AS (PARTITION BY trip_id, service_date)

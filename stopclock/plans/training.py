@@ -18,7 +18,7 @@ from stopclock.operators.joins import fill_cores, side_by_side
 from stopclock.operators.matching import match_schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
-from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, pings_and_timetable, relative_delays
+from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, prepared_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.storage import materialize, new_folder, read_json, write_json
 from stopclock.sources.training_tables import FEATURE_LIST_FILE, TRAINING_FILE, TrainingTable
@@ -39,7 +39,8 @@ def save_training_table(features: DataFrame, folder: str) -> tuple[TrainingTable
     names = encoding.select_features(features)
     table = TrainingTable(encoding.training_rows(features, names), names)
     table.save(folder)
-    report = side_by_side(encoding.count_non_finite(table.rows, names), features.agg(*match_rate_columns())).first().asDict()
+    checks = encoding.count_non_finite(table.rows, names), features.agg(*match_rate_columns())
+    report = side_by_side(*checks).first().asDict()
     write_json(features.sparkSession, f"{folder}/training_report.json", report)
     _log.info("Training table saved in %s: %s", folder, report)
     return table, report
@@ -55,8 +56,8 @@ def train_from_saved_table(
     """Fit a forest on a saved training table, test it on the held-out rows, save it, and return its metrics."""
     table = TrainingTable.load(spark, training_dir)
     rows = table.rows.dropna(subset=table.label).withColumn("split", split_of(table.split_key, test_share))
-    is_test = F.col("split") == "test"
-    forest, metrics = evaluation.fit_and_test(materialize(rows, "training"), is_test, table.features, table.label, settings)
+    rows = materialize(rows, "training")
+    forest, metrics = evaluation.fit_and_test(rows, F.col("split") == "test", table.features, table.label, settings)
     if forest:
         forest.save(spark, model_dir)
     write_json(spark, f"{model_dir}/{METRICS_FILE}", metrics)
@@ -120,7 +121,7 @@ def training_audit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The missing, NaN and infinite inputs that the training table's zero filling hides, per column."""
     feed = Feed.of(feed)
     pings = clean_pings(ping_quality.note_raw_numbers(fill_cores(feed.raw_pings(spark))), feed.timezone)
-    _, timetable = pings_and_timetable(spark, feed)
+    timetable = prepared_timetable(spark, feed)
     readings = (f"{name}_reading" for name in NUMBER_PARSERS)
     matched = materialize(match_schedule(pings, timetable).select(*MODEL_INPUTS, *readings), "matched")
     return ping_quality.audit_inputs(encoding.labelled(add_all_features(matched)), [*MODEL_FEATURES, LABEL])
@@ -169,7 +170,9 @@ def historical_baseline(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return evaluation.historical_mean_errors(rows.withColumn("hour", F.hour("datetime")), _is_test_ping())
 
 
-def delay_model_trip_holdout(spark: SparkSession, feed: FeedLike, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def delay_model_trip_holdout(
+    spark: SparkSession, feed: FeedLike, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """An honest test of the delay forest: no features computed from the label, and whole trips held out."""
     rows, is_test = _training_rows(spark, feed), split_of(F.col("trip_id")) == "test"
     forest = evaluation.fit_if_possible(rows.where(~is_test), LEAK_FREE_FEATURES, LABEL, settings)

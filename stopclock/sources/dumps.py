@@ -1,10 +1,8 @@
 """Position dumps: CSV files whose headers differ from one file to the next.
 
 Spark's CSV reader binds all files of a scan to one header by position, which silently swaps the
-values of reordered columns. Here every record is bound to the header of its own file instead.
-
-A *record* is one line of a dump with ``file_name``, ``exported_at``, ``header``, ``record`` and
-``record_no``, which rises along the file.
+values of reordered columns. Here each file's header is turned into a *layout*, which says where its
+columns are, and every record of the file is read by that layout.
 """
 
 from __future__ import annotations
@@ -41,44 +39,12 @@ _CELL = rf'(?:{_QUOTED_TEXT}|(?!"))[^,]*+'
 _WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED_TEXT}", 1), F.lit('""'), F.lit('"'))
-    tail = F.regexp_replace(cell, rf"\A{_QUOTED_TEXT}", "")
-    return F.when(cell.startswith('"'), F.concat(inner, tail)).otherwise(cell)
-
-
-def _cells(line: Column) -> Column:
-    """The cells of a CSV line, or null if a quote is left open."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_WELL_FORMED), F.transform(written, _unquote))
-
-
-def _header(line: Column) -> Column:
-    repairs = F.create_map(*(F.lit(name) for pair in HEADER_REPAIRS.items() for name in pair))
-    return F.transform(_cells(line), lambda name: F.coalesce(F.try_element_at(repairs, name), name))
-
-
 def select_dumps(files: DataFrame, file_name: str | None = None) -> DataFrame:
     """The rows of a table of files that are position dumps, or the one file named."""
     name = F.col("file_name")
     return files.where(name == file_name if file_name else name.startswith(DUMP_PREFIX) & name.endswith(DUMP_SUFFIX))
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of a table that holds one whole file per row, shared out evenly between tasks."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    lines = F.col("lines")
-    return (
-        files.select("file_name", "exported_at", F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
-        .withColumn("header", _header(F.get(lines, 0)))
-        .select("file_name", "exported_at", "header", F.posexplode_outer(lines).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .hint("rebalance")
-    )
-
-
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, file_name: str | None = None) -> DataFrame:
     """The non-empty lines of every dump in a folder, or of the one file named, as a batch or a stream.
 
@@ -86,60 +52,41 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, file_nam
     """
     pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", file_name) if file_name else DUMP_PATTERN
     text = reader.format("text").options(**COLON_SAFE_OPTIONS, pathGlobFilter=pattern, lineSep="\n").load(folder)
-    return text.select(
+    return text.where(~F.col("value").isin("", "\r")).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         local_datetime(F.unix_seconds("_metadata.file_modification_time"), "UTC").alias("exported_at"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.regexp_replace("value", r"\r\z", "").alias("record"),
-    ).where(F.col("record") != "")
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records among the lines of ``scan_lines``.
-
-    A line takes at least one byte, so its number within a split plus the split's offset rises along the file.
-    """
-    lines = materialize(lines.withColumn("scan_no", F.monotonically_increasing_id()), "dump-lines")
-    splits = lines.groupBy("file_name", "offset").agg(
-        F.min("scan_no").alias("first_scan_no"), F.min_by("record", "scan_no").alias("first_line")
-    )
-    headers = splits.groupBy("file_name").agg(
-        F.min("offset").alias("header_no"), _header(F.min_by("first_line", "offset")).alias("header")
-    )
-    return (
-        look_up(lines, materialize(splits.join(headers, "file_name"), "dump-splits"), ["file_name", "offset"])
-        .withColumn("record_no", F.col("offset") + F.col("scan_no") - F.col("first_scan_no"))
-        .where(F.col("record_no") > F.col("header_no"))
-        .select("file_name", "exported_at", "header", "record_no", "record")
     )
 
 
 def parse_dumps(found: DataFrame) -> DataFrame:
-    """Bind each record's cells to the raw ping columns by the names in its file's header.
+    """One row per record, with the raw ping columns, its file, and a ``record_no`` that rises along the file.
 
-    ``found`` holds either whole files, from ``select_dumps``, or lines, from ``scan_lines``.
-    Of repeated names the first counts. Empty, missing and absent cells are null. Cells under unknown
-    names are kept in the map ``extra_columns``. A record that cannot be bound has a ``rejection``
-    and keeps its text in ``record``; both are null otherwise.
+    ``found`` holds either whole files, from ``select_dumps``, or lines, from ``scan_lines``. Of repeated header
+    names the first counts. Empty, missing and absent cells are null, and cells under unknown names are kept in
+    the map ``extra_columns``. A record that cannot be read has a ``rejection`` and keeps its text in ``record``.
     """
-    records = records_of_files(found) if "content" in found.columns else records_of_lines(found)
-    header, cells = F.col("header"), F.col("cells")
+    records = _records_of_files(found) if "content" in found.columns else _records_of_lines(found)
+    layout, cells = F.col("layout"), F.col("cells")
 
-    def cell(name: Column | str) -> Column:
-        return F.nullif(F.get(cells, (F.array_position(header, name) - 1).cast("int")), F.lit(""))
+    def cell_at(position: Column) -> Column:
+        return F.nullif(F.get(cells, position), F.lit(""))
 
-    rejection = F.when(cells.isNull() | header.isNull(), "unclosed_quote")
-    rejection = rejection.when(F.size(cells) > F.size(header), "too_many_cells")
-    unknown_names = F.array_except(header, F.lit(list(RAW_PINGS)))
-    return records.withColumn("cells", _cells(F.col("record"))).select(
+    rejection = F.when(cells.isNull() | layout["width"].isNull(), "unclosed_quote")
+    rejection = rejection.when(F.array_size(cells) > layout["width"], "too_many_cells")
+    extra_cells = F.transform(layout["extra_positions"], cell_at)
+    as_text = records.withColumn("cells", _cells(F.col("record"))).select(
         "file_name",
         "exported_at",
         "record_no",
-        *((whole_number(cell(name)) if kind == "bigint" else cell(name)).alias(name) for name, kind in RAW_PINGS.items()),
-        F.map_from_arrays(unknown_names, F.transform(unknown_names, cell)).alias("extra_columns"),
+        *(cell_at(layout["positions"][index]).alias(name) for index, name in enumerate(RAW_PINGS)),
+        F.map_from_arrays(layout["extra_names"], extra_cells).alias("extra_columns"),
         rejection.alias("rejection"),
         F.when(rejection.isNotNull(), F.col("record")).alias("record"),
     )
+    integers = [name for name, kind in RAW_PINGS.items() if kind == "bigint"]
+    return as_text.withColumns({name: whole_number(F.col(name)) for name in integers})
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -150,3 +97,61 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that are no pings, with their file and the reason."""
     return parsed.where(F.col("rejection").isNotNull()).select("file_name", "record_no", "rejection", "record")
+
+
+def _records_of_files(files: DataFrame) -> DataFrame:
+    """Split whole files into records, and share those out evenly, since one file may hold most of them."""
+    lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+    return (
+        _add_layout(files.withColumn("lines", lines), F.get("lines", 0))
+        .select("file_name", "exported_at", "layout", F.posexplode_outer("lines").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .hint("rebalance")
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """A line takes at least one byte, so its number within a split plus the split's offset rises along the file."""
+    lines = materialize(lines.withColumn("scan_no", F.monotonically_increasing_id()), "dump-lines")
+    split_keys = ["file_name", "offset"]
+    splits = lines.groupBy(*split_keys).agg(F.min("scan_no").alias("first_scan_no"))
+    file_starts = splits.groupBy("file_name").agg(F.min_by("first_scan_no", "offset").alias("scan_no"))
+    headers = _add_layout(lines.join(file_starts, "scan_no", "left_semi"), F.col("record"))
+    layouts = splits.join(headers.select("file_name", "layout", F.col("offset").alias("header_no")), "file_name")
+    return (
+        look_up(lines, materialize(layouts, "dump-layouts"), split_keys)
+        .withColumn("record_no", F.col("offset") + F.col("scan_no") - F.col("first_scan_no"))
+        .where(F.col("record_no") > F.col("header_no"))
+    )
+
+
+def _add_layout(files: DataFrame, header_line: Column) -> DataFrame:
+    repairs = F.create_map(*(F.lit(name) for pair in HEADER_REPAIRS.items() for name in pair))
+    names = F.transform(_cells(header_line), lambda name: F.coalesce(F.try_element_at(repairs, name), name))
+    known_names = F.lit(list(RAW_PINGS))
+    extra_names = F.array_except("header", known_names)
+
+    def position_of(name: Column) -> Column:
+        return (F.array_position("header", name) - 1).cast("int")
+
+    layout = F.struct(
+        F.array_size("header").alias("width"),
+        F.transform(known_names, position_of).alias("positions"),
+        extra_names.alias("extra_names"),
+        F.transform(extra_names, position_of).alias("extra_positions"),
+    )
+    return files.withColumn("header", names).withColumn("layout", layout)
+
+
+def _cells(line: Column) -> Column:
+    """The cells of a CSV line, or null if a quote is left open."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_FORMED), F.transform(written, _unquote))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED_TEXT}", 1), F.lit('""'), F.lit('"'))
+    tail = F.regexp_replace(cell, rf"\A{_QUOTED_TEXT}", "")
+    return F.when(cell.startswith('"'), F.concat(inner, tail)).otherwise(cell)

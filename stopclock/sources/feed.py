@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import DEFAULT_TIMEZONE
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
+from stopclock.operators.joins import fill_cores
 from stopclock.operators.sampling import take_sample
 from stopclock.schemas import GTFS_TABLES, RAW_PINGS, REQUESTS
 from stopclock.sources import dumps
@@ -56,7 +57,7 @@ class Feed:
 
     def timetable(self, spark: SparkSession) -> DataFrame:
         """Scheduled stop visits with their times in seconds."""
-        return prepare_timetable(self.gtfs_table(spark, "stop_times"))
+        return prepare_timetable(self.raw_timetable(spark))
 
     def raw_pings(self, spark: SparkSession) -> DataFrame:
         """Pings as logged. Raises ``FileNotFoundError`` if the folder has none."""
@@ -65,6 +66,14 @@ class Feed:
             pings = dumps.accepted_records(self.dump_records(spark)).select(*RAW_PINGS, "extra_columns")
         return take_sample(pings, self.sample_size).drop("sample_rank") if self.sample_size else pings
 
+    def raw_timetable(self, spark: SparkSession) -> DataFrame:
+        """``stop_times`` as written, with ``line_no`` for the file's order."""
+        table = self.gtfs_table(spark, "stop_times")
+        if "line_no" in table.columns:
+            return table
+        # Stored, so that every branch of a plan sees the same numbers.
+        return materialize(table.select(F.monotonically_increasing_id().alias("line_no"), "*"), "stop-times")
+
     def dump_records(self, spark: SparkSession) -> DataFrame:
         """The parsed records of the position dumps. Raises ``FileNotFoundError`` if there is no dump."""
         files = self._archived(spark, "position_files")
@@ -74,19 +83,16 @@ class Feed:
             found = dumps.select_dumps(files, self.positions_file)
         if found.isEmpty():
             raise FileNotFoundError(f"No position dump {self.positions_file or dumps.DUMP_PATTERN} in {self.folder}")
-        return materialize(dumps.parse_dumps(found), "dump-records")
+        return materialize(dumps.parse_dumps(found if files is None else fill_cores(found)), "dump-records")
 
     def gtfs_table(self, spark: SparkSession, name: str) -> DataFrame:
         """One static table, such as ``stops``. Raises ``FileNotFoundError`` if it is absent."""
         chosen_file = self.timetable_file if name == "stop_times" else None
-        table = None if chosen_file else self._archived(spark, _ARCHIVE_NAMES.get(name, name))
-        if table is None:
-            path = require(spark, f"{self.folder}/{chosen_file or name + '.txt'}", f"GTFS table {name}")
-            table = read_csv(spark, path, GTFS_TABLES[name], self.multiline)
-        if name == "stop_times" and "line_no" not in table.columns:
-            # Stored, so that every branch of a plan sees the same numbers for the file's order.
-            table = materialize(table.select(F.monotonically_increasing_id().alias("line_no"), "*"), name)
-        return table
+        archive = None if chosen_file else self._archived(spark, _ARCHIVE_NAMES.get(name, name))
+        if archive is not None:
+            return archive
+        path = require(spark, f"{self.folder}/{chosen_file or name + '.txt'}", f"GTFS table {name}")
+        return read_csv(spark, path, GTFS_TABLES[name], self.multiline)
 
     def gtfs_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The static tables that the folder has, by name. Absent ones are skipped."""

@@ -17,6 +17,8 @@ Combine = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
+_SLICES_PER_PARTITION = 8
+
 
 def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A partition column, ``bucket``, for keys without a natural one. Keep ``buckets`` fixed for a table's life."""
@@ -88,8 +90,9 @@ class MergedTable:
             storage.write_json(spark, self._receipt(staged["batch"]), staged)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, to write few files. Spark still splits an oversized partition."""
-        return rows.hint("rebalance", self.partition_column)
+        """Gather each partition's rows into a few slices, to write few files. Spark splits oversized slices."""
+        sliced = rows.withColumn("slice", F.spark_partition_id() % _SLICES_PER_PARTITION)
+        return sliced.hint("rebalance", self.partition_column, "slice").drop("slice")
 
     def _receipt(self, batch: str) -> str:
         return f"{self.folder}/applied/{batch}.json"

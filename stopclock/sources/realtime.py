@@ -17,8 +17,8 @@ from stopclock.sources.dumps import COLON_SAFE_OPTIONS
 from stopclock.sources.storage import empty_files
 
 REPORT_COLUMNS = (
-    *("snapshot_id", "entity_index", "vehicle_id", "timestamp", "trip_id", "route_id", "start_date"),
-    *(*MEASUREMENTS, "current_stop_sequence", "current_status", "stop_id", "datetime"),
+    "snapshot_id", "entity_index", "vehicle_id", "timestamp", "trip_id", "route_id", "start_date",
+    *MEASUREMENTS, "current_stop_sequence", "current_status", "stop_id", "datetime",
 )
 
 # Where each ping column lies within a vehicle entity.

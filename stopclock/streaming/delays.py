@@ -62,12 +62,10 @@ def read_trip_delays(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each route's service-day delays per quarter hour of report time current, counting every id once."""
-    visits = TripVisits.of(timetable).stored()
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        delays = visits.match(batch.where(F.col("route_id").isNotNull()), "timestamp", "route_id", "delay_seconds")
         delay = F.col("delay_seconds")
-        new = first_sightings(delays, batch_no, output_dir).select(
+        new = first_sightings(batch.distinct(), batch_no, output_dir).select(
             "route_id",
             (F.col("timestamp") - F.col("timestamp") % WINDOW_SECONDS).alias("window_start"),
             "report_date",
@@ -78,7 +76,8 @@ def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str)
         )
         _windows(output_dir).merge(batch_no, materialize(_add_up_windows(new), "windows"), _add_up_windows)
 
-    return for_each_batch(pings, output_dir, update)
+    delays = TripVisits.of(timetable).stored().match(pings.where(F.col("route_id").isNotNull()))
+    return for_each_batch(delays.select("id", "timestamp", "route_id", "delay_seconds"), output_dir, update)
 
 
 def read_route_windows(spark: SparkSession, output_dir: str) -> DataFrame:

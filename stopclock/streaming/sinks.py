@@ -23,7 +23,10 @@ def append_to(rows: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
 
 
 def for_each_batch(rows: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch and its number to an idempotent function, and remove its intermediate tables afterwards."""
+    """Hand each batch and its number to an idempotent function, and remove its intermediate tables afterwards.
+
+    Spark computes every column of ``rows`` before the function sees them, so select only those that it needs.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with storage.scratch_scope(batch.sparkSession):

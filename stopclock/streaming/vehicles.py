@@ -18,8 +18,8 @@ from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_in
 SESSION_GAP_SECONDS = 600
 
 _LATEST_COLUMNS = (
-    *("id", "timestamp", "datetime", "trip_id", "route_id", "stop_id"),
-    *("current_status", "latitude", "longitude", "speed"),
+    "id", "timestamp", "datetime", "trip_id", "route_id", "stop_id",
+    "current_status", "latitude", "longitude", "speed",
 )
 _VEHICLE_DAY = ("vehicle_id", "report_date")
 _BOUNDS = ("start_timestamp", "end_timestamp")
@@ -50,9 +50,8 @@ def track_sessions(pings: DataFrame, output_dir: str) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        timed = batch.where(all_known(["vehicle_id", "datetime"])).select("id", "timestamp", "vehicle_id", "trip_id")
         pieces = (
-            first_sightings(timed.distinct(), batch_no, output_dir)
+            first_sightings(batch.distinct(), batch_no, output_dir)
             .groupBy(*_VEHICLE_DAY, "trip_id", F.floor(F.col("timestamp") / SESSION_GAP_SECONDS).alias("slot"))
             .agg(
                 F.min("timestamp").alias("start_timestamp"),
@@ -62,7 +61,8 @@ def track_sessions(pings: DataFrame, output_dir: str) -> DataStreamWriter:
         )
         _sessions(output_dir).merge(batch_no, materialize(pieces.drop("slot"), "pieces"), _join_within_days)
 
-    return for_each_batch(pings, output_dir, update)
+    timed = pings.where(all_known(["vehicle_id", "datetime"])).select("id", "timestamp", "vehicle_id", "trip_id")
+    return for_each_batch(timed, output_dir, update)
 
 
 def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ TABLES = {
     "realtime_snapshots": schemas.SNAPSHOTS,
     "arrival_requests": schemas.REQUESTS,
 }
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 _ODD_NUMBERS = ("", " ", "n/a", "NaN", "-nan", "inf", " -Infinity", "12,5", "1e999", "1d", "0x10", "5\n", "１２", None)
 
 
@@ -60,7 +60,7 @@ def clock_text(seconds: int) -> str:
     return f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
 
 
-def ping(number: int, trip: str | None, stop: str | None, local_time: str | None, day: str = "2025-11-13", **others) -> dict:
+def ping(number, trip, stop, local_time, day="2025-11-13", **others) -> dict:
     timestamp = epoch(local_time, day) if local_time else None
     usual = {"route_id": "R", "vehicle_id": "V", "start_date": "20251113", "timestamp": timestamp}
     return {"id": number, "trip_id": trip, "stop_id": stop, **usual, **others}
@@ -225,7 +225,11 @@ ROUGH_DUMPS = (
         "1,6,corrected within the file\r\n"
         ",,,,,",
     ),
-    ("vehicle_positions_b c+d%20.csv", 2, "timestamp,stop_id,id\n1762065000, 007 ,2\n1.762065e9,é,1\ntimestamp,stop_id,id\n"),
+    (
+        "vehicle_positions_b c+d%20.csv",
+        2,
+        "timestamp,stop_id,id\n1762065000, 007 ,2\n1.762065e9,é,1\ntimestamp,stop_id,id\n",
+    ),
     ("vehicle_positions_z.csv", 1, "id,speed\n1,50\n5,51\n5000000100,52\n"),
     ("vehicle_positions.csv", 3, "id\n5\n \n6,\n"),
     ("vehicle_positions_header_only.csv", 1, "id,speed\n"),
@@ -255,7 +259,7 @@ ROUGH_BODIES = (
     '{"header":{"timestamp":-5,"gtfs_realtime_version":""},"entity":[]}',
     '{"header":{"timestamp":1234567890123456789},"entity":null}',
     '{"header":{"timestamp":1},"header":{"timestamp":2,"timestamp":3},"entity":[{"vehicle":{},"vehicle":4}]}',
-    json.dumps({"entity": [1, None, {"vehicle": "{}"}, {"vehicle": []}, {"vehicle": {}}, {"vehicle": _MISTYPED_VEHICLE}]}),
+    json.dumps({"entity": [1, None, *({"vehicle": value} for value in ("{}", [], {}, _MISTYPED_VEHICLE))]}),
     json.dumps({"entity": [{"vehicle": _VEHICLE}, {"alert": {}}, {"vehicle": {**_VEHICLE, "stop_id": "8"}}]}, indent=1),
     json.dumps({"entity": [{"vehicle": {**_VEHICLE, "stop_id": None, "timestamp": 1762061400}}]}, ensure_ascii=False),
 )

@@ -36,7 +36,8 @@ def typed_ping(cells: dict) -> dict:
     ping |= {name: decimal(ping[name]) for name in MEASUREMENTS}
     ping |= {name: whole(ping[name]) for name in ("id", "timestamp", "current_stop_sequence")}
     is_timed = 0 < (ping["timestamp"] or 0) < 2**31
-    return {**ping, "datetime": datetime.fromtimestamp(ping["timestamp"], ZONE).replace(tzinfo=None) if is_timed else None}
+    local = datetime.fromtimestamp(ping["timestamp"], ZONE).replace(tzinfo=None) if is_timed else None
+    return {**ping, "datetime": local}
 
 
 def dump_records(files: list[dict]) -> Iterator[tuple[dict, dict | None]]:

@@ -20,7 +20,8 @@ def published_files(tmp_path):
 
 
 def test_a_stop_question_is_answered_from_published_files(spark, published_files, capsys):
-    assert main(["stop_arrivals", published_files, "--route-id", "R", "--stop-id", "4", "--as-of", "2025-11-13 09:00"]) == 0
+    question = ["--route-id", "R", "--stop-id", "4", "--as-of", "2025-11-13 09:00"]
+    assert main(["stop_arrivals", published_files, *question]) == 0
     output = capsys.readouterr().out
     assert "3.0 minutes" in output and "[2025-11-13 10:03:00]" in output
 

@@ -16,7 +16,8 @@ def expected_pings(files):
 
 
 def expected_archive(feed):
-    archive = {row["id"]: {**row, "change_type": "kept", "file_name": None} for row in sql_records("positions_clean", feed)}
+    archived = sql_records("positions_clean", feed)
+    archive = {row["id"]: {**row, "change_type": "kept", "file_name": None} for row in archived}
     known = set(archive)
     files = sorted(feeds.read_rows(feed, "position_files"), key=lambda file: (file["exported_at"], file["file_name"]))
     for ping in expected_pings(files):

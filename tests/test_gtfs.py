@@ -6,12 +6,13 @@ from stopclock.plans import ingest
 from stopclock.schemas import GTFS_TABLES
 from stopclock.sources.csv_tables import read_csv, write_csv
 from tests import feeds
-from tests.compare import assert_records, assert_rows
+from tests.compare import assert_records
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["007", " padded ", 'Bay "C", east', "back\\slash\\", '\\"', "#1", "two\nlines", "a\r\nb", "c\rd", "é 🚏", None]
-    stops = [{"stop_id": text, "stop_name": text, "stop_desc": text, "stop_lat": 0.1 + 0.2, "stop_lon": None} for text in texts]
+    texts = ["007", " padded ", 'Bay "C", east', "back\\slash\\", '\\"', "#1", "a\nb", "a\r\nb", "c\rd", "é 🚏", None]
+    place = {"stop_lat": 0.1 + 0.2, "stop_lon": None}
+    stops = [{"stop_id": text, "stop_name": text, "stop_desc": text, **place} for text in texts]
     stops.append(dict.fromkeys(GTFS_TABLES["stops"]))
     write_csv(feeds.frame(spark, "stops", stops), f"{tmp_path}/stops.csv")
     assert_records(read_csv(spark, f"{tmp_path}/stops.csv", GTFS_TABLES["stops"], multiline=True), stops)
@@ -22,7 +23,9 @@ def test_files_are_bound_by_header_and_numbered_in_order(spark, tmp_path):
         "\ufeffstop_id,shape_dist.km,trip_id,timepoint,arrival_time\r\n007,1.5,t,1.0,8:05:00\r\n008,2,t,x,25:10:00\r\n"
     )
     timetable = Feed(str(tmp_path), timetable_file="winter.txt").timetable(spark).orderBy("line_no")
-    found = timetable.select("stop_id", "timepoint", "arrival_time_seconds", "departure_time", "`shape_dist.km`").collect()
+    found = timetable.select(
+        "stop_id", "timepoint", "arrival_time_seconds", "departure_time", "`shape_dist.km`"
+    ).collect()
     assert found == [("007", 1, 29100, None, "1.5"), ("008", None, 90600, None, "2")]
 
 

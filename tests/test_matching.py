@@ -55,7 +55,8 @@ def test_limits_and_ties_of_the_nearest_time_stage(spark):
 def test_rules_for_loops_and_sequences(spark, rules, expected):
     loop = visits(("t", "hub", 1, "08:00:00"), ("t", "far", 2, "08:20:00"), ("t", "hub", 3, "08:40:00"))
     pings = [ping(1, "t", "hub", "08:35:00"), ping(2, "t", None, "08:21:00", current_stop_sequence="2.0")]
-    assert_rows(match_schedule(*sides(spark, pings, loop), rules).select("id", "arrival_time", "match_method"), expected)
+    matched = match_schedule(*sides(spark, pings, loop), rules)
+    assert_rows(matched.select("id", "arrival_time", "match_method"), expected)
 
 
 def test_absent_and_clashing_columns(spark):

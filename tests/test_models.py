@@ -76,8 +76,10 @@ def test_importances_are_ranked_shares(spark, small_feed, folder):
 
 def test_residuals_and_their_histogram(spark, small_feed, folder):
     rows = training.holdout_residuals(spark, small_feed, f"{folder}/model").collect()
-    assert_rows([row[:3] for row in rows], [(row["id"], row["line_no"], row[LABEL]) for row in split(small_feed, "test")])
-    residuals, labels = [row.actual_minutes - row.predicted_minutes for row in rows], [row.actual_minutes for row in rows]
+    held_out = [(row["id"], row["line_no"], row[LABEL]) for row in split(small_feed, "test")]
+    assert_rows([row[:3] for row in rows], held_out)
+    labels = [row.actual_minutes for row in rows]
+    residuals = [row.actual_minutes - row.predicted_minutes for row in rows]
     assert [row.residual_minutes for row in rows] == residuals
     (summary,) = {row[5:] for row in rows}
     assert summary == pytest.approx((fmean(residuals), pstdev(residuals), min(labels), max(labels)))
@@ -152,7 +154,7 @@ def test_forest_beats_the_mean_on_unseen_trips_without_label_features(spark, med
 
 def test_cross_validation_prefers_the_depth_that_the_data_needs(spark):
     x = F.col("id") % 16
-    rows = spark.range(900).select((F.col("id") % 31).cast("string").alias("trip_id"), x.alias("x"), (x * x).alias(LABEL))
+    rows = spark.range(900).select((F.col("id") % 31).cast("string"), x, x * x).toDF("trip_id", "x", LABEL)
     trials = evaluation.cross_validate_depth(rows, ["x"], depths=(1, 5), settings=SMALL_FOREST).collect()
     assert [(row.max_depth, row.fold, row.is_best) for row in trials] == [
         (depth, fold, depth == 5) for depth in (1, 5) for fold in (1, 2, 3)
@@ -164,7 +166,8 @@ def test_cross_validation_prefers_the_depth_that_the_data_needs(spark):
 def test_delay_forecast_beats_trusting_the_timetable(spark, medium_feed):
     rows = operations.delay_model_next_day(spark, medium_feed).collect()
     later = [row for row in sql_records("service_day_delay", medium_feed) if row["service_date"] >= date(2025, 11, 4)]
-    assert_rows([(row.id, row.delay_minutes) for row in rows], [(row["id"], row["delay_seconds"] / 60) for row in later])
+    labels = [(row["id"], row["delay_seconds"] / 60) for row in later]
+    assert_rows([(row.id, row.delay_minutes) for row in rows], labels)
     assert mean_error(rows, "delay_minutes", "predicted_delay_minutes") < 0.9 * mean_error(rows, "delay_minutes", 0)
 
 
@@ -187,7 +190,8 @@ def test_delay_forecast_ignores_what_later_pings_report(spark, small_feed, tmp_p
 def test_travel_time_forecast_beats_the_timetable(spark, medium_feed):
     rows = operations.segment_time_model(spark, medium_feed).collect()
     hops = sql_records("stop_hops", medium_feed)
-    assert_rows([row[:-1] for row in rows], [list(hop.values()) for hop in hops if hop["service_date"] >= date(2025, 11, 4)])
+    later = [list(hop.values()) for hop in hops if hop["service_date"] >= date(2025, 11, 4)]
+    assert_rows([row[:-1] for row in rows], later)
     assert min(row.predicted_seconds for row in rows) >= 0
     error = mean_error(rows, "travel_seconds", "predicted_seconds")
     assert error < 0.9 * mean_error(rows, "travel_seconds", "scheduled_seconds")

@@ -60,4 +60,5 @@ def test_shape_profile_visits_every_value(spark, rough_feed):
         if (document := plain.document(snapshot["body"])) is not plain.INVALID:
             values.update(shapes(document))
             documents.update(set(shapes(document)))
-    assert_rows(ingest.realtime_shape_profile(spark, rough_feed), [(*key, values[key], documents[key]) for key in values])
+    expected = [(*shape, values[shape], documents[shape]) for shape in values]
+    assert_rows(ingest.realtime_shape_profile(spark, rough_feed), expected)

@@ -30,7 +30,7 @@ def plan_of(frame, capsys):
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys):
-    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 5 > 0, -1).otherwise(F.col("id")))
+    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.expr("if(id % 5 > 0, -1, id)"))
     with spark_settings(spark, TINY_SKEW_LIMITS):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 20_000
@@ -85,7 +85,8 @@ def test_lookahead_matches_sorting_all_later_events(spark, count):
     chance = random.Random(count)
 
     def moment():
-        return chance.choice(["hub", "hub", "hub", "halt"]), datetime(2025, 1, 1) + timedelta(minutes=10 * chance.randrange(60))
+        stop = chance.choice(["hub", "hub", "hub", "halt"])
+        return stop, datetime(2025, 1, 1) + timedelta(minutes=10 * chance.randrange(60))
 
     events, moments = [(*moment(), chance.randrange(60)) for _ in range(300)], [moment() for _ in range(150)]
     moments += [("unserved", datetime(2025, 1, 1)), ("hub", datetime(1960, 1, 1)), ("hub", datetime(2030, 1, 1))]

@@ -41,7 +41,8 @@ def test_clipping_matches_repeated_filtering(spark, rough_feed):
             if inliers == kept:
                 break
             kept = inliers
-        expected.append((route, len(delays), len(kept), passes, *map(float, (centre, pstdev(kept), min(kept), max(kept)))))
+        figures = map(float, (centre, pstdev(kept), min(kept), max(kept)))
+        expected.append((route, len(delays), len(kept), passes, *figures))
     assert max(row[3] for row in expected) > 1
     assert_rows(predictions.clipped_route_delay(spark, rough_feed), expected)
 
@@ -77,22 +78,27 @@ def test_earliest_arrivals_match_trying_every_ride(spark, rough_feed, origin, st
 
 def test_attributed_effects_solve_the_ridge_equations(spark, rough_feed):
     fitted = {(row.factor, row.level): row for row in operations.delay_attribution(spark, rough_feed).collect()}
-    pings = [row for row in sql_records("service_day_delay", rough_feed) if None not in (row["route_id"], row["stop_id"])]
+    pings = sql_records("service_day_delay", rough_feed)
+    pings = [row for row in pings if None not in (row["route_id"], row["stop_id"])]
     overall = fmean(row["relative_delay_seconds"] / 60 for row in pings)
     delays, unexplained = defaultdict(list), defaultdict(float)
     for row in pings:
-        levels = [("route", row["route_id"]), ("stop", row["stop_id"]), ("hour", str(row["arrival_time_seconds"] // 3600))]
+        hour = str(row["arrival_time_seconds"] // 3600)
+        levels = [("route", row["route_id"]), ("stop", row["stop_id"]), ("hour", hour)]
         delay = row["relative_delay_seconds"] / 60
         for level in levels:
             delays[level].append(delay)
-            unexplained[level] += delay - overall - sum(fitted[other].effect_minutes for other in levels if other != level)
+            other_effects = sum(fitted[other].effect_minutes for other in levels if other != level)
+            unexplained[level] += delay - overall - other_effects
     assert fitted.keys() == delays.keys()
     for level, row in fitted.items():
         expected = (len(delays[level]), fmean(delays[level]), unexplained[level] / (len(delays[level]) + 10))
         assert row[2:] == pytest.approx(expected, abs=1e-3)
 
 
-@pytest.mark.parametrize("job", [operations.earliest_arrival, operations.delay_attribution, exploration.approx_daily_profile])
+@pytest.mark.parametrize(
+    "job", [operations.earliest_arrival, operations.delay_attribution, exploration.approx_daily_profile]
+)
 def test_an_empty_feed_gives_no_rows(spark, empty_feed, job):
     assert job(spark, empty_feed).collect() == []
 
@@ -102,7 +108,8 @@ def test_route_quantile_estimates_are_within_their_bounds(spark, rough_feed):
     assert {route.route_id for route in routes} == delays.keys()
     for route in routes:
         values = delays[route.route_id]
-        assert (route.known_delays, route.min_delay_minutes, route.max_delay_minutes) == (len(values), min(values), max(values))
+        assert route.known_delays == len(values)
+        assert (route.min_delay_minutes, route.max_delay_minutes) == (min(values), max(values))
         for name, share in predictions.TAIL_QUANTILES.items():
             assert_near_quantile(route[name], values, share)
 

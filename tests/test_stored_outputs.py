@@ -36,7 +36,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert storage.new_folder(cluster_session({"spark.checkpoint.dir": "/shared/"}), "x").startswith("/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -78,7 +79,8 @@ def test_refreshing_delays_twice_changes_nothing(spark, rough_feed, tmp_path):
 def test_rerunning_one_service_date_replaces_only_that_date(spark, tmp_path):
     def publish(name, local_time, **options):
         pings = [feeds.ping(day, "t", "s", local_time, f"2025-11-{day}", start_date=f"202511{day}") for day in (12, 13)]
-        feed = feeds.write_feed(tmp_path / name, vehicle_positions=pings, stop_times=feeds.visits(("t", "s", 1, "8:00")))
+        timetable = feeds.visits(("t", "s", 1, "8:00"))
+        feed = feeds.write_feed(tmp_path / name, vehicle_positions=pings, stop_times=timetable)
         return operations.daily_route_punctuality(spark, feed, output_dir=str(tmp_path), **options)
 
     publish("first", "08:00:00")
@@ -90,12 +92,14 @@ def test_rerunning_one_service_date_replaces_only_that_date(spark, tmp_path):
 def test_accepted_and_quarantined_pings_add_up(spark, rough_feed, tmp_path):
     quality.positions_quarantine(spark, rough_feed, str(tmp_path))
     accepted, quarantined = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("accepted", "quarantine"))
-    assert_records(accepted.select("id").union(quarantined.select("id")), feeds.read_rows(rough_feed, "vehicle_positions"))
+    saved_ids = accepted.select("id").union(quarantined.select("id"))
+    assert_records(saved_ids, feeds.read_rows(rough_feed, "vehicle_positions"))
     assert (dict(accepted.dtypes)["speed"], dict(quarantined.dtypes)["speed"]) == ("double", "string")
 
 
 def test_offending_feed_rows_are_saved_as_written(spark, tmp_path):
-    feed = feeds.write_feed(tmp_path / "feed", stop_times=feeds.visits(("t", "a", 1, "9:00"), ("t", "b", "2.0", "8:00")))
+    backwards = feeds.visits(("t", "a", 1, "9:00"), ("t", "b", "2.0", "8:00"))
+    feed = feeds.write_feed(tmp_path / "feed", stop_times=backwards)
     quality.feed_integrity_check(spark, feed, str(tmp_path))
     (violation,) = spark.read.parquet(f"{tmp_path}/violations").where("rule_name = 'stop_times_order'").collect()
     assert json.loads(violation.row).items() >= {"line_no": 2, "stop_sequence": "2.0"}.items()
@@ -106,7 +110,7 @@ def test_exploration_saves_features_and_previews(spark, worked_feed, tmp_path):
     explored = read_csv(spark, f"{tmp_path}/explored_features.csv", {"id": "bigint", "arrival_delay_minutes": "double"})
     assert (explored.count(), explored.where("id = 3").first().arrival_delay_minutes) == (8, -2)
     previews = json.loads((tmp_path / "previews.json").read_text())
-    assert {name: len(preview["rows"]) for name, preview in previews.items()} == {"pings": 5, "timetable": 5, "matched": 5}
+    assert [len(previews[name]["rows"]) for name in ("pings", "timetable", "matched")] == [5, 5, 5]
     assert "match_method" in previews["matched"]["columns"]
 
 
@@ -121,8 +125,9 @@ def test_workflow_resumes_and_replaces_half_written_output(spark, small_feed, tm
     workflow.run()
 
     statements = ("positions_clean", "timetable_prepare", "schedule_match", "schedule_match", "training_table_build")
-    sizes = [*(len(sql_records(name, small_feed)) for name in statements), 1, len(sql_records("route_summary", small_feed))]
-    expected = [(stage, number, size, 1 if number <= 4 else 2) for number, (stage, size) in enumerate(zip(STAGES, sizes), 1)]
+    sizes = [len(sql_records(name, small_feed)) for name in statements]
+    sizes += [1, len(sql_records("route_summary", small_feed))]
+    expected = zip(STAGES, range(1, 8), sizes, [1, 1, 1, 1, 2, 2, 2])
     assert_rows(run_workflow(spark, small_feed, str(tmp_path)), expected)
     assert sorted((tmp_path / "features").iterdir()) == finished_files
     assert not (tmp_path / "training" / "training_data.csv" / "part-0.csv").exists()

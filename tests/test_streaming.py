@@ -42,7 +42,7 @@ class Deliveries:
 
     def run_pings(self, deliveries, job, *static_inputs, **options):
         pings = clean_pings(sources.ping_stream(self.spark, str(self.landing)))
-        return self.run_table("vehicle_positions", deliveries, lambda output: job(pings, *static_inputs, output, **options))
+        return self.run_table("vehicle_positions", deliveries, lambda to: job(pings, *static_inputs, to, **options))
 
     def forget_last_commit(self):
         """Leave the checkpoint as a crash would just after a batch was written."""
@@ -85,7 +85,8 @@ def test_dumps_are_ingested_exactly_once(spark, rough_feed, stream):
             (stream.landing / file["file_name"]).write_bytes(file["content"].encode())
 
     arriving = sources.dump_stream(spark, str(stream.landing))
-    output = stream.run(shuffled_thirds(rough_feed, "position_files"), deliver, lambda to: ingest.ingest_dumps(arriving, to))
+    deliveries = shuffled_thirds(rough_feed, "position_files")
+    output = stream.run(deliveries, deliver, lambda to: ingest.ingest_dumps(arriving, to))
 
     files = feeds.read_rows(rough_feed, "position_files")
     records = [{"file_name": file["file_name"], "ping": ping} for file, ping in plain.dump_records(files)]
@@ -104,9 +105,11 @@ def test_overlapping_snapshots_give_one_row_per_report(spark, rough_feed, stream
     snapshots = sources.table_stream(spark, str(stream.landing), SNAPSHOTS)
     deliveries = shuffled_thirds(rough_feed, "realtime_snapshots")
     output = stream.run_table("realtime_snapshots", deliveries, lambda to: ingest.collect_reports(snapshots, to))
-    reports = [row for row in plain.vehicle_reports(feeds.read_rows(rough_feed, "realtime_snapshots")) if row["datetime"]]
+    reports = plain.vehicle_reports(feeds.read_rows(rough_feed, "realtime_snapshots"))
+    reports = [row for row in reports if row["datetime"]]
     reports.sort(key=lambda row: (row["snapshot_id"], row["entity_index"]))
-    expected = [{**copies[0], "times_seen": len(copies)} for copies in groups_of(reports, "vehicle_id", "timestamp").values()]
+    sightings = groups_of(reports, "vehicle_id", "timestamp").values()
+    expected = [{**copies[0], "times_seen": len(copies)} for copies in sightings]
     assert_records(ingest.read_reports(spark, output), expected)
 
 
@@ -122,7 +125,8 @@ def test_streamed_scores_equal_the_batch(spark, rough_feed, stream, tmp_path):
     timetable = Feed(rough_feed).timetable(spark)
     output = stream.run_pings(shuffled_thirds(rough_feed), matching.score_pings, timetable, model_dir=model)
     streamed = spark.read.parquet(f"{output}/scored")
-    batch = project_arrivals(Forest.load(spark, model).score(add_all_features(model_inputs(spark, rough_feed, "stop_id"))))
+    features = add_all_features(model_inputs(spark, rough_feed, "stop_id"))
+    batch = project_arrivals(Forest.load(spark, model).score(features))
     assert_rows(streamed, batch.select(*streamed.columns).collect())
 
 
@@ -138,7 +142,8 @@ def test_trip_figures_follow_starts_that_move(spark, rough_feed, stream):
 
 
 def test_route_windows_count_each_ping_once(spark, rough_feed, stream):
-    output = stream.run_pings(shuffled_thirds(rough_feed), delays.track_route_windows, Feed(rough_feed).timetable(spark))
+    timetable = Feed(rough_feed).timetable(spark)
+    output = stream.run_pings(shuffled_thirds(rough_feed), delays.track_route_windows, timetable)
     pings = [{**row, "window": row["timestamp"] // 900 * 900} for row in sql_records("service_day_delay", rough_feed)]
     expected = []
     for window, rows in groups_of(pings, "route_id", "window").items():
@@ -163,8 +168,8 @@ def test_sessions_match_a_walk_through_each_vehicles_pings(spark, rough_feed, st
                 sessions.append([])
             sessions[-1].append(ping)
     expected = [
-        (pings[0]["vehicle_id"], pings[0]["timestamp"], pings[-1]["timestamp"], len(pings), len(set(known(pings, "trip_id"))))
-        for pings in sessions
+        (run[0]["vehicle_id"], run[0]["timestamp"], run[-1]["timestamp"], len(run), len(set(known(run, "trip_id"))))
+        for run in sessions
     ]
     assert_rows(vehicles.read_sessions(spark, output), expected)
 
