@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from itertools import product
+from itertools import zip_longest
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import draw
-from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings, NoTrainingRowsError
+from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Examples, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.encoding import LABEL, ROW_KEYS
 from stopclock.operators.joins import look_up
-from stopclock.sources.storage import materialize
+from stopclock.session import run_concurrently
+from stopclock.sources.storage import materialize, scratch_scope
 
 TUNED_DEPTHS = (4, 8, 12)
 FOLDS = 3
@@ -51,21 +50,17 @@ def score_against_mean(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add ``baseline_minutes``, the mean training label, and the prediction. Both are null without a forest."""
     if forest is None:
         return rows.withColumns(dict.fromkeys(("baseline_minutes", PREDICTION), F.lit(None).cast("double")))
-    return forest.score(rows.withColumn("baseline_minutes", F.lit(forest.label_mean)))
+    return forest.score(rows.withColumn("baseline_minutes", F.lit(forest.labels.mean)))
 
 
-def fit_and_test(
-    rows: DataFrame, is_test: Column, features: Sequence[str], label: str, settings: ForestSettings
-) -> tuple[Forest | None, dict]:
-    """Fit on the other rows and measure on the test rows. Errors are ``None`` if either side is empty."""
-    train = rows.where(~is_test)
-    forest = fit_if_possible(train, features, label, settings)
-    errors = score_against_mean(forest, rows.where(is_test)).agg(
+def measure_errors(forest: Forest | None, held_out: DataFrame, label: str = LABEL) -> dict:
+    """The number of test rows, and the errors of the forest and of its mean label; ``None`` if either is lacking."""
+    errors = score_against_mean(forest, held_out).agg(
         F.count("*").alias("test_rows"),
         *error_columns(F.col(label) - F.col(PREDICTION)),
         *error_columns(F.col(label) - F.col("baseline_minutes"), "baseline_"),
     )
-    return forest, {"train_rows": train.count(), "feature_count": len(features), **errors.first().asDict()}
+    return errors.first().asDict()
 
 
 def rank_features(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
@@ -107,22 +102,24 @@ def cross_validate_depth(
 ) -> DataFrame:
     """One row per depth and fold of whole trips, with ``is_best`` on the depth of the least mean RMSE.
 
-    ``rows`` is read many times and best stored first. The folds of a depth are fitted at the same time,
+    ``rows`` is read many times and best stored first. The folds are fitted at the same time,
     because one small forest alone leaves cores idle between tree levels.
     """
     spark = rows.sparkSession
     fold_of_row = F.floor(draw(F.col("trip_id")) * folds) + 1
 
-    def trial(depth_and_fold: tuple[int, int]) -> dict:
-        depth, fold = depth_and_fold
-        _, figures = fit_and_test(rows, fold_of_row == fold, features, LABEL, replace(settings, max_depth=depth))
-        return {"max_depth": depth, "fold": fold, **figures}
-
-    with ThreadPoolExecutor(folds) as pool:
-        grid = product(depths, range(1, folds + 1))
-        running = [pool.submit(inheritable_thread_target(spark)(trial), pair) for pair in grid]
-        trials = [future.result() for future in running]
-
+    def try_depths(fold: int) -> list[dict]:
+        train, held_out = rows.where(fold_of_row != fold), rows.where(fold_of_row == fold)
+        with scratch_scope(spark):
+            examples = Examples.of(train, features)
+            forests = [Forest.grow(examples, replace(settings, max_depth=depth)) for depth in depths if examples.size]
+        common = {"fold": fold, "train_rows": train.count()}
+        return [
+            {"max_depth": depth, **common, **measure_errors(forest, held_out)}
+            for depth, forest in zip_longest(depths, forests)
+        ]
+
+    trials = [trial for of_fold in run_concurrently(spark, try_depths, range(1, folds + 1)) for trial in of_fold]
     errors: dict[int, list[float]] = {}
     for result in trials:
         if result["rmse"] is not None:

@@ -1,28 +1,37 @@
-"""Random forest regression on MLlib, with features found by name."""
+"""Random forest regression on MLlib, with features found by name.
+
+MLlib passes every row through every tree at every level, even where a tree's sample leaves the row out. A
+tree of limited depth gains nothing from more than some tens of thousands of rows, so on large inputs the trees
+are grown in *groves*: the rows are dealt out at random, and each grove learns from its own share. All rows are
+used, and the work falls by the number of groves (Breiman, "Pasting Small Votes", 1999).
+"""
 
 from __future__ import annotations
 
 import math
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED
 from stopclock.operators.encoding import LABEL, encoded_columns
+from stopclock.session import run_concurrently
 from stopclock.sources.storage import exists, materialize, read_json, require, scratch_scope, write_json
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
 
 PREDICTION = "predicted_delay_minutes"
 
 _FOREST_FOLDER = "forest"
-_LABELS_FILE = "training_labels.json"
+_SUMMARY_FILE = f"{_FOREST_FOLDER}/summary.json"
 _VECTOR = "feature_vector"
-_RAW_PREDICTION = "forest_prediction"
+_WEIGHT = "example_weight"
+_LOT = "example_lot"
+_LOTS = 10
 # Every task keeps statistics for all open nodes, so small inputs are best served by few tasks.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -30,7 +39,11 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Each further level costs a pass over the data and doubles the statistics shuffled."""
+    """The shape of a forest.
+
+    Each further level of depth costs a pass over the data and doubles the statistics shuffled.
+    ``max_groves=1`` lets every tree draw its sample from all rows, whatever their number.
+    """
 
     trees: int = 100
     max_depth: int = 8
@@ -38,6 +51,8 @@ class ForestSettings:
     min_rows_per_leaf: int = 1
     features_per_split: str = "onethird"
     seed: int = DEFAULT_SEED
+    max_groves: int = 10
+    min_rows_per_grove: int = 40_000
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -47,62 +62,91 @@ class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
 
 
+@dataclass(frozen=True)
+class LabelSummary:
+    """The least, mean and greatest label that a forest was trained on."""
+
+    least: float
+    mean: float
+    greatest: float
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Encoded training rows, stored in random lots.
+
+    Equal rows become one weighted row, which keeps any number of copies out of one task.
+    """
+
+    table: DataFrame
+    features: Sequence[str]
+    label: str
+    size: int
+    labels: LabelSummary
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], label: str = LABEL) -> Examples:
+        """Encode and store the rows that have a label."""
+        encoded = rows.where(F.col(label).isNotNull()).select(*encoded_columns(rows, [*features, label]))
+        weighted = encoded.groupBy(*encoded.columns).agg(F.count("*").alias(_WEIGHT))
+        lot = F.pmod(F.xxhash64(*encoded.columns), F.lit(_LOTS))
+        table = materialize(weighted.withColumn(_LOT, lot), "examples", _LOT)
+        mean = F.sum(F.col(label) * F.col(_WEIGHT)) / F.sum(_WEIGHT)
+        size, *labels = table.agg(F.count("*"), F.min(label), mean, F.max(label)).first()
+        return cls(table, features, label, size, LabelSummary(*labels))
+
+    def share(self, number: int, shares: int, tasks: int) -> DataFrame:
+        """One share as vectors. MLlib samples by partition and position, so both depend on the values alone."""
+        values = [*self.features, self.label]
+        rows = self.table.where(F.col(_LOT) % shares == number).repartition(tasks, *values)
+        return _with_vector(rows.sortWithinPartitions(*values), self.features)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, the ordered names of its features, and the least, mean and greatest training label."""
+    """A fitted forest in groves of equally many trees, with the ordered names of its features."""
 
-    trees: RandomForestRegressionModel
-    features: tuple[str, ...]
-    label_min: float
-    label_mean: float
-    label_max: float
+    groves: Sequence[RandomForestRegressionModel]
+    features: Sequence[str]
+    labels: LabelSummary
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str = LABEL, settings: ForestSettings = DEFAULT_FOREST
     ) -> Forest:
-        """Fit on all labelled rows. The same rows give the same forest, however they are stored.
-
-        MLlib draws its samples by partition and position, so rows are first put in an order that depends on
-        their values alone. Equal rows become one weighted row, which keeps any number of copies out of one task.
-        """
+        """Fit on all labelled rows. On the same cores, the same rows give the same forest however they are stored."""
         with scratch_scope(rows.sparkSession):
-            encoded = rows.where(F.col(label).isNotNull()).select(*encoded_columns(rows, [*features, label]))
-            examples = materialize(encoded.groupBy(*encoded.columns).agg(F.count("*").alias("weight")), "examples")
-            mean = F.sum(F.col(label) * F.col("weight")) / F.sum("weight")
-            size, *labels = examples.agg(F.count("*"), F.min(label), mean, F.max(label)).first()
-            if not size:
-                raise NoTrainingRowsError(f"No training row has a value for {label}")
-            ordered = examples.repartition(_task_count(rows.sparkSession, size), *encoded.columns)
-            vectors = _with_vector(ordered.sortWithinPartitions(*encoded.columns), list(features))
-            learner = RandomForestRegressor(
-                featuresCol=_VECTOR,
-                labelCol=label,
-                weightCol="weight",
-                predictionCol=_RAW_PREDICTION,
-                numTrees=settings.trees,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                minInstancesPerNode=settings.min_rows_per_leaf,
-                featureSubsetStrategy=settings.features_per_split,
-                seed=settings.seed,
-            )
-            return cls(learner.fit(vectors), tuple(features), *labels)
+            return cls.grow(Examples.of(rows, features, label), settings)
+
+    @classmethod
+    def grow(cls, examples: Examples, settings: ForestSettings) -> Forest:
+        """Fit on prepared examples, which several forests may share."""
+        if not examples.size:
+            raise NoTrainingRowsError(f"No training row has a value for {examples.label}")
+        spark = examples.table.sparkSession
+        affordable = max(1, min(settings.max_groves, examples.size // settings.min_rows_per_grove))
+        count = max(groves for groves in range(1, affordable + 1) if _LOTS % groves == settings.trees % groves == 0)
+        tasks = _tasks_per_grove(spark, examples.size, count)
+
+        def grow_grove(number: int) -> RandomForestRegressionModel:
+            return _learner(settings, examples.label, number, count).fit(examples.share(number, count, tasks))
+
+        return cls(run_concurrently(spark, grow_grove, range(count)), examples.features, examples.labels)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Forest:
         """Read a saved forest. ``features`` stands in for the feature list beside it."""
-        trees = RandomForestRegressionModel.load(require(spark, f"{folder}/{_FOREST_FOLDER}", "Saved model"))
+        summary = read_json(spark, require(spark, f"{folder}/{_SUMMARY_FILE}", "Saved model"))
         features = features or read_json(spark, require(spark, f"{folder}/{FEATURE_LIST_FILE}", "Feature list"))
-        if len(features) != trees.numFeatures:
-            raise ValueError(f"The model in {folder} takes {trees.numFeatures} features, not {len(features)}")
-        labels = read_json(spark, require(spark, f"{folder}/{_LABELS_FILE}", "Label range"))
-        return cls(trees, tuple(features), labels["min"], labels["mean"], labels["max"])
+        groves = run_concurrently(spark, RandomForestRegressionModel.load, _grove_paths(folder, summary["groves"]))
+        if len(features) != groves[0].numFeatures:
+            raise ValueError(f"The model in {folder} takes {groves[0].numFeatures} features, not {len(features)}")
+        return cls(groves, features, LabelSummary(**summary["labels"]))
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str | None, features: Sequence[str] | None = None) -> Forest | None:
         """The forest saved in a folder, or ``None`` if there is none or, with a warning, if it has no feature list."""
-        if folder is None or not exists(spark, f"{folder}/{_FOREST_FOLDER}"):
+        if folder is None or not exists(spark, f"{folder}/{_SUMMARY_FILE}"):
             return None
         features = features or read_json(spark, f"{folder}/{FEATURE_LIST_FILE}")
         if not features:
@@ -112,10 +156,10 @@ class Forest:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the forest and its feature list into a folder, in place of earlier ones."""
-        self.trees.write().overwrite().save(f"{folder}/{_FOREST_FOLDER}")
-        labels = {"min": self.label_min, "mean": self.label_mean, "max": self.label_max}
-        write_json(spark, f"{folder}/{_LABELS_FILE}", labels)
-        write_json(spark, f"{folder}/{FEATURE_LIST_FILE}", self.features)
+        by_path = dict(zip(_grove_paths(folder, len(self.groves)), self.groves))
+        run_concurrently(spark, lambda path: by_path[path].write().overwrite().save(path), by_path)
+        write_json(spark, f"{folder}/{FEATURE_LIST_FILE}", list(self.features))
+        write_json(spark, f"{folder}/{_SUMMARY_FILE}", {"groves": len(self.groves), "labels": asdict(self.labels)})
 
     def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add a prediction to every row of a batch or stream, encoded or not.
@@ -123,19 +167,45 @@ class Forest:
         Raises ``ValueError`` naming any feature that the rows lack. Predictions are held to the range of
         the training labels, which averaging could otherwise leave by a rounding error.
         """
-        scored = self.trees.transform(_with_vector(rows, encoded_columns(rows, self.features)))
-        within_range = F.least(F.greatest(_RAW_PREDICTION, F.lit(self.label_min)), F.lit(self.label_max))
-        return scored.withColumn(name, within_range).drop(_VECTOR, _RAW_PREDICTION)
+        scored = _with_vector(rows, encoded_columns(rows, self.features))
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        votes = [grove.getPredictionCol() for grove in self.groves]
+        mean = sum(map(F.col, votes)) / len(votes)
+        within_range = F.least(F.greatest(mean, F.lit(self.labels.least)), F.lit(self.labels.greatest))
+        return scored.withColumn(name, within_range).drop(_VECTOR, *votes)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the reduction in squared error, in feature order."""
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
-
-
-def _with_vector(rows: DataFrame, values: Sequence) -> DataFrame:
+        """Each feature's share of the reduction in squared error, in feature order; all 0 if no tree splits."""
+        summed = sum(grove.featureImportances.toArray() for grove in self.groves)
+        return dict(zip(self.features, (summed / (summed.sum() or 1)).tolist()))
+
+
+def _learner(settings: ForestSettings, label: str, number: int, groves: int) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol=_VECTOR,
+        labelCol=label,
+        weightCol=_WEIGHT,
+        predictionCol=f"grove_{number}_prediction",
+        numTrees=settings.trees // groves,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        featureSubsetStrategy=settings.features_per_split,
+        seed=settings.seed + number,
+    )
+
+
+def _tasks_per_grove(spark: SparkSession, rows: int, groves: int) -> int:
+    """Groves grow at the same time, so between them they need only about two tasks per core."""
+    cores, share = spark.sparkContext.defaultParallelism, rows / groves
+    to_fill_cores = min(cores, 2 * cores / groves, share / _MIN_ROWS_PER_TASK)
+    return math.ceil(max(to_fill_cores, share / _MAX_ROWS_PER_TASK))
+
+
+def _with_vector(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*values)))
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(to_fill_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def _grove_paths(folder: str, count: int) -> list[str]:
+    return [f"{folder}/{_FOREST_FOLDER}/grove-{number}" for number in range(count)]

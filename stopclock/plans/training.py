@@ -57,7 +57,10 @@ def train_from_saved_table(
     table = TrainingTable.load(spark, training_dir)
     rows = table.rows.dropna(subset=table.label).withColumn("split", split_of(table.split_key, test_share))
     rows = materialize(rows, "training")
-    forest, metrics = evaluation.fit_and_test(rows, F.col("split") == "test", table.features, table.label, settings)
+    train, held_out = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    forest = evaluation.fit_if_possible(train, table.features, table.label, settings)
+    metrics = {"train_rows": train.count(), "feature_count": len(table.features)}
+    metrics |= evaluation.measure_errors(forest, held_out, table.label)
     if forest:
         forest.save(spark, model_dir)
     write_json(spark, f"{model_dir}/{METRICS_FILE}", metrics)

@@ -112,7 +112,7 @@ def save_partitions(frame: DataFrame, path: str, *partition_columns: str) -> Non
     writer.partitionBy(*partition_columns).parquet(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, *partition_columns: str) -> DataFrame:
     """Compute a frame once into the shared folder, and return a scan of it.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and gives Spark a
@@ -120,7 +120,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     the enclosing ``scratch_scope``, or else of the application.
     """
     path = new_folder(frame.sparkSession, label)
-    stored = save_table(frame, path)
+    stored = save_table(frame, path, *partition_columns)
     scope = _scope_tables.get()
     if scope is None:
         _remove_at_exit(frame.sparkSession, path)

@@ -139,6 +139,19 @@ def test_a_bare_csv_is_trained_on_and_scored_by_column_name(spark, tmp_path):
         Forest.load(spark, f"{tmp_path}/model").score(rows.drop("b"))
 
 
+def test_a_large_input_is_shared_out_between_groves(spark, tmp_path):
+    rows = spark.range(1200).selectExpr("id AS noise", "id % 4 AS signal", "id % 4 * 10 AS y")
+    settings = ForestSettings(trees=10, max_depth=3, features_per_split="all", min_rows_per_grove=200)
+    Forest.fit(rows, ["noise", "signal"], "y", settings).save(spark, str(tmp_path))
+    forest = Forest.load(spark, str(tmp_path))
+    assert [grove.getNumTrees for grove in forest.groves] == [2] * 5
+    assert forest.importances() == {"noise": 0, "signal": 1}
+    assert forest.score(rows, "estimate").where("estimate <> y").isEmpty()
+
+    Forest.fit(rows.limit(100), ["signal"], "y", settings).save(spark, str(tmp_path))
+    assert [grove.getNumTrees for grove in Forest.load(spark, str(tmp_path)).groves] == [10]
+
+
 def test_training_without_a_table_or_without_rows(spark, empty_feed, tmp_path):
     with pytest.raises(FileNotFoundError, match="Training table"):
         training.delay_model_train(spark, empty_feed, str(tmp_path))
@@ -155,7 +168,7 @@ def test_forest_beats_the_mean_on_unseen_trips_without_label_features(spark, med
 def test_cross_validation_prefers_the_depth_that_the_data_needs(spark):
     x = F.col("id") % 16
     rows = spark.range(900).select((F.col("id") % 31).cast("string"), x, x * x).toDF("trip_id", "x", LABEL)
-    trials = evaluation.cross_validate_depth(rows, ["x"], depths=(1, 5), settings=SMALL_FOREST).collect()
+    trials = sorted(evaluation.cross_validate_depth(rows, ["x"], depths=(1, 5), settings=SMALL_FOREST).collect())
     assert [(row.max_depth, row.fold, row.is_best) for row in trials] == [
         (depth, fold, depth == 5) for depth in (1, 5) for fold in (1, 2, 3)
     ]
