@@ -14,15 +14,11 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 HISTOGRAM_BINS = 50
 
 
-def as_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null cells of the named columns, one per row, as ``feature`` and the double ``value``."""
-    numbers = rows.select(*keep, *(F.col(name).cast("double") for name in names))
-    return numbers.unpivot(list(keep), list(names), "feature", "value").where(F.col("value").isNotNull())
-
-
 def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named column with the figures of ``describe_counts``; an all-null column has a count of 0."""
-    described = describe_counts(as_values(rows, names).groupBy("feature", "value").count(), ["feature"])
+    numbers = rows.select(*(F.col(name).cast("double") for name in names))
+    values = numbers.unpivot([], list(names), "feature", "value").where(F.col("value").isNotNull())
+    described = describe_counts(values.groupBy("feature", "value").count(), ["feature"])
     listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("feature"))
     return listed.join(described, "feature", "left").fillna({"value_count": 0})
 

@@ -75,6 +75,9 @@ def add_nearest_visit(pings: DataFrame, slots: DataFrame, seconds: Column, wante
 
     Rows that are not ``wanted`` pass through without a lookup.
     """
-    stop = F.col("stop_id") if wanted is None else F.when(wanted, F.col("stop_id"))
-    in_slot = (stop == F.col("slot_stop_id")) & (F.floor(seconds / SLOT_SECONDS) == F.col("slot"))
+    stop, slot = F.col("stop_id"), F.floor(seconds / SLOT_SECONDS)
+    if wanted is not None:
+        # A null stop matches nothing. Its second, in place of a slot, spreads such rows evenly over a shuffle.
+        stop, slot = F.when(wanted, stop), F.when(wanted, slot).otherwise(seconds)
+    in_slot = (stop == F.col("slot_stop_id")) & (slot == F.col("slot"))
     return look_up(pings, slots, in_slot & span_covers(seconds)).drop("slot_stop_id", "slot", "span_start", "span_end")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
-# Quantile estimates are off by at most this fraction's inverse in rank.
+# A quantile estimate's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 4000
 
 _COUNTED_IDS = {"pings": "id", "trips": "trip_id", "vehicles": "vehicle_id", "stops": "stop_id", "routes": "route_id"}
@@ -34,17 +34,27 @@ def estimate_distinct(day_sketches: DataFrame) -> DataFrame:
     return by_period.agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
-def estimate_quantiles(rows: DataFrame, keys: Sequence[str], name: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per key, the exact count and extremes of a column, and quantile estimates that are among its values."""
-    summaries = (
-        rows.where(F.col(name).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min(name).alias("min_value"),
-            F.percentile_approx(name, list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates"),
-            F.max(name).alias("max_value"),
+def estimate_quantiles(rows: DataFrame, key: str, names: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per key and named column that has values: ``feature``, its exact count and extremes, and estimates.
+
+    Every estimate is one of the column's values.
+    """
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates"),
+            F.max(value).alias("max_value"),
         )
-    )
+
     estimates = (F.col("estimates")[position].alias(label) for position, label in enumerate(quantiles))
-    return summaries.select(*keys, "value_count", "min_value", *estimates, "max_value")
+    return (
+        rows.groupBy(key)
+        .agg(F.array(*map(summary, names)).alias("summaries"))
+        .select(key, F.inline("summaries"))
+        .where(F.col("value_count") > 0)
+        .select(key, "feature", "value_count", "min_value", *estimates, "max_value")
+    )

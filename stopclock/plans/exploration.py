@@ -85,8 +85,7 @@ def feature_describe(spark: SparkSession, feed: FeedLike) -> DataFrame:
 def approx_feature_quartiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Estimated quartiles of every numeric model feature per day, to spot drift between training and scoring."""
     dated = model_features(spark, feed).dropna(subset="datetime").withColumn("local_date", F.to_date("datetime"))
-    values = distributions.as_values(dated, [*NUMERIC_FEATURES, LABEL], keep=["local_date"])
-    return sketches.estimate_quantiles(values, ["local_date", "feature"], "value", distributions.QUARTILES)
+    return sketches.estimate_quantiles(dated, "local_date", [*NUMERIC_FEATURES, LABEL], distributions.QUARTILES)
 
 
 def approx_daily_profile(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:

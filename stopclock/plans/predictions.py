@@ -146,7 +146,8 @@ def clipped_route_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def approx_route_quantiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Each route's estimated median and tail delays, from summaries of bounded size."""
-    quantiles = estimate_quantiles(_predictions(spark, feed, []), ["route_id"], PREDICTION, TAIL_QUANTILES)
+    delays = _predictions(spark, feed, [])
+    quantiles = estimate_quantiles(delays, "route_id", [PREDICTION], TAIL_QUANTILES).drop("feature")
     return quantiles.toDF("route_id", "known_delays", "min_delay_minutes", *TAIL_QUANTILES, "max_delay_minutes")
 
 

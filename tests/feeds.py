@@ -213,7 +213,7 @@ def rough_tables(seed: int = 7) -> dict[str, list[dict]]:
 # Made-up dumps as (file name, day of export, content).
 ROUGH_DUMPS = (
     (
-        "vehicle_positions_fri_11:14.csv",
+        "vehicle_positions_08:45.csv",
         2,
         '\ufeff\r\n\r\nid,spped,"vehicle_label",speed,occupancy,timestamp\r\n'
         '1,5,"Spare ""B"", rear",9,FULL,1762061400\r\n\r\n'

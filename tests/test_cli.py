@@ -10,7 +10,7 @@ from tests import feeds
 def published_files(tmp_path):
     """The worked example as an agency would publish it."""
     tables = feeds.worked_tables()
-    for name, file_name in (("stop_times", "stop_times.txt"), ("vehicle_positions", "vehicle_positions_11:13.csv")):
+    for name, file_name in (("stop_times", "stop_times.txt"), ("vehicle_positions", "vehicle_positions_09:30.csv")):
         with open(tmp_path / file_name, "w", newline="") as file:
             columns = [column for column in feeds.TABLES[name] if column != "line_no"]
             writer = csv.DictWriter(file, columns, extrasaction="ignore")

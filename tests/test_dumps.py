@@ -42,8 +42,8 @@ def test_each_file_is_read_by_its_own_header(spark, rough_feed, tmp_path):
     assert_rows(
         rejected.where(F.col("file_name").isin([name for name, _, _ in feeds.ROUGH_DUMPS])),
         [
-            ("vehicle_positions_fri_11:14.csv", "unclosed_quote", '3,1,"never closed,2,,1'),
-            ("vehicle_positions_fri_11:14.csv", "too_many_cells", "4,1,a,2,b,3,surplus"),
+            ("vehicle_positions_08:45.csv", "unclosed_quote", '3,1,"never closed,2,,1'),
+            ("vehicle_positions_08:45.csv", "too_many_cells", "4,1,a,2,b,3,surplus"),
             ("vehicle_positions.csv", "too_many_cells", "6,"),
             ("vehicle_positions_all_rejected.csv", "unclosed_quote", '"1'),
         ],
@@ -59,7 +59,7 @@ def test_real_files_give_the_same_pings_even_when_split_between_tasks(spark, rou
 
 
 def test_one_named_file_is_read_alone(spark, landing):
-    pings = Feed(str(landing), positions_file="vehicle_positions_fri_11:14.csv").pings(spark)
+    pings = Feed(str(landing), positions_file="vehicle_positions_08:45.csv").pings(spark)
     assert_rows(pings.select("speed"), [(5.0,), (7.0,), (None,), (2.0,), (6.0,), (None,)])
 
 

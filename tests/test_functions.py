@@ -30,7 +30,7 @@ def evaluate(spark, function, inputs, kind="string"):
             {"19700101": date(1970, 1, 1), "20240229": date(2024, 2, 29), "20371231": date(2037, 12, 31)},
             ["20250229", "20251301", "19691231", "20380101", "2025-11-03", " 20251103", "2025113"],
         ),
-        (lambda text: parsing.id_part(text, 1), {"910-13188": "13188", "a-b-c": "b", "a-": ""}, ["910", ""]),
+        (lambda text: parsing.id_part(text, 1), {"47-20864": "20864", "a-b-c": "b", "a-": ""}, ["910", ""]),
     ],
 )
 def test_text_is_read_strictly(spark, function, readable, unreadable):

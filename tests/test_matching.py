@@ -60,8 +60,8 @@ def test_rules_for_loops_and_sequences(spark, rules, expected):
 
 
 def test_absent_and_clashing_columns(spark):
-    _, timetable = sides(spark, [], visits(("7", "30005", 1, "08:00:00")))
-    pings = clean_pings(spark.createDataFrame([(7, 30005, "own")], "trip_id int, stop_id int, stop_headsign string"))
+    _, timetable = sides(spark, [], visits(("7", "41000", 1, "08:00:00")))
+    pings = clean_pings(spark.createDataFrame([(7, 41000, "own")], "trip_id int, stop_id int, stop_headsign string"))
     (row,) = match_schedule(pings, timetable.withColumn("stop_headsign", F.lit("listed"))).collect()
     assert (row.arrival_time, row.stop_headsign, row.stop_headsign_scheduled) == ("08:00:00", "own", "listed")
 
