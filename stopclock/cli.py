@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def batch_jobs() -> list[Callable]:
-    """The public functions of the job modules that take a session and a feed."""
+    """The public functions of the job modules that take a session and return a DataFrame."""
     return [
         function
         for module in _BATCH_MODULES
@@ -70,7 +70,8 @@ def batch_jobs() -> list[Callable]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "feed"]
+        and "spark" in function.__annotations__
+        and function.__annotations__["return"] == "DataFrame"
     ]
 
 
@@ -93,16 +94,20 @@ def _build_parser() -> argparse.ArgumentParser:
 
 
 def _add_batch_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("folder", help="feed folder, holding Parquet tables or GTFS, CSV and JSON files")
-    command.add_argument("--positions-file", help="read only this position dump")
-    command.add_argument("--timetable-file", help="read this file instead of stop_times.txt")
-    command.add_argument("--sample", metavar="PINGS", type=int, help="work on a repeatable sample of the pings")
-    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
-    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to show (default: %(default)s)")
     for name, parameter in inspect.signature(job).parameters.items():
-        if kind := _OPTION_TYPES.get(parameter.annotation.split(" | ")[0]):
+        kind = _OPTION_TYPES.get(parameter.annotation.split(" | ")[0])
+        if name == "feed":
+            command.add_argument("folder", help="feed folder, holding Parquet tables or GTFS, CSV and JSON files")
+            command.add_argument("--positions-file", help="read only this position dump")
+            command.add_argument("--timetable-file", help="read this file instead of stop_times.txt")
+            command.add_argument("--sample", metavar="PINGS", type=int, help="work on a repeatable sample")
+        elif kind and parameter.default is parameter.empty:
+            command.add_argument(name, type=kind)
+        elif kind:
             note = None if parameter.default is None else "default: %(default)s"
             command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, help=note)
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to show (default: %(default)s)")
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -117,10 +122,12 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
 
 
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    feed = Feed(
-        arguments.folder, arguments.timezone, arguments.positions_file, arguments.timetable_file, arguments.sample
-    )
-    result = arguments.job(spark, feed, **_job_options(arguments))
+    options = _job_options(arguments)
+    if "folder" in arguments:
+        options["feed"] = Feed(
+            arguments.folder, arguments.timezone, arguments.positions_file, arguments.timetable_file, arguments.sample
+        )
+    result = arguments.job(spark, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

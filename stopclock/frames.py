@@ -1,4 +1,4 @@
-"""Joining and partitioning helpers that keep hot keys from landing in one task."""
+"""General DataFrame helpers for joining, ranking and partitioning without gathering a hot key in one task."""
 
 from __future__ import annotations
 
@@ -12,16 +12,18 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
 _MAX_PIECES_PER_SPLIT = 8
 
 
-def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
-    """Join a possibly skewed table to a lookup table, leaving Spark to broadcast by size or to split hot keys.
+def unpartitioned(frame: DataFrame) -> DataFrame:
+    """Make Spark forget how a frame is partitioned, without moving a row.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. A lookup table that was just aggregated by the join key would be joined in place and so
-    prevent that. ``coalesce`` to more partitions than it has moves no row, but makes Spark forget how
-    the table is partitioned.
+    Adaptive execution splits a hot key of a join only if no neighbouring aggregation shares the join's
+    partitioning. Put this between the two. It is a ``coalesce`` to more partitions than there are.
     """
-    condition = on if isinstance(on, Column) else list(on)
-    return facts.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), condition, how)
+    return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join a possibly skewed table to a lookup table, leaving Spark to broadcast by size or to split hot keys."""
+    return facts.join(unpartitioned(table), on if isinstance(on, Column) else list(on), how)
 
 
 def mark_listed(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.measures import all_known
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 RIDGE_PENALTY = 10.0
 

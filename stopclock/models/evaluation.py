@@ -10,12 +10,12 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.draws import draw
 from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Examples, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.encoding import LABEL, ROW_KEYS
-from stopclock.operators.joins import look_up
 from stopclock.session import run_concurrently
-from stopclock.sources.storage import materialize, scratch_scope
+from stopclock.storage.tables import materialize, scratch_scope
 
 TUNED_DEPTHS = (4, 8, 12)
 FOLDS = 3
@@ -110,7 +110,7 @@ def cross_validate_depth(
 
     def try_depths(fold: int) -> list[dict]:
         train, held_out = rows.where(fold_of_row != fold), rows.where(fold_of_row == fold)
-        with scratch_scope(spark):
+        with scratch_scope():
             examples = Examples.of(train, features)
             forests = [Forest.grow(examples, replace(settings, max_depth=depth)) for depth in depths if examples.size]
         common = {"fold": fold, "train_rows": train.count()}

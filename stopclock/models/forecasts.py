@@ -14,11 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.counted import CountedSeconds
 from stopclock.models.forest import Forest, ForestSettings
-from stopclock.operators.joins import look_up
 from stopclock.operators.service_days import RUN_KEYS
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 FORECAST_FOREST = ForestSettings(trees=20, max_depth=6, min_rows_per_leaf=50, features_per_split="0.6")
 

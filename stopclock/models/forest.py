@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from stopclock.functions.draws import DEFAULT_SEED
 from stopclock.operators.encoding import LABEL, encoded_columns
 from stopclock.session import run_concurrently
-from stopclock.sources.storage import exists, materialize, read_json, require, scratch_scope, write_json
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
+from stopclock.storage.files import exists, read_json, require, write_json
+from stopclock.storage.tables import materialize, scratch_scope
 
 PREDICTION = "predicted_delay_minutes"
 
@@ -115,7 +116,7 @@ class Forest:
         cls, rows: DataFrame, features: Sequence[str], label: str = LABEL, settings: ForestSettings = DEFAULT_FOREST
     ) -> Forest:
         """Fit on all labelled rows. On the same cores, the same rows give the same forest however they are stored."""
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope():
             return cls.grow(Examples.of(rows, features, label), settings)
 
     @classmethod

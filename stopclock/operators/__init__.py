@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where a feed is kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where a feed is kept.
+
+Most are lazy. Those that need an intermediate result twice compute it at once, into ``spark.checkpoint.dir``.
+"""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.measures import all_known, percentage
+from stopclock.frames import look_up
+from stopclock.functions.measures import percentage
 from stopclock.functions.parsing import service_date
-from stopclock.operators.joins import look_up
 from stopclock.operators.service_days import RUN_KEYS
 from stopclock.schemas import WEEKDAYS
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 
 def planned_trip_coverage(pings: DataFrame, trips: DataFrame, calendar: DataFrame, routes: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def planned_trip_coverage(pings: DataFrame, trips: DataFrame, calendar: DataFram
         .select("service_id", "service_date")
         .distinct()
     )
-    planned = look_up(trips.where(all_known(["trip_id", "route_id"])), service_dates, ["service_id"], "inner")
+    listed = trips.select("trip_id", "route_id", "service_id").dropna().distinct()
+    planned = look_up(listed, service_dates, ["service_id"], "inner")
     coverage = (
         look_up(planned.select("route_id", *RUN_KEYS).distinct(), seen, RUN_KEYS)
         .groupBy("route_id", "service_date")

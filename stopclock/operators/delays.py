@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import ON_TIME_SECONDS, flag, is_on_time
-from stopclock.operators.joins import look_up
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 TRIP_STARTS = ("trip_start_scheduled_seconds", "trip_start_actual_seconds")
 DELAY_INPUTS = ("trip_id", "arrival_time_seconds", "actual_time_seconds")

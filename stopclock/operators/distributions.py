@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.operators.ordered import earlier_rows, in_blocks
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 HISTOGRAM_BINS = 50

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from stopclock.frames import look_up
 from stopclock.functions.draws import DEFAULT_SEED, draw
 from stopclock.functions.measures import total
 from stopclock.operators.features import SPEED_BANDS
-from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import add_position
 
 LABEL = "arrival_delay_minutes"

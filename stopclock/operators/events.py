@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.counted import CountedSeconds
 from stopclock.functions.measures import all_known, is_on_time, percentage
-from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import add_earlier_max
 from stopclock.operators.service_days import RUN_KEYS
 

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.clock import local_datetime, seconds_of_day
 from stopclock.functions.measures import all_known, flag
 from stopclock.functions.parsing import id_part
 from stopclock.operators import delays
-from stopclock.operators.joins import look_up
-from stopclock.sources.storage import materialize, require, save_table
+from stopclock.storage.files import require
+from stopclock.storage.tables import materialize, save_table
 
 MORNING_RUSH_HOURS = (7, 8, 9)
 EVENING_RUSH_HOURS = (17, 18, 19)

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up, mark_listed
 from stopclock.functions.measures import all_known, names_that_hold
 from stopclock.operators.cleaning import has_unreadable_time, prepare_timetable
-from stopclock.operators.joins import look_up, mark_listed
 from stopclock.operators.ordered import add_earlier_max
 
 _VISIT_KEY = ("trip_id", "stop_sequence")

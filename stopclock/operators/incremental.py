@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stopclock.operators.delays import DELAY_INPUTS, TRIP_STARTS, add_relative_delays, measure_from_starts
 from stopclock.schemas import PING_COLUMNS
-from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
-from stopclock.sources.storage import materialize
+from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.storage.tables import materialize
 
 # Ids rise with time, so keeping neighbours together lets a new dump touch few partitions.
 _IDS_PER_RUN = 1 << 26

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import first_rows, look_up
 from stopclock.functions.clock import wall_seconds
 from stopclock.functions.measures import all_known
-from stopclock.operators.joins import first_rows, look_up
 
 _BLOCK_SECONDS = 3600
 

@@ -13,10 +13,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, flag
-from stopclock.operators.joins import look_up
 from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 VISIT_KEYS = ("trip_id", "stop_id")
 SCHEDULED_TIMES = ("arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds")

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, nulls_last
-from stopclock.operators.joins import look_up
 
 SLOT_SECONDS = 1800
 

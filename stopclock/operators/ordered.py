@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -9,11 +9,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import mark_listed
 from stopclock.functions.clock import is_plausible_epoch
 from stopclock.functions.measures import names_that_hold, percentage, total
 from stopclock.functions.parsing import spells_infinity, spells_nan
 from stopclock.operators.cleaning import NUMBER_PARSERS
-from stopclock.operators.joins import mark_listed
 from stopclock.operators.ordered import add_earlier_max
 from stopclock.schemas import MEASUREMENTS
 

@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import fill_cores, first_rows, look_up, unpartitioned
 from stopclock.functions.measures import all_known
-from stopclock.operators.joins import first_rows, look_up
 from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
 from stopclock.operators.service_days import RUN_KEYS, on_service_clock
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 LOST_AFTER_SECONDS = 3600
 COST_CAP_SECONDS = 7200
@@ -48,7 +48,7 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     lost = materialize(lost, "lost-pings")
 
     runs = materialize(_bounded_runs(lost, visits), "lost-runs")
-    contenders = materialize(_contenders(lost, runs, visits), "contenders")
+    contenders = materialize(_contenders(fill_cores(lost), runs, visits), "contenders")
     exact = contenders.where("is_exact").select(*RUN_KEYS, "candidate", F.col("lower_bound").alias("cost"))
     scored = exact.unionByName(_score(contenders.where("NOT is_exact"), lost, visits))
     winners = scored.groupBy(*RUN_KEYS).agg(F.min(F.struct("cost", "candidate")).alias("best"))
@@ -78,7 +78,7 @@ def _lost_pings(pings: DataFrame, visits: DataFrame) -> DataFrame:
     """The number of distinct pings per lost run, stop and second."""
     runs = _with_visit_of(pings, "trip_id", visits).groupBy(*RUN_KEYS).agg(F.min(_cost()).alias("least_cost"))
     lost_runs = materialize(runs.where(F.col("least_cost") > LOST_AFTER_SECONDS), "lost-runs")
-    lost = look_up(pings, lost_runs, RUN_KEYS, "left_semi")
+    lost = unpartitioned(look_up(pings, lost_runs, RUN_KEYS, "left_semi"))
     return lost.groupBy(*RUN_KEYS, "stop_id", "observed_seconds").agg(F.count_distinct("id").alias("pings"))
 
 
@@ -109,7 +109,7 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFram
     floor, reach, observed = F.col("floor"), F.col("reach"), F.col("observed_seconds")
     beyond_floor = F.ceil(F.col("breadth") * (COST_CAP_SECONDS - floor)) + 1
     capped = F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS))
-    searching = look_up(lost, runs, RUN_KEYS).withColumn("reach", capped)
+    searching = unpartitioned(look_up(lost, runs, RUN_KEYS)).withColumn("reach", capped)
     reaches = searching.groupBy(*RUN_KEYS, "to_beat", "breadth").agg(_summed(reach).alias("reaches"))
 
     def slot(seconds: Column) -> Column:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import first_rows
 from stopclock.functions.counted import CountedSeconds
 from stopclock.functions.measures import exact_ratio, is_on_time, list_by_rank, percentage, total
 from stopclock.operators.distributions import describe_counts
-from stopclock.operators.joins import first_rows
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 PEAK_HOURS = 3
 LISTED_STOPS = 5

@@ -12,10 +12,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import all_known
-from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import earlier_rows
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 MORNING_START_SECONDS = 8 * 3600
 

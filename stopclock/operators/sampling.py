@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED, digest, draw
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 _OVERSAMPLING = 3
 

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.clock import midnight, seconds_between
 from stopclock.functions.parsing import service_date
-from stopclock.operators.joins import look_up
 from stopclock.operators.nearest import nearest_spans, span_covers
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 RUN_KEYS = ("trip_id", "service_date")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.clock import midnight, plus_seconds
 from stopclock.functions.counted import CountedSeconds
 from stopclock.functions.measures import ON_TIME_SECONDS, is_on_time, nulls_last
-from stopclock.operators.joins import look_up
 from stopclock.operators.service_days import RUN_KEYS
 
 _DELAYS = CountedSeconds("delay_seconds")

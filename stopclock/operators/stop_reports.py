@@ -8,12 +8,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import first_rows, look_up, unpartitioned
 from stopclock.functions.clock import wall_seconds, wall_time
 from stopclock.functions.measures import all_known, list_by_rank, minutes_text
-from stopclock.operators.joins import first_rows, look_up
 from stopclock.operators.lookahead import best_after
 from stopclock.operators.route_reports import summarize_routes, tally
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 NEXT_ARRIVALS = 3
 LISTED_TIMES = 5
@@ -106,7 +106,7 @@ def soonest_for_requests(requests: DataFrame, predictions: DataFrame, count: int
     All pings of one trip for one scheduled arrival are a single vehicle, expected as its latest ping says.
     """
     arrivals = materialize(
-        predictions.where(all_known(["stop_id", "expected_arrival"]))
+        unpartitioned(predictions.where(all_known(["stop_id", "expected_arrival"])))
         .groupBy(*_STOP, "trip_id", "scheduled_arrival")
         .agg(F.max_by("expected_arrival", "datetime").alias("expected_arrival")),
         "arrivals",

@@ -7,16 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import side_by_side
 from stopclock.functions.draws import DEFAULT_SEED
 from stopclock.operators import distributions, features, profiling, sketches
 from stopclock.operators.encoding import LABEL, NUMERIC_FEATURES
-from stopclock.operators.joins import side_by_side
 from stopclock.operators.matching import pair_with_visits
 from stopclock.operators.sampling import take_sample
 from stopclock.plans.inputs import matched_pings, model_features, relative_delays
 from stopclock.sources.csv_tables import write_csv
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize, new_folder, save_table, write_json
+from stopclock.storage.files import write_json
+from stopclock.storage.tables import materialize, new_folder, save_table
 
 EXPLORATION_SAMPLE = 10_000
 

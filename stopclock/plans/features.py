@@ -14,7 +14,7 @@ from stopclock.operators.incremental import DelayTable
 from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.plans.inputs import STUDY_DAY, matched_pings, pings_and_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize, new_folder, save_table
+from stopclock.storage.tables import materialize, new_folder, save_table
 
 FREE_TEXT_COLUMNS = ("trip_id", "route_id", "vehicle_label", "current_status")
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import fill_cores
 from stopclock.operators.cleaning import add_service_seconds, clean_pings
 from stopclock.operators.incremental import PingArchive
-from stopclock.operators.joins import fill_cores
 from stopclock.operators.json_shapes import profile_shapes
 from stopclock.operators.profiling import profile_columns
 from stopclock.schemas import PING_COLUMNS
 from stopclock.sources import dumps, realtime
 from stopclock.sources.csv_tables import read_csv, write_csv_tables
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import new_folder, save_table
+from stopclock.storage.tables import new_folder, save_table
 
 
 def positions_clean(spark: SparkSession, feed: FeedLike) -> DataFrame:

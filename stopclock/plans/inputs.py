@@ -10,16 +10,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.frames import fill_cores
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import add_all_features
-from stopclock.operators.joins import fill_cores
 from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, match_schedule, warn_if_unrelated
 from stopclock.operators.service_days import match_service_days
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 # The jobs that set the past against the present take this as "today" and "now" unless told otherwise.
 STUDY_DAY = date(2025, 11, 4)

@@ -14,7 +14,7 @@ from stopclock.operators.routing import MORNING_START_SECONDS, earliest_arrivals
 from stopclock.operators.service_days import RUN_KEYS, add_run_relative_delay, match_service_days
 from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, prepared_timetable, service_day_delays
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import new_folder, save_partitions, save_table
+from stopclock.storage.tables import new_folder, save_partitions, save_table
 
 _RUN_DELAY = (*RUN_KEYS, "route_id", "delay_seconds")
 _STOP_TIMES = ("stop_id", "observed_seconds", "arrival_time_seconds")

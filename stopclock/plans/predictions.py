@@ -15,6 +15,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.models.forest import PREDICTION, Forest
 from stopclock.operators import route_reports, stop_reports
 from stopclock.operators.arrivals import project_arrivals
@@ -27,7 +28,7 @@ from stopclock.operators.sketches import estimate_quantiles
 from stopclock.plans.inputs import MODEL_INPUTS, STUDY_CLOCK, model_inputs, pings_and_timetable
 from stopclock.plans.training import fit_delay_forest
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize, new_folder
+from stopclock.storage.tables import materialize, new_folder
 
 TAIL_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -125,16 +126,20 @@ def soonest_arrivals(spark: SparkSession, feed: FeedLike, model_dir: str | None
     return stop_reports.soonest_for_requests(Feed.of(feed).requests(spark), predictions)
 
 
-def route_peak_hours(spark: SparkSession, feed: FeedLike, count: int = route_reports.PEAK_HOURS) -> DataFrame:
-    """Each route's hours of day with the highest mean delay."""
-    peaks = route_reports.rank_hours(route_reports.tally(_predictions(spark, feed, []), "hour"), count)
-    return peaks.select("route_id", "hour_rank", "hour", "known_delays", "avg_delay_minutes")
+def route_peak_hours(
+    spark: SparkSession, feed: FeedLike, route_id: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Each route's three hours of day with the highest mean delay."""
+    hours = route_reports.tally(_predictions(spark, feed, [], route_id, model_dir), "hour")
+    return route_reports.rank_hours(hours).select("route_id", "hour_rank", "hour", "known_delays", "avg_delay_minutes")
 
 
-def route_stop_ranking(spark: SparkSession, feed: FeedLike, count: int = route_reports.LISTED_STOPS) -> DataFrame:
-    """Every route's stops ranked by mean delay, with the worst and best few marked."""
-    ranking = route_reports.rank_stops(route_reports.tally(_predictions(spark, feed, ["stop_id"]), "stop_id"), count)
-    return ranking.select(
+def route_stop_ranking(
+    spark: SparkSession, feed: FeedLike, route_id: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Every route's stops ranked by mean delay, with the five worst and five best marked."""
+    stops = route_reports.tally(_predictions(spark, feed, ["stop_id"], route_id, model_dir), "stop_id")
+    return route_reports.rank_stops(stops).select(
         "route_id", "stop_id", "stop_rank", "known_delays", "avg_delay_minutes", "is_worst", "is_best"
     )
 
@@ -161,6 +166,8 @@ def _predictions(
     pings, timetable = pings_and_timetable(spark, feed)
     if route_id is not None:
         pings = _only(pings, "route_id", route_id)
+        # A ping only ever takes the times of a visit to its own stop.
+        timetable = look_up(timetable, pings.select("stop_id").distinct(), ["stop_id"], "left_semi")
     matched, forest = match_schedule(pings, timetable, TIMES_ONLY), Forest.find(spark, model_dir)
     needed = {"route_id", "datetime", *DELAY_INPUTS, *details}
     if forest:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import fill_cores
 from stopclock.operators import feed_quality, ping_quality
 from stopclock.operators.cleaning import clean_pings
-from stopclock.operators.joins import fill_cores
 from stopclock.schemas import GTFS_TABLES
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import new_folder, save_table
+from stopclock.storage.tables import new_folder, save_table
 
 
 def positions_quarantine(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import fill_cores, side_by_side
 from stopclock.models import evaluation
 from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings
 from stopclock.operators import encoding, ping_quality
@@ -14,14 +15,14 @@ from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
 from stopclock.operators.encoding import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES, ROW_KEYS, TEST_SHARE, split_of
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.joins import fill_cores, side_by_side
 from stopclock.operators.matching import match_schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
 from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, prepared_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.sources.storage import materialize, new_folder, read_json, write_json
 from stopclock.sources.training_tables import FEATURE_LIST_FILE, TRAINING_FILE, TrainingTable
+from stopclock.storage.files import read_json, write_json
+from stopclock.storage.tables import materialize, new_folder
 
 METRICS_FILE = "model_metrics.json"
 
@@ -141,13 +142,24 @@ def train_test_split(spark: SparkSession, feed: FeedLike, test_share: float = TE
     )
 
 
-def saved_model_scoring(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:
-    """Fit, save and reload the delay forest, and score the training table with both to show that they agree."""
-    rows, model_dir = _training_rows(spark, feed), model_dir or new_folder(spark, "model")
-    fitted = fit_delay_forest(rows)
+def saved_model_scoring(
+    spark: SparkSession, feed: FeedLike, training_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Fit, save and reload the delay forest, and score the training table with both to show that they agree.
+
+    The encoded table is read from ``training_dir``; without one, it is built from the feed.
+    """
+    if training_dir:
+        table = TrainingTable.load(spark, training_dir)
+    else:
+        table = TrainingTable(_training_rows(spark, feed), MODEL_FEATURES)
+    model_dir = model_dir or new_folder(spark, "model")
+    fitted = Forest.fit(table.rows.where(split_of(table.split_key) == "train"), table.features, table.label)
     fitted.save(spark, model_dir)
-    scored = fitted.score(Forest.load(spark, model_dir).score(rows, "predicted_travel_time"), "prediction_before_save")
-    return scored.select(*ROW_KEYS, LABEL, "predicted_travel_time", "prediction_before_save")
+    scored = Forest.load(spark, model_dir).score(table.rows, "predicted_travel_time")
+    scored = fitted.score(scored, "prediction_before_save")
+    keys = (name for name in ROW_KEYS if name in scored.columns)
+    return scored.select(*keys, table.label, "predicted_travel_time", "prediction_before_save")
 
 
 def feature_importance(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:

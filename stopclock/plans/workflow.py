@@ -14,8 +14,9 @@ from stopclock.operators.matching import match_schedule, warn_if_unrelated
 from stopclock.operators.route_reports import summarize_routes
 from stopclock.plans.predictions import predict
 from stopclock.plans.training import save_training_table, train_from_saved_table
-from stopclock.sources import storage
 from stopclock.sources.feed import Feed, FeedLike
+from stopclock.storage.files import exists, read_marker, require, write_json
+from stopclock.storage.tables import new_folder, save_table, scratch_scope
 
 STAGES = ("pings", "timetable", "matched", "features", "training", "model", "summary")
 
@@ -42,10 +43,10 @@ class Workflow:
         attempt = 1 + max(self._record(stage).get("attempt", 0) for stage in STAGES)
         for stage in STAGES[len(self.finished()) : STAGES.index(stop_after) + 1]:
             record = {"stage": stage, "stage_no": STAGES.index(stage) + 1, "attempt": attempt}
-            storage.write_json(self.spark, self._record_path(stage), record)
-            with storage.scratch_scope(self.spark):
+            write_json(self.spark, self._record_path(stage), record)
+            with scratch_scope():
                 record["row_count"] = self._builders()[stage](self._path(stage))
-            storage.write_json(self.spark, self._record_path(stage), record)
+            write_json(self.spark, self._record_path(stage), record)
             _log.info("Finished %s", record)
 
     def finished(self) -> list[dict]:
@@ -53,7 +54,7 @@ class Workflow:
         records: list[dict] = []
         for stage in STAGES:
             record = self._record(stage)
-            is_complete = "row_count" in record and storage.exists(self.spark, self._path(stage))
+            is_complete = "row_count" in record and exists(self.spark, self._path(stage))
             if not is_complete or (records and record["attempt"] < records[-1]["attempt"]):
                 break
             records.append(record)
@@ -61,13 +62,13 @@ class Workflow:
 
     def output(self, stage: str) -> DataFrame:
         """The saved table of a stage. Raises ``FileNotFoundError`` if it is missing."""
-        return self.spark.read.parquet(storage.require(self.spark, self._path(stage), f"Output of stage {stage}"))
+        return self.spark.read.parquet(require(self.spark, self._path(stage), f"Output of stage {stage}"))
 
     def _builders(self) -> dict[str, Callable[[str], int]]:
         """Per stage, a function that saves its output at a path and returns the number of rows."""
 
         def table(build: Callable[[], DataFrame]) -> Callable[[str], int]:
-            return lambda path: storage.save_table(build(), path).count()
+            return lambda path: save_table(build(), path).count()
 
         return {
             "pings": table(lambda: self.feed.pings(self.spark)),
@@ -92,7 +93,7 @@ class Workflow:
         return summarize_routes(predict(self.output("matched"), Forest.load(self.spark, self._path("model"))))
 
     def _record(self, stage: str) -> dict:
-        return storage.read_marker(self.spark, self._record_path(stage)) or {}
+        return read_marker(self.spark, self._record_path(stage)) or {}
 
     def _record_path(self, stage: str) -> str:
         return f"{self.output_dir}/completed/{stage}.json"
@@ -105,13 +106,13 @@ def run_workflow(
     spark: SparkSession, feed: FeedLike, output_dir: str | None = None, stop_after: str = STAGES[-1]
 ) -> DataFrame:
     """Run or resume the workflow, and list its finished stages with their row counts and attempts."""
-    workflow = Workflow(spark, Feed.of(feed), output_dir or storage.new_folder(spark, "workflow"))
+    workflow = Workflow(spark, Feed.of(feed), output_dir or new_folder(spark, "workflow"))
     workflow.run(stop_after)
     return spark.createDataFrame(workflow.finished(), "stage string, stage_no int, row_count bigint, attempt int")
 
 
 def workflow_resume(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
     """Run the workflow in two attempts: data preparation up to the features, and then the modelling."""
-    output_dir = output_dir or storage.new_folder(spark, "workflow")
+    output_dir = output_dir or new_folder(spark, "workflow")
     run_workflow(spark, feed, output_dir, stop_after="features")
     return run_workflow(spark, feed, output_dir)

@@ -1 +1 @@
-"""Readers and writers: feed folders, position dumps, realtime JSON and stored tables."""
+"""Reading feed folders, position dumps and realtime JSON, and reading and writing CSV tables."""

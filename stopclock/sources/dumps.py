@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stopclock.frames import look_up
 from stopclock.functions.clock import local_datetime
 from stopclock.functions.parsing import whole_number
-from stopclock.operators.joins import look_up
 from stopclock.schemas import RAW_PINGS
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 
 DUMP_PREFIX = "vehicle_positions"
 DUMP_SUFFIX = ".csv"

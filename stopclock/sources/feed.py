@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.frames import fill_cores
 from stopclock.functions.clock import DEFAULT_TIMEZONE
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
-from stopclock.operators.joins import fill_cores
 from stopclock.operators.sampling import take_sample
 from stopclock.schemas import GTFS_TABLES, RAW_PINGS, REQUESTS
 from stopclock.sources import dumps
 from stopclock.sources.csv_tables import read_csv
 from stopclock.sources.realtime import read_snapshots
-from stopclock.sources.storage import exists, materialize, require
+from stopclock.storage.files import exists, require
+from stopclock.storage.tables import materialize
 
 _ARCHIVE_NAMES = {"calendar": "service_calendar"}
 

@@ -14,7 +14,7 @@ from stopclock.functions.clock import local_datetime
 from stopclock.functions.parsing import whole_number
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.dumps import COLON_SAFE_OPTIONS
-from stopclock.sources.storage import empty_files
+from stopclock.storage.files import empty_files
 
 REPORT_COLUMNS = (
     "snapshot_id", "entity_index", "vehicle_id", "timestamp", "trip_id", "route_id", "start_date",

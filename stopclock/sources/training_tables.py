@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopclock.operators.encoding import LABEL, ROW_KEYS
 from stopclock.sources.csv_tables import read_csv, write_csv
-from stopclock.sources.storage import read_json, require, write_json
+from stopclock.storage.files import read_json, require, write_json
 
 TRAINING_FILE = "training_data.csv"
 FEATURE_LIST_FILE = "feature_columns.json"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopclock.operators.joins import look_up
-from stopclock.sources import storage
+from stopclock.frames import look_up
+from stopclock.storage.files import ScratchFolder, exists, read_json, read_marker, require, write_json
+from stopclock.storage.tables import save_partitions, save_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -45,7 +45,7 @@ class MergedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows. Raises ``FileNotFoundError`` before the first merge."""
-        description = storage.read_json(spark, storage.require(spark, f"{self.folder}/table.json", "Table"))
+        description = read_json(spark, require(spark, f"{self.folder}/table.json", "Table"))
         return spark.read.schema(StructType.fromJson(description["schema"])).parquet(f"{self.folder}/rows")
 
     def merge(self, batch: str | int, changes: DataFrame, combine: Combine | None = None) -> None:
@@ -55,23 +55,25 @@ class MergedTable:
         replace both. Without it, the changes themselves replace the stored rows.
         """
         spark, batch = changes.sparkSession, str(batch)
-        description = storage.read_marker(spark, f"{self.folder}/table.json")
+        description = read_marker(spark, f"{self.folder}/table.json")
         if description is None:
             self._create(batch, combine(changes) if combine else changes)
             return
         self._publish_staged(spark)
-        if batch == description["first_batch"] or storage.exists(spark, self._receipt(batch)):
+        if batch == description["first_batch"] or exists(spark, self._receipt(batch)):
             return
-        staging = f"staging-{uuid.uuid4().hex}"
-        storage.save_table(self._clustered(self._merged_partitions(changes, combine)), f"{self.folder}/{staging}")
-        storage.write_json(spark, f"{self.folder}/staged.json", {"batch": batch, "staging": staging})
+        staging = ScratchFolder(spark, self.folder, "staging")
+        save_table(self._clustered(self._merged_partitions(changes, combine)), staging.path)
+        write_json(spark, f"{self.folder}/staged.json", {"batch": batch, "staging": staging.name})
         self._publish_staged(spark)
-        storage.remove_own(spark, f"{self.folder}/{staging}")
+        staging.remove()
 
     def _create(self, batch: str, rows: DataFrame) -> None:
-        storage.save_table(self._clustered(rows), f"{self.folder}/rows", self.partition_column)
+        if exists(rows.sparkSession, f"{self.folder}/applied"):
+            raise FileNotFoundError(f"{self.folder} has merged batches but no readable table.json; not starting over")
+        save_table(self._clustered(rows), f"{self.folder}/rows", self.partition_column)
         description = {"first_batch": batch, "schema": rows.schema.jsonValue()}
-        storage.write_json(rows.sparkSession, f"{self.folder}/table.json", description)
+        write_json(rows.sparkSession, f"{self.folder}/table.json", description)
 
     def _merged_partitions(self, changes: DataFrame, combine: Combine | None) -> DataFrame:
         touched = [value for (value,) in changes.select(self.partition_column).distinct().collect()]
@@ -83,11 +85,11 @@ class MergedTable:
         return look_up(stored, changed_keys, self.keys, "left_anti").unionByName(changes)
 
     def _publish_staged(self, spark: SparkSession) -> None:
-        staged = storage.read_marker(spark, f"{self.folder}/staged.json")
-        if staged and not storage.exists(spark, self._receipt(staged["batch"])):
+        staged = read_marker(spark, f"{self.folder}/staged.json")
+        if staged and not exists(spark, self._receipt(staged["batch"])):
             rows = spark.read.parquet(f"{self.folder}/{staged['staging']}")
-            storage.save_partitions(rows, f"{self.folder}/rows", self.partition_column)
-            storage.write_json(spark, self._receipt(staged["batch"]), staged)
+            save_partitions(rows, f"{self.folder}/rows", self.partition_column)
+            write_json(spark, self._receipt(staged["batch"]), staged)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into a few slices, to write few files. Spark splits oversized slices."""

@@ -10,8 +10,8 @@ from stopclock.functions.measures import is_on_time, percentage
 from stopclock.operators.delays import TRIP_STARTS, earliest_times
 from stopclock.operators.matching import TIMES_ONLY, Schedule
 from stopclock.operators.service_days import TripVisits
-from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
-from stopclock.sources.storage import materialize
+from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.storage.tables import materialize
 from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
 
 WINDOW_SECONDS = 900

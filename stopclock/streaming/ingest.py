@@ -10,8 +10,8 @@ from stopclock.functions.clock import DEFAULT_TIMEZONE, utc_date
 from stopclock.functions.measures import all_known
 from stopclock.operators.cleaning import clean_pings
 from stopclock.sources import dumps, realtime
-from stopclock.sources.merged_table import MergedTable
-from stopclock.sources.storage import materialize, save_table
+from stopclock.storage.merged_table import MergedTable
+from stopclock.storage.tables import materialize, save_table
 from stopclock.streaming.sinks import for_each_batch
 
 _REPORT_KEYS = ("vehicle_id", "timestamp")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.clock import utc_date
-from stopclock.sources import storage
-from stopclock.sources.merged_table import MergedTable
+from stopclock.storage.merged_table import MergedTable
+from stopclock.storage.tables import materialize, save_partitions, scratch_scope
 
 
 def append_to(rows: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
@@ -29,7 +29,7 @@ def for_each_batch(rows: DataFrame, output_dir: str, apply: Callable[[DataFrame,
     """
 
     def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
-        with storage.scratch_scope(batch.sparkSession):
+        with scratch_scope():
             apply(batch, batch_no)
 
     return _checkpointed(rows, output_dir).foreachBatch(apply_and_tidy)
@@ -40,7 +40,7 @@ def upsert_into(aggregates: DataFrame, output_dir: str, table: MergedTable) -> D
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         # Spark commits its state while the batch is computed, so even one that the table already has must run.
-        table.merge(batch_no, storage.materialize(changed, "changed"))
+        table.merge(batch_no, materialize(changed, "changed"))
 
     return for_each_batch(aggregates, output_dir, upsert).outputMode("update")
 
@@ -58,12 +58,12 @@ def first_sightings(pings: DataFrame, batch_no: int, output_dir: str) -> DataFra
     timestamp, so a batch reads only the dates that it has pings for.
     """
     spark, ledger = pings.sparkSession, f"{output_dir}/seen_ids"
-    pings = storage.materialize(pings.withColumn("report_date", utc_date(F.col("timestamp"))), "batch")
+    pings = materialize(pings.withColumn("report_date", utc_date(F.col("timestamp"))), "batch")
     entries = pings.select("id", "report_date", F.lit(batch_no).cast("bigint").alias("batch_no"))
     folders = [f"{ledger}/report_date={day}" for (day,) in pings.select("report_date").distinct().collect()]
     if not folders:
         return pings
-    storage.save_partitions(entries.hint("rebalance", "report_date"), ledger, "report_date", "batch_no")
+    save_partitions(entries.hint("rebalance", "report_date"), ledger, "report_date", "batch_no")
     seen = spark.read.schema(entries.schema).option("basePath", ledger).parquet(*folders)
     repeats = seen.where(F.col("batch_no") < batch_no).join(pings, "id", "left_semi")
     return pings.join(repeats, "id", "left_anti")

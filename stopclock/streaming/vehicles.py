@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, flag
-from stopclock.operators.joins import look_up
 from stopclock.operators.ordered import earlier_rows
-from stopclock.sources.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
-from stopclock.sources.storage import materialize
+from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.storage.tables import materialize
 from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
 
 SESSION_GAP_SECONDS = 600

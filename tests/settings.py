@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings that are otherwise unset for the length of a block."""
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name in settings:
-            spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)

@@ -137,6 +137,8 @@ def test_a_bare_csv_is_trained_on_and_scored_by_column_name(spark, tmp_path):
     assert dict(rows.select("b", "predicted_travel_time").collect()) == {1: 10, 0: 0}
     with pytest.raises(ValueError, match="lacks these features: b"):
         Forest.load(spark, f"{tmp_path}/model").score(rows.drop("b"))
+    rescored = training.saved_model_scoring(spark, tmp_path, training_dir=str(tmp_path))
+    assert (rescored.columns[0], rescored.count()) == ("y", 200)
 
 
 def test_a_large_input_is_shared_out_between_groves(spark, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopclock.operators import route_reports, stop_reports
 from stopclock.plans import predictions
 from stopclock.plans.inputs import matched_pings
-from stopclock.sources.storage import materialize
+from stopclock.storage.tables import materialize
 from tests.compare import assert_records, assert_rows, sql_records
 from tests.feeds import ZONE
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import Feed
+from stopclock.frames import look_up, unpartitioned
 from stopclock.operators import distributions, ordered
-from stopclock.operators.joins import look_up
 from stopclock.operators.lookahead import best_after
 from stopclock.operators.matching import match_schedule
 from tests.compare import assert_rows
@@ -18,6 +18,7 @@ from tests.settings import spark_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -29,12 +30,13 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys):
+def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, capsys):
     rows = spark.range(20_000, numPartitions=8).withColumn("key", F.expr("if(id % 5 > 0, -1, id)"))
     with spark_settings(spark, TINY_SKEW_LIMITS):
-        joined = look_up(rows, rows.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 20_000
-        assert "skew=true" in plan_of(joined, capsys)
+        joined = look_up(rows, rows.groupBy("key").agg(F.min("id").alias("first_id")), ["key"])
+        spreads = unpartitioned(joined).groupBy("key").agg(F.max(F.col("id") - F.col("first_id")))
+        assert dict(spreads.collect())[-1] == 19_998
+        assert "skew=true" in plan_of(spreads, capsys)
 
 
 def test_matching_is_equi_joins_over_one_pruned_and_filtered_scan_of_the_pings(spark, small_feed, capsys):

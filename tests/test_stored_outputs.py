@@ -13,9 +13,11 @@ from stopclock import Feed
 from stopclock.models.forest import ForestSettings
 from stopclock.plans import exploration, features, operations, quality
 from stopclock.plans.workflow import STAGES, Workflow, run_workflow
-from stopclock.sources import storage
 from stopclock.sources.csv_tables import read_csv
-from stopclock.sources.merged_table import MergedTable
+from stopclock.storage import merged_table
+from stopclock.storage.files import write_json
+from stopclock.storage.merged_table import MergedTable
+from stopclock.storage.tables import materialize, new_folder, scratch_scope
 from tests import feeds
 from tests.compare import assert_records, assert_rows, sql_records
 
@@ -25,8 +27,8 @@ class Crash(Exception):
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark):
-    with storage.scratch_scope(spark):
-        table = storage.materialize(spark.range(3), "numbers")
+    with scratch_scope():
+        table = materialize(spark.range(3), "numbers")
         path = Path(urlparse(table.inputFiles()[0]).path)
         assert table.count() == 3
         shared_folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -39,9 +41,9 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert storage.new_folder(cluster_session({"spark.checkpoint.dir": "/shared/"}), "x").startswith("/shared/x-")
+    assert new_folder(cluster_session({"spark.checkpoint.dir": "/shared/"}), "x").startswith("/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.new_folder(cluster_session({}), "x")
+        new_folder(cluster_session({}), "x")
 
 
 @pytest.mark.parametrize("failing_step", ["staged.json", "applied/"])
@@ -52,7 +54,7 @@ def test_a_merge_that_is_stopped_loses_and_doubles_nothing(spark, tmp_path, monk
         changes = spark.createDataFrame([(key, key // 10, 1) for key in keys], "key int, part int, seen bigint")
         table.merge(batch, changes, lambda rows: rows.groupBy("key", "part").agg(F.sum("seen").alias("seen")))
 
-    def write_or_crash(session, path, value, write=storage.write_json):
+    def write_or_crash(session, path, value, write=write_json):
         if failing_step in path:
             raise Crash
         write(session, path, value)
@@ -60,7 +62,7 @@ def test_a_merge_that_is_stopped_loses_and_doubles_nothing(spark, tmp_path, monk
     add("first", 1, 2, 11)
     untouched = sorted((tmp_path / "rows" / "part=1").iterdir())
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(storage, "write_json", write_or_crash)
+        patch.setattr(merged_table, "write_json", write_or_crash)
         add("second", 1, 21)
     for batch in ("second", "second", "first"):
         add(batch, 1, 21)
@@ -68,6 +70,12 @@ def test_a_merge_that_is_stopped_loses_and_doubles_nothing(spark, tmp_path, monk
     assert sorted((tmp_path / "rows" / "part=1").iterdir()) == untouched
 
 
+def test_a_table_that_lost_its_description_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "applied").mkdir()
+    with pytest.raises(FileNotFoundError, match="not starting over"):
+        MergedTable(str(tmp_path), ["id"], "part").merge("next", spark.range(1).withColumn("part", F.lit(0)))
+
+
 def test_refreshing_delays_twice_changes_nothing(spark, rough_feed, tmp_path):
     features.incremental_delay_refresh(spark, rough_feed, output_dir=str(tmp_path))
     again = features.incremental_delay_refresh(spark, rough_feed, output_dir=str(tmp_path))
