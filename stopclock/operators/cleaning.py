@@ -37,8 +37,13 @@ def add_service_seconds(stop_times: DataFrame) -> DataFrame:
 def prepare_timetable(stop_times: DataFrame, strict: bool = False) -> DataFrame:
     """Add the service seconds and read ``stop_sequence`` as a number. Missing times are not interpolated.
 
-    With ``strict``, the table is scanned at once, and an unreadable time raises ``ValueError``.
+    A table without a ``departure_time`` column departs when it arrives. One without ``line_no``, which breaks ties,
+    gets a hash of each row instead. With ``strict``, an unreadable time raises ``ValueError`` at once.
     """
+    stand_ins = {"departure_time": F.col("arrival_time"), "line_no": F.xxhash64("*")}
+    for name, value in stand_ins.items():
+        if name not in stop_times.columns:
+            stop_times = stop_times.withColumn(name, value)
     sequence = whole_number(F.col("stop_sequence").cast("string"))
     timetable = add_service_seconds(_ids_as_text(stop_times)).withColumn("stop_sequence", sequence)
     if strict and (example := timetable.where(has_unreadable_time()).first()):

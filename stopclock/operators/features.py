@@ -87,14 +87,14 @@ class GroupFigures:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's figures. They are null for a null id and for one that was not counted."""
-        columns = list(rows.columns)
-        for key, names in _GROUP_FIGURES.items():
-            if key not in self.table.columns:
-                continue
+        counted = {key: names for key, names in _GROUP_FIGURES.items() if key in self.table.columns}
+        added = [name for names in counted.values() for name in names]
+        rows = rows.drop(*added)
+        columns = [*rows.columns, *added]
+        for key, names in counted.items():
             on = _unique(*self.within, key)
             values = names if key == "trip_id" else [F.col("row_count").alias(*names)]
             rows = look_up(rows, self.table.where(F.col("grouped_by") == key).select(*on, *values), on)
-            columns += names
         return rows.select(*columns)
 
 

@@ -60,27 +60,27 @@ def _ride_once(visits: DataFrame, improved: DataFrame) -> DataFrame:
     Departures from a stop's former arrival time onwards were tried before with fewer rides, so over the
     whole search every timetable row is boarded at most once.
     """
-    departure, sequence = F.col("departure_time_seconds"), F.col("stop_sequence")
+    departure, arrival = F.col("departure_time_seconds"), F.col("arrival_time_seconds")
     is_new = (departure >= F.col("arrival_seconds")) & (departure < F.coalesce("former_seconds", departure + 1))
     boardings = (
         look_up(visits, improved, ["stop_id"], "inner")
         .where(is_new)
-        .groupBy("trip_id", sequence.alias("boarded_at"))
-        .agg(F.min(departure).alias("departed"))
+        .groupBy("trip_id", departure.alias("departed"))
+        .agg(F.min("stop_sequence").alias("boarded_at"))
     )
-    # A boarding matters until one further down the trip departs earlier, as happens where times run backwards.
-    # Each visit thus meets a single boarding, not all those before it.
+    # A later boarding matters only if it is further up the trip, as happens where times run backwards. Each visit
+    # thus meets a single boarding, and the windows hold one row per second of the clock at most.
     legs = (
-        boardings.withColumn("earliest_before", F.min("departed").over(earlier_rows(["trip_id"], "boarded_at")))
-        .where(F.col("earliest_before").isNull() | (F.col("departed") < F.col("earliest_before")))
-        .withColumn("until", F.lead("boarded_at").over(Window.partitionBy("trip_id").orderBy("boarded_at")))
+        boardings.withColumn("best_before", F.min("boarded_at").over(earlier_rows(["trip_id"], "departed")))
+        .where(F.col("best_before").isNull() | (F.col("boarded_at") < F.col("best_before")))
+        .withColumn("until", F.lead("departed").over(Window.partitionBy("trip_id").orderBy("departed")))
     )
-    on_leg = (sequence > F.col("boarded_at")) & (sequence <= F.coalesce("until", sequence))
+    during_leg = (arrival >= F.col("departed")) & (arrival < F.coalesce("until", arrival + 1))
     return (
         look_up(visits, legs, ["trip_id"], "inner")
-        .where(on_leg & (F.col("arrival_time_seconds") >= F.col("departed")))
+        .where(during_leg & (F.col("stop_sequence") > F.col("boarded_at")))
         .groupBy("stop_id")
-        .agg(F.min("arrival_time_seconds").alias("offered_seconds"))
+        .agg(F.min(arrival).alias("offered_seconds"))
     )
 
 

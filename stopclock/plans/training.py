@@ -15,7 +15,7 @@ from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
 from stopclock.operators.encoding import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES, ROW_KEYS, TEST_SHARE, split_of
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.matching import match_schedule
+from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
 from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, prepared_timetable, relative_delays
@@ -54,7 +54,10 @@ def train_from_saved_table(
     settings: ForestSettings = DEFAULT_FOREST,
     test_share: float = TEST_SHARE,
 ) -> dict:
-    """Fit a forest on a saved training table, test it on the held-out rows, save it, and return its metrics."""
+    """Fit a forest on a saved training table, test it on the held-out rows, save it, and return its metrics.
+
+    Without training rows, the errors are ``None`` and nothing is saved.
+    """
     table = TrainingTable.load(spark, training_dir)
     rows = table.rows.dropna(subset=table.label).withColumn("split", split_of(table.split_key, test_share))
     rows = materialize(rows, "training")
@@ -64,7 +67,7 @@ def train_from_saved_table(
     metrics |= evaluation.measure_errors(forest, held_out, table.label)
     if forest:
         forest.save(spark, model_dir)
-    write_json(spark, f"{model_dir}/{METRICS_FILE}", metrics)
+        write_json(spark, f"{model_dir}/{METRICS_FILE}", metrics)
     return metrics
 
 
@@ -125,9 +128,9 @@ def training_audit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The missing, NaN and infinite inputs that the training table's zero filling hides, per column."""
     feed = Feed.of(feed)
     pings = clean_pings(ping_quality.note_raw_numbers(fill_cores(feed.raw_pings(spark))), feed.timezone)
-    timetable = prepared_timetable(spark, feed)
+    matched = match_schedule(pings, prepared_timetable(spark, feed), TIMES_ONLY)
     readings = (f"{name}_reading" for name in NUMBER_PARSERS)
-    matched = materialize(match_schedule(pings, timetable).select(*MODEL_INPUTS, *readings), "matched")
+    matched = materialize(matched.select(*MODEL_INPUTS, *readings), "matched")
     return ping_quality.audit_inputs(encoding.labelled(add_all_features(matched)), [*MODEL_FEATURES, LABEL])
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.models.forest import DEFAULT_FOREST, Forest, ForestSettings
+from stopclock.models.forest import DEFAULT_FOREST, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.features import add_all_features
 from stopclock.operators.matching import match_schedule, warn_if_unrelated
 from stopclock.operators.route_reports import summarize_routes
@@ -86,7 +86,9 @@ class Workflow:
         return match_schedule(pings, timetable)
 
     def _train(self, path: str) -> int:
-        train_from_saved_table(self.spark, self._path("training"), path, self.forest_settings)
+        metrics = train_from_saved_table(self.spark, self._path("training"), path, self.forest_settings)
+        if not metrics["train_rows"]:
+            raise NoTrainingRowsError("No ping has a known delay to learn from")
         return 1
 
     def _summarize(self) -> DataFrame:

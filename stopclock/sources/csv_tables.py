@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import whole_number
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def _quoted(name: str) -> Column:

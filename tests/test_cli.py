@@ -1,8 +1,10 @@
 import csv
+import shutil
 
 import pytest
 
 from stopclock.cli import main
+from stopclock.streaming.ingest import read_reports
 from tests import feeds
 
 
@@ -40,3 +42,15 @@ def test_a_stream_catches_up_and_stops(spark, published_files, tmp_path_factory)
     output = tmp_path_factory.mktemp("ingested")
     assert main(["ingest_dumps", published_files, str(output)]) == 0
     assert spark.read.parquet(f"{output}/pings").count() == 8
+
+
+def test_streams_read_json_files_and_a_timetable(spark, worked_feed, tmp_path):
+    (tmp_path / "polls").mkdir()
+    (tmp_path / "polls" / "08:00.json").write_text(feeds.ROUGH_BODIES[-1], encoding="utf-8")
+    assert main(["collect_reports", f"{tmp_path}/polls", f"{tmp_path}/reports"]) == 0
+    assert read_reports(spark, f"{tmp_path}/reports").select("vehicle_id", "times_seen").collect() == [("v1", 1)]
+
+    (tmp_path / "pings").mkdir()
+    shutil.copy(f"{worked_feed}/vehicle_positions.parquet", tmp_path / "pings")
+    assert main(["match_pings", f"{tmp_path}/pings", f"{tmp_path}/out", "--feed", worked_feed]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/matched").where("match_method = 'nearest_time'").first().id == 4

@@ -11,6 +11,7 @@ from tests.compare import assert_records
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = ["007", " padded ", 'Bay "C", east', "back\\slash\\", '\\"', "#1", "a\nb", "a\r\nb", "c\rd", "é 🚏", None]
+    texts += ['""', "\x00,"]
     place = {"stop_lat": 0.1 + 0.2, "stop_lon": None}
     stops = [{"stop_id": text, "stop_name": text, "stop_desc": text, **place} for text in texts]
     stops.append(dict.fromkeys(GTFS_TABLES["stops"]))

@@ -60,10 +60,12 @@ def test_rules_for_loops_and_sequences(spark, rules, expected):
 
 
 def test_absent_and_clashing_columns(spark):
-    _, timetable = sides(spark, [], visits(("7", "41000", 1, "08:00:00")))
+    timetable = prepare_timetable(
+        spark.sql("SELECT 7 AS trip_id, 41000 AS stop_id, 1 AS stop_sequence, '08:00:00' AS arrival_time")
+    )
     pings = clean_pings(spark.createDataFrame([(7, 41000, "own")], "trip_id int, stop_id int, stop_headsign string"))
     (row,) = match_schedule(pings, timetable.withColumn("stop_headsign", F.lit("listed"))).collect()
-    assert (row.arrival_time, row.stop_headsign, row.stop_headsign_scheduled) == ("08:00:00", "own", "listed")
+    assert (row.departure_time, row.stop_headsign, row.stop_headsign_scheduled) == ("08:00:00", "own", "listed")
 
 
 def test_unrelated_inputs_are_warned_about(spark):
