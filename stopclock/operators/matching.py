@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
-from stopclock.storage.tables import materialize
+from stopclock.storage.tables import materialize_all
 
 VISIT_KEYS = ("trip_id", "stop_id")
 SCHEDULED_TIMES = ("arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds")
@@ -49,10 +49,10 @@ TIMES_ONLY = MatchRules(by_sequence="ignore")
 class Schedule:
     """A timetable arranged for the three stages of matching."""
 
+    rules: MatchRules
     visits: DataFrame
-    by_sequence: DataFrame | None
     by_time: DataFrame
-    rules: MatchRules
+    by_sequence: DataFrame | None = None
 
     @classmethod
     def of(cls, timetable: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Schedule:
@@ -60,12 +60,12 @@ class Schedule:
         borrowed = ["line_no", "trip_id", "stop_sequence", "arrival_time", "departure_time", "departure_time_seconds"]
         by_time = stop_slots(timetable, borrowed, rules.search_within_seconds)
         by_sequence = None if rules.by_sequence == "ignore" else first_by_sequence(timetable)
-        return cls(timetable, by_sequence, by_time, rules)
+        return cls(rules, timetable, by_time, by_sequence)
 
     def stored(self) -> Schedule:
         """Compute the tables once, for matching many batches against them."""
-        tables = (self.visits, self.by_sequence, self.by_time)
-        return Schedule(*(None if table is None else materialize(table, "schedule") for table in tables), self.rules)
+        tables = [table for table in (self.visits, self.by_time, self.by_sequence) if table is not None]
+        return Schedule(self.rules, *materialize_all(tables, "schedule"))
 
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with its timetable columns, the ``_seq`` fallback columns and ``match_method``.

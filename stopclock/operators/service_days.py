@@ -15,7 +15,7 @@ from stopclock.frames import look_up
 from stopclock.functions.clock import midnight, seconds_between
 from stopclock.functions.parsing import service_date
 from stopclock.operators.nearest import nearest_spans, span_covers
-from stopclock.storage.tables import materialize
+from stopclock.storage.tables import materialize, materialize_all
 
 RUN_KEYS = ("trip_id", "service_date")
 
@@ -45,7 +45,7 @@ class TripVisits:
 
     def stored(self) -> TripVisits:
         """Compute both tables once, for matching many batches against them."""
-        return TripVisits(materialize(self.by_stop, "visits"), materialize(self.by_sequence, "visits"))
+        return TripVisits(*materialize_all([self.by_stop, self.by_sequence], "visits"))
 
     def match(self, pings: DataFrame) -> DataFrame:
         """The pings of a batch or stream that have a visit, with that visit and ``delay_seconds``. Repeats stay.

@@ -71,7 +71,7 @@ def gtfs_feed_load(spark: SparkSession, feed: FeedLike, output_dir: str | None =
         raise FileNotFoundError(f"No GTFS table in {feed.folder}")
     if "stop_times" in tables:
         tables["stop_times"] = add_service_seconds(fill_cores(tables["stop_times"].drop("line_no")))
-    paths = write_csv_tables(tables, output_dir or new_folder(spark, "processed"))
+    paths = write_csv_tables(spark, tables, output_dir or new_folder(spark, "processed"))
     saved = {name: read_csv(spark, path, dict(tables[name].dtypes), multiline=True) for name, path in paths.items()}
     return profile_columns(saved)
 

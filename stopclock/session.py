@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,11 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int | None = None) -> list:
+def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply a function that starts Spark jobs to all items at the same time, and return its results in order.
 
-    The jobs inherit the caller's job group and tags, so they can be cancelled together with it.
+    The jobs inherit the caller's scratch scope, and its job group and tags, by which they can be cancelled.
     """
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import whole_number
+from stopclock.session import run_concurrently
 
 _DIALECT = {
     "header": True,
@@ -53,9 +54,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     flat.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table to ``<folder>/<name>.csv`` and return those paths by name."""
-    paths = {name: f"{folder}/{name}.csv" for name in tables}
-    for name, table in tables.items():
-        write_csv(table, paths[name])
+def write_csv_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, suffix: str = ".csv"
+) -> dict[str, str]:
+    """Write each table to ``<folder>/<name><suffix>`` and return those paths by name."""
+    paths = {name: f"{folder}/{name}{suffix}" for name in tables}
+    run_concurrently(spark, lambda name: write_csv(tables[name], paths[name]), tables)
     return paths

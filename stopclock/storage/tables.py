@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.session import run_concurrently
 from stopclock.storage.files import ScratchFolder
 
 _scope_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scope_tables", default=None)
@@ -50,6 +51,11 @@ def materialize(frame: DataFrame, label: str, *partition_columns: str) -> DataFr
     return stored
 
 
+def materialize_all(frames: Sequence[DataFrame], label: str) -> list[DataFrame]:
+    """``materialize`` independent frames at the same time."""
+    return run_concurrently(frames[0].sparkSession, lambda frame: materialize(frame, label), frames)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized within the block when it ends, so that long-lived jobs leave none behind."""
