@@ -9,7 +9,8 @@ a branch and bound instead, and is exact:
 1. The nearest visit on any trip gives each ping a *floor* below which no trip can cost.
 2. The trips that are nearest most often are scored in full. The best of them is the cost *to beat*.
 3. Each ping looks only as far as its *reach*. Reaches add up to more than the cost to beat, so a trip
-   within no ping's reach cannot win.
+   within no ping's reach cannot win. Pings at hubs, which most trips pass, look only if the others cannot
+   make up that sum.
 4. For the trips found, counting an unseen visit as one reach away gives a lower bound. Only those whose
    bound does not exceed the cost to beat are scored in full.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.frames import fill_cores, first_rows, look_up, unpartitioned
+from stopclock.frames import fill_cores, first_rows, look_up, mark_listed, unpartitioned
 from stopclock.functions.measures import all_known
 from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
 from stopclock.operators.service_days import RUN_KEYS, on_service_clock
@@ -28,9 +29,10 @@ from stopclock.storage.tables import materialize
 LOST_AFTER_SECONDS = 3600
 COST_CAP_SECONDS = 7200
 
-# These two affect only how much work the bounds save, never the result.
+# These three affect only how much work the bounds save, never the result.
 _FIRST_GUESSES = 3
 _SEARCH_SLOT_SECONDS = 600
+_HUB_TRAFFIC_FACTOR = 8
 
 
 def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id", "observed_seconds"])), visits)
     lost = add_nearest_visit(lost, stop_slots(timetable, ["trip_id"], COST_CAP_SECONDS), F.col("observed_seconds"))
     lost = lost.withColumns({"floor": _cost(), "nearest_trip_id": F.col("visit.trip_id")}).drop("visit")
-    lost = materialize(lost, "lost-pings")
+    lost = materialize(mark_listed(lost, _hubs(visits), "stop_id", "at_hub"), "lost-pings")
 
     runs = materialize(_bounded_runs(lost, visits), "lost-runs")
     contenders = materialize(_contenders(fill_cores(lost), runs, visits), "contenders")
@@ -88,37 +90,62 @@ def _score(candidates: DataFrame, lost: DataFrame, visits: DataFrame) -> DataFra
     return with_visits.groupBy(*RUN_KEYS, "candidate").agg(_summed(_cost()).alias("cost"))
 
 
+def _hubs(visits: DataFrame) -> DataFrame:
+    traffic = visits.groupBy(F.col("visit_stop_id").alias("stop_id")).count()
+    (mean_traffic,) = traffic.agg(F.avg("count")).first()
+    return traffic.where(F.col("count") > _HUB_TRAFFIC_FACTOR * (mean_traffic or 0))
+
+
 def _bounded_runs(lost: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per run, the cost ``to_beat`` and the ``breadth``: how far from floor to cap its pings must look."""
+    """Per run, the cost ``to_beat``, and the share of the way from floor to cap that its pings must look.
+
+    That is ``breadth`` at ordinary stops. ``hub_breadth`` is null if those suffice.
+    """
     votes = (
         lost.where(F.col("nearest_trip_id").isNotNull())
         .groupBy(*RUN_KEYS, F.col("nearest_trip_id").alias("candidate"))
-        .agg(F.sum("pings").alias("votes"))
+        .agg(F.sum("pings").alias("votes"), F.sum(F.when(~F.col("at_hub"), F.col("pings"))).alias("telling_votes"))
     )
-    guesses = first_rows(votes, RUN_KEYS, [F.desc("votes"), "candidate"], _FIRST_GUESSES)
+    guesses = first_rows(votes, RUN_KEYS, [F.desc("telling_votes"), F.desc("votes"), "candidate"], _FIRST_GUESSES)
     to_beat = _score(guesses, lost, visits).groupBy(*RUN_KEYS).agg(F.min("cost").alias("to_beat"))
-    runs = lost.groupBy(*RUN_KEYS).agg(F.sum("pings").alias("ping_count"), _summed(F.col("floor")).alias("floors"))
-    # Twice the necessary breadth lets the lower bound dismiss trips that merely cross the run's path.
-    room = F.col("ping_count") * COST_CAP_SECONDS - F.col("floors")
-    breadth = F.least(F.try_divide((F.col("to_beat") - F.col("floors")) * 2, room), F.lit(1.0))
-    return runs.join(to_beat, list(RUN_KEYS), "left").withColumn("breadth", breadth)
+    room = COST_CAP_SECONDS - F.col("floor")
+    runs = lost.groupBy(*RUN_KEYS).agg(
+        F.sum("pings").alias("ping_count"),
+        _summed(F.col("floor")).alias("floors"),
+        _summed(F.when(F.col("at_hub"), 0).otherwise(room)).alias("room"),
+        _summed(F.when(F.col("at_hub"), room).otherwise(0)).alias("hub_room"),
+    )
+    # Looking twice as far as necessary lets the lower bound dismiss trips that merely cross the run's path.
+    wanted = (F.col("to_beat") - F.col("floors")) * 2
+    left_for_hubs = wanted - F.col("room")
+    return runs.join(to_beat, list(RUN_KEYS), "left").withColumns(
+        {
+            "breadth": F.least(F.try_divide(wanted, "room"), F.lit(1.0)),
+            "hub_breadth": F.when(left_for_hubs >= 0, F.least(F.try_divide(left_for_hubs, "hub_room"), F.lit(1.0))),
+        }
+    )
 
 
 def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFrame:
-    """The trips that may still win each run. At full breadth the lower bound is already the exact cost."""
+    """The trips that may still win each run. Where every reach is the cap, the lower bound is the exact cost."""
     floor, reach, observed = F.col("floor"), F.col("reach"), F.col("observed_seconds")
-    beyond_floor = F.ceil(F.col("breadth") * (COST_CAP_SECONDS - floor)) + 1
+    breadth = F.when(F.col("at_hub"), F.col("hub_breadth")).otherwise(F.col("breadth"))
+    beyond_floor = F.zeroifnull(F.ceil(breadth * (COST_CAP_SECONDS - floor)) + 1)
     capped = F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS))
-    searching = unpartitioned(look_up(lost, runs, RUN_KEYS)).withColumn("reach", capped)
-    reaches = searching.groupBy(*RUN_KEYS, "to_beat", "breadth").agg(_summed(reach).alias("reaches"))
+    reaching = unpartitioned(look_up(lost, runs, RUN_KEYS)).withColumn("reach", capped)
+    reaches = reaching.groupBy(*RUN_KEYS, "to_beat").agg(
+        _summed(reach).alias("reaches"), (F.min(reach) == COST_CAP_SECONDS).alias("is_exact")
+    )
 
     def slot(seconds: Column) -> Column:
         return F.floor(seconds / _SEARCH_SLOT_SECONDS)
 
-    probes = searching.withColumn("slot", F.explode(F.sequence(slot(observed - reach), slot(observed + reach))))
+    slots_in_reach = F.explode(F.sequence(slot(observed - reach), slot(observed + reach)))
     slotted = visits.withColumns({"stop_id": F.col("visit_stop_id"), "slot": slot(F.col("visit.arrival_time_seconds"))})
     savings = (
-        probes.join(slotted, ["stop_id", "slot"])
+        reaching.where(reach > floor)
+        .withColumn("slot", slots_in_reach)
+        .join(slotted, ["stop_id", "slot"])
         .where(span_covers(observed) & (_cost() < reach))
         .groupBy(*RUN_KEYS, F.col("visit_trip_id").alias("candidate"))
         .agg(_summed(reach - _cost()).alias("saving"))
@@ -127,5 +154,5 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFram
     return (
         look_up(savings, reaches, RUN_KEYS, "inner")
         .where(lower_bound <= F.col("to_beat"))
-        .select(*RUN_KEYS, "candidate", lower_bound.alias("lower_bound"), (F.col("breadth") == 1).alias("is_exact"))
+        .select(*RUN_KEYS, "candidate", lower_bound.alias("lower_bound"), "is_exact")
     )

@@ -1,6 +1,7 @@
 """The iterative and approximate jobs, against brute force or their stated bounds."""
 
 import math
+import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import count, permutations
@@ -9,8 +10,9 @@ from statistics import fmean, mean, pstdev, pvariance
 import pytest
 
 from stopclock.operators.clipping import clip_histogram
-from stopclock.plans import exploration, operations, predictions
-from tests.compare import assert_rows, sql_records
+from stopclock.plans import exploration, matching, operations, predictions, sql
+from tests import feeds
+from tests.compare import assert_matches_sql, assert_rows, sql_records
 
 
 def grouped(records, key, value):
@@ -76,6 +78,23 @@ def test_earliest_arrivals_match_trying_every_ride(spark, rough_feed, origin, st
     assert_rows(operations.earliest_arrival(spark, rough_feed, origin, start), expected)
 
 
+def test_trip_recovery_is_exact_when_most_trips_pass_one_hub(spark, tmp_path):
+    chance = random.Random(5)
+    lines = [chance.sample(["hub"] * 3 + [f"{line}-{stop}" for stop in range(6)], 9) for line in range(10)]
+    timetable, pings = [], []
+    for trip in range(150):
+        start = 300 * chance.randrange(60, 200)
+        calls = [(stop, start + 120 * sequence) for sequence, stop in enumerate(chance.choice(lines))]
+        timetable += [(f"t{trip}", stop, seconds, feeds.clock_text(seconds)) for stop, seconds in calls]
+        # Some runs are seen only at the hub, and some so erratically that no trip fits them well.
+        scatter = chance.choice([1, 3, 120])
+        for stop, seconds in chance.sample(calls, chance.choice([1, 2, 9])):
+            timestamp = feeds.epoch("00:00") + seconds + 60 * chance.randrange(scatter)
+            pings.append(feeds.ping(len(pings), f"unknown {trip}", stop, None, timestamp=timestamp))
+    feed = feeds.write_feed(tmp_path, vehicle_positions=pings, stop_times=feeds.visits(*timetable))
+    assert_matches_sql(matching.run_trip_recovery(spark, feed), sql.statement("run_trip_recovery"), feed)
+
+
 def test_attributed_effects_solve_the_ridge_equations(spark, rough_feed):
     fitted = {(row.factor, row.level): row for row in operations.delay_attribution(spark, rough_feed).collect()}
     pings = sql_records("service_day_delay", rough_feed)
