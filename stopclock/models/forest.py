@@ -1,7 +1,7 @@
 """Random forest regression on MLlib, with features found by name.
 
 MLlib passes every row through every tree at every level, even where a tree's sample leaves the row out. A
-tree of limited depth gains nothing from more than some tens of thousands of rows, so on large inputs the trees
+tree of limited depth gains little from more than some tens of thousands of rows, so on large inputs the trees
 are grown in *groves*: the rows are dealt out at random, and each grove learns from its own share. All rows are
 used, and the work falls by the number of groves (Breiman, "Pasting Small Votes", 1999).
 """
@@ -99,7 +99,8 @@ class Examples:
     def share(self, number: int, shares: int, tasks: int) -> DataFrame:
         """One share as vectors. MLlib samples by partition and position, so both depend on the values alone."""
         values = [*self.features, self.label]
-        rows = self.table.where(F.col(_LOT) % shares == number).repartition(tasks, *values)
+        lots = list(range(number, _LOTS, shares))
+        rows = self.table.where(F.col(_LOT).isin(lots)).repartition(tasks, *values)
         return _with_vector(rows.sortWithinPartitions(*values), self.features)
 
 

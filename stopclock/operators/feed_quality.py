@@ -1,4 +1,4 @@
-"""Integrity rules for a static GTFS feed: keys, references and times."""
+"""Integrity rules for a static GTFS feed: keys, links and times."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ _KEYS = {
     "stop_times": _VISIT_KEY,
 }
 # Per table, what its "<noun>_id" columns refer to.
-_REFERENCES = {"stop_times": {"trip": "trips", "stop": "stops"}, "trips": {"route": "routes", "service": "calendar"}}
+_LINKS = {"stop_times": {"trip": "trips", "stop": "stops"}, "trips": {"route": "routes", "service": "calendar"}}
 _TIME_RULES = {"stop_times": ("time", "order")}
 
 
@@ -49,7 +49,7 @@ def count_violations(tables: Mapping[str, DataFrame], violations: DataFrame) ->
 
 
 def _rule_names(table: str) -> list[str]:
-    return [f"{table}_{check}" for check in ("key", *_REFERENCES.get(table, ()), *_TIME_RULES.get(table, ()))]
+    return [f"{table}_{check}" for check in ("key", *_LINKS.get(table, ()), *_TIME_RULES.get(table, ()))]
 
 
 def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,7 +58,7 @@ def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         table = prepare_timetable(table)
     rows = look_up(table, _repeated_keys(table, _KEYS[name]), _KEYS[name])
     checks = {"key": ~all_known(_KEYS[name]) | F.col("is_repeated")}
-    for noun, target in _REFERENCES.get(name, {}).items():
+    for noun, target in _LINKS.get(name, {}).items():
         rows = mark_listed(rows, tables[target], f"{noun}_id", f"has_{noun}")
         checks[noun] = ~F.col(f"has_{noun}")
     if name in _TIME_RULES:

@@ -32,7 +32,7 @@ def vehicle_feed_health(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 
 def feed_integrity_check(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
-    """Check a static feed's keys, references and times, and save the offending rows as ``violations``."""
+    """Check a static feed's keys, links and times, and save the offending rows as ``violations``."""
     tables = {name: Feed.of(feed).gtfs_table(spark, name) for name in GTFS_TABLES}
     violations = feed_quality.find_violations({**tables, "stop_times": fill_cores(tables["stop_times"])})
     path = f"{output_dir or new_folder(spark, 'integrity')}/violations"
