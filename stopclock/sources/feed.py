@@ -82,7 +82,7 @@ class Feed:
             found = dumps.scan_lines(spark.read, require(spark, self.folder, "Feed folder"), self.positions_file)
         else:
             found = dumps.select_dumps(files, self.positions_file)
-        if found.isEmpty():
+        if found.isEmpty() and (files is not None or not found.inputFiles()):
             raise FileNotFoundError(f"No position dump {self.positions_file or dumps.DUMP_PATTERN} in {self.folder}")
         return materialize(dumps.parse_dumps(found if files is None else fill_cores(found)), "dump-records")
 

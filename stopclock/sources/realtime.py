@@ -21,6 +21,10 @@ REPORT_COLUMNS = (
     *MEASUREMENTS, "current_stop_sequence", "current_status", "stop_id", "datetime",
 )
 
+_NAME_BITS = 32
+# Counting seconds from the year 2000 keeps snapshot ids in order until 2068.
+_ID_EPOCH = 946_684_800
+
 # Where each ping column lies within a vehicle entity.
 _TEXT_PATHS = {
     "vehicle_id": "$.vehicle.id",
@@ -53,9 +57,10 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_snapshots(files: DataFrame) -> DataFrame:
-    """A file's id is a hash of its name, and so the same in every run."""
+    """A file's id is the second at which it was written, followed by a hash of its name, so ids rise with time."""
+    name_bits = F.shiftrightunsigned(F.xxhash64("file_name"), 64 - _NAME_BITS)
     return files.select(
-        F.xxhash64("file_name").alias("snapshot_id"),
+        (F.shiftleft(F.col("modified") - _ID_EPOCH, _NAME_BITS) + name_bits).alias("snapshot_id"),
         local_datetime(F.col("modified"), "UTC").alias("fetched_at"),
         F.col("value").alias("body"),
     )
@@ -65,7 +70,7 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     """Add ``document``: the body as a variant, or null unless it is exactly one standard JSON value.
 
     JSON allows repeated member names, of which the last counts. Spark accepts them only by a session
-    setting, which this function turns on.
+    setting, which ``build_session`` makes and this function turns on for good in any other session.
     """
     snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores text after the first value. Wrapped in an array before a seal that it cannot

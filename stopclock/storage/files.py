@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of an empty file.
+_EMPTY_FILE = re.compile(r"/([^/]+); isDirectory=false; length=0; [^/]*?modification_time=(\d+)")
+
 
 class ScratchFolder:
     """A new, uniquely named folder for temporary data. Being new, it is always safe to remove."""
@@ -42,8 +46,9 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """The name and modification epoch of each zero-byte file in a folder. Spark's scans pass over these."""
     file_system, location = _locate(spark, folder)
-    empty = (entry for entry in file_system.listStatus(location) if entry.getLen() == 0 and entry.isFile())
-    return [(entry.getPath().getName(), entry.getModificationTime() // 1000) for entry in empty]
+    # The listing leaves the JVM as one text, because asking it about each file would take minutes in a large folder.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(file_system.listStatus(location))
+    return [(name, int(modified) // 1000) for name, modified in _EMPTY_FILE.findall(listing)]
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -1,5 +1,7 @@
+import os
 from collections import Counter
 
+from stopclock import Feed
 from stopclock.plans import ingest
 from tests import feeds, plain
 from tests.compare import assert_records, assert_rows
@@ -49,6 +51,14 @@ def test_a_folder_of_json_files_gives_one_row_per_file(spark, tmp_path):
     assert loaded.select("snapshot_id").distinct().count() == len(bodies)
 
 
+def test_snapshot_ids_rise_with_the_time_of_the_poll(spark, tmp_path):
+    bodies = ["0", "1", "", "3", "4"]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"poll-{number}.json").write_text(body)
+        os.utime(tmp_path / f"poll-{number}.json", (0, 1_762_000_000 + number))
+    assert [row.body for row in Feed.of(tmp_path).snapshots(spark).orderBy("snapshot_id").collect()] == bodies
+
+
 def test_vehicle_entities_become_pings(spark, rough_feed):
     expected = plain.vehicle_reports(feeds.read_rows(rough_feed, "realtime_snapshots"))
     assert_records(ingest.realtime_reports(spark, rough_feed), expected)
