@@ -12,12 +12,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.frames import look_up
 from stopclock.functions.measures import all_known
 from stopclock.storage.tables import materialize
 
 RIDGE_PENALTY = 10.0
+TOLERANCE_MINUTES = 0.005
 
 _FACTORS = ["route", "stop", "hour"]
+_MAX_SOLVER_ITERATIONS = 2000
+_MAX_REFINEMENTS = 300
 
 
 def attribute_delays(delays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
@@ -25,6 +29,7 @@ def attribute_delays(delays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataF
 
     The effects minimise the squared errors around the overall mean plus ``penalty`` times their own squares.
     Pings are reduced to one weighted cell per route, stop and hour, which leaves that minimum unchanged.
+    Raises ``RuntimeError`` if the fit cannot be brought within ``TOLERANCE_MINUTES`` of it.
     """
     hour = F.floor(F.col("arrival_time_seconds") / 3600).cast("string")
     cells = materialize(
@@ -53,7 +58,29 @@ def attribute_delays(delays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataF
         F.col("pings").cast("double").alias("weight"),
     )
     model = _ridge_pipeline().fit(_tagged(observed.union(lone_levels.select(*_FACTORS, F.lit(0.0), F.lit(penalty)))))
-    return model.transform(_tagged(lone_levels)).select(*levels.columns, F.col("prediction").alias("effect_minutes"))
+    effects = model.transform(_tagged(lone_levels)).select(*levels.columns, F.col("prediction").alias("effect_minutes"))
+    return _converged(effects, observed, penalty)
+
+
+def _converged(effects: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Check that each effect is the best given the others, and refit one factor at a time until that holds.
+
+    With many levels MLlib's solver is iterative, and may stop short without saying so.
+    """
+    for refinement in range(_MAX_REFINEMENTS):
+        effects, fitted = materialize(effects, "effects"), cells
+        for name in _FACTORS:
+            of_factor = effects.where(F.col("factor") == name).select("level", "effect_minutes")
+            fitted = look_up(fitted, of_factor.toDF(name, f"{name}_effect"), [name])
+        miss = F.col("weight") * (F.col("label") - sum(F.col(f"{name}_effect") for name in _FACTORS))
+        misses = fitted.withColumn("miss", miss).unpivot("miss", _FACTORS, "factor", "level")
+        checked = effects.join(misses.groupBy("factor", "level").agg(F.sum("miss").alias("miss")), ["factor", "level"])
+        step = (F.col("miss") - penalty * F.col("effect_minutes")) / (F.col("observations") + penalty)
+        if checked.agg(F.max(F.abs(step))).first()[0] <= TOLERANCE_MINUTES:
+            return effects
+        own_turn = F.when(F.col("factor") == _FACTORS[refinement % len(_FACTORS)], step).otherwise(0)
+        effects = checked.withColumn("effect_minutes", F.col("effect_minutes") + own_turn).drop("miss")
+    raise RuntimeError("The delay effects did not converge")
 
 
 def _tagged(examples: DataFrame) -> DataFrame:
@@ -69,6 +96,6 @@ def _ridge_pipeline() -> Pipeline:
             StringIndexer(inputCols=_FACTORS, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
             VectorAssembler(inputCols=indicators, outputCol="features"),
-            LinearRegression(weightCol="weight", fitIntercept=False, maxIter=2000, tol=1e-14),
+            LinearRegression(weightCol="weight", fitIntercept=False, maxIter=_MAX_SOLVER_ITERATIONS, tol=1e-14),
         ]
     )
