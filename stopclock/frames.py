@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
 _MAX_PIECES_PER_SPLIT = 8
+_MAX_BROADCAST_KEY_BYTES = 128 << 20
+_BYTES_AROUND_A_KEY = 48
 
 
 def unpartitioned(frame: DataFrame) -> DataFrame:
@@ -26,6 +28,21 @@ def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how:
     return facts.join(unpartitioned(table), on if isinstance(on, Column) else list(on), how)
 
 
+def keys_fit_broadcast(rows: DataFrame, *keys: str) -> bool:
+    """Whether some key columns would be small enough to broadcast even if no two rows had the same."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_AROUND_A_KEY)).first()
+    return (size or 0) <= _MAX_BROADCAST_KEY_BYTES
+
+
+def only_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:
+    """The part of a table whose named columns hold a key of ``rows``, found without shuffling the table.
+
+    The keys are broadcast, so ask ``keys_fit_broadcast`` first.
+    """
+    wanted = rows.select(*(value.alias(name) for name, value in keys.items())).distinct()
+    return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
+
+
 def mark_listed(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add a flag that says whether a row's key occurs in another table. A null key never does."""
     listed = table.select(key).distinct().withColumn(name, F.lit(True))

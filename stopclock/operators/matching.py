@@ -13,9 +13,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.frames import look_up
+from stopclock.frames import keys_fit_broadcast, look_up, only_keys
 from stopclock.functions.measures import all_known, flag
-from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
+from stopclock.operators.nearest import SLOT_SECONDS, TripSpans, add_nearest_visit, stop_slots
 from stopclock.storage.tables import materialize_all
 
 VISIT_KEYS = ("trip_id", "stop_id")
@@ -67,6 +67,18 @@ class Schedule:
         tables = [table for table in (self.visits, self.by_time, self.by_sequence) if table is not None]
         return Schedule(self.rules, *materialize_all(tables, "schedule"))
 
+    def around(self, pings: DataFrame) -> Schedule:
+        """Only what a stored batch can match, so that matching it shuffles nothing else. A huge batch gets it all."""
+        if not keys_fit_broadcast(pings, *VISIT_KEYS):
+            return self
+        trip, slot = F.col("trip_id"), F.floor(F.col("actual_time_seconds") / SLOT_SECONDS)
+        return Schedule(
+            self.rules,
+            only_keys(self.visits, pings, trip_id=trip),
+            only_keys(self.by_time, pings, slot_stop_id=F.col("stop_id"), slot=slot),
+            None if self.by_sequence is None else only_keys(self.by_sequence, pings, trip_id=trip),
+        )
+
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with its timetable columns, the ``_seq`` fallback columns and ``match_method``.
 
@@ -182,12 +194,10 @@ def warn_if_unrelated(pings: DataFrame, timetable: DataFrame) -> None:
 def _pair_with_nearest_visit(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     timetable = _without_clashes(timetable, pings)
     carried = [name for name in timetable.columns if name not in (*VISIT_KEYS, "arrival_time_seconds")]
-    spans = nearest_spans(timetable, VISIT_KEYS, carried)
-    spans = spans.withColumnsRenamed({key: f"span_{key}" for key in VISIT_KEYS})
     # An untimed ping takes the earliest visit.
-    is_nearest = span_covers(F.coalesce("actual_time_seconds", F.lit(0)))
-    same_visit = (F.col("trip_id") == F.col("span_trip_id")) & (F.col("stop_id") == F.col("span_stop_id"))
-    return look_up(pings, spans, same_visit & is_nearest).select(*pings.columns, "visit.*")
+    seconds = F.coalesce("actual_time_seconds", F.lit(0))
+    paired = TripSpans.of(timetable, "stop_id", carried).add_visit(pings, F.col("trip_id"), F.col("stop_id"), seconds)
+    return paired.select(*pings.columns, "visit.*")
 
 
 def _without_clashes(timetable: DataFrame, pings: DataFrame) -> DataFrame:

@@ -8,14 +8,17 @@ sorted or grouped, and the same join works on a stream.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, nulls_last
+from stopclock.storage.tables import materialize
 
 SLOT_SECONDS = 1800
+MAX_SPANS_PER_PING = 64
 
 
 def nearest_spans(
@@ -51,6 +54,57 @@ def span_covers(seconds: Column) -> Column:
     return (seconds >= F.coalesce("span_start", seconds)) & (seconds <= F.coalesce("span_end", seconds))
 
 
+@dataclass(frozen=True)
+class TripSpans:
+    """The spans of each trip at each stop or stop sequence, arranged so that a ping is compared with few of them.
+
+    A trip calls at a stop once or twice, but a placeholder id may do so thousands of times. The spans of such a
+    *crowded* key are listed by slots of ``MAX_SPANS_PER_PING`` seconds, and a ping's slot is part of the join key.
+    """
+
+    spans: DataFrame
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, timetable: DataFrame, key: str, columns: Sequence[str] = ()) -> TripSpans:
+        """Arrange a prepared timetable by ``trip_id`` and one more key. Counts its lines to find crowded keys."""
+        keys, names = ["trip_id", key], {"trip_id": "span_trip_id", key: "span_key"}
+        spans = nearest_spans(timetable, keys, columns)
+        lines, is_crowded = timetable.where(all_known(keys)).groupBy(*keys), F.col("count") > MAX_SPANS_PER_PING
+        if lines.count().where(is_crowded).isEmpty():
+            return cls(spans.withColumnsRenamed(names), None)
+        bounds = F.min("arrival_time_seconds").alias("first_call"), F.max("arrival_time_seconds").alias("last_call")
+        counted = lines.agg(F.count("*").alias("count"), *bounds)
+        crowded = materialize(counted.where(is_crowded).drop("count"), "crowded-keys")
+        slots = F.sequence(_short_slot(F.col("span_start")), _short_slot(F.coalesce("span_end", "last_call")))
+        spans = look_up(spans, crowded, keys).select(*spans.columns, F.explode(slots).alias("span_slot"))
+        return cls(spans.withColumnsRenamed(names), crowded.withColumnsRenamed(names))
+
+    def stored(self) -> TripSpans:
+        """Compute the spans once, for many lookups."""
+        return replace(self, spans=materialize(self.spans, "spans"))
+
+    def each_once(self) -> DataFrame:
+        """One row per span: ``span_trip_id``, ``span_key``, its bounds and its ``visit``."""
+        if self.crowded is None:
+            return self.spans
+        return self.spans.drop("span_slot").distinct()
+
+    def add_visit(self, rows: DataFrame, trip: Column, key: Column, seconds: Column) -> DataFrame:
+        """Add ``visit``: that of a trip and key which is nearest to a time, or null without one."""
+        names, same_key = rows.columns, (trip == F.col("span_trip_id")) & (key == F.col("span_key"))
+        if self.crowded is not None:
+            rows = look_up(rows, self.crowded, same_key).select(*names, _short_slot(seconds).alias("own_slot"))
+            same_key &= F.col("own_slot") == F.col("span_slot")
+        return look_up(rows, self.spans, same_key & span_covers(seconds)).select(*names, "visit")
+
+
+def _short_slot(seconds: Column) -> Column:
+    """A time's slot, held to those from a crowded key's first call to its last. Other keys have only slot 0."""
+    held = F.least(F.greatest(seconds, "first_call"), "last_call")
+    return F.when(F.col("first_call").isNotNull(), F.floor(held / MAX_SPANS_PER_PING)).otherwise(0)
+
+
 def stop_slots(timetable: DataFrame, columns: Sequence[str], within_seconds: int) -> DataFrame:
     """The spans of each stop over all trips, cut to gaps under ``within_seconds`` and listed by half hour.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stopclock.frames import fill_cores, first_rows, look_up, mark_listed, unpartitioned
 from stopclock.functions.measures import all_known
-from stopclock.operators.nearest import add_nearest_visit, nearest_spans, span_covers, stop_slots
+from stopclock.operators.nearest import TripSpans, add_nearest_visit, span_covers, stop_slots
 from stopclock.operators.service_days import RUN_KEYS, on_service_clock
 from stopclock.storage.tables import materialize
 
@@ -31,7 +31,7 @@ COST_CAP_SECONDS = 7200
 
 # These three affect only how much work the bounds save, never the result.
 _FIRST_GUESSES = 3
-_SEARCH_SLOT_SECONDS = 600
+_SEARCH_SLOT_SECONDS = (8, 64, 512)
 _HUB_TRAFFIC_FACTOR = 8
 
 
@@ -41,8 +41,7 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     ``best_trip_id`` and ``total_cost_seconds`` are null if no trip comes within the cap of any ping.
     """
     timetable = timetable.where(F.col("trip_id").isNotNull())
-    spans = nearest_spans(timetable, ["trip_id", "stop_id"])
-    visits = materialize(spans.withColumnsRenamed({"trip_id": "visit_trip_id", "stop_id": "visit_stop_id"}), "visits")
+    visits = TripSpans.of(timetable, "stop_id").stored()
 
     lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id", "observed_seconds"])), visits)
     lost = add_nearest_visit(lost, stop_slots(timetable, ["trip_id"], COST_CAP_SECONDS), F.col("observed_seconds"))
@@ -71,12 +70,11 @@ def _summed(value: Column) -> Column:
     return F.sum(value * F.col("pings"))
 
 
-def _with_visit_of(rows: DataFrame, trip: str, visits: DataFrame) -> DataFrame:
-    same_visit = (F.col(trip) == F.col("visit_trip_id")) & (F.col("stop_id") == F.col("visit_stop_id"))
-    return look_up(rows, visits, same_visit & span_covers(F.col("observed_seconds")))
+def _with_visit_of(rows: DataFrame, trip: str, visits: TripSpans) -> DataFrame:
+    return visits.add_visit(rows, F.col(trip), F.col("stop_id"), F.col("observed_seconds"))
 
 
-def _lost_pings(pings: DataFrame, visits: DataFrame) -> DataFrame:
+def _lost_pings(pings: DataFrame, visits: TripSpans) -> DataFrame:
     """The number of distinct pings per lost run, stop and second."""
     runs = _with_visit_of(pings, "trip_id", visits).groupBy(*RUN_KEYS).agg(F.min(_cost()).alias("least_cost"))
     lost_runs = materialize(runs.where(F.col("least_cost") > LOST_AFTER_SECONDS), "lost-runs")
@@ -84,19 +82,19 @@ def _lost_pings(pings: DataFrame, visits: DataFrame) -> DataFrame:
     return lost.groupBy(*RUN_KEYS, "stop_id", "observed_seconds").agg(F.count_distinct("id").alias("pings"))
 
 
-def _score(candidates: DataFrame, lost: DataFrame, visits: DataFrame) -> DataFrame:
+def _score(candidates: DataFrame, lost: DataFrame, visits: TripSpans) -> DataFrame:
     pairs = look_up(lost, candidates.select(*RUN_KEYS, "candidate"), RUN_KEYS, "inner")
     with_visits = _with_visit_of(pairs, "candidate", visits)
     return with_visits.groupBy(*RUN_KEYS, "candidate").agg(_summed(_cost()).alias("cost"))
 
 
-def _hubs(visits: DataFrame) -> DataFrame:
-    traffic = visits.groupBy(F.col("visit_stop_id").alias("stop_id")).count()
+def _hubs(visits: TripSpans) -> DataFrame:
+    traffic = visits.each_once().groupBy(F.col("span_key").alias("stop_id")).count()
     (mean_traffic,) = traffic.agg(F.avg("count")).first()
     return traffic.where(F.col("count") > _HUB_TRAFFIC_FACTOR * (mean_traffic or 0))
 
 
-def _bounded_runs(lost: DataFrame, visits: DataFrame) -> DataFrame:
+def _bounded_runs(lost: DataFrame, visits: TripSpans) -> DataFrame:
     """Per run, the cost ``to_beat``, and the share of the way from floor to cap that its pings must look.
 
     That is ``breadth`` at ordinary stops. ``hub_breadth`` is null if those suffice.
@@ -126,7 +124,7 @@ def _bounded_runs(lost: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFrame:
+def _contenders(lost: DataFrame, runs: DataFrame, visits: TripSpans) -> DataFrame:
     """The trips that may still win each run. Where every reach is the cap, the lower bound is the exact cost."""
     floor, reach, observed = F.col("floor"), F.col("reach"), F.col("observed_seconds")
     breadth = F.when(F.col("at_hub"), F.col("hub_breadth")).otherwise(F.col("breadth"))
@@ -138,16 +136,20 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: DataFrame) -> DataFram
     )
 
     def slot(seconds: Column) -> Column:
-        return F.floor(seconds / _SEARCH_SLOT_SECONDS)
+        return F.floor(seconds / F.col("width"))
 
+    # A ping searches the widest slots that are narrow beside its reach, so it meets few visits beyond that.
+    width = F.coalesce(*(F.when(reach >= 2 * width, width) for width in reversed(_SEARCH_SLOT_SECONDS)))
     slots_in_reach = F.explode(F.sequence(slot(observed - reach), slot(observed + reach)))
-    slotted = visits.withColumns({"stop_id": F.col("visit_stop_id"), "slot": slot(F.col("visit.arrival_time_seconds"))})
+    slotted = visits.each_once().withColumn("width", F.explode(F.lit(list(_SEARCH_SLOT_SECONDS))))
+    slotted = slotted.withColumns({"stop_id": F.col("span_key"), "slot": slot(F.col("visit.arrival_time_seconds"))})
     savings = (
         reaching.where(reach > floor)
+        .withColumn("width", F.coalesce(width, F.lit(_SEARCH_SLOT_SECONDS[0])))
         .withColumn("slot", slots_in_reach)
-        .join(slotted, ["stop_id", "slot"])
+        .join(slotted, ["stop_id", "width", "slot"])
         .where(span_covers(observed) & (_cost() < reach))
-        .groupBy(*RUN_KEYS, F.col("visit_trip_id").alias("candidate"))
+        .groupBy(*RUN_KEYS, F.col("span_trip_id").alias("candidate"))
         .agg(_summed(reach - _cost()).alias("saving"))
     )
     lower_bound = F.col("reaches") - F.col("saving")

@@ -6,16 +6,18 @@ midnight, and every ping is given exactly one scheduled visit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.frames import look_up
+from stopclock.frames import keys_fit_broadcast, look_up, only_keys
 from stopclock.functions.clock import midnight, seconds_between
 from stopclock.functions.parsing import service_date
-from stopclock.operators.nearest import nearest_spans, span_covers
-from stopclock.storage.tables import materialize, materialize_all
+from stopclock.operators.nearest import TripSpans
+from stopclock.session import run_concurrently
+from stopclock.storage.tables import materialize
 
 RUN_KEYS = ("trip_id", "service_date")
 
@@ -30,34 +32,44 @@ def on_service_clock(pings: DataFrame) -> DataFrame:
 class TripVisits:
     """Each trip's timed visits, arranged to be found by stop and by stop sequence."""
 
-    by_stop: DataFrame
-    by_sequence: DataFrame
+    by_stop: TripSpans
+    by_sequence: TripSpans
 
     @classmethod
     def of(cls, timetable: DataFrame) -> TripVisits:
-        """Arrange a prepared timetable. Nothing is computed yet."""
+        """Arrange a prepared timetable."""
 
-        def spans(key: str) -> DataFrame:
-            found = nearest_spans(timetable, ["trip_id", key], ["line_no", "stop_id", "stop_sequence"])
-            return found.withColumnsRenamed({"trip_id": "span_trip_id", key: "span_key"})
+        def spans(key: str) -> TripSpans:
+            return TripSpans.of(timetable, key, ["line_no", "stop_id", "stop_sequence"])
 
-        return cls(spans("stop_id"), spans("stop_sequence"))
+        return cls(*run_concurrently(timetable.sparkSession, spans, ["stop_id", "stop_sequence"]))
 
     def stored(self) -> TripVisits:
         """Compute both tables once, for matching many batches against them."""
-        return TripVisits(*materialize_all([self.by_stop, self.by_sequence], "visits"))
+        spark = self.by_stop.spans.sparkSession
+        return TripVisits(*run_concurrently(spark, TripSpans.stored, [self.by_stop, self.by_sequence]))
 
-    def match(self, pings: DataFrame) -> DataFrame:
+    def around(self, pings: DataFrame) -> TripVisits:
+        """Only the trips of a stored batch, so that matching it shuffles no others. A huge batch gets them all."""
+        if not keys_fit_broadcast(pings, "trip_id"):
+            return self
+        tables, trip = (self.by_stop, self.by_sequence), F.col("trip_id")
+        return TripVisits(*(replace(table, spans=only_keys(table.spans, pings, span_trip_id=trip)) for table in tables))
+
+    def match(self, pings: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         """The pings of a batch or stream that have a visit, with that visit and ``delay_seconds``. Repeats stay.
 
         The visit is its trip's nearest in time at the ping's stop, or failing any, at its stop sequence.
+        ``keys`` are the columns that identify a ping.
         """
-        rows = _nearest(on_service_clock(pings), self.by_stop, F.col("stop_id"), "at_stop")
+        trip, observed = F.col("trip_id"), F.col("observed_seconds")
+        rows = self.by_stop.add_visit(on_service_clock(pings), trip, F.col("stop_id"), observed)
         sequence = F.when(F.col("at_stop").isNull(), F.col("current_stop_sequence"))
-        rows = _nearest(rows, self.by_sequence, sequence, "at_sequence")
-        visit = F.coalesce("at_stop", "at_sequence")
+        rows = self.by_sequence.add_visit(rows.withColumnRenamed("visit", "at_stop"), trip, sequence, observed)
+        visit = F.coalesce("at_stop", "visit")
         return rows.where(visit.isNotNull()).select(
-            "id", "trip_id", "route_id", "vehicle_id", "current_status", "timestamp",
+            *keys,
+            "trip_id", "route_id", "vehicle_id", "current_status", "timestamp",
             "service_date",
             "observed_seconds",
             *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
@@ -82,9 +94,3 @@ def add_run_relative_delay(delays: DataFrame) -> DataFrame:
     runs = materialize(delays.groupBy(*RUN_KEYS).agg(head_start.alias("initial_delay")), "runs")
     relative = F.col("delay_seconds") - F.col("initial_delay")
     return look_up(delays, runs, RUN_KEYS).select(*delays.columns, relative.alias("relative_delay_seconds"))
-
-
-def _nearest(rows: DataFrame, spans: DataFrame, key: Column, name: str) -> DataFrame:
-    same_key = (F.col("trip_id") == F.col("span_trip_id")) & (key == F.col("span_key"))
-    joined = look_up(rows, spans, same_key & span_covers(F.col("observed_seconds")))
-    return joined.withColumnRenamed("visit", name).drop("span_trip_id", "span_key", "span_start", "span_end")
