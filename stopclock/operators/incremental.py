@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.operators.delays import DELAY_INPUTS, TRIP_STARTS, add_relative_delays, measure_from_starts
+from stopclock.frames import look_up
+from stopclock.operators.delays import DELAY_INPUTS, TRIP_STARTS, measure_from_starts, trip_starts
 from stopclock.schemas import PING_COLUMNS
-from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
-from stopclock.storage.tables import materialize
+from stopclock.storage.files import read_marker, write_json
+from stopclock.storage.merged_table import MergedTable
+from stopclock.storage.tables import save_table
+from stopclock.storage.versions import BatchLog
 
 # Ids rise with time, so keeping neighbours together lets a new dump touch few partitions.
 _IDS_PER_RUN = 1 << 26
@@ -64,39 +67,43 @@ class PingArchive:
 class DelayTable:
     """Relative delays of all pings so far. A new ping can move its trip's starts and so revise older rows.
 
-    An update measures only the trips in its batch again, from their stored rows and the new ones. Choose
-    ``buckets`` for the table's eventual size, and keep it the same for the table's life.
+    The table therefore stores what never changes: each batch's matched times, and the earliest of them per trip.
+    Delays are derived when it is read. An update costs what its batch costs and rewrites no earlier file.
     """
 
     _INPUTS = ("id", "line_no", *DELAY_INPUTS, "departure_time_seconds")
 
-    def __init__(self, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = MergedTable(folder, ["trip_id"], "bucket")
-        self._buckets = buckets
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._starts = BatchLog(f"{folder}/trip_starts", _earliest_starts)
 
     def update(self, batch: str, matched: DataFrame) -> None:
         """Add a named batch of matched pings. Adding the same name again changes nothing."""
+        spark, claim = matched.sparkSession, f"{self._folder}/batch_numbers/{batch}.json"
+        claimed = read_marker(spark, claim)
+        if claimed is not None and self._starts.name_of(spark, claimed) == batch:
+            return
+        number = self._starts.size(spark)
+        write_json(spark, claim, number)
+        rows = save_table(matched.select(*self._INPUTS), f"{self._folder}/rows/batch_no={number}")
+        self._starts.append(number, trip_starts(rows), batch)
 
-        def measure(rows: DataFrame) -> DataFrame:
-            previous = F.col("arrival_delay_seconds").alias("previous_delay_seconds")
-            inputs = rows.select(*self._INPUTS, "bucket", "added_in", previous)
-            measured = add_relative_delays(inputs).select(*inputs.columns, *TRIP_STARTS, "arrival_delay_seconds")
-            return measured.withColumn("measured_in", F.lit(batch))
-
-        new_rows = matched.select(
-            *self._INPUTS,
-            hash_bucket("trip_id", self._buckets),
-            F.lit(batch).alias("added_in"),
-            F.lit(None).cast("bigint").alias("arrival_delay_seconds"),
-        )
-        self._table.merge(batch, materialize(new_rows, "new-pings"), measure)
-
-    def read(self, spark: SparkSession, last_batch: str) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """All rows, each ``new``, ``revised`` or the ``same`` after the last batch, with its delay before that."""
-        delay = F.col("arrival_delay_seconds")
-        previous = F.when(F.col("measured_in") == last_batch, F.col("previous_delay_seconds")).otherwise(delay)
-        change = F.when(F.col("added_in") == last_batch, "new").when(previous.eqNullSafe(delay), "same")
-        rows = self._table.read(spark).withColumns(
-            {"previous_delay_seconds": previous, "change_type": change.otherwise("revised")}
-        )
-        return measure_from_starts(rows).drop("bucket", "added_in", "measured_in")
+        last = self._starts.size(spark) - 1
+        starts = _earliest_starts(self._starts.read(spark, last + 1))
+        before = _earliest_starts(self._starts.read(spark, last)) if last else starts
+        scheduled_start, actual_start = map(F.col, TRIP_STARTS)
+        before = before.select("trip_id", (actual_start - scheduled_start).alias("late_start"))
+        rows = spark.read.parquet(f"{self._folder}/rows").where(F.col("batch_no") <= last)
+        rows = measure_from_starts(look_up(rows, starts.join(before, "trip_id", "left"), ["trip_id"]))
+
+        is_new, clock_delay = F.col("batch_no") == last, F.col("actual_time_seconds") - F.col("arrival_time_seconds")
+        previous = F.when(~is_new, clock_delay - F.col("late_start"))
+        change = F.when(is_new, "new").when(previous.eqNullSafe(F.col("arrival_delay_seconds")), "same")
+        rows = rows.withColumns({"previous_delay_seconds": previous, "change_type": change.otherwise("revised")})
+        return rows.drop("batch_no", "late_start")
+
+
+def _earliest_starts(starts: DataFrame) -> DataFrame:
+    return starts.groupBy("trip_id").agg(*(F.min(name).alias(name) for name in TRIP_STARTS))

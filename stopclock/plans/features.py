@@ -91,6 +91,6 @@ def incremental_delay_refresh(
     is_history = flag(F.col("datetime").cast("date") < first_day)
     table.update(f"before-{first_day}", match_schedule(pings.where(is_history), timetable, TIMES_ONLY))
     table.update(f"from-{first_day}", match_schedule(pings.where(~is_history), timetable, TIMES_ONLY))
-    return table.read(spark, f"from-{first_day}").select(
+    return table.read(spark).select(
         *ROW_KEYS, "trip_id", *delays.TRIP_STARTS, "arrival_delay_seconds", "previous_delay_seconds", "change_type"
     )
