@@ -7,11 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from stopclock.functions.clock import DEFAULT_TIMEZONE
+from stopclock.models.forest import ForestSettings
 from stopclock.operators.cleaning import clean_pings
 from stopclock.plans import (
     exploration,
@@ -101,6 +103,12 @@ def _add_batch_arguments(command: argparse.ArgumentParser, job: Callable) -> Non
             command.add_argument("--positions-file", help="read only this position dump")
             command.add_argument("--timetable-file", help="read this file instead of stop_times.txt")
             command.add_argument("--sample", metavar="PINGS", type=int, help="work on a repeatable sample")
+        elif name == "features":
+            command.add_argument("--features", nargs="+", default=parameter.default, help="feature names, in order")
+        elif name == "settings":
+            for field in fields(ForestSettings):
+                option, default = f"--{field.name.replace('_', '-')}", field.default
+                command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
         elif kind and parameter.default is parameter.empty:
             command.add_argument(name, type=kind)
         elif kind:
@@ -123,6 +131,8 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
 
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _job_options(arguments)
+    if "trees" in arguments:
+        options["settings"] = ForestSettings(*(getattr(arguments, field.name) for field in fields(ForestSettings)))
     if "folder" in arguments:
         options["feed"] = Feed(
             arguments.folder, arguments.timezone, arguments.positions_file, arguments.timetable_file, arguments.sample

@@ -1,16 +1,14 @@
 """Random forest regression on MLlib, with features found by name.
 
-MLlib passes every row through every tree at every level, even where a tree's sample leaves the row out. A
-tree of limited depth gains little from more than some tens of thousands of rows, so on large inputs the trees
-are grown in *groves*: the rows are dealt out at random, and each grove learns from its own share. All rows are
-used, and the work falls by the number of groves (Breiman, "Pasting Small Votes", 1999).
+A model folder holds versions. Each has the MLlib ``forest``, its ``feature_columns.json`` and whatever else was saved
+with it, and only a complete version is ever loaded.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -20,21 +18,21 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED
 from stopclock.operators.encoding import LABEL, encoded_columns
-from stopclock.session import run_concurrently
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
-from stopclock.storage.files import exists, read_json, require, write_json
+from stopclock.storage.files import read_json, require, write_json
 from stopclock.storage.tables import materialize, scratch_scope
+from stopclock.storage.versions import latest_version, new_version
 
 PREDICTION = "predicted_delay_minutes"
+METRICS_FILE = "model_metrics.json"
 
 _FOREST_FOLDER = "forest"
-_SUMMARY_FILE = f"{_FOREST_FOLDER}/summary.json"
+_LABELS_FILE = "labels.json"
 _VECTOR = "feature_vector"
 _WEIGHT = "example_weight"
-_LOT = "example_lot"
-_LOTS = 10
-# Every task keeps statistics for all open nodes, so small inputs are best served by few tasks.
-_MIN_ROWS_PER_TASK = 5_000
+_DRAW = "example_draw"
+_ESTIMATE = "forest_estimate"
+_ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -43,7 +41,6 @@ class ForestSettings:
     """The shape of a forest.
 
     Each further level of depth costs a pass over the data and doubles the statistics shuffled.
-    ``max_groves=1`` lets every tree draw its sample from all rows, whatever their number.
     """
 
     trees: int = 100
@@ -52,8 +49,6 @@ class ForestSettings:
     min_rows_per_leaf: int = 1
     features_per_split: str = "onethird"
     seed: int = DEFAULT_SEED
-    max_groves: int = 10
-    min_rows_per_grove: int = 40_000
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -65,8 +60,9 @@ class NoTrainingRowsError(ValueError):
 
 @dataclass(frozen=True)
 class LabelSummary:
-    """The least, mean and greatest label that a forest was trained on."""
+    """The number of labels that a forest was trained on, and the least, mean and greatest."""
 
+    count: int
     least: float
     mean: float
     greatest: float
@@ -74,7 +70,7 @@ class LabelSummary:
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded training rows, stored in random lots.
+    """Encoded and stored training rows.
 
     Equal rows become one weighted row, which keeps any number of copies out of one task.
     """
@@ -90,25 +86,23 @@ class Examples:
         """Encode and store the rows that have a label."""
         encoded = rows.where(F.col(label).isNotNull()).select(*encoded_columns(rows, [*features, label]))
         weighted = encoded.groupBy(*encoded.columns).agg(F.count("*").alias(_WEIGHT))
-        lot = F.pmod(F.xxhash64(*encoded.columns), F.lit(_LOTS))
-        table = materialize(weighted.withColumn(_LOT, lot), "examples", _LOT)
+        table = materialize(weighted.withColumn(_DRAW, F.xxhash64(*encoded.columns)), "examples")
         mean = F.sum(F.col(label) * F.col(_WEIGHT)) / F.sum(_WEIGHT)
-        size, *labels = table.agg(F.count("*"), F.min(label), mean, F.max(label)).first()
+        size, *labels = table.agg(F.count("*"), F.sum(_WEIGHT), F.min(label), mean, F.max(label)).first()
         return cls(table, features, label, size, LabelSummary(*labels))
 
-    def share(self, number: int, shares: int, tasks: int) -> DataFrame:
-        """One share as vectors. MLlib samples by partition and position, so both depend on the values alone."""
-        values = [*self.features, self.label]
-        lots = list(range(number, _LOTS, shares))
-        rows = self.table.where(F.col(_LOT).isin(lots)).repartition(tasks, *values)
-        return _with_vector(rows.sortWithinPartitions(*values), self.features)
+    def vectors(self) -> DataFrame:
+        """All examples as vectors. MLlib samples by partition and position, so both depend on the values alone."""
+        # Every task sends statistics for all open nodes, which is balanced against its rows by a square root.
+        tasks = math.ceil(max(math.sqrt(self.size / _ROWS_FOR_ONE_TASK), self.size / _MAX_ROWS_PER_TASK))
+        return _with_vector(self.table.repartition(tasks, _DRAW).sortWithinPartitions(_DRAW), self.features)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest in groves of equally many trees, with the ordered names of its features."""
+    """A fitted forest with the ordered names of its features."""
 
-    groves: Sequence[RandomForestRegressionModel]
+    model: RandomForestRegressionModel
     features: Sequence[str]
     labels: LabelSummary
 
@@ -116,7 +110,7 @@ class Forest:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str = LABEL, settings: ForestSettings = DEFAULT_FOREST
     ) -> Forest:
-        """Fit on all labelled rows. On the same cores, the same rows give the same forest however they are stored."""
+        """Fit on all labelled rows. The same rows give the same forest however they are stored, on any cluster."""
         with scratch_scope():
             return cls.grow(Examples.of(rows, features, label), settings)
 
@@ -125,43 +119,46 @@ class Forest:
         """Fit on prepared examples, which several forests may share."""
         if not examples.size:
             raise NoTrainingRowsError(f"No training row has a value for {examples.label}")
-        spark = examples.table.sparkSession
-        affordable = max(1, min(settings.max_groves, examples.size // settings.min_rows_per_grove))
-        count = max(groves for groves in range(1, affordable + 1) if _LOTS % groves == settings.trees % groves == 0)
-        tasks = _tasks_per_grove(spark, examples.size, count)
-
-        def grow_grove(number: int) -> RandomForestRegressionModel:
-            return _learner(settings, examples.label, number, count).fit(examples.share(number, count, tasks))
-
-        return cls(run_concurrently(spark, grow_grove, range(count)), examples.features, examples.labels)
+        return cls(_learner(settings, examples.label).fit(examples.vectors()), examples.features, examples.labels)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Forest:
-        """Read a saved forest. ``features`` stands in for the feature list beside it."""
-        summary = read_json(spark, require(spark, f"{folder}/{_SUMMARY_FILE}", "Saved model"))
-        features = features or read_json(spark, require(spark, f"{folder}/{FEATURE_LIST_FILE}", "Feature list"))
-        groves = run_concurrently(spark, RandomForestRegressionModel.load, _grove_paths(folder, summary["groves"]))
-        if len(features) != groves[0].numFeatures:
-            raise ValueError(f"The model in {folder} takes {groves[0].numFeatures} features, not {len(features)}")
-        return cls(groves, features, LabelSummary(**summary["labels"]))
+        """Read the forest that was last saved in a folder. ``features`` stands in for the feature list beside it."""
+        return cls.read(spark, saved_version(spark, folder), features)
+
+    @classmethod
+    def read(cls, spark: SparkSession, version: str, features: Sequence[str] | None = None) -> Forest:
+        """Read one version of a model folder."""
+        features = features or read_json(spark, require(spark, f"{version}/{FEATURE_LIST_FILE}", "Feature list"))
+        model = RandomForestRegressionModel.load(f"{version}/{_FOREST_FOLDER}")
+        if len(features) != model.numFeatures:
+            raise ValueError(f"The model in {version} takes {model.numFeatures} features, not {len(features)}")
+        return cls(model, features, LabelSummary(**read_json(spark, f"{version}/{_LABELS_FILE}")))
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str | None, features: Sequence[str] | None = None) -> Forest | None:
-        """The forest saved in a folder, or ``None`` if there is none or, with a warning, if it has no feature list."""
-        if folder is None or not exists(spark, f"{folder}/{_SUMMARY_FILE}"):
-            return None
-        features = features or read_json(spark, f"{folder}/{FEATURE_LIST_FILE}")
-        if not features:
-            warnings.warn(f"The model in {folder} has no feature list; using observed delays instead.", stacklevel=2)
+        """The forest saved in a folder. If it or its feature list is absent, warn and return ``None``."""
+        if folder is None:
             return None
-        return cls.load(spark, folder, features)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the forest and its feature list into a folder, in place of earlier ones."""
-        by_path = dict(zip(_grove_paths(folder, len(self.groves)), self.groves))
-        run_concurrently(spark, lambda path: by_path[path].write().overwrite().save(path), by_path)
-        write_json(spark, f"{folder}/{FEATURE_LIST_FILE}", list(self.features))
-        write_json(spark, f"{folder}/{_SUMMARY_FILE}", {"groves": len(self.groves), "labels": asdict(self.labels)})
+        version = latest_version(spark, folder)
+        if version and (features := features or read_json(spark, f"{version}/{FEATURE_LIST_FILE}")):
+            return cls.read(spark, version, features)
+        problem = f"The model in {folder} has no feature list" if version else f"There is no model in {folder}"
+        warnings.warn(f"{problem}; using observed delays instead.", stacklevel=2)
+        return None
+
+    def save(self, spark: SparkSession, folder: str, metrics: Mapping | None = None) -> None:
+        """Make this forest, its feature list and its metrics the folder's model, all three or none."""
+        with new_version(spark, folder) as version:
+            self.write(spark, version)
+            if metrics is not None:
+                write_json(spark, f"{version}/{METRICS_FILE}", metrics)
+
+    def write(self, spark: SparkSession, version: str) -> None:
+        """Write the forest and its feature list into a ``new_version`` of a model folder."""
+        self.model.save(f"{version}/{_FOREST_FOLDER}")
+        write_json(spark, f"{version}/{FEATURE_LIST_FILE}", list(self.features))
+        write_json(spark, f"{version}/{_LABELS_FILE}", asdict(self.labels))
 
     def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add a prediction to every row of a batch or stream, encoded or not.
@@ -169,45 +166,36 @@ class Forest:
         Raises ``ValueError`` naming any feature that the rows lack. Predictions are held to the range of
         the training labels, which averaging could otherwise leave by a rounding error.
         """
-        scored = _with_vector(rows, encoded_columns(rows, self.features))
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        votes = [grove.getPredictionCol() for grove in self.groves]
-        mean = sum(map(F.col, votes)) / len(votes)
-        within_range = F.least(F.greatest(mean, F.lit(self.labels.least)), F.lit(self.labels.greatest))
-        return scored.withColumn(name, within_range).drop(_VECTOR, *votes)
+        scored = self.model.transform(_with_vector(rows, encoded_columns(rows, self.features)))
+        within_range = F.least(F.greatest(_ESTIMATE, F.lit(self.labels.least)), F.lit(self.labels.greatest))
+        return scored.withColumn(name, within_range).drop(_VECTOR, _ESTIMATE)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, in feature order; all 0 if no tree splits."""
-        summed = sum(grove.featureImportances.toArray() for grove in self.groves)
-        return dict(zip(self.features, (summed / (summed.sum() or 1)).tolist()))
+        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
-def _learner(settings: ForestSettings, label: str, number: int, groves: int) -> RandomForestRegressor:
+def saved_version(spark: SparkSession, folder: str) -> str:
+    """The path of a model folder's current version. Raises ``FileNotFoundError`` if it has none."""
+    if (version := latest_version(spark, folder)) is None:
+        raise FileNotFoundError(f"Saved model not found: {folder}")
+    return version
+
+
+def _learner(settings: ForestSettings, label: str) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=label,
         weightCol=_WEIGHT,
-        predictionCol=f"grove_{number}_prediction",
-        numTrees=settings.trees // groves,
+        predictionCol=_ESTIMATE,
+        numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_rows_per_leaf,
         featureSubsetStrategy=settings.features_per_split,
-        seed=settings.seed + number,
+        seed=settings.seed,
     )
 
 
-def _tasks_per_grove(spark: SparkSession, rows: int, groves: int) -> int:
-    """Groves grow at the same time, so between them they need only about two tasks per core."""
-    cores, share = spark.sparkContext.defaultParallelism, rows / groves
-    to_fill_cores = min(cores, 2 * cores / groves, share / _MIN_ROWS_PER_TASK)
-    return math.ceil(max(to_fill_cores, share / _MAX_ROWS_PER_TASK))
-
-
 def _with_vector(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*values)))
-
-
-def _grove_paths(folder: str, count: int) -> list[str]:
-    return [f"{folder}/{_FOREST_FOLDER}/grove-{number}" for number in range(count)]

@@ -6,6 +6,8 @@ They are first *tallied* by route and trip, stop, status, hour or delay, and onl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def tally(predictions: DataFrame, facet: str) -> DataFrame:
     return predictions.where(F.col(facet).isNotNull()).groupBy("route_id", facet).agg(*_tally_columns())
 
 
+def tally_facets(predictions: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """The stored tallies of several columns from one pass, each named in ``facet``. ``delay`` may be one of them."""
+    facet_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in facets))
+    return materialize(
+        predictions.withColumn("delay", F.col(_DELAY))
+        .groupingSets([["route_id", name] for name in facets], "route_id", *facets)
+        .agg(facet_name.alias("facet"), *_tally_columns()),
+        "route-tallies",
+    )
+
+
 def rank_hours(hour_tallies: DataFrame, count: int = PEAK_HOURS) -> DataFrame:
     """Each route's hours of day with the highest mean delay, numbered by ``hour_rank``."""
     peaks = first_rows(hour_tallies, ["route_id"], [_worst_first(hour_tallies), "hour"], count)
@@ -48,32 +61,29 @@ def rank_stops(stop_tallies: DataFrame, count: int = LISTED_STOPS, min_known_del
 
 
 def summarize_routes(
-    predictions: DataFrame, peak_hours: int = PEAK_HOURS, listed_stops: int = LISTED_STOPS, min_known_delays: int = 0
+    predictions: DataFrame,
+    peak_hours: int = PEAK_HOURS,
+    listed_stops: int = LISTED_STOPS,
+    min_known_delays: int = 0,
+    with_figures: bool = False,
 ) -> DataFrame:
     """One row per route: counts, delay statistics, statuses, peak hours, and worst and best stops.
 
     ``on_time_percentage`` is over all of a route's rows, so an unknown delay counts as not on time.
-    The predictions are read once.
+    ``with_figures`` lists hours and stops with their mean delays instead of bare. The predictions are read once.
     """
-    facet_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in _FACETS))
-    tallies = materialize(
-        predictions.withColumn("delay", F.col(_DELAY))
-        .groupingSets([["route_id", name] for name in _FACETS], "route_id", *_FACETS)
-        .agg(facet_name.alias("facet"), *_tally_columns()),
-        "route-tallies",
-    )
+    tallies = tally_facets(predictions, _FACETS)
 
     def facet(name: str) -> DataFrame:
         return tallies.where(F.col(name).isNotNull())
 
     rows = F.col("observations")
-    all_rows = total(F.when(F.col("facet") == "delay", rows))
+    all_rows, on_time = _route_totals()
     counts = tallies.groupBy("route_id").agg(
-        all_rows.alias("total_observations"),
-        F.count("trip_id").alias("unique_trips"),
-        F.count("stop_id").alias("unique_stops"),
-        percentage(total(F.when(is_on_time(F.col("delay")), rows)), all_rows).alias("on_time_percentage"),
+        all_rows, F.count("trip_id").alias("unique_trips"), F.count("stop_id").alias("unique_stops"), on_time
     )
+    hour = F.struct("hour", "avg_delay_minutes") if with_figures else "hour"
+    stop = F.struct("stop_id", "avg_delay_minutes", "known_delays") if with_figures else "stop_id"
     statistics = _delay_statistics(facet("delay"))
     status = F.struct(F.col("current_status").alias("status"), rows.alias("count"))
     statuses = facet("current_status").withColumn("rank", -rows).groupBy("route_id")
@@ -81,10 +91,10 @@ def summarize_routes(
     stops = rank_stops(facet("stop_id"), listed_stops, min_known_delays).groupBy("route_id")
     lists = (
         statuses.agg(list_by_rank(status).alias("status_breakdown")),
-        hours.agg(list_by_rank("hour", "hour_rank").alias("peak_delay_hours")),
+        hours.agg(list_by_rank(hour, "hour_rank").alias("peak_delay_hours")),
         stops.agg(
-            list_by_rank("stop_id", "stop_rank", F.col("is_worst")).alias("worst_stops"),
-            list_by_rank("stop_id", "stop_rank", F.col("is_best")).alias("best_stops"),
+            list_by_rank(stop, "stop_rank", F.col("is_worst")).alias("worst_stops"),
+            list_by_rank(stop, "stop_rank", F.col("is_best")).alias("best_stops"),
         ),
     )
 
@@ -99,6 +109,26 @@ def summarize_routes(
     )
 
 
+def route_headlines(tallies: DataFrame, listed_stops: int) -> DataFrame:
+    """The part of ``summarize_routes`` that needs only the facets ``stop_id`` and ``delay``."""
+    stops = rank_stops(tallies.where(F.col("stop_id").isNotNull()), listed_stops).groupBy("route_id")
+    worst = stops.agg(list_by_rank("stop_id", "stop_rank", F.col("is_worst")).alias("worst_stops"))
+    return (
+        tallies.groupBy("route_id")
+        .agg(*_route_totals())
+        .join(_delay_statistics(tallies.where(F.col("delay").isNotNull())), "route_id", "left")
+        .join(worst, "route_id", "left")
+        .withColumn("worst_stops", F.coalesce("worst_stops", F.array()))
+    )
+
+
+def _route_totals() -> list[Column]:
+    rows = F.col("observations")
+    all_rows = total(F.when(F.col("facet") == "delay", rows))
+    on_time = percentage(total(F.when(is_on_time(F.col("delay")), rows)), all_rows)
+    return [all_rows.alias("total_observations"), on_time.alias("on_time_percentage")]
+
+
 def _tally_columns() -> list[Column]:
     return [
         F.count("*").alias("observations"),

@@ -12,7 +12,7 @@ from stopclock.frames import first_rows, look_up, unpartitioned
 from stopclock.functions.clock import wall_seconds, wall_time
 from stopclock.functions.measures import all_known, list_by_rank, minutes_text
 from stopclock.operators.lookahead import best_after
-from stopclock.operators.route_reports import summarize_routes, tally
+from stopclock.operators.route_reports import route_headlines, tally, tally_facets
 from stopclock.storage.tables import materialize
 
 NEXT_ARRIVALS = 3
@@ -72,13 +72,14 @@ def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
 
     ``outcome`` is ``route`` or ``stop`` for an answered question. A bad one gets ``usage`` (no route given),
     ``unknown_route`` or ``unknown_stop`` and null figures, and never affects the others.
+    ``predictions`` is read several times, so it should be a cheap step away from a stored table.
     """
-    needed = predictions.select(*_STOP, *_PREDICTED, "trip_id", "current_status", "hour")
-    predictions = materialize(needed, "predictions")
+    tallies = tally_facets(predictions, ["stop_id", "delay"])
     route_only = ("median_delay_minutes", "on_time_percentage", "worst_stops")
     route_figures = F.struct("total_observations", "avg_delay_minutes", *route_only)
-    routes = summarize_routes(predictions, listed_stops=ANSWERED_STOPS).select("route_id", route_figures.alias("route"))
-    stops = tally(predictions, "stop_id").select(*_STOP, F.struct("observations", "avg_delay_minutes").alias("stop"))
+    routes = route_headlines(tallies, ANSWERED_STOPS).select("route_id", route_figures.alias("route"))
+    stop_figures = F.struct("observations", "avg_delay_minutes")
+    stops = tallies.where(F.col("stop_id").isNotNull()).select(*_STOP, stop_figures.alias("stop"))
     latest_first = F.struct((-wall_seconds(F.col("datetime"))).alias("age"), "expected_arrival")
     upcoming = _arrivals_after(requests, predictions, latest_first, NEXT_ARRIVALS)
 

@@ -2,7 +2,8 @@
 
 Each works for the whole network or for one ``route_id``, and gives the same figures either way, because
 every route is treated as if its pings were the only ones. Delays come from the model in ``model_dir`` if
-there is one, and are otherwise the observed ones. The jobs named ``*_model`` train a model when given none.
+there is one, and are otherwise the observed ones. The jobs named ``*_model`` train a model when given no
+``model_dir``, and raise ``FileNotFoundError`` when it holds none. Their ``features`` stand in for a saved model's list.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.frames import look_up
-from stopclock.models.forest import PREDICTION, Forest
+from stopclock.models.forest import PREDICTION, Forest, saved_version
 from stopclock.operators import route_reports, stop_reports
 from stopclock.operators.arrivals import project_arrivals
 from stopclock.operators.clipping import clip_route_delays
@@ -66,6 +67,14 @@ def route_summary(
     return route_reports.summarize_routes(_predictions(spark, feed, _ROUTE_DETAILS, route_id, model_dir))
 
 
+def route_report(
+    spark: SparkSession, feed: FeedLike, route_id: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """``route_summary`` with the figures beside its peak hours and its worst and best stops, from one match."""
+    predictions = _predictions(spark, feed, _ROUTE_DETAILS, route_id, model_dir)
+    return route_reports.summarize_routes(predictions, with_figures=True)
+
+
 def stop_arrivals(
     spark: SparkSession,
     feed: FeedLike,
@@ -88,18 +97,27 @@ def study_stop_arrivals(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 
 def route_predictions_model(
-    spark: SparkSession, feed: FeedLike, route_id: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    feed: FeedLike,
+    route_id: str | None = None,
+    model_dir: str | None = None,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each ping's observed delay beside the model's, and the arrival that the model expects."""
-    predictions = _model_predictions(spark, feed, ["stop_id"], route_id, model_dir)
+    predictions = _model_predictions(spark, feed, [*ROW_KEYS, "stop_id"], route_id, model_dir, features)
     return predictions.select(*ROW_KEYS, "route_id", "trip_id", "stop_id", "datetime", LABEL, *_ARRIVALS)
 
 
 def route_summary_model(
-    spark: SparkSession, feed: FeedLike, route_id: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    feed: FeedLike,
+    route_id: str | None = None,
+    model_dir: str | None = None,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """``route_summary`` from the model's delays, which every ping has."""
-    return route_reports.summarize_routes(_model_predictions(spark, feed, _ROUTE_DETAILS, route_id, model_dir))
+    predictions = _model_predictions(spark, feed, _ROUTE_DETAILS, route_id, model_dir, features)
+    return route_reports.summarize_routes(predictions)
 
 
 def stop_arrivals_model(
@@ -109,15 +127,25 @@ def stop_arrivals_model(
     stop_id: str | None = None,
     as_of: datetime | None = STUDY_CLOCK,
     model_dir: str | None = None,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """``stop_arrivals`` from the model's delays."""
-    return _stop_report(_model_predictions(spark, feed, _STOP_DETAILS, route_id, model_dir), feed, stop_id, as_of)
+    predictions = _model_predictions(spark, feed, _STOP_DETAILS, route_id, model_dir, features)
+    return _stop_report(predictions, feed, stop_id, as_of)
 
 
 def request_answers(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:
-    """Answer route and stop questions in bulk, each at its own clock and with its own outcome."""
-    predictions = _predictions(spark, feed, _ROUTE_DETAILS, model_dir=model_dir)
-    return stop_reports.answer_requests(Feed.of(feed).requests(spark), predictions)
+    """Answer route and stop questions in bulk, each at its own clock and with its own outcome.
+
+    The metadata ``delay_source`` of the column ``outcome`` says whether ``model`` or ``observed`` delays were used.
+    The latter is also logged as a warning.
+    """
+    forest = Forest.find(spark, model_dir)
+    if forest is None:
+        _log.warning("Answering from observed delays, not from a model.")
+    predictions = _predict_with(spark, feed, ["stop_id"], forest)
+    answers = stop_reports.answer_requests(Feed.of(feed).requests(spark), predictions)
+    return answers.withMetadata("outcome", {"delay_source": "model" if forest else "observed"})
 
 
 def soonest_arrivals(spark: SparkSession, feed: FeedLike, model_dir: str | None = None) -> DataFrame:
@@ -162,13 +190,19 @@ def _predictions(
     details: Sequence[str],
     route_id: str | None = None,
     model_dir: str | None = None,
+) -> DataFrame:
+    return _predict_with(spark, feed, details, Forest.find(spark, model_dir), route_id)
+
+
+def _predict_with(
+    spark: SparkSession, feed: FeedLike, details: Sequence[str], forest: Forest | None, route_id: str | None = None
 ) -> DataFrame:
     pings, timetable = pings_and_timetable(spark, feed)
     if route_id is not None:
         pings = _only(pings, "route_id", route_id)
         # A ping only ever takes the times of a visit to its own stop.
         timetable = look_up(timetable, pings.select("stop_id").distinct(), ["stop_id"], "left_semi")
-    matched, forest = match_schedule(pings, timetable, TIMES_ONLY), Forest.find(spark, model_dir)
+    matched = match_schedule(pings, timetable, TIMES_ONLY)
     needed = {"route_id", "datetime", *DELAY_INPUTS, *details}
     if forest:
         needed |= {*MODEL_INPUTS, *forest.features}
@@ -177,11 +211,17 @@ def _predictions(
 
 
 def _model_predictions(
-    spark: SparkSession, feed: FeedLike, details: Sequence[str], route_id: str | None, model_dir: str | None
+    spark: SparkSession,
+    feed: FeedLike,
+    details: Sequence[str],
+    route_id: str | None,
+    model_dir: str | None,
+    features: Sequence[str] | None,
 ) -> DataFrame:
     """Without a saved model, the pings are matched once, both for training one and for scoring with it."""
     if model_dir:
-        return _predictions(spark, feed, details, route_id, model_dir)
+        saved_version(spark, model_dir)
+        return _predict_with(spark, feed, details, Forest.find(spark, model_dir, features), route_id)
     matched, model_dir = model_inputs(spark, feed, *details), new_folder(spark, "model")
     asked = matched if route_id is None else _only(matched, "route_id", route_id)
     fit_delay_forest(add_all_features(matched)).save(spark, model_dir)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.frames import fill_cores, side_by_side
 from stopclock.models import evaluation
-from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings
+from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings, saved_version
 from stopclock.operators import encoding, ping_quality
 from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
@@ -18,16 +20,24 @@ from stopclock.operators.features import GroupFigures, add_all_features
 from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
-from stopclock.plans.inputs import MODEL_INPUTS, model_features, model_inputs, prepared_timetable, relative_delays
+from stopclock.plans.inputs import (
+    MODEL_INPUTS,
+    STUDY_DAY,
+    model_features,
+    model_inputs,
+    prepared_timetable,
+    relative_delays,
+)
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.training_tables import FEATURE_LIST_FILE, TRAINING_FILE, TrainingTable
 from stopclock.storage.files import read_json, write_json
 from stopclock.storage.tables import materialize, new_folder
-
-METRICS_FILE = "model_metrics.json"
+from stopclock.storage.versions import new_version
 
 _METRICS_SCHEMA = """train_rows bigint, test_rows bigint, feature_count int, mae double, mse double, rmse double,
     baseline_mae double, baseline_rmse double"""
+_PROMOTION_SCHEMA = """role string, train_rows bigint, test_rows bigint, baseline_mae double, mae double,
+    is_serving boolean, served_mae double"""
 
 _log = logging.getLogger(__name__)
 
@@ -60,21 +70,19 @@ def train_from_saved_table(
     """
     table = TrainingTable.load(spark, training_dir)
     rows = table.rows.dropna(subset=table.label).withColumn("split", split_of(table.split_key, test_share))
-    rows = materialize(rows, "training")
     train, held_out = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     forest = evaluation.fit_if_possible(train, table.features, table.label, settings)
-    metrics = {"train_rows": train.count(), "feature_count": len(table.features)}
+    metrics = {"train_rows": forest.labels.count if forest else 0, "feature_count": len(table.features)}
     metrics |= evaluation.measure_errors(forest, held_out, table.label)
     if forest:
-        forest.save(spark, model_dir)
-        write_json(spark, f"{model_dir}/{METRICS_FILE}", metrics)
+        forest.save(spark, model_dir, metrics)
     return metrics
 
 
 def score_saved_table(spark: SparkSession, table_dir: str, model_dir: str, file_name: str = TRAINING_FILE) -> DataFrame:
     """Add ``predicted_travel_time``, a delay in minutes, to an encoded CSV table with or without a feature list."""
     table = TrainingTable.load(spark, table_dir, file_name)
-    listed = read_json(spark, f"{model_dir}/{FEATURE_LIST_FILE}")
+    listed = read_json(spark, f"{saved_version(spark, model_dir)}/{FEATURE_LIST_FILE}")
     return Forest.load(spark, model_dir, listed or table.features).score(table.rows, "predicted_travel_time")
 
 
@@ -99,6 +107,7 @@ def delay_model_train(
     training_dir: str | None = None,
     model_dir: str | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Train the delay forest, save it with its feature list and metrics, and report its held-out errors.
 
@@ -107,7 +116,7 @@ def delay_model_train(
     if training_dir is None:
         training_dir = new_folder(spark, "training")
         TrainingTable(encoding.training_rows(model_features(spark, feed)), MODEL_FEATURES).save(training_dir)
-    metrics = train_from_saved_table(spark, training_dir, model_dir or new_folder(spark, "model"), settings)
+    metrics = train_from_saved_table(spark, training_dir, model_dir or new_folder(spark, "model"), settings, test_share)
     return spark.createDataFrame([metrics], _METRICS_SCHEMA)
 
 
@@ -119,8 +128,9 @@ def delay_model_publish(spark: SparkSession, feed: FeedLike, model_dir: str | No
     matched, model_dir = model_inputs(spark, feed), model_dir or new_folder(spark, "model")
     figures = GroupFigures.of(matched)
     forest = fit_delay_forest(add_all_features(matched, figures))
-    forest.save(spark, model_dir)
-    figures.save(model_dir)
+    with new_version(spark, model_dir) as version:
+        forest.write(spark, version)
+        figures.save(version)
     return evaluation.rank_features(spark, forest.importances())
 
 
@@ -198,6 +208,42 @@ def delay_model_trip_holdout(
     return scored.select(*ROW_KEYS, "trip_id", LABEL, "baseline_minutes", PREDICTION)
 
 
+def delay_model_promotion(
+    spark: SparkSession,
+    feed: FeedLike,
+    model_dir: str | None = None,
+    first_day: date = STUDY_DAY,
+    settings: ForestSettings = DEFAULT_FOREST,
+    test_share: float = TEST_SHARE,
+    features: Sequence[str] = LEAK_FREE_FEATURES,
+) -> DataFrame:
+    """Serve a forest fitted on the days before ``first_day``, then refit on all days and replace it if that is better.
+
+    Both are judged on the same held-out trips. There are no rows if either has nothing to learn from or to be
+    judged on.
+    """
+    model_dir, is_test = model_dir or new_folder(spark, "model"), split_of(F.col("trip_id"), test_share) == "test"
+    rows = materialize(encoding.training_rows(model_features(spark, feed), features, ("trip_id", "datetime")), "rows")
+    train, held_out = rows.where(~is_test), rows.where(is_test)
+    history = train.where(F.col("datetime").cast("date") < first_day)
+    if history.isEmpty() or held_out.isEmpty():
+        return spark.createDataFrame([], _PROMOTION_SCHEMA)
+
+    def metrics_of(forest: Forest) -> dict:
+        return {"train_rows": forest.labels.count, **evaluation.measure_errors(forest, held_out)}
+
+    first = Forest.fit(history, features, LABEL, settings)
+    first.save(spark, model_dir, metrics_of(first))
+    challenger = Forest.fit(train, features, LABEL, settings)
+    trials = {"current": metrics_of(Forest.load(spark, model_dir)), "candidate": metrics_of(challenger)}
+    winner = "candidate" if trials["candidate"]["mae"] < trials["current"]["mae"] else "current"
+    if winner == "candidate":
+        challenger.save(spark, model_dir, trials[winner])
+    served = {"served_mae": metrics_of(Forest.load(spark, model_dir))["mae"]}
+    results = [{"role": role, "is_serving": role == winner, **metrics, **served} for role, metrics in trials.items()]
+    return spark.createDataFrame(results, _PROMOTION_SCHEMA)
+
+
 def delay_model_tuning(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Choose the delay forest's depth by cross-validation over whole trips."""
     return evaluation.cross_validate_depth(materialize(_training_rows(spark, feed), "training"), LEAK_FREE_FEATURES)

@@ -7,65 +7,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.measures import is_on_time, percentage
-from stopclock.operators.delays import TRIP_STARTS, earliest_times
+from stopclock.operators.delays import TRIP_STARTS
 from stopclock.operators.matching import TIMES_ONLY, Schedule
 from stopclock.operators.service_days import TripVisits
-from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
+from stopclock.schemas import MEASUREMENTS
+from stopclock.storage.merged_table import MergedTable
 from stopclock.storage.tables import materialize
-from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
+from stopclock.storage.versions import BatchLog
+from stopclock.streaming.sinks import first_sightings, for_each_batch
 
 WINDOW_SECONDS = 900
 
 _WINDOW_KEYS = ("route_id", "window_start")
 
 
-def track_trip_delays(
-    pings: DataFrame, timetable: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> DataStreamWriter:
+def track_trip_delays(pings: DataFrame, timetable: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each trip's relative delay figures current from a stream of clean pings.
 
     A late ping can move its trip's starts and with them every earlier delay, but it moves them all by the
-    same amount. The state therefore holds only a few totals of the clock differences per trip, and the
-    starts are subtracted from those on the way out.
+    same amount. Each batch therefore appends only a few totals of the clock differences per trip, and the
+    starts are subtracted from those on the way out. A batch is matched as a plain job, which splits hot keys.
     """
-    difference = F.col("actual_time_seconds") - F.col("arrival_time_seconds")
-    totals = (
-        Schedule.of(timetable, TIMES_ONLY)
-        .stored()
-        .match(pings.where(F.col("trip_id").isNotNull()))
-        .groupBy("trip_id")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count(difference).alias("known_delays"),
-            *earliest_times(),
-            F.avg(difference).alias("avg"),
-            F.min(difference).alias("min"),
-            F.max(difference).alias("max"),
+    schedule = Schedule.of(timetable, TIMES_ONLY).stored()
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        batch, difference = materialize(batch, "batch"), F.col("actual_time_seconds") - F.col("arrival_time_seconds")
+        matched = schedule.around(batch).match(batch)
+        parts = matched.select(
+            "trip_id",
+            F.lit(1).alias("observations"),
+            difference.isNotNull().cast("int").alias("known_delays"),
+            F.col("arrival_time_seconds").alias("trip_start_scheduled_seconds"),
+            F.col("actual_time_seconds").alias("trip_start_actual_seconds"),
+            *(difference.alias(f"difference_{name}") for name in ("sum", "min", "max")),
         )
-    )
+        _trips(output_dir).append(batch_no, parts)
+
+    on_trips = pings.where(F.col("trip_id").isNotNull())
+    return for_each_batch(on_trips.select("trip_id", "stop_id", "actual_time_seconds"), output_dir, update)
+
+
+def read_trip_delays(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The figures that ``track_trip_delays`` has stored, one row per trip."""
     late_start = F.col("trip_start_actual_seconds") - F.col("trip_start_scheduled_seconds")
-    trips = totals.select(
+    differences = {
+        "avg": F.try_divide("difference_sum", "known_delays"),
+        "min": F.col("difference_min"),
+        "max": F.col("difference_max"),
+    }
+    return _add_up_trips(_trips(output_dir).read(spark)).select(
         "trip_id",
         "observations",
         "known_delays",
         *TRIP_STARTS,
-        *(((F.col(name) - late_start) / 60).alias(f"{name}_delay_minutes") for name in ("avg", "min", "max")),
-        hash_bucket("trip_id", buckets),
+        *(((value - late_start) / 60).alias(f"{name}_delay_minutes") for name, value in differences.items()),
     )
-    return upsert_into(trips, output_dir, _trips(output_dir))
-
-
-def read_trip_delays(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The figures that ``track_trip_delays`` has stored, one row per trip."""
-    return _trips(output_dir).read(spark).drop("bucket")
 
 
 def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each route's service-day delays per quarter hour of report time current, counting every id once."""
+    visits = TripVisits.of(timetable).stored()
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        delay = F.col("delay_seconds")
-        new = first_sightings(batch.distinct(), batch_no, output_dir).select(
+        batch, delay = materialize(batch, "batch"), F.col("delay_seconds")
+        delays = visits.around(batch).match(batch).select("id", "timestamp", "route_id", delay)
+        new = first_sightings(delays.distinct(), batch_no, output_dir).select(
             "route_id",
             (F.col("timestamp") - F.col("timestamp") % WINDOW_SECONDS).alias("window_start"),
             "report_date",
@@ -76,8 +82,8 @@ def track_route_windows(pings: DataFrame, timetable: DataFrame, output_dir: str)
         )
         _windows(output_dir).merge(batch_no, materialize(_add_up_windows(new), "windows"), _add_up_windows)
 
-    delays = TripVisits.of(timetable).stored().match(pings.where(F.col("route_id").isNotNull()))
-    return for_each_batch(delays.select("id", "timestamp", "route_id", "delay_seconds"), output_dir, update)
+    on_routes = pings.where(F.col("route_id").isNotNull())
+    return for_each_batch(on_routes.drop(*MEASUREMENTS, "vehicle_label"), output_dir, update)
 
 
 def read_route_windows(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -103,8 +109,16 @@ def _add_up_windows(parts: DataFrame) -> DataFrame:
     )
 
 
-def _trips(output_dir: str) -> MergedTable:
-    return MergedTable(f"{output_dir}/trips", ["trip_id"], "bucket")
+def _add_up_trips(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("trip_id").agg(
+        *(F.sum(name).alias(name) for name in ("observations", "known_delays", "difference_sum")),
+        *(F.min(name).alias(name) for name in (*TRIP_STARTS, "difference_min")),
+        F.max("difference_max").alias("difference_max"),
+    )
+
+
+def _trips(output_dir: str) -> BatchLog:
+    return BatchLog(f"{output_dir}/trips", _add_up_trips)
 
 
 def _windows(output_dir: str) -> MergedTable:

@@ -1,23 +1,27 @@
-"""Streams that match and score each ping on its own. They keep no state, so no ping is ever too late."""
+"""Streams that match and score each ping on its own. They keep no state, so no ping is ever too late.
+
+Each batch is joined only to the part of the timetable that its pings can match.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopclock.models.forest import PREDICTION, Forest
+from stopclock.models.forest import PREDICTION, Forest, saved_version
 from stopclock.operators.arrivals import project_arrivals
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import GroupFigures, add_all_features
 from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, Schedule
-from stopclock.streaming.sinks import append_to
+from stopclock.streaming.sinks import append_each_batch
 
 
 def match_pings(
     pings: DataFrame, timetable: DataFrame, output_dir: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Match clean pings to a static timetable as they arrive, and append them to ``matched``."""
-    return append_to(Schedule.of(timetable, rules).stored().match(pings), output_dir, "matched")
+    schedule = Schedule.of(timetable, rules).stored()
+    return append_each_batch(pings, output_dir, "matched", lambda batch: schedule.around(batch).match(batch))
 
 
 def score_pings(pings: DataFrame, timetable: DataFrame, output_dir: str, model_dir: str) -> DataStreamWriter:
@@ -26,9 +30,14 @@ def score_pings(pings: DataFrame, timetable: DataFrame, output_dir: str, model_d
     Frequencies and trip starts are those saved beside the model, so a prediction does not depend on its batch.
     """
     spark = pings.sparkSession
-    forest, figures = Forest.load(spark, model_dir), GroupFigures.load(spark, model_dir)
-    features = add_all_features(Schedule.of(timetable, TIMES_ONLY).stored().match(pings), figures)
-    scored = project_arrivals(forest.score(features)).select(
-        *ROW_KEYS, "trip_id", "route_id", "stop_id", "datetime", PREDICTION, "scheduled_arrival", "expected_arrival"
-    )
-    return append_to(scored, output_dir, "scored")
+    version = saved_version(spark, model_dir)
+    forest, figures = Forest.read(spark, version), GroupFigures.load(spark, version)
+    schedule = Schedule.of(timetable, TIMES_ONLY).stored()
+
+    def score(batch: DataFrame) -> DataFrame:
+        features = add_all_features(schedule.around(batch).match(batch), figures)
+        return project_arrivals(forest.score(features)).select(
+            *ROW_KEYS, "trip_id", "route_id", "stop_id", "datetime", PREDICTION, "scheduled_arrival", "expected_arrival"
+        )
+
+    return append_each_batch(pings, output_dir, "scored", score)

@@ -14,12 +14,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.clock import utc_date
 from stopclock.storage.merged_table import MergedTable
-from stopclock.storage.tables import materialize, save_partitions, scratch_scope
+from stopclock.storage.tables import materialize, save_table, scratch_scope
+from stopclock.storage.versions import BatchLog
 
+_LEDGER_SLOT_SECONDS = 900
 
-def append_to(rows: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table through Spark's file sink, which commits each batch exactly once."""
-    return _checkpointed(rows, output_dir).format("parquet").option("path", f"{output_dir}/{table}")
+
+def append_each_batch(
+    rows: DataFrame, output_dir: str, table: str, transform: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Store each batch, transform it, and write it to its own ``batch_no`` partition, which a replay overwrites."""
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        save_table(transform(materialize(batch, "batch")), f"{output_dir}/{table}/batch_no={batch_no}")
+
+    return for_each_batch(rows, output_dir, append)
 
 
 def for_each_batch(rows: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -54,19 +63,25 @@ def first_sightings(pings: DataFrame, batch_no: int, output_dir: str) -> DataFra
     """The pings whose id no earlier batch had, with their UTC ``report_date``. Ids must be unique in the batch.
 
     A repeat may come however late, so a watermark cannot expire ids, and Spark's state store would have to
-    hold them all. They are kept in the table ``seen_ids`` instead, partitioned by date: copies share their
-    timestamp, so a batch reads only the dates that it has pings for.
+    hold them all. They are kept in the ledger ``seen_ids`` instead. Copies share their timestamp, so a batch
+    looks only at the quarter hours that it has pings for.
     """
-    spark, ledger = pings.sparkSession, f"{output_dir}/seen_ids"
-    pings = materialize(pings.withColumn("report_date", utc_date(F.col("timestamp"))), "batch")
-    entries = pings.select("id", "report_date", F.lit(batch_no).cast("bigint").alias("batch_no"))
-    folders = [f"{ledger}/report_date={day}" for (day,) in pings.select("report_date").distinct().collect()]
-    if not folders:
-        return pings
-    save_partitions(entries.hint("rebalance", "report_date"), ledger, "report_date", "batch_no")
-    seen = spark.read.schema(entries.schema).option("basePath", ledger).parquet(*folders)
-    repeats = seen.where(F.col("batch_no") < batch_no).join(pings, "id", "left_semi")
-    return pings.join(repeats, "id", "left_anti")
+    timestamp = F.col("timestamp")
+    times = {"report_date": utc_date(timestamp), "ledger_slot": F.floor(timestamp / _LEDGER_SLOT_SECONDS)}
+    pings = materialize(pings.withColumns(times), "batch")
+    ledger = BatchLog(f"{output_dir}/seen_ids", _in_time_order, ["report_date"])
+    ledger.append(batch_no, pings.select("id", "ledger_slot", "report_date"))
+    if batch_no:
+        days, slots = pings.agg(F.collect_set("report_date"), F.collect_set("ledger_slot")).first()
+        seen = ledger.read(pings.sparkSession, batch_no)
+        seen = seen.where(F.col("report_date").isin(days) & F.col("ledger_slot").isin(slots))
+        pings = pings.join(seen.join(pings, "id", "left_semi"), "id", "left_anti")
+    return pings.drop("ledger_slot")
+
+
+def _in_time_order(entries: DataFrame) -> DataFrame:
+    """Dates are folders, and sorting lets Parquet skip the other slots within a file."""
+    return entries.hint("rebalance", "report_date").sortWithinPartitions("report_date", "ledger_slot")
 
 
 def _checkpointed(rows: DataFrame, output_dir: str) -> DataStreamWriter:

@@ -1,13 +1,16 @@
 import json
 import shutil
 from datetime import date, timedelta
+from pathlib import Path
 from statistics import fmean, median, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.models import evaluation
-from stopclock.models.forest import Forest, ForestSettings
+from stopclock.cli import main
+from stopclock.models import attribution, evaluation
+from stopclock.models import forest as forest_module
+from stopclock.models.forest import Forest, ForestSettings, saved_version
 from stopclock.operators.encoding import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES
 from stopclock.plans import operations, predictions, training
 from stopclock.sources.training_tables import TrainingTable
@@ -49,8 +52,8 @@ def test_training_table_and_feature_list_survive_saving(spark, small_feed, folde
     assert 0 < report["match_percentage"] < 100
 
 
-def test_forest_halves_the_error_of_the_mean_on_held_out_rows(small_feed, folder):
-    metrics = json.loads((folder / "model" / "model_metrics.json").read_text())
+def test_forest_halves_the_error_of_the_mean_on_held_out_rows(spark, small_feed, folder):
+    metrics = json.loads(Path(saved_version(spark, f"{folder}/model"), "model_metrics.json").read_text())
     train, test = split(small_feed, "train"), split(small_feed, "test")
     assert (metrics["train_rows"], metrics["test_rows"], metrics["feature_count"]) == (len(train), len(test), 37)
     assert metrics["baseline_mae"] == pytest.approx(mean_error(test, LABEL, fmean(row[LABEL] for row in train)))
@@ -120,11 +123,23 @@ def test_reports_use_the_models_delays(spark, small_feed, folder, scored):
         assert stop.next_expected_arrivals == [f"{row.expected_arrival:%Y-%m-%d %H:%M:%S}" for row in due[:3]]
 
 
-def test_a_model_without_its_feature_list_falls_back_on_observed_delays(spark, worked_feed, folder, tmp_path):
-    shutil.copytree(folder / "model" / "forest", tmp_path / "forest")
+@pytest.mark.parametrize(
+    "job, delay",
+    [
+        (predictions.route_predictions_model, "max(predicted_delay_minutes)"),
+        (predictions.route_summary_model, "max_delay_minutes"),
+        (predictions.stop_arrivals_model, "max(avg_delay_minutes)"),
+    ],
+)
+def test_a_missing_model_raises_and_a_missing_feature_list_warns(spark, worked_feed, folder, tmp_path, job, delay):
+    with pytest.raises(FileNotFoundError, match="Saved model"):
+        job(spark, worked_feed, model_dir=f"{tmp_path}/model")
+    shutil.copytree(folder / "model", tmp_path / "model", ignore=shutil.ignore_patterns("*feature_columns*"))
     with pytest.warns(UserWarning, match="no feature list"):
-        rows = predictions.route_predictions(spark, worked_feed, model_dir=str(tmp_path))
-    assert rows.where("id = 6").first().predicted_delay_minutes == 1420
+        rows = job(spark, worked_feed, model_dir=f"{tmp_path}/model")
+    assert rows.selectExpr(delay).first()[0] == 1420
+    with_own_list = job(spark, worked_feed, model_dir=f"{tmp_path}/model", features=MODEL_FEATURES)
+    assert with_own_list.columns == rows.columns and with_own_list.selectExpr(delay).first()[0] != 1420
 
 
 def test_a_bare_csv_is_trained_on_and_scored_by_column_name(spark, tmp_path):
@@ -141,17 +156,71 @@ def test_a_bare_csv_is_trained_on_and_scored_by_column_name(spark, tmp_path):
     assert (rescored.columns[0], rescored.count()) == ("y", 200)
 
 
-def test_a_large_input_is_shared_out_between_groves(spark, tmp_path):
-    rows = spark.range(1200).selectExpr("id AS noise", "id % 4 AS signal", "id % 4 * 10 AS y")
-    settings = ForestSettings(trees=10, max_depth=3, features_per_split="all", min_rows_per_grove=200)
-    Forest.fit(rows, ["noise", "signal"], "y", settings).save(spark, str(tmp_path))
-    forest = Forest.load(spark, str(tmp_path))
-    assert [grove.getNumTrees for grove in forest.groves] == [2] * 5
+def test_a_large_input_gives_one_forest_whose_trees_all_sample_all_rows(spark):
+    rows = spark.range(90_000).selectExpr("id AS noise", "id % 2 AS signal", "id % 2 * 10 AS y")
+    forest = Forest.fit(rows, ["noise", "signal"], "y", ForestSettings(max_depth=1, features_per_split="all"))
+    assert (forest.model.getNumTrees, forest.model.getSeed(), forest.labels.count) == (100, 42, 90_000)
+    assert min(tree._java_obj.rootNode().impurityStats().rawCount() for tree in forest.model.trees) > 85_000
     assert forest.importances() == {"noise": 0, "signal": 1}
-    assert forest.score(rows, "estimate").where("estimate <> y").isEmpty()
 
-    Forest.fit(rows.limit(100), ["signal"], "y", settings).save(spark, str(tmp_path))
-    assert [grove.getNumTrees for grove in Forest.load(spark, str(tmp_path)).groves] == [10]
+
+def test_an_interrupted_save_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
+    rows = spark.range(50).selectExpr("id AS a", "-id AS b", "id AS y")
+    old, new = (Forest.fit(rows, names, "y", SMALL_FOREST) for names in (["a"], ["a", "b"]))
+    old.save(spark, str(tmp_path))
+
+    def lose_the_disk(*_):
+        raise OSError("A made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(forest_module, "write_json", lose_the_disk)
+        new.save(spark, str(tmp_path))
+    # A made-up marker that a crash cut short.
+    (tmp_path / "done" / "1.json").write_text('{"name": "vers')
+    assert Forest.load(spark, str(tmp_path)).features == ["a"]
+    new.save(spark, str(tmp_path))
+    assert Forest.load(spark, str(tmp_path)).features == ["a", "b"]
+
+
+def test_forest_settings_and_test_share_come_from_the_command_line(spark, small_feed, folder, tmp_path):
+    options = ["--training-dir", str(folder), "--model-dir", str(tmp_path), "--trees", "2", "--test-share", "0.5"]
+    assert main(["delay_model_train", small_feed, *options]) == 0
+    metrics = json.loads(Path(saved_version(spark, str(tmp_path)), "model_metrics.json").read_text())
+    assert metrics["test_rows"] == pytest.approx(metrics["train_rows"], rel=0.2)
+    assert Forest.load(spark, str(tmp_path)).model.getNumTrees == 2
+
+
+@pytest.mark.parametrize("first_day, has_new_days", [(date(2025, 11, 4), True), (date(2100, 1, 1), False)])
+def test_only_a_strictly_better_candidate_is_promoted(spark, small_feed, tmp_path, first_day, has_new_days):
+    rows = training.delay_model_promotion(spark, small_feed, str(tmp_path), first_day, SMALL_FOREST)
+    candidate, current = sorted(rows.collect())
+    assert candidate.train_rows == len(split(small_feed, "train", "trip_split"))
+    assert (current.train_rows < candidate.train_rows) == has_new_days
+    assert candidate.is_serving == (candidate.mae < current.mae) != current.is_serving
+    assert candidate.served_mae == current.served_mae == pytest.approx(min(candidate.mae, current.mae))
+    assert len(list(tmp_path.glob("version-*"))) == 1 + candidate.is_serving
+
+
+def test_tuning_tries_every_depth_on_every_fold(spark, small_feed):
+    trials = training.delay_model_tuning(spark, small_feed).collect()
+    assert sorted(row[:2] for row in trials) == [(depth, fold) for depth in (4, 8, 12) for fold in (1, 2, 3)]
+    best = min((4, 8, 12), key=lambda depth: fmean(row.rmse for row in trials if row.max_depth == depth))
+    assert all(row.is_best == (row.max_depth == best) for row in trials)
+
+
+def test_effects_of_many_levels_converge_although_the_solver_stops_short(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "_MAX_SOLVER_ITERATIONS", 1)
+    delays = spark.range(16_800).selectExpr(
+        "string(id div 4200 % 2) AS route_id",
+        "string(id % 4200) AS stop_id",
+        "id div 8400 * 3600 AS arrival_time_seconds",
+        "id % 7 * 120 + id div 4200 * 60 AS relative_delay_seconds",
+    )
+    effects = {row[:2]: row.effect_minutes for row in attribution.attribute_delays(delays).collect()}
+    # The design is balanced, so an effect is its level's mean deviation, shrunk by n / (n + 10).
+    assert len(effects) == 4204
+    found = [effects["stop", "6"], effects["route", "1"], effects["hour", "0"]]
+    assert found == pytest.approx([6 * 4 / 14, 0.5 * 840 / 841, -840 / 841], abs=0.01)
 
 
 def test_training_without_a_table_or_without_rows(spark, empty_feed, tmp_path):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stopclock import Feed
 from stopclock.models.forest import ForestSettings
-from stopclock.plans import exploration, features, operations, quality
-from stopclock.plans.workflow import STAGES, Workflow, run_workflow
+from stopclock.plans import exploration, features, ingest, operations, quality
+from stopclock.plans.workflow import STAGES, Workflow, run_workflow, workflow_resume
 from stopclock.sources.csv_tables import read_csv
 from stopclock.storage import merged_table
 from stopclock.storage.files import write_json
@@ -144,3 +144,12 @@ def test_workflow_resumes_and_replaces_half_written_output(spark, small_feed, tm
 def test_workflow_fails_clearly_without_its_input(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Feed folder not found"):
         run_workflow(spark, tmp_path / "absent", str(tmp_path))
+
+
+def test_the_second_attempt_does_only_the_modelling(spark, worked_feed):
+    assert [row.attempt for row in workflow_resume(spark, worked_feed).orderBy("stage_no").collect()] == [1] * 4 + [2] * 3
+
+
+def test_a_folder_whose_only_dump_is_empty_gives_no_pings(spark, tmp_path):
+    (tmp_path / "vehicle_positions_08:00.csv").touch()
+    assert ingest.position_files_ingest(spark, tmp_path).isEmpty()

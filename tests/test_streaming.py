@@ -124,7 +124,7 @@ def test_streamed_scores_equal_the_batch(spark, rough_feed, stream, tmp_path):
     delay_model_publish(spark, rough_feed, model)
     timetable = Feed(rough_feed).timetable(spark)
     output = stream.run_pings(shuffled_thirds(rough_feed), matching.score_pings, timetable, model_dir=model)
-    streamed = spark.read.parquet(f"{output}/scored")
+    streamed = spark.read.parquet(f"{output}/scored").drop("batch_no")
     features = add_all_features(model_inputs(spark, rough_feed, "stop_id"))
     batch = project_arrivals(Forest.load(spark, model).score(features))
     assert_rows(streamed, batch.select(*streamed.columns).collect())
