@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from stopclock.functions.measures import all_known, is_on_time, percentage
 from stopclock.operators.ordered import add_earlier_max
 from stopclock.operators.service_days import RUN_KEYS
 
-FORECAST_HORIZONS = (1, 2, 5, 10, 20)
+MAX_STOPS_AHEAD = 20
 
 
 def observed_stops(delays: DataFrame) -> DataFrame:
@@ -75,16 +73,20 @@ def summarize_segments(hops: DataFrame) -> DataFrame:
     )
 
 
+def with_directions(events: DataFrame, trips: DataFrame) -> DataFrame:
+    """The events that have a route and a stop and whose trip has a ``direction_id``; of several, the least."""
+    directions = trips.groupBy("trip_id").agg(F.min("direction_id").alias("direction_id"))
+    return look_up(events, directions, ["trip_id"], "inner").where(all_known(["route_id", "direction_id", "stop_id"]))
+
+
 def summarize_headways(events: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, direction and stop, the gaps between vehicles and a random rider's expected wait.
 
     Events are counted per second before they are put in order, so a window holds one day's seconds at most.
     """
     place, headway = ["route_id", "direction_id", "stop_id"], CountedSeconds("headway")
-    directions = trips.groupBy("trip_id").agg(F.min("direction_id").alias("direction_id"))
     moments = (
-        look_up(events, directions, ["trip_id"], "inner")
-        .where(all_known(place))
+        with_directions(events, trips)
         .groupBy(*place, "service_date", "arrived_seconds")
         .agg(F.count("*").alias("vehicles"))
     )
@@ -108,19 +110,21 @@ def summarize_headways(events: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def carry_forward_errors(events: DataFrame, horizons: Sequence[int] = FORECAST_HORIZONS) -> DataFrame:
-    """Per number of observed stops ahead, the error of carrying a delay forward and that of trusting the timetable."""
-    along_run = Window.partitionBy(*RUN_KEYS).orderBy("stop_sequence")
-    outcomes = (
-        F.struct(F.lit(ahead).alias("stops_ahead"), F.lead("delay_seconds", ahead).over(along_run).alias("later_delay"))
-        for ahead in horizons
-    )
+def carry_forward_errors(events: DataFrame, timetable: DataFrame, max_ahead: int = MAX_STOPS_AHEAD) -> DataFrame:
+    """Per number of stops ahead, the error of carrying a delay forward and that of trusting the timetable.
+
+    Stops are counted along the trip's timetable, whether or not the vehicle was seen at those in between.
+    """
+    visit = ["trip_id", "stop_sequence"]
+    number = F.row_number().over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
+    numbered = timetable.select(*visit).dropna().distinct().withColumn("visit_no", number)
+    ahead = Window.partitionBy(*RUN_KEYS).orderBy("visit_no").rangeBetween(1, max_ahead)
     miss = F.col("later_delay") - F.col("delay_seconds")
     return (
-        events.withColumn("outcomes", F.array(*outcomes))
-        .select("delay_seconds", F.inline("outcomes"))
-        .where(F.col("later_delay").isNotNull())
-        .groupBy("stops_ahead")
+        look_up(events, numbered, visit, "inner")
+        .withColumn("later", F.collect_list(F.struct("visit_no", "delay_seconds")).over(ahead))
+        .select("visit_no", "delay_seconds", F.inline("later").alias("later_no", "later_delay"))
+        .groupBy((F.col("later_no") - F.col("visit_no")).alias("stops_ahead"))
         .agg(
             F.count("*").alias("forecasts"),
             F.avg(miss).alias("bias_seconds"),
@@ -131,23 +135,35 @@ def carry_forward_errors(events: DataFrame, horizons: Sequence[int] = FORECAST_H
     )
 
 
-def turnarounds(events: DataFrame) -> DataFrame:
+def turnarounds(events: DataFrame, timetable: DataFrame) -> DataFrame:
     """One row per run that follows another of the same vehicle and service date, with the delay handed over.
 
+    The layover runs from the earlier trip's last scheduled arrival to the later trip's first scheduled departure.
+    The delays are those last and first seen, at the stops named beside them, which need not be the termini.
     A placeholder id can make one "vehicle" of many, so runs are put in order by blocks rather than by a window.
     """
     day = ["vehicle_id", "service_date"]
-    event = F.struct("arrived_seconds", "trip_id", "stop_sequence", "arrival_time_seconds", "delay_seconds", "route_id")
+    event = F.struct("arrived_seconds", "trip_id", "stop_sequence", "stop_id", "delay_seconds", "route_id")
     ends = F.min(event).alias("start"), F.max(event).alias("end")
     runs = events.where(all_known(day)).groupBy(*day, "trip_id").agg(*ends)
     runs = add_earlier_max(runs, day, "start", F.struct("start", "end"), "previous")
     start, handover = F.col("start"), F.col("previous.end")
-    return runs.where(handover.isNotNull()).select(
+    runs = runs.where(handover.isNotNull()).withColumn("previous_trip_id", handover["trip_id"])
+
+    arrives = F.coalesce("arrival_time_seconds", "departure_time_seconds")
+    departs = F.coalesce("departure_time_seconds", "arrival_time_seconds")
+    termini = timetable.where(F.col("stop_sequence").isNotNull() & arrives.isNotNull()).groupBy("trip_id")
+    departures = termini.agg(F.min_by(departs, F.struct("stop_sequence", "line_no")).alias("first_departure"))
+    arrivals = termini.agg(F.max_by(arrives, F.struct("stop_sequence", -F.col("line_no"))))
+    runs = look_up(runs, departures, ["trip_id"])
+    return look_up(runs, arrivals.toDF("previous_trip_id", "last_arrival"), ["previous_trip_id"]).select(
         *day,
         "trip_id",
         "start.route_id",
-        handover["trip_id"].alias("previous_trip_id"),
-        (start["arrival_time_seconds"] - handover["arrival_time_seconds"]).alias("scheduled_gap_seconds"),
+        "previous_trip_id",
+        (F.col("first_departure") - F.col("last_arrival")).alias("layover_seconds"),
+        handover["stop_id"].alias("incoming_stop_id"),
         handover["delay_seconds"].alias("incoming_delay_seconds"),
+        start["stop_id"].alias("outgoing_stop_id"),
         start["delay_seconds"].alias("outgoing_delay_seconds"),
     )

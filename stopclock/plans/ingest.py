@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stopclock.frames import fill_cores
 from stopclock.operators.cleaning import add_service_seconds, clean_pings
+from stopclock.operators.gap_filling import fill_untimed_visits
 from stopclock.operators.incremental import PingArchive
 from stopclock.operators.json_shapes import profile_shapes
 from stopclock.operators.profiling import profile_columns
+from stopclock.plans.inputs import prepared_timetable
 from stopclock.schemas import PING_COLUMNS
 from stopclock.sources import dumps, realtime
 from stopclock.sources.csv_tables import read_csv, write_csv_tables
@@ -35,6 +37,12 @@ def timetable_prepare(spark: SparkSession, feed: FeedLike) -> DataFrame:
     )
 
 
+def timetable_gap_fill(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
+    """Estimate the times of untimed stops, so that pings there can get a delay. Saves ``completed_timetable``."""
+    completed = fill_untimed_visits(prepared_timetable(spark, feed))
+    return save_table(completed, f"{output_dir or new_folder(spark, 'timetable')}/completed_timetable")
+
+
 def position_files_ingest(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
     """Combine position dumps with differing headers into one typed table.
 

@@ -11,7 +11,9 @@ from stopclock.models.attribution import attribute_delays
 from stopclock.models.forecasts import forecast_delays, forecast_travel_times
 from stopclock.operators import coverage, events, service_reports
 from stopclock.operators.routing import MORNING_START_SECONDS, earliest_arrivals
-from stopclock.operators.service_days import RUN_KEYS, add_run_relative_delay, match_service_days
+from stopclock.operators.service_days import RUN_KEYS, TripVisits, add_run_relative_delay, match_service_days
+from stopclock.operators.transfers import summarize_transfers
+from stopclock.plans.ingest import realtime_reports
 from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, prepared_timetable, service_day_delays
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.storage.tables import new_folder, save_partitions, save_table
@@ -25,6 +27,12 @@ def service_day_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return add_run_relative_delay(service_day_delays(spark, feed))
 
 
+def realtime_trip_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """``service_day_delay`` for the vehicle reports of the realtime snapshots. Repeated reports each stay."""
+    visits = TripVisits.of(prepared_timetable(spark, feed))
+    return add_run_relative_delay(visits.match(realtime_reports(spark, feed), ("snapshot_id", "entity_index")))
+
+
 def daily_route_punctuality(
     spark: SparkSession, feed: FeedLike, service_date: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +69,11 @@ def headway_regularity(spark: SparkSession, feed: FeedLike) -> DataFrame:
     return events.summarize_headways(stop_events(spark, feed), Feed.of(feed).gtfs_table(spark, "trips"))
 
 
+def transfer_reliability(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """Where delays make riders miss planned connections between routes, and how long they then wait."""
+    return summarize_transfers(stop_events(spark, feed), Feed.of(feed).gtfs_table(spark, "trips"))
+
+
 def service_coverage(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The share of each route's planned trips that the position feed saw on each service day."""
     feed = Feed.of(feed)
@@ -76,12 +89,12 @@ def downstream_arrivals(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def arrival_forecast_accuracy(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """How far ahead the carried delay of ``downstream_arrivals`` can be trusted, tested on the observed stops."""
-    return events.carry_forward_errors(stop_events(spark, feed))
+    return events.carry_forward_errors(stop_events(spark, feed), Feed.of(feed).timetable(spark))
 
 
 def knock_on_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The delay with which each vehicle ended one trip and began the next, to show where layovers are too short."""
-    return events.turnarounds(stop_events(spark, feed))
+    return events.turnarounds(stop_events(spark, feed), Feed.of(feed).timetable(spark))
 
 
 def stop_delay_map(spark: SparkSession, feed: FeedLike) -> DataFrame:

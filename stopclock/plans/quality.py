@@ -9,6 +9,7 @@ from stopclock.frames import fill_cores
 from stopclock.operators import feed_quality, ping_quality
 from stopclock.operators.cleaning import clean_pings
 from stopclock.schemas import GTFS_TABLES
+from stopclock.operators.locating import locate_pings
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.storage.tables import new_folder, save_table
 
@@ -37,3 +38,9 @@ def feed_integrity_check(spark: SparkSession, feed: FeedLike, output_dir: str |
     violations = feed_quality.find_violations({**tables, "stop_times": fill_cores(tables["stop_times"])})
     path = f"{output_dir or new_folder(spark, 'integrity')}/violations"
     return feed_quality.count_violations(tables, save_table(violations, path))
+
+
+def nearest_stop_locate(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """Each ping's nearest stop by coordinates, to suggest missing stop ids and expose wrong ones."""
+    feed = Feed.of(feed)
+    return locate_pings(feed.pings(spark), feed.gtfs_table(spark, "stops"))
