@@ -48,7 +48,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids`` as little-endian unsigned 32-bit integers, and whether they decode to its text."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path("byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(fill_cores(docs), vocabulary, packed=True), vocabulary)
+    decoded = bpe.encode_and_decode(fill_cores(docs), vocabulary)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "n_tokens", "ids", round_trips.alias("round_trips"))
 

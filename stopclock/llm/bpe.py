@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -11,11 +11,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from stopclock.llm.arrays import binaries, flat_bytes, flat_lists, portions, text_portions
+from stopclock.llm.arrays import binaries, flat_bytes, flat_lists, offsets_of, portions, text_portions
 from stopclock.llm.columns import whole_text
 from stopclock.llm.tokenizer_files import EncodeTexts, WordEncoder
 from stopclock.llm.transducer import Transducer
@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PACKED_ID = np.dtype("<u4")
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _IDS_PER_FEED = 4096
 
 
@@ -58,20 +58,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transduce = _transducing(vocabulary)
-        by_words = WordEncoder(transduce)
-        for texts in batches:
-            for portion in text_portions(texts):
-                # Another pattern may have matches that reach from one word into the next.
-                if vocabulary.pattern == SPLIT_PATTERN:
-                    ids = by_words(texts[portion])
-                else:
-                    ids = pa.array(transduce(texts[portion].to_pylist()), pa.list_(pa.int32()))
-                values, offsets = flat_lists(ids)
-                yield binaries(values.astype(_PACKED_ID), offsets) if packed else ids
-
-    n_tokens = F.octet_length("ids") / _PACKED_ID.itemsize if packed else F.size("ids")
-    return documents.withColumn("ids", bpe_encode(whole_text())).withColumn("n_tokens", n_tokens.cast("long"))
+        for ids in _encode_batches(batches, vocabulary):
+            yield _packed(ids) if packed else ids
+
+    return documents.withColumn("ids", bpe_encode(whole_text())).withColumn("n_tokens", _id_count(packed))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -80,25 +70,64 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null array gives empty text. Null and unknown ids, and bytes that form no character, give U+FFFD.
     """
     packed = isinstance(encoded.schema["ids"].dataType, BinaryType)
-    by_id = {rank: spelling for spelling, rank in vocabulary.ranks.items()}
-    unknown_id = max(by_id) + 1
-    spellings = pa.array([by_id.get(rank, _UNKNOWN) for rank in range(unknown_id + 1)], pa.large_binary())
 
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = _decoder(vocabulary)
         for batch in batches:
-            ids, offsets = _unpacked(batch) if packed else flat_lists(batch)
-            for portion in portions(np.diff(offsets), _IDS_AT_ONCE):
-                bounds = offsets[portion.start : portion.stop + 1]
-                known = np.minimum(ids[bounds[0] : bounds[-1]].astype(np.uint64), unknown_id)
-                data, starts = flat_bytes(spellings.take(known))
-                texts = (_stream_text(data, starts[first : last + 1]) for first, last in pairwise(bounds - bounds[0]))
-                yield pa.array(texts, pa.string())
+            if packed:
+                yield texts_of(*_unpacked(batch))
+            else:
+                yield texts_of(batch.flatten().fill_null(-1).to_numpy(), offsets_of(batch.value_lengths().to_numpy()))
+
+    return encoded.withColumn("decoded", bpe_decode(F.coalesce("ids", F.lit(b"") if packed else F.array())))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A packed ``encode`` and then ``decode``, in one Python worker per task instead of two."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = _decoder(vocabulary)
+        for ids in map(_packed, _encode_batches(batches, vocabulary)):
+            yield pa.StructArray.from_arrays([ids, texts_of(*_unpacked(ids))], ["ids", "decoded"])
+
+    both = documents.withColumn("ids", bpe_round_trip(whole_text()))
+    both = both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+    return both.withColumn("n_tokens", _id_count(packed=True))
+
+
+def _id_count(packed: bool) -> Column:
+    return (F.octet_length("ids") / _PACKED_ID.itemsize if packed else F.size("ids")).cast("long")
 
-    if packed:
-        return encoded.withColumn("decoded", bpe_decode(F.coalesce("ids", F.lit(b""))))
-    filled = F.transform(F.coalesce("ids", F.array()), lambda token: F.coalesce(token, F.lit(unknown_id)))
-    return encoded.withColumn("decoded", bpe_decode(filled))
+
+def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    transduce = _transducing(vocabulary)
+    by_words = WordEncoder(transduce)
+    for texts in batches:
+        for portion in text_portions(texts):
+            # Another pattern may have matches that reach from one word into the next.
+            if vocabulary.pattern == SPLIT_PATTERN:
+                yield by_words(texts[portion])
+            else:
+                yield pa.array(transduce(texts[portion].to_pylist()), pa.list_(pa.int32()))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+    """A function from the ids of some texts end to end, and their offsets, to those texts."""
+    by_id = {rank: spelling for spelling, rank in vocabulary.ranks.items()}
+    unknown_id = max(by_id) + 1
+    spellings = pa.array([by_id.get(rank, _UNKNOWN) for rank in range(unknown_id + 1)], pa.large_binary())
+
+    def each_text(ids: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
+        for portion in portions(np.diff(offsets), _IDS_AT_ONCE):
+            bounds = offsets[portion.start : portion.stop + 1]
+            known = np.minimum(ids[bounds[0] : bounds[-1]].astype(np.uint64), unknown_id)
+            data, starts = flat_bytes(spellings.take(known))
+            for first, last in pairwise(bounds - bounds[0]):
+                yield _stream_text(data, starts[first : last + 1])
+
+    return lambda ids, offsets: pa.array(each_text(ids, offsets), pa.string())
 
 
 def _transducing(vocabulary: Vocabulary) -> EncodeTexts:
@@ -113,6 +142,11 @@ def _transducing(vocabulary: Vocabulary) -> EncodeTexts:
     return lambda texts: list(map(ids_of, texts))
 
 
+def _packed(ids: pa.Array) -> pa.Array:
+    values, offsets = flat_lists(ids)
+    return binaries(values.astype(_PACKED_ID), offsets)
+
+
 def _unpacked(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(batch)
     return data.view(_PACKED_ID), offsets // _PACKED_ID.itemsize

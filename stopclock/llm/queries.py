@@ -68,8 +68,7 @@ def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and the digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(fill_cores(read_table(spark, corpus_dir, "documents")), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(fill_cores(read_table(spark, corpus_dir, "documents")), vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
