@@ -6,7 +6,7 @@ ever appended to. A run that is cut short leaves whole files of right counts, an
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,7 +45,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache_dir: str)
         if not misses.isEmpty():
             texts = documents.select(text.alias("text")).withColumn(_KEY, digest(F.col("text")))
             unseen = texts.dropDuplicates([_KEY]).join(misses, _KEY, "left_semi")
-            fresh = materialize(unseen.select(_KEY, _token_count(F.col("text"), tokenizer).alias("n_tokens")), "fresh")
+            n_tokens = _token_count(F.col("text"), tokenizer.encoder_per_worker(spark))
+            fresh = materialize(unseen.select(_KEY, n_tokens.alias("n_tokens")), "fresh")
             fresh.write.mode("append").parquet(folder)
             counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
         return keep(look_up(rows, counts, [_KEY]).drop(_KEY), "token-counts")
@@ -63,10 +64,9 @@ def _stored_counts(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
     return keys.join(stored.groupBy(_KEY).agg(F.max("n_tokens").alias("n_tokens")), _KEY, "left")
 
 
-def _token_count(text: Column, tokenizer: TokenizerFile) -> Column:
+def _token_count(text: Column, encode: Callable[[pa.Array], pa.Array]) -> Column:
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder()
         for texts in batches:
             for portion in text_portions(texts):
                 yield pc.list_value_length(encode(texts[portion])).cast(pa.int64())

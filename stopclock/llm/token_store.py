@@ -133,9 +133,10 @@ def read_window(spark: SparkSession, folder: str, start: int, stop: int) -> Data
 
 
 def _tokenised(documents: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
+    encode = tokenizer.encoder_per_worker(documents.sparkSession)
+
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder()
         for texts in batches:
             for portion in text_portions(texts):
                 ids, bounds = flat_lists(encode(texts[portion]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib import metadata
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -25,6 +27,7 @@ _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "conte
 _ASCII_WHITE_SPACE = list(b" \t\n\v\f\r")
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_WHITE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+_ASCII_LETTERS = list(string.ascii_letters.encode())
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4096
 _TEXTS_PER_CALL = 32
@@ -36,7 +39,8 @@ class TokenizerFile:
 
     Attributes:
         word_by_word: The caller's promise that the ids of a text are those of its words, each taken with the white
-            space before it. That holds for BPE with the usual split patterns, and saves most of the work.
+            space before it and without a comma or full stop after it. That holds for BPE with the usual split
+            patterns, and saves most of the work.
     """
 
     content: bytes
@@ -79,6 +83,18 @@ class TokenizerFile:
         encode = self._load()
         return WordEncoder(encode) if self.word_by_word else lambda texts: _encode_all(encode, texts, _TEXTS_PER_CALL)
 
+    def encoder_per_worker(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
+        """An ``encoder`` that each Python worker loads once and keeps, with the words it knows, from task to task."""
+        # Every worker has its own copy of a broadcast value, and drops it when it moves on to other work.
+        slot = spark.sparkContext.broadcast([])
+
+        def encode(texts: pa.Array) -> pa.Array:
+            if not slot.value:
+                slot.value.append(self.encoder())
+            return slot.value[0](texts)
+
+        return encode
+
     def _load(self) -> EncodeTexts:
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.content)
@@ -105,8 +121,8 @@ class WordEncoder:
         known = len(self._words)
         # A dictionary lists values in order of first appearance, so the known words keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, _encode_all(self._encode, self._words[known:], _WORDS_PER_CALL)])
+        new_ids = _encode_all(self._encode, numbered.dictionary[known:], _WORDS_PER_CALL)
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(numbered.indices[known:])
         return lists(ids.values, ids.offsets.to_numpy()[first_words])
 
@@ -120,13 +136,18 @@ def _encode_all(encode: EncodeTexts, texts: pa.Array, at_once: int) -> pa.Array:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where ASCII white space follows anything but white space. Also returns each text's offset in the words."""
+    """Cut where ASCII white space follows anything but white space, and where a comma or full stop follows A-Z or a-z.
+
+    Also returns each text's offset in the words.
+    """
     data, offsets = flat_bytes(texts)
     cuts = np.flatnonzero(data[2:] <= ord(" ")) + 2
     last = data[cuts - 1]
     after_space = np.isin(last, _ASCII_WHITE_SPACE) | (last >= 0x80) & np.isin(data[cuts - 2], _WIDE_WHITE_SPACE)
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[cuts[np.isin(data[cuts], _ASCII_WHITE_SPACE) & ~after_space]] = True
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_bound[marks[np.isin(data[marks - 1], _ASCII_LETTERS)]] = True
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
