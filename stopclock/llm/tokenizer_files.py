@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -29,7 +30,7 @@ _ASCII_WHITE_SPACE = list(b" \t\n\v\f\r")
 _WIDE_WHITE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 _ASCII_LETTERS = list(string.ascii_letters.encode())
 _MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
 _TEXTS_PER_CALL = 32
 
 
@@ -118,20 +119,28 @@ class WordEncoder:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
         words, first_words = _cut_into_words(texts)
-        known = len(self._words)
-        # A dictionary lists values in order of first appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = _encode_all(self._encode, numbered.dictionary[known:], _WORDS_PER_CALL)
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return lists(ids.values, ids.offsets.to_numpy()[first_words])
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # Looking up the known words among the few at hand, not the reverse, keeps the hash table small.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids = _encode_all(self._encode, new_words, _WORDS_PER_CALL)
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(numbers)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
 
 def _encode_all(encode: EncodeTexts, texts: pa.Array, at_once: int) -> pa.Array:
-    calls = (texts[start : start + at_once].to_pylist() for start in range(0, len(texts), at_once))
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
+    calls = (strings[start : start + at_once] for start in range(0, len(texts), at_once))
     return pa.chunked_array([pa.array(encode(call), _ID_LISTS) for call in calls], _ID_LISTS).combine_chunks()
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import awkward_rows, frame, table_rows
 
 WORD_BPE = tokenizer_path("word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(str(WORD_BPE))
-FRAGMENTS = [*"aZé'sß1.Σ字\u0301 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZé'sß1.,Σ字\u0301 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "the", "'ll", "<|endoftext|>"]
 
 
 def library_count(text):
