@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED, digest, draw
+from stopclock.operators.ordered import add_position
 from stopclock.storage.tables import materialize
 
 _OVERSAMPLING = 3
@@ -16,16 +17,23 @@ def take_sample(rows: DataFrame, size: int, seed: int = DEFAULT_SEED, key: str =
 
     A smaller sample with the same seed is the start of a larger one. A plain top-k would forward
     ``size`` rows from every task to one. Digests are uniform, so a threshold first keeps a few times
-    ``size`` rows in all; it is raised until enough pass, which keeps the result exact.
+    ``size`` rows in all; it is raised until enough pass, which keeps the result exact. Those are
+    ranked in blocks, so no task holds the whole sample or all rows of one key.
     """
     if size < 1:
         raise ValueError(f"A sample needs a size of at least 1, not {size}")
-    order = [digest(F.col(key), seed), key]
+    ranked = add_position(_candidates(rows, size, seed, key), [], "order", "position")
+    sample = ranked.where(F.col("position") < size).select((F.col("position") + 1).alias("sample_rank"), "row.*")
+    return materialize(sample, "sample")
+
+
+def _candidates(rows: DataFrame, size: int, seed: int, key: str) -> DataFrame:
+    """Each ``row`` under a threshold that the whole sample passes, with an ``order`` that no other row shares."""
+    order = F.struct(digest(F.col(key), seed), F.col(key).alias("key"), F.monotonically_increasing_id())
     threshold = size / max(rows.count(), 1)
     while True:
         threshold *= _OVERSAMPLING
-        first = rows.where(draw(F.col(key), seed) < threshold).orderBy(*order).limit(size)
-        rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        sample = materialize(first.select(rank.alias("sample_rank"), "*"), "sample")
-        if threshold >= 1 or sample.count() == size:
-            return sample
+        passed = rows.where(draw(F.col(key), seed) < threshold)
+        candidates = materialize(passed.select(F.struct("*").alias("row"), order.alias("order")), "candidates")
+        if threshold >= 1 or candidates.count() >= size:
+            return candidates
