@@ -111,15 +111,15 @@ def training_rows(
     return labelled(features).select(*keys, *encoded_columns(features, names), LABEL)
 
 
-def count_non_finite(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, and the NaN or null cells and the infinite cells in the features and in the label."""
+def non_finite_columns(names: Sequence[str]) -> list[Column]:
+    """Aggregates: ``row_count``, and the NaN or null cells and the infinite cells in the features and in the label."""
     tests = {"nan": "isnan(`{0}`) OR `{0}` IS NULL", "infinite": "abs(`{0}`) <=> double('inf')"}
     counts = (
         total(F.expr(" + ".join(f"int({test.format(name)})" for name in columns))).alias(f"{kind}_in_{part}")
         for part, columns in (("features", names), ("label", [LABEL]))
         for kind, test in tests.items()
     )
-    return encoded.agg(F.count("*").alias("row_count"), *counts)
+    return [F.count("*").alias("row_count"), *counts]
 
 
 def split_of(key: Column, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:

@@ -6,10 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.frames import fill_cores, side_by_side
+from stopclock.frames import fill_cores
 from stopclock.models import evaluation
 from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings, saved_version
 from stopclock.operators import encoding, ping_quality
@@ -46,15 +46,16 @@ def save_training_table(features: DataFrame, folder: str) -> tuple[TrainingTable
     """Encode a stored feature table and save it as CSV with its feature list and a ``training_report.json``.
 
     The report, which is also returned, has the row count, the match rate and the NaN and infinite cells.
+    Its figures are gathered while the CSV is written, so the features are read once.
     """
     names = encoding.select_features(features)
-    table = TrainingTable(encoding.training_rows(features, names), names)
-    table.save(folder)
-    checks = encoding.count_non_finite(table.rows, names), features.agg(*match_rate_columns())
-    report = side_by_side(*checks).first().asDict()
+    matches, cells = Observation(), Observation()
+    rows = encoding.training_rows(features.observe(matches, *match_rate_columns()), names)
+    TrainingTable(rows.observe(cells, *encoding.non_finite_columns(names)), names).save(folder)
+    report = cells.get | matches.get
     write_json(features.sparkSession, f"{folder}/training_report.json", report)
     _log.info("Training table saved in %s: %s", folder, report)
-    return table, report
+    return TrainingTable(encoding.training_rows(features, names), names), report
 
 
 def train_from_saved_table(

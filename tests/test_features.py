@@ -65,7 +65,7 @@ def test_encoding_fills_gaps_and_names_what_it_cannot_encode(spark):
 def test_non_finite_cells_are_counted(spark):
     nan, inf = float("nan"), float("inf")
     rows = spark.createDataFrame([(nan, None, inf), (-inf, 1.0, 2.0)], f"a double, b double, {encoding.LABEL} double")
-    assert encoding.count_non_finite(rows, ["a", "b"]).first() == (2, 2, 1, 0, 1)
+    assert rows.agg(*encoding.non_finite_columns(["a", "b"])).first() == (2, 2, 1, 0, 1)
 
 
 def test_saved_vocabularies_code_later_pings(spark, rough_feed, tmp_path):

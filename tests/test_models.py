@@ -52,6 +52,21 @@ def test_training_table_and_feature_list_survive_saving(spark, small_feed, folde
     assert 0 < report["match_percentage"] < 100
 
 
+@pytest.mark.filterwarnings("ignore:The timetable knows")
+def test_training_report_of_an_empty_feed_counts_no_rows(spark, empty_feed, tmp_path):
+    assert training.training_table_build(spark, empty_feed, str(tmp_path)).isEmpty()
+    report = json.loads((tmp_path / "training_report.json").read_text())
+    assert (report["row_count"], report["merged_rows"], report["nan_in_features"]) == (0, 0, 0)
+
+
+def test_training_report_counts_unlabelled_rows_only_in_the_match_rate(spark, tmp_path):
+    rows = [(1, 1, "08:00:00", float("inf"), 1.0), (2, 2, "08:05:00", 3.0, 2.0), (3, None, None, float("inf"), None)]
+    schema = f"id bigint, line_no bigint, arrival_time string, speed double, {LABEL} double"
+    _, report = training.save_training_table(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert (report["row_count"], report["infinite_in_features"], report["merged_rows"]) == (2, 1, 3)
+    assert report["match_percentage"] == pytest.approx(200 / 3)
+
+
 def test_forest_halves_the_error_of_the_mean_on_held_out_rows(spark, small_feed, folder):
     metrics = json.loads(Path(saved_version(spark, f"{folder}/model"), "model_metrics.json").read_text())
     train, test = split(small_feed, "train"), split(small_feed, "test")
