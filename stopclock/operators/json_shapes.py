@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.functions.json_limits import stand_in
+
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,7 +28,8 @@ _SCHEMA = "json_path string, json_type string, value_count bigint, document_coun
 def profile_shapes(documents: DataFrame) -> DataFrame:
     """Per path and type in the valid documents, how many values there are and how many documents have one.
 
-    Paths look like ``$.entity[].vehicle.timestamp``.
+    Paths look like ``$.entity[].vehicle.timestamp``. Of a document nested too deeply even for Python's parser,
+    the first ``json_limits.KEPT_LEVELS`` levels are counted.
     """
     bodies = documents.select(F.when(F.col("document").isNotNull(), F.col("body")).alias("body"))
     return (
@@ -37,7 +40,10 @@ def profile_shapes(documents: DataFrame) -> DataFrame:
 
 
 def _shapes(body: str) -> Iterator[tuple[str, str]]:
-    pending = [("$", json.loads(body, parse_int=float))]
+    try:
+        pending = [("$", json.loads(body, parse_int=float))]
+    except RecursionError:
+        pending = [("$", json.loads(stand_in(body), parse_int=float))]
     while pending:
         path, value = pending.pop()
         yield path, _JSON_TYPES[type(value)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stopclock.functions.clock import local_datetime
+from stopclock.functions.json_limits import stand_ins
 from stopclock.functions.parsing import whole_number
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.dumps import COLON_SAFE_OPTIONS
@@ -71,16 +72,24 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
 
     JSON allows repeated member names, of which the last counts. Spark accepts them only by a session
     setting, which ``build_session`` makes and this function turns on for good in any other session.
+    A body that Spark rejects gets a second try, with any members beyond its parser's limits made small.
     """
     snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = _add_parsed(snapshots, "body", "document")
+    parsed = parsed.withColumn("stand_in", stand_ins(F.when(F.col("document").isNull(), F.col("body"))))
+    retried = _add_parsed(parsed, "stand_in", "second_try")
+    return retried.withColumn("document", F.coalesce("document", "second_try")).drop("stand_in", "second_try")
+
+
+def _add_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     # Spark ignores text after the first value. Wrapped in an array before a seal that it cannot
-    # contain, a body is one complete value exactly when the seal comes out as the second element.
-    seal = F.md5("body")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
+    # contain, a text is one complete value exactly when the seal comes out as the second element.
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
     return (
-        snapshots.withColumn("sealed", sealed)
-        .withColumn("document", F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant")))
+        rows.withColumn("sealed", sealed)
+        .withColumn(name, F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant")))
         .drop("sealed")
     )
 
@@ -99,10 +108,19 @@ def _is_vehicle(entity: Column) -> Column:
     return F.try_variant_get(entity, "$.vehicle", "struct<timestamp:variant>").isNotNull()
 
 
+def _header_timestamp() -> Column:
+    """The header's timestamp as text, unless it is neither a string nor a whole number other than ``-0``."""
+    path, types = "$.header.timestamp", ("STRING", "BIGINT")
+    timestamp = _text_at(F.col("document"), path, *types)
+    # A variant forgets the sign of zero, so a zero is read again with every -0 turned into a fraction.
+    reread = F.try_parse_json(F.regexp_replace("body", r"(:\s*+-0)(?=\s*+[,}])", "$1.0"))
+    is_signed_zero = (timestamp == "0") & reread.isNotNull() & _text_at(reread, path, *types).isNull()
+    return F.when(~is_signed_zero, timestamp)
+
+
 def describe_documents(documents: DataFrame) -> DataFrame:
     """One row per snapshot: whether it is readable, its header, and how many entities and vehicles it holds."""
-    document = F.col("document")
-    timestamp = _text_at(document, "$.header.timestamp", "STRING", "BIGINT")
+    document, timestamp = F.col("document"), _header_timestamp()
     return documents.select(
         "snapshot_id",
         "fetched_at",

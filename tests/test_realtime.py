@@ -51,6 +51,37 @@ def test_a_folder_of_json_files_gives_one_row_per_file(spark, tmp_path):
     assert loaded.select("snapshot_id").distinct().count() == len(bodies)
 
 
+def test_members_of_any_depth_or_length_are_read_and_still_checked(spark, tmp_path):
+    def nested(value, levels=1500):
+        return "[" * levels + value + "]" * levels
+
+    # Made up for the test: oversized members, and the same with one fault inside.
+    name = "n" * 60_000
+    standard = [nested('{"a":"]\\""}'), "9" * 1200, "-0." + "1" * 1200, f'{{"{name}":1}}']
+    broken = [nested("1,"), nested("NaN"), nested("[}"), nested("")[:-1], "0" + "9" * 1200, f'{{"{name}\\x":1}}']
+    rest = '"header":{"timestamp":7},"entity":[{"vehicle":{"stop_id":"8"}}]'
+    for number, member in enumerate(standard + broken):
+        (tmp_path / f"poll-{number}.json").write_text(f'{{"extra":{member},{rest}}}')
+        os.utime(tmp_path / f"poll-{number}.json", (0, 1_762_000_000 + number))
+    loaded = ingest.realtime_json_load(spark, tmp_path).orderBy("snapshot_id")
+    expected = [(True, 7, 1)] * len(standard) + [(False, None, None)] * len(broken)
+    assert loaded.select("is_valid", "feed_timestamp", "vehicle_count").collect() == expected
+    assert [row.stop_id for row in ingest.realtime_reports(spark, tmp_path).collect()] == ["8"] * len(standard)
+
+
+def test_the_upper_levels_of_an_extremely_deep_document_are_profiled(spark, tmp_path):
+    (tmp_path / "poll.json").write_text("[" * 200_000 + "]" * 200_000)
+    assert ("$[][]", "array", 1, 1) in ingest.realtime_shape_profile(spark, tmp_path).collect()
+
+
+def test_a_signed_zero_is_no_timestamp(spark, tmp_path):
+    for number, timestamp in enumerate(["-0", "0", '"0"', '"-0"']):
+        header = f'"gtfs_realtime_version":"{number}","other":-0,"timestamp": {timestamp} '
+        (tmp_path / f"poll-{number}.json").write_text(f'{{"header":{{{header}}}}}')
+    loaded = ingest.realtime_json_load(spark, tmp_path).select("feed_version", "feed_timestamp")
+    assert dict(loaded.collect()) == {"0": None, "1": 0, "2": 0, "3": None}
+
+
 def test_snapshot_ids_rise_with_the_time_of_the_poll(spark, tmp_path):
     bodies = ["0", "1", "", "3", "4"]
     for number, body in enumerate(bodies):
