@@ -21,6 +21,7 @@ from stopclock.llm.arrays import lists, text_portions
 from stopclock.llm.columns import whole_text
 from stopclock.llm.language_model import FEATURES, LanguageModel, contests, fit_machine, profile
 from stopclock.llm.scratch import workspace
+from stopclock.operators.ordered import earlier_rows
 from stopclock.storage.tables import materialize
 
 UNDETERMINED = "und"
@@ -45,6 +46,7 @@ FAMILIES = {
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = (16, 64)
+_LEAST_LONG = -(1 << 63)
 
 
 def train_language_model(
@@ -62,8 +64,7 @@ def train_language_model(
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     labelled = labelled.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
     with workspace(documents.sparkSession):
-        drawn = first_rows(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], examples_per_side)
-        drawn = materialize(drawn, "drawn-texts")
+        drawn = materialize(least_draws(labelled, examples_per_side), "drawn-texts")
         last_draws = dict(drawn.groupBy("lang").max("draw").orderBy("lang").take(MAX_MACHINES + 1))
         grouped = _group_into_families(list(last_draws), families)
         machines = len(grouped) + sum(math.comb(len(family), 2) for family in grouped)
@@ -114,6 +115,21 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: flo
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
+def least_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` least distinct values of the hash ``draw`` for each ``lang``, with their ``rank`` from 1.
+
+    A plain top-k would send ``count`` rows from every task to one. So the hashes are first counted in 64 bands of
+    doubling width, and only the bands needed are ranked: about twice ``count`` rows at most, for any corpus.
+    """
+    band = F.length(F.bin(F.col("draw").bitwiseXOR(F.lit(_LEAST_LONG))))
+    draws = materialize(rows.select("lang", "draw").distinct().withColumn("band", band), "draws")
+    in_earlier_bands = F.zeroifnull(F.sum("count").over(earlier_rows(["lang"], "band")))
+    bands = draws.groupBy("lang", "band").count().withColumn("is_needed", in_earlier_bands < count)
+    needed = materialize(bands.where("is_needed").select("lang", "band"), "bands")
+    candidates = look_up(draws, needed, ["lang", "band"], "left_semi").drop("band")
+    return first_rows(candidates, ["lang"], ["draw"], count)
+
+
 def _group_into_families(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
     relatives = {language: tuple(members) for members in families.values() for language in members}
     grouped = defaultdict(list)

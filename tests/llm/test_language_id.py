@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.llm.language_id import drop_unidentified, identify_languages, train_language_model
+from stopclock.llm.language_id import drop_unidentified, identify_languages, least_draws, train_language_model
 from stopclock.llm.queries import document_languages
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, table_rows
@@ -70,3 +70,15 @@ def test_held_out_documents_are_identified(spark, medium_feed):
     found = document_languages(spark, medium_feed).collect()
     assert_rows([row[:2] for row in found], [(key, zlib.crc32(str(key).encode()) % 4 == 2) for key in labels])
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.95
+
+
+def test_the_sample_is_exactly_the_least_draws_of_each_language(spark):
+    chance = random.Random(1)
+    draws = {
+        "en": [chance.getrandbits(64) - 2**63 for _ in range(3000)],
+        "de": [-(2**63), -1, 0, 2**63 - 1] * 50,
+        "fr": list(range(40)),
+    }
+    rows = [(lang, draw) for lang in draws for draw in draws[lang]]
+    expected = [(lang, draw, rank) for lang in draws for rank, draw in enumerate(sorted(set(draws[lang]))[:20], 1)]
+    assert sorted(least_draws(spark.createDataFrame(rows, "lang string, draw long"), 20).collect()) == sorted(expected)
