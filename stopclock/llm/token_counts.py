@@ -60,7 +60,8 @@ def _normalised(text: Column, tokenizer: TokenizerFile) -> Column:
 def _stored_counts(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     if not exists(spark, folder):
         return keys.withColumn("n_tokens", F.lit(None).cast("long"))
-    stored = spark.read.schema(_CACHE_SCHEMA).parquet(folder)
+    # Narrowing the cache first lets Spark serve a small batch without shuffling all the counts ever stored.
+    stored = spark.read.schema(_CACHE_SCHEMA).parquet(folder).join(keys, _KEY, "left_semi")
     return keys.join(stored.groupBy(_KEY).agg(F.max("n_tokens").alias("n_tokens")), _KEY, "left")
 
 
