@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.frames import first_rows, look_up
@@ -22,7 +22,9 @@ from stopclock.llm.columns import whole_text
 from stopclock.llm.language_model import FEATURES, LanguageModel, contests, fit_machine, profile
 from stopclock.llm.scratch import workspace
 from stopclock.operators.ordered import earlier_rows
-from stopclock.storage.tables import materialize
+from stopclock.storage.files import read_json, write_json
+from stopclock.storage.tables import materialize, save_table
+from stopclock.storage.versions import latest_version, new_version
 
 UNDETERMINED = "und"
 MAX_MACHINES = 1000
@@ -80,6 +82,24 @@ def train_language_model(
     return LanguageModel(grouped, weights)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Make this the folder's model, for corpora without labels. An interrupted save leaves the earlier one."""
+    machines = np.arange(model.weights.shape[1] + 1)
+    weights = pa.table({"machine": machines[:-1], "weights": lists(model.weights.T.ravel(), FEATURES * machines)})
+    with new_version(spark, folder) as version:
+        save_table(spark.createDataFrame(weights), f"{version}/machines")
+        write_json(spark, f"{version}/families.json", model.families)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was last saved in a folder. Raises ``FileNotFoundError`` if it has none."""
+    if (version := latest_version(spark, folder)) is None:
+        raise FileNotFoundError(f"Language model not found: {folder}")
+    machines = spark.read.parquet(f"{version}/machines").toArrow().sort_by("machine")
+    weights = machines["weights"].combine_chunks().flatten().to_numpy().reshape(machines.num_rows, FEATURES)
+    return LanguageModel(read_json(spark, f"{version}/families.json"), np.ascontiguousarray(weights.T))
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole text and nothing else.
 

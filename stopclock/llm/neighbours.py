@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.frames import first_rows, look_up
@@ -24,7 +24,9 @@ from stopclock.llm.arrays import lists, matrix, offsets_of
 from stopclock.llm.centroids import CentroidGraph, balanced_centroids, nearest_rows, squared_distances
 from stopclock.llm.columns import is_usable_vector
 from stopclock.llm.scratch import workspace
-from stopclock.storage.tables import materialize
+from stopclock.storage.files import read_json, write_json
+from stopclock.storage.tables import materialize, save_table
+from stopclock.storage.versions import latest_version, new_version
 
 _MIN_SAMPLE_ROWS_PER_LIST = 8
 _QUERIES_PER_BLOCK = 1024
@@ -80,6 +82,26 @@ class VectorIndex:
             index = cls(posted, CentroidGraph(centroids), 1.0, settings)
             return replace(index, ratio=index._calibrated_ratio()) if count else index
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """Open the index that was last saved in a folder. Raises ``FileNotFoundError`` if it has none."""
+        if (version := latest_version(spark, folder)) is None:
+            raise FileNotFoundError(f"Vector index not found: {folder}")
+        facts = read_json(spark, f"{version}/index.json")
+        centroids = spark.read.parquet(f"{version}/centroids").toArrow().sort_by("list")
+        graph = CentroidGraph(matrix(centroids["centroid"]))
+        return cls(spark.read.parquet(f"{version}/vectors"), graph, facts["ratio"], IndexSettings(**facts["settings"]))
+
+    def save(self, folder: str) -> None:
+        """Make this the folder's index, for later jobs to search. An interrupted save leaves the earlier one."""
+        spark, centroids = self.vectors.sparkSession, self.graph.centroids
+        rows = lists(centroids.ravel(), centroids.shape[1] * np.arange(len(centroids) + 1))
+        numbered = spark.createDataFrame(pa.table({"list": np.arange(len(centroids)), "centroid": rows}))
+        with new_version(spark, folder) as version:
+            save_table(self.vectors, f"{version}/vectors")
+            save_table(numbered, f"{version}/centroids")
+            write_json(spark, f"{version}/index.json", {"ratio": self.ratio, "settings": asdict(self.settings)})
+
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest vectors found for each query, other than its own id.
 

@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.llm.language_id import drop_unidentified, identify_languages, least_draws, train_language_model
+from stopclock.llm.language_id import (
+    drop_unidentified,
+    identify_languages,
+    least_draws,
+    load_language_model,
+    save_language_model,
+    train_language_model,
+)
 from stopclock.llm.queries import document_languages
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, table_rows
@@ -82,3 +89,12 @@ def test_the_sample_is_exactly_the_least_draws_of_each_language(spark):
     rows = [(lang, draw) for lang in draws for draw in draws[lang]]
     expected = [(lang, draw, rank) for lang in draws for rank, draw in enumerate(sorted(set(draws[lang]))[:20], 1)]
     assert sorted(least_draws(spark.createDataFrame(rows, "lang string, draw long"), 20).collect()) == sorted(expected)
+
+
+def test_the_last_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_language_model(spark, str(tmp_path))
+    for saved in (train_language_model(frame(spark, [])), model):
+        save_language_model(spark, saved, str(tmp_path))
+        loaded = load_language_model(spark, str(tmp_path))
+        assert loaded.families == saved.families and np.array_equal(loaded.weights, saved.weights)

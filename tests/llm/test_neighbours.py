@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stopclock.llm.centroids import CentroidGraph, balanced_centroids
@@ -65,3 +66,17 @@ def test_a_whole_table_without_clusters_is_searched_well(spark, small_feed):
 
     embeddings = frame(spark, enumerate(vectors), VECTOR)
     assert VectorIndex.build(embeddings, IndexSettings(list_rows=8)).measure_recall(embeddings) >= 0.95
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, count):
+    with pytest.raises(FileNotFoundError):
+        VectorIndex.load(spark, str(tmp_path))
+    embeddings = frame(spark, enumerate(np.random.default_rng(3).normal(size=(count, 4)).tolist()), VECTOR)
+    index, queries = VectorIndex.build(embeddings, IndexSettings(neighbours=3, list_rows=10)), embeddings.where("vec_id < 9")
+    index.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    assert (loaded.ratio, loaded.settings) == (index.ratio, index.settings)
+    assert np.array_equal(loaded.graph.centroids, index.graph.centroids)
+    found = sorted(loaded.search(queries).collect())
+    assert found == sorted(index.search(queries).collect()) and len(found) == 3 * min(count, 9)
