@@ -13,11 +13,11 @@ from stopclock.operators import distributions, features, profiling, sketches
 from stopclock.operators.encoding import LABEL, NUMERIC_FEATURES
 from stopclock.operators.matching import pair_with_visits
 from stopclock.operators.sampling import take_sample
-from stopclock.plans.inputs import matched_pings, model_features, relative_delays
+from stopclock.plans.inputs import checked_matches, model_features, relative_delays
 from stopclock.sources.csv_tables import write_csv
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.storage.files import write_json
-from stopclock.storage.tables import materialize, new_folder, save_table
+from stopclock.storage.tables import new_folder, save_table
 
 EXPLORATION_SAMPLE = 10_000
 
@@ -31,7 +31,7 @@ def exploration_report(spark: SparkSession, feed: FeedLike, output_dir: str | No
     """
     feed, output_dir = Feed.of(feed), output_dir or new_folder(spark, "exploration")
     pings, timetable = feed.pings(spark), feed.timetable(spark)
-    matched = materialize(matched_pings(spark, feed, check=True), "matched")
+    matched = checked_matches(spark, feed)
     explored = features.add_all_features(matched)
     write_csv(explored, f"{output_dir}/explored_features.csv")
 

@@ -56,6 +56,18 @@ def matched_pings(
     return match_schedule(*pings_and_timetable(spark, feed, check), rules)
 
 
+def checked_matches(spark: SparkSession, feed: FeedLike) -> DataFrame:
+    """All matched pings, stored, with a warning if pings and timetable have no trip or no stop in common.
+
+    One match proves that they have, so their ids are compared only if there is none.
+    """
+    feed = Feed.of(feed)
+    matched = materialize(matched_pings(spark, feed), "matched")
+    if matched.where(matched["match_method"] != "none").isEmpty():
+        warn_if_unrelated(feed.raw_pings(spark), feed.raw_timetable(spark))
+    return matched
+
+
 def relative_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """The relative delay of every matched ping, beside the given columns."""
     return add_relative_delays(_stored_matches(spark, feed, *DELAY_INPUTS, *columns))

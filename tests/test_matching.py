@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
 from stopclock.operators.matching import MatchRules, match_schedule, warn_if_unrelated
 from stopclock.operators.service_days import match_service_days
-from tests import feeds
+from stopclock.plans import inputs
 from tests.compare import assert_rows
-from tests.feeds import ping, visits
+from tests.feeds import ping, visits, write_feed
 
 
 def sides(spark, pings, stop_times):
@@ -78,3 +78,12 @@ def test_service_day_delays_are_right_across_midnight(spark):
     delays = match_service_days(*sides(spark, tables["vehicle_positions"] * 2, tables["stop_times"]), "delay_seconds")
     assert dict(delays.collect()) == {1: 120, 2: 180, 3: 0, 4: 5700, 5: 120, 6: 60, 7: 60}
     assert delays.count() == 7
+
+
+def test_stored_matches_compare_ids_only_when_nothing_matched(spark, worked_feed, tmp_path, monkeypatch):
+    pings, timetable = [ping(1, "summer", "s", "08:00:00")], visits(("winter", "s", 1, "08:00:00"))
+    with pytest.warns(UserWarning, match="0 of the pings' 1 trips"):
+        inputs.checked_matches(spark, write_feed(tmp_path, vehicle_positions=pings, stop_times=timetable))
+
+    monkeypatch.setattr(inputs, "warn_if_unrelated", lambda *sides: pytest.fail("The feed was read again"))
+    assert not inputs.checked_matches(spark, worked_feed).isEmpty()
