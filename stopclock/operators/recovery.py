@@ -13,10 +13,15 @@ a branch and bound instead, and is exact:
    make up that sum.
 4. For the trips found, counting an unseen visit as one reach away gives a lower bound. Only those whose
    bound does not exceed the cost to beat are scored in full.
+
+Trips that call at the same stops at the same seconds, such as those of different services or seasons, are searched
+as one. So a ping's work depends on the distinct departures around it, not on how many ids they are listed under.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +46,10 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     ``best_trip_id`` and ``total_cost_seconds`` are null if no trip comes within the cap of any ping.
     """
     timetable = timetable.where(F.col("trip_id").isNotNull())
-    visits = TripSpans.of(timetable, "stop_id").stored()
+    all_visits = TripSpans.of(timetable, "stop_id").stored()
+    visits = _without_twins(all_visits).stored()
 
-    lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id", "observed_seconds"])), visits)
+    lost = _lost_pings(on_service_clock(pings).where(all_known(["trip_id", "stop_id", "observed_seconds"])), all_visits)
     lost = add_nearest_visit(lost, stop_slots(timetable, ["trip_id"], COST_CAP_SECONDS), F.col("observed_seconds"))
     lost = lost.withColumns({"floor": _cost(), "nearest_trip_id": F.col("visit.trip_id")}).drop("visit")
     lost = materialize(mark_listed(lost, _hubs(visits), "stop_id", "at_hub"), "lost-pings")
@@ -74,6 +80,14 @@ def _with_visit_of(rows: DataFrame, trip: str, visits: TripSpans) -> DataFrame:
     return visits.add_visit(rows, F.col(trip), F.col("stop_id"), F.col("observed_seconds"))
 
 
+def _without_twins(visits: TripSpans) -> TripSpans:
+    """Of trips with the same visits, by a 128-bit digest, only the first id. It would win every tie with the others."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "span_key", "visit.arrival_time_seconds")) for half in range(2))
+    trips = visits.each_once().groupBy("span_trip_id").agg(F.array(*halves).alias("digest"))
+    firsts = trips.groupBy("digest").agg(F.min("span_trip_id").alias("span_trip_id"))
+    return replace(visits, spans=look_up(visits.spans, firsts, ["span_trip_id"], "left_semi"))
+
+
 def _lost_pings(pings: DataFrame, visits: TripSpans) -> DataFrame:
     """The number of distinct pings per lost run, stop and second."""
     runs = _with_visit_of(pings, "trip_id", visits).groupBy(*RUN_KEYS).agg(F.min(_cost()).alias("least_cost"))
@@ -134,20 +148,8 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: TripSpans) -> DataFram
     reaches = reaching.groupBy(*RUN_KEYS, "to_beat").agg(
         _summed(reach).alias("reaches"), (F.min(reach) == COST_CAP_SECONDS).alias("is_exact")
     )
-
-    def slot(seconds: Column) -> Column:
-        return F.floor(seconds / F.col("width"))
-
-    # A ping searches the widest slots that are narrow beside its reach, so it meets few visits beyond that.
-    width = F.coalesce(*(F.when(reach >= 2 * width, width) for width in reversed(_SEARCH_SLOT_SECONDS)))
-    slots_in_reach = F.explode(F.sequence(slot(observed - reach), slot(observed + reach)))
-    slotted = visits.each_once().withColumn("width", F.explode(F.lit(list(_SEARCH_SLOT_SECONDS))))
-    slotted = slotted.withColumns({"stop_id": F.col("span_key"), "slot": slot(F.col("visit.arrival_time_seconds"))})
     savings = (
-        reaching.where(reach > floor)
-        .withColumn("width", F.coalesce(width, F.lit(_SEARCH_SLOT_SECONDS[0])))
-        .withColumn("slot", slots_in_reach)
-        .join(slotted, ["stop_id", "width", "slot"])
+        _visits_around(reaching.where(reach > floor), visits)
         .where(span_covers(observed) & (_cost() < reach))
         .groupBy(*RUN_KEYS, F.col("span_trip_id").alias("candidate"))
         .agg(_summed(reach - _cost()).alias("saving"))
@@ -158,3 +160,21 @@ def _contenders(lost: DataFrame, runs: DataFrame, visits: TripSpans) -> DataFram
         .where(lower_bound <= F.col("to_beat"))
         .select(*RUN_KEYS, "candidate", lower_bound.alias("lower_bound"), "is_exact")
     )
+
+
+def _visits_around(reaching: DataFrame, visits: TripSpans) -> DataFrame:
+    """Pair each ping with the visits to its stop in the time slots that its reach touches."""
+    reach, observed = F.col("reach"), F.col("observed_seconds")
+
+    def slot(seconds: Column) -> Column:
+        return F.floor(seconds / F.col("width"))
+
+    # A ping searches the widest slots that are narrow beside its reach, so it meets few visits beyond that.
+    width = F.coalesce(*(F.when(reach >= 2 * width, width) for width in reversed(_SEARCH_SLOT_SECONDS)))
+    slotted = visits.each_once().withColumn("width", F.explode(F.lit(list(_SEARCH_SLOT_SECONDS))))
+    slotted = slotted.withColumns({"stop_id": F.col("span_key"), "slot": slot(F.col("visit.arrival_time_seconds"))})
+    return (
+        reaching.withColumn("width", F.coalesce(width, F.lit(_SEARCH_SLOT_SECONDS[0])))
+        .withColumn("slot", F.explode(F.sequence(slot(observed - reach), slot(observed + reach))))
+        .join(slotted, ["stop_id", "width", "slot"])
+    )

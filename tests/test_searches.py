@@ -9,6 +9,7 @@ from statistics import fmean, mean, pstdev, pvariance
 
 import pytest
 
+from stopclock.operators import recovery
 from stopclock.operators.clipping import clip_histogram
 from stopclock.plans import exploration, matching, operations, predictions, sql
 from tests import feeds
@@ -95,6 +96,29 @@ def test_trip_recovery_is_exact_when_most_trips_pass_one_hub(spark, tmp_path):
     assert_matches_sql(matching.run_trip_recovery(spark, feed), sql.statement("run_trip_recovery"), feed)
 
 
+def test_trip_recovery_examines_pairs_in_proportion_to_the_runs_when_departures_repeat(spark, tmp_path_factory, monkeypatch):
+    visits_around, pairs = recovery._visits_around, []
+
+    def counted(*sides):
+        pairs.append(visits_around(*sides).count())
+        return visits_around(*sides)
+
+    monkeypatch.setattr(recovery, "_visits_around", counted)
+    for trips in (60, 480):
+        chance, timetable, pings = random.Random(6), [], []
+        for trip in range(trips):
+            start = 21_600 + 60 * (trip % 20)
+            for sequence, stop in enumerate([f"{trip % 3}-first", "hub", f"{trip % 3}-last"]):
+                seconds = start + 120 * sequence
+                timetable.append((f"t{trip}", stop, sequence, feeds.clock_text(seconds)))
+                timestamp = feeds.epoch("00:00") + seconds + chance.randrange(180)
+                pings.append(feeds.ping(len(pings), f"unknown {trip}", stop, None, timestamp=timestamp))
+        folder = tmp_path_factory.mktemp("repeats")
+        feed = feeds.write_feed(folder, vehicle_positions=pings, stop_times=feeds.visits(*timetable))
+        assert_matches_sql(matching.run_trip_recovery(spark, feed), sql.statement("run_trip_recovery"), feed)
+    assert 0 < pairs[1] < 10 * pairs[0]
+
+
 def test_attributed_effects_solve_the_ridge_equations(spark, rough_feed):
     fitted = {(row.factor, row.level): row for row in operations.delay_attribution(spark, rough_feed).collect()}
     pings = sql_records("service_day_delay", rough_feed)
