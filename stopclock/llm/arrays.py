@@ -31,10 +31,10 @@ def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts, len(sizes)])]
 
 
-def text_portions(texts: pa.Array) -> list[slice]:
+def text_portions(texts: pa.Array, max_bytes: int = _BYTES_AT_ONCE) -> list[slice]:
     """Groups of non-null texts that are small enough to work on at once, however large the batch."""
     sizes = pc.binary_length(texts).to_numpy()
-    return portions(np.maximum(sizes, _BYTES_AT_ONCE // MAX_TEXTS_AT_ONCE), _BYTES_AT_ONCE)
+    return portions(np.maximum(sizes, max_bytes // MAX_TEXTS_AT_ONCE), max_bytes)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PACKED_ID = np.dtype("<u4")
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 18
 _IDS_PER_FEED = 4096
 
@@ -105,12 +106,14 @@ def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iter
     transduce = _transducing(vocabulary)
     by_words = WordEncoder(transduce)
     for texts in batches:
-        for portion in text_portions(texts):
+        for portion in text_portions(texts, _TEXT_BYTES_AT_ONCE):
             # Another pattern may have matches that reach from one word into the next.
             if vocabulary.pattern == SPLIT_PATTERN:
                 yield by_words(texts[portion])
             else:
                 yield pa.array(transduce(texts[portion].to_pylist()), pa.list_(pa.int32()))
+            # Arrow's allocator would otherwise hold on to every outgrown copy of the known words.
+            pa.default_memory_pool().release_unused()
 
 
 def _decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray, np.ndarray], pa.Array]:

@@ -14,6 +14,8 @@ _SETTINGS = {
     # Every step ends in a table in the shared folder, after which nothing needs its shuffle files.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch of texts is held several times over outside the heap, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -21,7 +23,7 @@ _SETTINGS = {
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A block whose shuffle files go after each step, and whose materialized tables go when it ends.
 
-    It yields ``keep``, a ``materialize`` for the results that must outlive the block. The two session settings
+    It yields ``keep``, a ``materialize`` for the results that must outlive the block. The session settings
     that it changes are put back at the end.
     """
     outside = copy_context()
