@@ -7,7 +7,7 @@ An observation is a distinct term of a document, and it counts for an entity if
 The entity's information is ``-log P(entity)``. A term reveals ``log(P(entity | term) / P(entity))`` of it, their
 pointwise mutual information, and the quotient of the two is the term's *disclosure*: 1 if it never occurs without the
 entity, 0 if the two are independent. A term that discloses too much is generalised if its generalisation does not,
-and is otherwise removed.
+and is otherwise removed. One sighting is enough: a word that occurs nowhere else has a disclosure of 1.
 """
 
 from __future__ import annotations
@@ -46,14 +46,11 @@ class DisclosurePolicy:
     Attributes:
         max_disclosure: A term is sanitised from this share of an entity's information on.
         context_characters: How far before or after an identifier a term counts as near it.
-        min_texts: The different texts in which a term must stand near an entity. With 1, any word that
-            happens to be unique in the corpus and near an identifier is sanitised.
         generalise: A lower-case term's broader form, or null. It may look the term up in a taxonomy.
     """
 
     max_disclosure: float = 0.9
     context_characters: int = 64
-    min_texts: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -123,7 +120,7 @@ def _revealing_terms(nearby: DataFrame, term_counts: DataFrame, policy: Disclosu
     """Each ``entity`` and ``term`` that discloses it, with the term's ``generalisation`` if that is safe."""
     (observations,) = term_counts.agg(F.sum("count")).first()
     broader = policy.generalise(F.col("term")).cast("string")
-    pairs = nearby.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    pairs = nearby.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
     pairs = pairs.withColumn("broader", broader)
     entities = pairs.groupBy("entity").agg((-F.log(F.sum("together") / (observations or 1))).alias("information"))
     broader_pairs = pairs.groupBy("entity", "broader").agg(F.sum("together").alias("broader_together"))
@@ -133,8 +130,7 @@ def _revealing_terms(nearby: DataFrame, term_counts: DataFrame, policy: Disclosu
         mutual_information = F.log(F.col(together) / F.greatest(together, overall)) + F.col("information")
         return mutual_information >= policy.max_disclosure * F.col("information")
 
-    supported = pairs.where(F.col("texts") >= policy.min_texts)
-    measured = look_up(look_up(supported, term_counts, ["term"]), entities, ["entity"])
+    measured = look_up(look_up(pairs, term_counts, ["term"]), entities, ["entity"])
     revealing = look_up(measured.where(discloses("together", "count")), broader_pairs, ["entity", "broader"])
     generalisation = F.when(~discloses("broader_together", "broader_count"), F.col("broader"))
     revealing = look_up(revealing, broader_counts, ["broader"])

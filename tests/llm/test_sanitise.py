@@ -63,17 +63,29 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
         found.where("sanitised != text OR size(spans) > 0").select("doc_id", "sanitised", "spans.kind"),
         [
             (1, f"please write to kow*, [REDACTED]: [EMAIL] {filler} kow*", ["term", "term", "email", "term"]),
-            (2, "call kow* or [REDACTED] [EMAIL] Onceonly", ["term", "term", "email"]),
-            *[(3, "Loner [EMAIL]", ["email"])] * 2,
+            (2, "call kow* or [REDACTED] [EMAIL] [REDACTED]", ["term", "term", "email", "term"]),
+            *[(3, "[REDACTED] [EMAIL]", ["term", "email"])] * 2,
         ],
     )
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_term_seen_with_an_entity_in_one_text_is_judged_by_its_disclosure(spark):
+    # Made-up names and addresses.
+    texts = [
+        ("write to Quillon q@mail.example", "write to [REDACTED] [EMAIL]"),
+        *[("write to Vexley v@mail.example", "write to [REDACTED] [EMAIL]")] * 20,
+        *[("write to us", "write to us")] * 50,
+        ("write to Ulmsted", "write to Ulmsted"),
+    ]
+    found = find_personal_data(frame(spark, enumerate(before for before, _ in texts)))
+    assert_rows(found.select("text", "sanitised"), texts)
+
+
 def test_awkward_rows_overlaps_and_long_runs(spark):
     changed = [
-        ("\U0001f600 1.2.3.4@mail.example\ufeff end", "\U0001f600 [EMAIL]\ufeff end"),
-        ("x +4222222222222 y", "x [PHONE] y"),
+        ("\U0001f600 1.2.3.4@mail.example\ufeff end", "\U0001f600 [EMAIL]\ufeff [REDACTED]"),
+        ("x +4222222222222 y", "x [PHONE] [REDACTED]"),
         ("+1 555 010 0199.1.1.1x@a.b", "[PHONE][EMAIL]"),
         ("a" * 200_000 + " @ " + "1 " * 100_000 + "x 8.8.8.8", "a" * 200_000 + " @ " + "1 " * 100_000 + "x [IP]"),
         ("; ".join(f"u{number}@mail.example" for number in range(5000)), "; ".join(["[EMAIL]"] * 5000)),
