@@ -1,9 +1,9 @@
 """Removing personal data, and the words that would give it away, with built-in Spark functions only.
 
 Blanking an e-mail address protects nobody if the rare surname beside it stays. So every identifier is a *protected
-entity*, and the corpus tells how much each term near it reveals (after Sanchez and Batet, "C-sanitized", 2016).
+entity*, and the corpus tells how much each other term reveals of it (after Sanchez and Batet, "C-sanitized", 2016).
 
-An observation is a distinct term of a document, and it counts for an entity if the term stands near that entity.
+An observation is a distinct term of a document, and it counts for an entity if the document holds that entity.
 The entity's information is ``-log P(entity)``. A term reveals ``log(P(entity | term) / P(entity))`` of it, their
 pointwise mutual information, and the quotient of the two is the term's *disclosure*: 1 if it never occurs without the
 entity, 0 if the two are independent. A term that discloses too much is generalised if its generalisation does not,
@@ -22,7 +22,7 @@ from stopclock.frames import look_up
 from stopclock.llm.columns import digest, whole_text
 from stopclock.llm.identifiers import KINDS, find_identifiers, has_identifier
 from stopclock.llm.scratch import workspace
-from stopclock.llm.spans import Excerpt, locate, splice, with_excerpts
+from stopclock.llm.spans import locate, splice
 from stopclock.storage.tables import materialize
 
 TERM = "term"
@@ -45,12 +45,10 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: A term is sanitised from this share of an entity's information on.
-        context_characters: How far before or after an identifier a term counts as near it.
         generalise: A lower-case term's broader form, or null. It may look the term up in a taxonomy.
     """
 
     max_disclosure: float = 0.9
-    context_characters: int = 64
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -59,7 +57,7 @@ def find_personal_data(documents: DataFrame, policy: DisclosurePolicy = Disclosu
 
     A span has a ``start`` and exclusive ``end`` in code points, a ``kind`` and a ``replacement``. The kind is one of
     ``identifiers.KINDS`` or ``term``, and spans are sorted by start and then in that order. A term that reveals an
-    entity near it is sanitised throughout that document. A document without an identifier is never changed.
+    entity is sanitised throughout every document that holds both. A document without an identifier is never changed.
 
     Null and empty texts have no spans and stay as they are. Every row gives one row, and no documents give none.
     Other columns pass through, except that any with the added names are replaced. Only the documents with an
@@ -68,9 +66,8 @@ def find_personal_data(documents: DataFrame, policy: DisclosurePolicy = Disclosu
     is_affected = has_identifier(whole_text())
     with workspace(documents.sparkSession) as keep:
         texts = _affected_texts(documents.where(is_affected))
-        nearby = _terms_near_entities(texts, policy)
-        revealing = _revealing_terms(nearby, _term_counts(documents), policy)
-        findings = keep(_findings(texts, look_up(nearby, revealing, ["entity", "term"], "inner")), "personal-data")
+        revealing = _revealing_terms(texts, _term_counts(documents), policy)
+        findings = keep(_findings(texts, revealing), "personal-data")
 
     clean = documents.where(~is_affected).withColumns({"spans": F.array().cast(_SPANS), "sanitised": F.col("text")})
     affected = documents.where(is_affected).drop("spans", "sanitised")
@@ -98,43 +95,58 @@ def _term_counts(documents: DataFrame) -> DataFrame:
     return materialize(documents.select(F.explode(terms).alias("term")).groupBy("term").count(), "term-counts")
 
 
-def _terms_near_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The distinct pairs of ``entity`` and ``term`` in each text. A window keeps them in proportion to its length."""
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_ANY_TERM), 0), F.lower))
 
-    def surroundings(excerpt: Excerpt) -> Column:
-        def around(span: Column) -> Column:
-            # One more character on each side shows whether a term goes on beyond the window.
-            start = F.greatest(span["start"] - policy.context_characters, F.lit(0))
-            context = excerpt(start, span["end"] + policy.context_characters + 2)
-            return F.struct(span["entity"].alias("entity"), context.alias("context"))
 
-        return F.transform("identifiers", around)
+def _mentions(texts: DataFrame, observations: int) -> DataFrame:
+    """Each text's entities, with the number of ``documents`` that hold the ``entity`` and its ``information``.
 
-    padded = F.concat(F.lit(" "), "blanked", F.lit(" "))
-    contexts = texts.select("text_digest", "copies", F.inline(with_excerpts(padded, surroundings)))
-    term = F.explode(F.regexp_extract_all(F.lower("context"), F.lit(_UNCUT_TERM), 1))
-    return materialize(contexts.select("text_digest", "copies", "entity", term.alias("term")).distinct(), "nearby")
+    Entities that occur in exactly the same texts are revealed by the same terms, so one stands for them all.
+    That keeps a directory from costing its addresses times its names.
+    """
+    terms = F.size(_distinct_terms(F.col("blanked"))).alias("terms")
+    sized = materialize(texts.select("text_digest", "copies", "identifiers.entity", terms), "entities")
+    held = sized.withColumn("entity", F.explode(F.array_distinct("entity")))
+    entities = held.groupBy("entity").agg(
+        F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "text_digest")) for seed in range(4))).alias("texts_digest"),
+        F.sum("copies").alias("documents"),
+        (-F.log(F.sum(F.col("copies") * F.col("terms")) / observations)).alias("information"),
+    )
+    entities = entities.groupBy("texts_digest", "documents", "information").agg(F.min("entity").alias("entity"))
+    mentions = look_up(held, entities, ["entity"], "inner")
+    return materialize(mentions.select("text_digest", "entity", "documents", "information"), "mentions")
 
 
-def _revealing_terms(nearby: DataFrame, term_counts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``entity`` and ``term`` that discloses it, with the term's ``generalisation`` if that is safe."""
+def _revealing_terms(texts: DataFrame, term_counts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``term`` of a text that discloses one of its entities, with a ``generalisation`` if that is safe for it."""
     (observations,) = term_counts.agg(F.sum("count")).first()
-    broader = policy.generalise(F.col("term")).cast("string")
-    pairs = nearby.groupBy("entity", "term").agg(F.sum("copies").alias("together"))
-    pairs = pairs.withColumn("broader", broader)
-    entities = pairs.groupBy("entity").agg((-F.log(F.sum("together") / (observations or 1))).alias("information"))
-    broader_pairs = pairs.groupBy("entity", "broader").agg(F.sum("together").alias("broader_together"))
-    broader_counts = term_counts.groupBy(broader.alias("broader")).agg(F.sum("count").alias("broader_count"))
-
-    def discloses(together: str, overall: str) -> Column:
-        mutual_information = F.log(F.col(together) / F.greatest(together, overall)) + F.col("information")
+    mentions = _mentions(texts, observations or 1)
+    broader = policy.generalise(F.col("term")).cast("string").alias("broader")
+    terms = texts.select("text_digest", "copies", F.explode(_distinct_terms(F.col("blanked"))).alias("term"))
+
+    def discloses(together: str) -> Column:
+        mutual_information = F.log(F.col(together) / F.greatest(together, "count")) + F.col("information")
         return mutual_information >= policy.max_disclosure * F.col("information")
 
-    measured = look_up(look_up(pairs, term_counts, ["term"]), entities, ["entity"])
-    revealing = look_up(measured.where(discloses("together", "count")), broader_pairs, ["entity", "broader"])
-    generalisation = F.when(~discloses("broader_together", "broader_count"), F.col("broader"))
-    revealing = look_up(revealing, broader_counts, ["broader"])
-    return revealing.select("entity", "term", generalisation.alias("generalisation"))
+    def disclosing(pairs: DataFrame, form: str) -> DataFrame:
+        totals = pairs.groupBy("entity", form, "count", "information").agg(F.sum("copies").alias("together"))
+        return totals.where(discloses("together")).select("entity", form)
+
+    # A term that would not disclose an entity even by occurring in all its documents need not be counted with it.
+    pairs = look_up(look_up(terms, term_counts, ["term"]), mentions, ["text_digest"], "inner")
+    pairs = materialize(pairs.where(discloses("documents")), "candidates")
+    revealing = look_up(pairs, disclosing(pairs, "term"), ["entity", "term"], "left_semi")
+    revealing = materialize(revealing.select("text_digest", "entity", "term", broader), "revealing")
+
+    # A generalisation is judged by all the terms that share it, including those set aside above.
+    broader_counts = term_counts.groupBy(broader).agg(F.sum("count").alias("count"))
+    needed = materialize(look_up(revealing.select("broader").distinct(), broader_counts, ["broader"]), "broader-counts")
+    forms = look_up(terms.select("text_digest", "copies", broader), needed, ["broader"], "inner")
+    unsafe = disclosing(look_up(forms, mentions, ["text_digest"], "inner"), "broader")
+    judged = look_up(revealing, unsafe.withColumn("is_unsafe", F.lit(True)), ["entity", "broader"])
+    generalisation = F.when(F.col("is_unsafe").isNull(), F.col("broader"))
+    return judged.select("text_digest", "term", generalisation.alias("generalisation"))
 
 
 def _findings(texts: DataFrame, revealing: DataFrame) -> DataFrame:

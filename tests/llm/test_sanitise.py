@@ -1,8 +1,10 @@
 """All names, addresses and numbers in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -82,12 +84,72 @@ def test_a_term_seen_with_an_entity_in_one_text_is_judged_by_its_disclosure(spar
     assert_rows(found.select("text", "sanitised"), texts)
 
 
+def test_a_term_counts_for_an_entity_however_far_apart_they_stand(spark):
+    # Made-up letters. One name is only ever far from its address, and the other is beside it just once.
+    body = "and so on " * 50
+    texts = [
+        (f"Quillon {body} q@mail.example", f"[REDACTED] {body} [EMAIL]"),
+        *((f"Vexley {body * n} v@mail.example", f"[REDACTED] {body * n} [EMAIL]") for n in range(6)),
+        *[(body, body)] * 50,
+    ]
+    found = find_personal_data(frame(spark, enumerate(before for before, _ in texts)))
+    assert_rows(found.select("text", "sanitised"), texts)
+
+
+def plainly_sanitised(texts):
+    """Score every pair of address and word, in texts of addresses and lower-case words of four letters or more."""
+    counts, together, weights = Counter(), Counter(), Counter()
+    for text in texts:
+        counts.update(set(re.findall("[a-z0-9]+", text)))
+        words = set(text.split())
+        for entity, word in ((one, other) for one in words for other in words if "@" in one and "@" not in other):
+            together.update([(entity, word), (entity, f"{word[:3]}*")])
+            weights[entity] += 1
+    observations = counts.total()
+    counts.update([f"{word[:3]}*" for word in counts.elements() if len(word) > 3])
+
+    def replaced(word, entities):
+        for form in (word, f"{word[:3]}*"):
+            shares = ((together[entity, form] / counts[form], weights[entity] / observations) for entity in entities)
+            if all(math.log(given / prior) < -0.9 * math.log(prior) for given, prior in shares):
+                return form
+        return "[REDACTED]"
+
+    return [
+        " ".join("[EMAIL]" if "@" in word else replaced(word, re.findall(r"\S+@\S+", text)) for word in text.split())
+        for text in texts
+    ]
+
+
+def test_sanitised_texts_equal_scoring_every_pair(spark):
+    # Made-up words and addresses. Some addresses always occur together, and others only at times.
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefg", k=5)) for _ in range(900)]
+    frequencies = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = []
+    for _ in range(300):
+        owners = draw.choices(range(40), frequencies[:40], k=draw.choice([0, 0, 0, 1, 3]))
+        addresses = [f"u{owner}x{box}@mail.example" for owner in owners for box in range(1 + owner % 3)]
+        texts += [" ".join(draw.choices(words, frequencies, k=draw.randrange(40)) + addresses)] * draw.choice([1, 1, 3])
+    expected = plainly_sanitised(texts)
+    assert any("*" in text for text in expected) and any("[REDACTED]" in text for text in expected)
+    assert_rows(find_personal_data(frame(spark, enumerate(texts))).select("doc_id", "sanitised"), enumerate(expected))
+
+
+def test_a_long_directory_loses_every_name(spark):
+    # A made-up directory, with 400 million pairs of name and address.
+    entries = range(20_000)
+    text = " ".join([*(f"name{number}" for number in entries), *(f"u{number}@mail.example" for number in entries)])
+    expected = " ".join(["[REDACTED]"] * len(entries) + ["[EMAIL]"] * len(entries))
+    assert_rows(sanitise(frame(spark, [(1, text)])).select("text"), [(expected,)])
+
+
 def test_awkward_rows_overlaps_and_long_runs(spark):
     changed = [
         ("\U0001f600 1.2.3.4@mail.example\ufeff end", "\U0001f600 [EMAIL]\ufeff [REDACTED]"),
         ("x +4222222222222 y", "x [PHONE] [REDACTED]"),
         ("+1 555 010 0199.1.1.1x@a.b", "[PHONE][EMAIL]"),
-        ("a" * 200_000 + " @ " + "1 " * 100_000 + "x 8.8.8.8", "a" * 200_000 + " @ " + "1 " * 100_000 + "x [IP]"),
+        ("a" * 200_000 + " @ " + "1 " * 100_000 + "x 8.8.8.8", "[REDACTED] @ " + "1 " * 100_000 + "x [IP]"),
         ("; ".join(f"u{number}@mail.example" for number in range(5000)), "; ".join(["[EMAIL]"] * 5000)),
     ]
     documents = frame(spark, [*awkward_rows(), *((None, before) for before, _ in changed)])
