@@ -7,6 +7,7 @@ lost, and a ping's match never depends on another ping.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 from stopclock.frames import keys_fit_broadcast, look_up, only_keys
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.nearest import SLOT_SECONDS, TripSpans, add_nearest_visit, stop_slots
-from stopclock.storage.tables import materialize_all
+from stopclock.storage.tables import DENSE_CODEC, materialize, materialize_all
 
 VISIT_KEYS = ("trip_id", "stop_id")
 SCHEDULED_TIMES = ("arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds")
 
+_REMATCH_INPUTS = (
+    *VISIT_KEYS, *SCHEDULED_TIMES, "stop_sequence", "actual_time_seconds", "current_stop_sequence", "match_method",
+)
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -85,14 +90,23 @@ class Schedule:
         ``match_method`` is ``trip_stop``, ``nearest_time`` where the times were borrowed from a nearer
         visit, or ``none`` where there is no ``arrival_time``. Works on batches and streams alike.
         """
-        pair = _pair_with_nearest_visit if self.rules.one_match_per_ping else pair_with_visits
-        method = F.when(F.col("arrival_time").isNull(), "none").otherwise("trip_stop")
-        matched = pair(pings, self.visits).withColumn("match_method", method)
+        return self._rematch(self._pair(pings), pings.columns)
+
+    def match_and_store(self, pings: DataFrame, *columns: str) -> DataFrame:
+        """The rows of ``match`` for a batch, stored: with all columns, or with those that are among the given ones.
+
+        The later stages change only suspect and unmatched rows, so all others are shuffled once at most.
+        """
+
+        def narrowed(rows: DataFrame, *also: str) -> DataFrame:
+            return rows.drop(*set(rows.columns) - {*columns, *also}) if columns else rows
+
+        paired = materialize(narrowed(self._pair(pings), *_REMATCH_INPUTS), "paired", codec=DENSE_CODEC)
+        may_change = (F.col("match_method") == "none") & F.lit(self.by_sequence is not None)
         if "actual_time_seconds" in pings.columns:
-            matched = self._borrow_nearer_times(matched)
-        if self.by_sequence is not None and "current_stop_sequence" in pings.columns:
-            matched = self._add_sequence_fallback(matched)
-        return matched
+            may_change |= flag(self._is_suspect())
+        rematched = materialize(narrowed(self._rematch(paired.where(may_change), pings.columns)), "rematched")
+        return narrowed(paired.where(~may_change)).unionByName(rematched, allowMissingColumns=True)
 
     def review_suspects(self, pings: DataFrame) -> DataFrame:
         """The suspect pairs of ping and visit, each with its candidate and whether that would replace it."""
@@ -110,6 +124,18 @@ class Schedule:
             _candidate_is_nearer().alias("rematched"),
         )
 
+    def _pair(self, pings: DataFrame) -> DataFrame:
+        pair = _pair_with_nearest_visit if self.rules.one_match_per_ping else pair_with_visits
+        method = F.when(F.col("arrival_time").isNull(), "none").otherwise("trip_stop")
+        return pair(pings, self.visits).withColumn("match_method", method)
+
+    def _rematch(self, matched: DataFrame, ping_columns: Sequence[str]) -> DataFrame:
+        if "actual_time_seconds" in ping_columns:
+            matched = self._borrow_nearer_times(matched)
+        if self.by_sequence is not None and "current_stop_sequence" in ping_columns:
+            matched = self._add_sequence_fallback(matched)
+        return matched
+
     def _is_suspect(self) -> Column:
         return _gap_to("arrival_time_seconds") > self.rules.suspect_after_seconds
 

@@ -27,13 +27,13 @@ _log = logging.getLogger(__name__)
 def exploration_report(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
     """One row that profiles the pings, the timetable, their match and the resulting delays.
 
-    Saves ``explored_features.csv``, and column names and first rows in ``previews.json``.
+    Saves ``explored_features.csv`` in gzipped parts, and column names and first rows in ``previews.json``.
     """
     feed, output_dir = Feed.of(feed), output_dir or new_folder(spark, "exploration")
     pings, timetable = feed.pings(spark), feed.timetable(spark)
     matched = checked_matches(spark, feed)
     explored = features.add_all_features(matched)
-    write_csv(explored, f"{output_dir}/explored_features.csv")
+    write_csv(explored, f"{output_dir}/explored_features.csv", gzip=True)
 
     tables = {"pings": pings, "timetable": timetable, "matched": matched}
     previews = {name: profiling.preview(table) for name, table in tables.items()}

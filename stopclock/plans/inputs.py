@@ -15,11 +15,17 @@ from stopclock.operators.cleaning import clean_pings, prepare_timetable
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import add_all_features
-from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, match_schedule, warn_if_unrelated
+from stopclock.operators.matching import (
+    DEFAULT_RULES,
+    TIMES_ONLY,
+    MatchRules,
+    Schedule,
+    match_schedule,
+    warn_if_unrelated,
+)
 from stopclock.operators.service_days import match_service_days
 from stopclock.schemas import MEASUREMENTS
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.storage.tables import materialize
 
 # The jobs that set the past against the present take this as "today" and "now" unless told otherwise.
 STUDY_DAY = date(2025, 11, 4)
@@ -56,13 +62,21 @@ def matched_pings(
     return match_schedule(*pings_and_timetable(spark, feed, check), rules)
 
 
+def stored_matches(
+    spark: SparkSession, feed: FeedLike, *columns: str, rules: MatchRules = DEFAULT_RULES, check: bool = False
+) -> DataFrame:
+    """All pings matched to the timetable and stored, with all columns or only the given ones."""
+    pings, timetable = pings_and_timetable(spark, feed, check)
+    return Schedule.of(timetable, rules).match_and_store(pings, *columns)
+
+
 def checked_matches(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """All matched pings, stored, with a warning if pings and timetable have no trip or no stop in common.
 
     One match proves that they have, so their ids are compared only if there is none.
     """
     feed = Feed.of(feed)
-    matched = materialize(matched_pings(spark, feed), "matched")
+    matched = stored_matches(spark, feed)
     if matched.where(matched["match_method"] != "none").isEmpty():
         warn_if_unrelated(feed.raw_pings(spark), feed.raw_timetable(spark))
     return matched
@@ -70,12 +84,12 @@ def checked_matches(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def relative_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """The relative delay of every matched ping, beside the given columns."""
-    return add_relative_delays(_stored_matches(spark, feed, *DELAY_INPUTS, *columns))
+    return add_relative_delays(stored_matches(spark, feed, *DELAY_INPUTS, *columns, rules=TIMES_ONLY))
 
 
 def model_inputs(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """The stored matched pings, with what the model's features need and the given columns."""
-    return _stored_matches(spark, feed, *MODEL_INPUTS, *columns)
+    return stored_matches(spark, feed, *MODEL_INPUTS, *columns, rules=TIMES_ONLY)
 
 
 def model_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
@@ -86,7 +100,3 @@ def model_features(spark: SparkSession, feed: FeedLike) -> DataFrame:
 def service_day_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
     """Every distinct ping's visit and delay within its service day: all columns, or ``id`` and the given ones."""
     return match_service_days(*pings_and_timetable(spark, feed), *columns)
-
-
-def _stored_matches(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
-    return materialize(matched_pings(spark, feed, TIMES_ONLY).select(*dict.fromkeys(columns)), "matched")

@@ -18,6 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A gzipped part is read by one task, so parts are kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 
 
 def _quoted(name: str) -> Column:
@@ -47,11 +49,11 @@ def read_csv(
     return text.select(*declared, *(_quoted(name) for name in text.columns if name not in columns))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts in place of an earlier one. Nested columns become JSON text."""
+def write_csv(frame: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write a folder of plain or gzipped CSV parts in place of an earlier one. Nested columns become JSON text."""
     nested = [name for name, kind in frame.dtypes if kind.startswith(("map", "array", "struct"))]
     flat = frame.withColumns({name: F.to_json(_quoted(name)) for name in nested})
-    flat.write.mode("overwrite").options(**_DIALECT).csv(path)
+    flat.write.mode("overwrite").options(**_DIALECT, **(_GZIP if gzip else {})).csv(path)
 
 
 def write_csv_tables(

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock.session import run_concurrently
 from stopclock.storage.files import ScratchFolder
 
+# For wide tables with a row per ping, whose size matters more than the time to compress them.
+DENSE_CODEC = "zstd"
+
 _scope_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scope_tables", default=None)
 
 
@@ -21,10 +24,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save_table(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+def save_table(frame: DataFrame, path: str, *partition_columns: str, codec: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return a scan of it."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_columns).parquet(path)
+    writer.partitionBy(*partition_columns).parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -34,7 +37,7 @@ def save_partitions(frame: DataFrame, path: str, *partition_columns: str) -> Non
     writer.partitionBy(*partition_columns).parquet(path)
 
 
-def materialize(frame: DataFrame, label: str, *partition_columns: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, *partition_columns: str, codec: str | None = None) -> DataFrame:
     """Compute a frame once into the shared folder, and return a scan of it.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and gives Spark a
@@ -42,7 +45,7 @@ def materialize(frame: DataFrame, label: str, *partition_columns: str) -> DataFr
     the enclosing ``scratch_scope``, or else of the application.
     """
     folder = ScratchFolder(frame.sparkSession, _shared_folder(frame.sparkSession), label)
-    stored = save_table(frame, folder.path, *partition_columns)
+    stored = save_table(frame, folder.path, *partition_columns, codec=codec)
     scope = _scope_tables.get()
     if scope is None:
         folder.remove_at_exit()
