@@ -11,7 +11,7 @@ import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ _LABELS_FILE = "labels.json"
 _VECTOR = "feature_vector"
 _WEIGHT = "example_weight"
 _DRAW = "example_draw"
+_LEAVES = "example_leaves"
 _ESTIMATE = "forest_estimate"
 _ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MIN_ROWS_TO_GROUP = 1_000_000
+_PILOT_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,8 @@ class ForestSettings:
 
 
 DEFAULT_FOREST = ForestSettings()
+# The numbers of one leaf per tree fit a bigint together.
+_PILOT_FOREST = ForestSettings(trees=7, max_depth=8)
 
 
 class NoTrainingRowsError(ValueError):
@@ -95,7 +100,23 @@ class Examples:
         """All examples as vectors. MLlib samples by partition and position, so both depend on the values alone."""
         # Every task sends statistics for all open nodes, which is balanced against its rows by a square root.
         tasks = math.ceil(max(math.sqrt(self.size / _ROWS_FOR_ONE_TASK), self.size / _MAX_ROWS_PER_TASK))
-        return _with_vector(self.table.repartition(tasks, _DRAW).sortWithinPartitions(_DRAW), self.features)
+        rows, order = self.table, [_DRAW]
+        if self.size >= _MIN_ROWS_TO_GROUP:
+            rows, order = self._with_pilot_leaves(), [_LEAVES, _DRAW]
+        return _with_vector(rows.repartition(tasks, _DRAW).sortWithinPartitions(*order), self.features)
+
+    def _with_pilot_leaves(self) -> DataFrame:
+        """Add a sort key that brings similar examples together: their leaves in a small forest fitted on a sample.
+
+        Neighbours then take the same branches and update the same statistics, which stay in the processor's cache.
+        The pilot decides only the order of the examples, and none is left out.
+        """
+        sample = self.table.where(F.col(_DRAW) % max(self.size // _PILOT_ROWS, 1) == 0)
+        sample = _with_vector(sample.repartition(1).sortWithinPartitions(_DRAW), self.features)
+        pilot = _learner(_PILOT_FOREST, self.label).setLeafCol(_LEAVES).fit(sample)
+        leaves, base = vector_to_array(F.col(_LEAVES)).cast("array<bigint>"), 2**_PILOT_FOREST.max_depth
+        key = F.aggregate(leaves, F.lit(0).cast("bigint"), lambda earlier, leaf: earlier * base + leaf)
+        return pilot.transform(_with_vector(self.table, self.features)).select(*self.table.columns, key.alias(_LEAVES))
 
 
 @dataclass(frozen=True)

@@ -179,6 +179,18 @@ def test_a_large_input_gives_one_forest_whose_trees_all_sample_all_rows(spark):
     assert forest.importances() == {"noise": 0, "signal": 1}
 
 
+def test_many_examples_are_all_learned_from_with_similar_ones_together(spark, monkeypatch):
+    monkeypatch.setattr(forest_module, "_MIN_ROWS_TO_GROUP", 1000)
+    monkeypatch.setattr(forest_module, "_PILOT_ROWS", 500)
+    rows = spark.range(3000).selectExpr("id AS x", "id div 1500 * 10 AS y")
+    first, second = (
+        [row.x for row in forest_module.Examples.of(stored, ["x"], "y").vectors().collect()]
+        for stored in (rows, rows.repartition(5))
+    )
+    assert first == second and sorted(first) == list(range(3000))
+    assert sum((left < 1500) != (right < 1500) for left, right in zip(first, first[1:])) < 150
+
+
 def test_an_interrupted_save_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
     rows = spark.range(50).selectExpr("id AS a", "-id AS b", "id AS y")
     old, new = (Forest.fit(rows, names, "y", SMALL_FOREST) for names in (["a"], ["a", "b"]))
