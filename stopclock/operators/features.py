@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.frames import look_up
+from stopclock.frames import keys_fit_broadcast, look_up
 from stopclock.functions.clock import local_datetime, seconds_of_day
 from stopclock.functions.measures import all_known, flag
 from stopclock.functions.parsing import id_part
@@ -87,16 +88,25 @@ class GroupFigures:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's figures. They are null for a null id and for one that was not counted."""
-        counted = {key: names for key, names in _GROUP_FIGURES.items() if key in self.table.columns}
-        added = [name for names in counted.values() for name in names]
+        added = [name for key in self._lookups for name in _GROUP_FIGURES[key]]
         rows = rows.drop(*added)
         columns = [*rows.columns, *added]
-        for key, names in counted.items():
-            on = _unique(*self.within, key)
-            values = names if key == "trip_id" else [F.col("row_count").alias(*names)]
-            rows = look_up(rows, self.table.where(F.col("grouped_by") == key).select(*on, *values), on)
+        for key, lookup in self._lookups.items():
+            rows = look_up(rows, lookup, _unique(*self.within, key))
         return rows.select(*columns)
 
+    @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
+        """The figures of each id column. Spark would take the few routes to be as large as the whole table."""
+        lookups = {}
+        for key, names in _GROUP_FIGURES.items():
+            if key in self.table.columns:
+                on = _unique(*self.within, key)
+                values = names if key == "trip_id" else [F.col("row_count").alias(*names)]
+                lookup = self.table.where(F.col("grouped_by") == key).select(*on, *values)
+                lookups[key] = F.broadcast(lookup) if keys_fit_broadcast(lookup, *on) else lookup
+        return lookups
+
 
 def add_all_features(rows: DataFrame, figures: GroupFigures | None = None) -> DataFrame:
     """Add time, route and traffic features to pings, and delay features if they are matched.

@@ -24,12 +24,12 @@ from stopclock.operators.clipping import clip_route_delays
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import LABEL, ROW_KEYS
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.matching import TIMES_ONLY, match_schedule
+from stopclock.operators.matching import TIMES_ONLY, Schedule
 from stopclock.operators.sketches import estimate_quantiles
 from stopclock.plans.inputs import MODEL_INPUTS, STUDY_CLOCK, model_inputs, pings_and_timetable
 from stopclock.plans.training import fit_delay_forest
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.storage.tables import materialize, new_folder
+from stopclock.storage.tables import new_folder
 
 TAIL_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -202,12 +202,10 @@ def _predict_with(
         pings = _only(pings, "route_id", route_id)
         # A ping only ever takes the times of a visit to its own stop.
         timetable = look_up(timetable, pings.select("stop_id").distinct(), ["stop_id"], "left_semi")
-    matched = match_schedule(pings, timetable, TIMES_ONLY)
     needed = {"route_id", "datetime", *DELAY_INPUTS, *details}
     if forest:
         needed |= {*MODEL_INPUTS, *forest.features}
-    narrowed = matched.select(*(name for name in matched.columns if name in needed))
-    return predict(materialize(narrowed, "matched"), forest)
+    return predict(Schedule.of(timetable, TIMES_ONLY).match_and_store(pings, *needed), forest)
 
 
 def _model_predictions(

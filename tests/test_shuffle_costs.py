@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from stopclock import Feed
+from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
 from stopclock.plans import exploration, inputs
 from tests import feeds
@@ -48,3 +49,8 @@ def test_explored_features_are_gzipped_csv_with_a_header(spark, worked_feed, tmp
     exploration.exploration_report(spark, worked_feed, str(tmp_path))
     (header,) = headers(tmp_path / "explored_features.csv")
     assert "arrival_delay_minutes" in header.split(",")
+
+
+def test_few_routes_vehicles_and_trips_are_looked_up_without_a_shuffle(spark, busy_feed):
+    matched = inputs.model_inputs(spark, busy_feed)
+    assert shuffled_rows(spark, lambda: GroupFigures.of(matched, ["route_id"]).attach(matched)) < PINGS / 10
