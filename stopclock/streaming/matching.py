@@ -13,6 +13,7 @@ from stopclock.operators.arrivals import project_arrivals
 from stopclock.operators.encoding import ROW_KEYS
 from stopclock.operators.features import GroupFigures, add_all_features
 from stopclock.operators.matching import DEFAULT_RULES, TIMES_ONLY, MatchRules, Schedule
+from stopclock.plans.inputs import MODEL_INPUTS
 from stopclock.streaming.sinks import append_each_batch
 
 
@@ -35,7 +36,8 @@ def score_pings(pings: DataFrame, timetable: DataFrame, output_dir: str, model_d
     schedule = Schedule.of(timetable, TIMES_ONLY).stored()
 
     def score(batch: DataFrame) -> DataFrame:
-        features = add_all_features(schedule.around(batch).match(batch), figures)
+        matched = schedule.around(batch).match_and_store(batch, "stop_id", *MODEL_INPUTS, *forest.features)
+        features = add_all_features(matched, figures)
         return project_arrivals(forest.score(features)).select(
             *ROW_KEYS, "trip_id", "route_id", "stop_id", "datetime", PREDICTION, "scheduled_arrival", "expected_arrival"
         )

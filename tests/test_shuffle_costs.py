@@ -5,9 +5,13 @@ import gzip
 import pytest
 
 from stopclock import Feed
+from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
-from stopclock.plans import exploration, inputs
+from stopclock.plans import exploration, inputs, training
+from stopclock.streaming import matching as stream_matching
+from stopclock.streaming.sinks import run_until_caught_up
+from stopclock.streaming.sources import ping_stream
 from tests import feeds
 from tests.compare import assert_rows
 from tests.costs import shuffled_rows
@@ -28,6 +32,11 @@ def scans_fill_all_cores(monkeypatch):
     monkeypatch.setattr(inputs, "fill_cores", lambda scan: scan)
 
 
+def arriving_pings(spark, feed, folder):
+    Feed(feed).raw_pings(spark).write.parquet(f"{folder}/landing")
+    return clean_pings(ping_stream(spark, f"{folder}/landing"))
+
+
 def headers(folder):
     return {gzip.decompress(part.read_bytes()).decode().splitlines()[0] for part in folder.glob("part-*")}
 
@@ -54,3 +63,14 @@ def test_explored_features_are_gzipped_csv_with_a_header(spark, worked_feed, tmp
 def test_few_routes_vehicles_and_trips_are_looked_up_without_a_shuffle(spark, busy_feed):
     matched = inputs.model_inputs(spark, busy_feed)
     assert shuffled_rows(spark, lambda: GroupFigures.of(matched, ["route_id"]).attach(matched)) < PINGS / 10
+
+
+def test_scoring_a_stream_shuffles_punctual_pings_once(spark, busy_feed, tmp_path):
+    training.delay_model_publish(spark, busy_feed, f"{tmp_path}/model")
+    pings, timetable = arriving_pings(spark, busy_feed, tmp_path), Feed(busy_feed).timetable(spark)
+
+    def scored():
+        run_until_caught_up(stream_matching.score_pings(pings, timetable, str(tmp_path), f"{tmp_path}/model"))
+        return spark.read.parquet(f"{tmp_path}/scored")
+
+    assert PINGS <= shuffled_rows(spark, scored) < 1.5 * PINGS
