@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.models.forest import DEFAULT_FOREST, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.features import add_all_features
-from stopclock.operators.matching import match_schedule, warn_if_unrelated
+from stopclock.operators.matching import Schedule, warn_if_unrelated
 from stopclock.operators.route_reports import summarize_routes
 from stopclock.plans.predictions import predict
 from stopclock.plans.training import save_training_table, train_from_saved_table
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.storage.files import exists, read_marker, require, write_json
-from stopclock.storage.tables import new_folder, save_table, scratch_scope
+from stopclock.storage.tables import DENSE_CODEC, new_folder, save_table, scratch_scope
 
 STAGES = ("pings", "timetable", "matched", "features", "training", "model", "summary")
 
@@ -68,7 +68,7 @@ class Workflow:
         """Per stage, a function that saves its output at a path and returns the number of rows."""
 
         def table(build: Callable[[], DataFrame]) -> Callable[[str], int]:
-            return lambda path: save_table(build(), path).count()
+            return lambda path: save_table(build(), path, codec=DENSE_CODEC).count()
 
         return {
             "pings": table(lambda: self.feed.pings(self.spark)),
@@ -83,7 +83,7 @@ class Workflow:
     def _match(self) -> DataFrame:
         pings, timetable = self.output("pings"), self.output("timetable")
         warn_if_unrelated(pings, timetable)
-        return match_schedule(pings, timetable)
+        return Schedule.of(timetable).match_and_store(pings)
 
     def _train(self, path: str) -> int:
         metrics = train_from_saved_table(self.spark, self._path("training"), path, self.forest_settings)

@@ -38,8 +38,8 @@ class TrainingTable:
         return cls(rows, features or [name for name in rows.columns if name not in (*ROW_KEYS, label)], label)
 
     def save(self, folder: str) -> None:
-        """Write the table and its feature list into a folder, in place of earlier ones."""
-        write_csv(self.rows, f"{folder}/{TRAINING_FILE}")
+        """Write the table, in gzipped parts, and its feature list into a folder, in place of earlier ones."""
+        write_csv(self.rows, f"{folder}/{TRAINING_FILE}", gzip=True)
         write_json(self.rows.sparkSession, f"{folder}/{FEATURE_LIST_FILE}", list(self.features))
 
     @property

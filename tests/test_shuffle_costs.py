@@ -9,6 +9,7 @@ from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
 from stopclock.plans import exploration, inputs, training
+from stopclock.plans.workflow import run_workflow
 from stopclock.streaming import matching as stream_matching
 from stopclock.streaming.sinks import run_until_caught_up
 from stopclock.streaming.sources import ping_stream
@@ -74,3 +75,9 @@ def test_scoring_a_stream_shuffles_punctual_pings_once(spark, busy_feed, tmp_pat
         return spark.read.parquet(f"{tmp_path}/scored")
 
     assert PINGS <= shuffled_rows(spark, scored) < 1.5 * PINGS
+
+
+def test_the_workflow_shuffles_pings_once_on_the_way_to_a_gzipped_training_table(spark, busy_feed, tmp_path):
+    assert shuffled_rows(spark, lambda: run_workflow(spark, busy_feed, str(tmp_path), "training")) < 1.5 * PINGS
+    (header,) = headers(tmp_path / "training" / "training_data.csv")
+    assert header.endswith(",arrival_delay_minutes")
