@@ -14,6 +14,9 @@ a branch and bound instead, and is exact:
 4. For the trips found, counting an unseen visit as one reach away gives a lower bound. Only those whose
    bound does not exceed the cost to beat are scored in full.
 
+The pairs of run and trip in the last step grow faster than the feed, so they are never shuffled or stored. Runs along
+the same line at similar hours form an *area*, which gets the visits around it once and searches them run by run.
+
 Trips that call at the same stops at the same seconds, such as those of different services or seasons, are searched
 as one. So a ping's work depends on the distinct departures around it, not on how many ids they are listed under.
 """
@@ -22,22 +25,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.frames import fill_cores, first_rows, look_up, mark_listed, unpartitioned
+from stopclock.frames import first_rows, look_up, mark_listed, unpartitioned
 from stopclock.functions.measures import all_known
-from stopclock.operators.nearest import TripSpans, add_nearest_visit, span_covers, stop_slots
+from stopclock.operators.nearest import SLOT_SECONDS, TripSpans, add_nearest_visit, stop_slots
 from stopclock.operators.service_days import RUN_KEYS, on_service_clock
 from stopclock.storage.tables import materialize
 
 LOST_AFTER_SECONDS = 3600
 COST_CAP_SECONDS = 7200
 
-# These three affect only how much work the bounds save, never the result.
+# These affect only how much work there is and how it is divided, never the result.
 _FIRST_GUESSES = 3
-_SEARCH_SLOT_SECONDS = (8, 64, 512)
 _HUB_TRAFFIC_FACTOR = 8
+_AREA_SECONDS = 6 * 3600
+_VISITS_PER_SHARD = 10_000_000
+_PAIRS_AT_ONCE = 1_000_000
 
 
 def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
@@ -54,10 +62,8 @@ def recover_trips(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     lost = lost.withColumns({"floor": _cost(), "nearest_trip_id": F.col("visit.trip_id")}).drop("visit")
     lost = materialize(mark_listed(lost, _hubs(visits), "stop_id", "at_hub"), "lost-pings")
 
-    runs = materialize(_bounded_runs(lost, visits), "lost-runs")
-    contenders = materialize(_contenders(fill_cores(lost), runs, visits), "contenders")
-    exact = contenders.where("is_exact").select(*RUN_KEYS, "candidate", F.col("lower_bound").alias("cost"))
-    scored = exact.unionByName(_score(contenders.where("NOT is_exact"), lost, visits))
+    runs = materialize(_with_area(_bounded_runs(lost, visits), visits), "lost-runs")
+    scored = _search(materialize(_with_reach(lost, runs), "reaching"), visits)
     winners = scored.groupBy(*RUN_KEYS).agg(F.min(F.struct("cost", "candidate")).alias("best"))
     return runs.join(winners, list(RUN_KEYS), "left").select(
         *RUN_KEYS,
@@ -119,10 +125,12 @@ def _bounded_runs(lost: DataFrame, visits: TripSpans) -> DataFrame:
         .agg(F.sum("pings").alias("votes"), F.sum(F.when(~F.col("at_hub"), F.col("pings"))).alias("telling_votes"))
     )
     guesses = first_rows(votes, RUN_KEYS, [F.desc("telling_votes"), F.desc("votes"), "candidate"], _FIRST_GUESSES)
-    to_beat = _score(guesses, lost, visits).groupBy(*RUN_KEYS).agg(F.min("cost").alias("to_beat"))
+    best_guess = F.min("cost").alias("to_beat"), F.min_by("candidate", "cost").alias("guess")
+    to_beat = _score(guesses, lost, visits).groupBy(*RUN_KEYS).agg(*best_guess)
     room = COST_CAP_SECONDS - F.col("floor")
     runs = lost.groupBy(*RUN_KEYS).agg(
         F.sum("pings").alias("ping_count"),
+        F.min("observed_seconds").alias("first_seen"),
         _summed(F.col("floor")).alias("floors"),
         _summed(F.when(F.col("at_hub"), 0).otherwise(room)).alias("room"),
         _summed(F.when(F.col("at_hub"), room).otherwise(0)).alias("hub_room"),
@@ -138,43 +146,88 @@ def _bounded_runs(lost: DataFrame, visits: TripSpans) -> DataFrame:
     )
 
 
-def _contenders(lost: DataFrame, runs: DataFrame, visits: TripSpans) -> DataFrame:
-    """The trips that may still win each run. Where every reach is the cap, the lower bound is the exact cost."""
-    floor, reach, observed = F.col("floor"), F.col("reach"), F.col("observed_seconds")
+def _with_area(runs: DataFrame, visits: TripSpans) -> DataFrame:
+    """Add ``area``. The least stop id of a run's best guess stands for its line."""
+    lines = visits.spans.groupBy(F.col("span_trip_id").alias("guess")).agg(F.min("span_key").alias("line"))
+    area = F.xxhash64("line", F.floor(F.col("first_seen") / _AREA_SECONDS))
+    return look_up(runs, lines, ["guess"]).withColumn("area", area)
+
+
+def _with_reach(lost: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pings of the runs that any trip comes near, each with its ``reach``."""
+    floor = F.col("floor")
     breadth = F.when(F.col("at_hub"), F.col("hub_breadth")).otherwise(F.col("breadth"))
     beyond_floor = F.zeroifnull(F.ceil(breadth * (COST_CAP_SECONDS - floor)) + 1)
-    capped = F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS))
-    reaching = unpartitioned(look_up(lost, runs, RUN_KEYS)).withColumn("reach", capped)
-    reaches = reaching.groupBy(*RUN_KEYS, "to_beat").agg(
-        _summed(reach).alias("reaches"), (F.min(reach) == COST_CAP_SECONDS).alias("is_exact")
-    )
-    savings = (
-        _visits_around(reaching.where(reach > floor), visits)
-        .where(span_covers(observed) & (_cost() < reach))
-        .groupBy(*RUN_KEYS, F.col("span_trip_id").alias("candidate"))
-        .agg(_summed(reach - _cost()).alias("saving"))
-    )
-    lower_bound = F.col("reaches") - F.col("saving")
-    return (
-        look_up(savings, reaches, RUN_KEYS, "inner")
-        .where(lower_bound <= F.col("to_beat"))
-        .select(*RUN_KEYS, "candidate", lower_bound.alias("lower_bound"), "is_exact")
-    )
+    reach = F.least(floor + beyond_floor, F.lit(COST_CAP_SECONDS)).alias("reach")
+    reaching = look_up(lost, runs.where(F.col("to_beat").isNotNull()), RUN_KEYS, "inner")
+    return reaching.select("area", *RUN_KEYS, "to_beat", "stop_id", "observed_seconds", "pings", reach)
 
 
 def _visits_around(reaching: DataFrame, visits: TripSpans) -> DataFrame:
-    """Pair each ping with the visits to its stop in the time slots that its reach touches."""
-    reach, observed = F.col("reach"), F.col("observed_seconds")
-
-    def slot(seconds: Column) -> Column:
-        return F.floor(seconds / F.col("width"))
-
-    # A ping searches the widest slots that are narrow beside its reach, so it meets few visits beyond that.
-    width = F.coalesce(*(F.when(reach >= 2 * width, width) for width in reversed(_SEARCH_SLOT_SECONDS)))
-    slotted = visits.each_once().withColumn("width", F.explode(F.lit(list(_SEARCH_SLOT_SECONDS))))
-    slotted = slotted.withColumns({"stop_id": F.col("span_key"), "slot": slot(F.col("visit.arrival_time_seconds"))})
-    return (
-        reaching.withColumn("width", F.coalesce(width, F.lit(_SEARCH_SLOT_SECONDS[0])))
-        .withColumn("slot", F.explode(F.sequence(slot(observed - reach), slot(observed + reach))))
-        .join(slotted, ["stop_id", "width", "slot"])
-    )
+    """Pair each area, once, with the visits in the time slots within the cap of its pings at their stops."""
+    observed, arrival = F.col("observed_seconds"), F.col("visit.arrival_time_seconds")
+    slots = F.sequence(*(F.floor((observed + side * COST_CAP_SECONDS) / SLOT_SECONDS) for side in (-1, 1)))
+    wanted = reaching.select("area", "stop_id", F.explode(slots)).toDF("visit_area", "span_key", "slot").distinct()
+    slotted = visits.each_once().withColumn("slot", F.floor(arrival / SLOT_SECONDS))
+    around = look_up(slotted, wanted, ["span_key", "slot"], "inner")
+    return around.select("visit_area", "span_trip_id", "span_key", arrival.alias("arrival"))
+
+
+def _search(reaching: DataFrame, visits: TripSpans) -> DataFrame:
+    """Each run's best ``candidate`` and its ``cost``, per shard of the trips. Shards bound the visits in a task."""
+    cap, pairs_at_once, run_keys = COST_CAP_SECONDS, _PAIRS_AT_ONCE, list(RUN_KEYS)
+
+    def search_area(pings: pa.Table, calls: pa.Table) -> pa.Table:
+        trips = pc.unique(calls["span_trip_id"]).sort()
+        stops = pc.unique(pings["stop_id"])
+        trip = pc.index_in(calls["span_trip_id"], trips).to_numpy().astype(np.int64)
+        stop, ping_stop = (
+            pc.index_in(ids, stops).to_numpy().astype(np.int64) for ids in (calls["span_key"], pings["stop_id"])
+        )
+        arrival = calls["arrival"].to_numpy()
+        weight, reach, to_beat = (pings[name].to_numpy() for name in ("pings", "reach", "to_beat"))
+
+        # Stops, and trips within them, are laid on one time axis, further apart than the cap.
+        earliest, latest = arrival.min(initial=0) - cap, arrival.max(initial=0) + cap
+        observed, stride = pings["observed_seconds"].to_numpy().clip(earliest, latest), latest - earliest + cap
+        order = np.argsort(stop * stride + arrival)
+        by_stop, trip_at, at = (stop * stride + arrival)[order], trip[order], ping_stop * stride + observed
+        by_trip = np.sort((stop * len(trips) + trip) * stride + arrival)
+        first = np.searchsorted(by_stop, at - reach, "right")
+        within_reach = np.maximum(np.searchsorted(by_stop, at + reach) - first, 0)
+
+        def in_pieces(rows: np.ndarray, pairs_per_row: int) -> list[np.ndarray]:
+            size = max(pairs_at_once // max(pairs_per_row, 1), 1)
+            return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+        def savings(rows: np.ndarray) -> np.ndarray:
+            counts = within_reach[rows]
+            row = np.repeat(rows, counts)
+            call = np.arange(len(row)) + np.repeat(first[rows] - np.cumsum(counts) + counts, counts)
+            return np.bincount(trip_at[call], weight[row] * (reach[row] - abs(by_stop[call] - at[row])), len(trips))
+
+        def costs(rows: np.ndarray, contenders: np.ndarray) -> np.ndarray:
+            sought = (ping_stop[rows, None] * len(trips) + contenders) * stride + observed[rows, None]
+            after = np.searchsorted(by_trip, sought)
+            gaps = (abs(by_trip.take(place, mode="clip") - sought) for place in (after - 1, after))
+            return weight[rows] @ np.minimum(np.minimum(*gaps), cap)
+
+        numbered = pings.select(run_keys).append_column("row", pa.array(np.arange(len(pings))))
+        found = []
+        for run in numbered.group_by(run_keys, use_threads=False).aggregate([("row", "list")])["row_list"]:
+            rows = run.values.to_numpy()
+            saved = sum(map(savings, in_pieces(rows, within_reach[rows].max())))
+            contenders = np.flatnonzero(saved >= max(weight[rows] @ reach[rows] - to_beat[rows[0]], 1))
+            if len(contenders):
+                cost = sum(costs(piece, contenders) for piece in in_pieces(rows, len(contenders)))
+                found.append((rows[0], contenders[cost.argmin()], cost.min()))
+        rows, best, cost = np.array(found, np.int64).reshape(-1, 3).T
+        runs = pings.select(run_keys).take(rows)
+        return runs.append_column("candidate", trips.take(best)).append_column("cost", pa.array(cost))
+
+    shards = visits.spans.count() // _VISITS_PER_SHARD + 1
+    shard = F.pmod(F.hash("span_trip_id"), F.lit(shards))
+    asking = reaching.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).groupBy("area", "shard")
+    offered = _visits_around(reaching, visits).withColumn("visit_shard", shard).groupBy("visit_area", "visit_shard")
+    schema = "trip_id string, service_date date, candidate string, cost bigint"
+    return asking.cogroup(offered).applyInArrow(search_area, schema)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import count, permutations
 from statistics import fmean, mean, pstdev, pvariance
 
@@ -14,6 +15,7 @@ from stopclock.operators.clipping import clip_histogram
 from stopclock.plans import exploration, matching, operations, predictions, sql
 from tests import feeds
 from tests.compare import assert_matches_sql, assert_rows, sql_records
+from tests.costs import shuffled_rows
 
 
 def grouped(records, key, value):
@@ -119,6 +121,22 @@ def test_trip_recovery_examines_pairs_in_proportion_to_the_runs_when_departures_
     assert 0 < pairs[1] < 10 * pairs[0]
 
 
+def test_trip_recovery_shuffles_no_pairs_of_run_and_trip_when_all_departures_differ(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recovery, "_VISITS_PER_SHARD", 500, raising=False)
+    monkeypatch.setattr(recovery, "_PAIRS_AT_ONCE", 100, raising=False)
+    trips, chance, timetable, pings = 500, random.Random(7), [], []
+    for trip in range(trips):
+        for sequence, stop in enumerate(["first", "last"]):
+            seconds = 30_000 + trip + 120 * sequence
+            timetable.append((f"t{trip}", stop, sequence, feeds.clock_text(seconds)))
+            timestamp = feeds.epoch("00:00") + 30_000 + 600 * sequence + chance.randrange(60)
+            pings.append(feeds.ping(len(pings), f"unknown {trip}", stop, None, timestamp=timestamp))
+    feed = feeds.write_feed(tmp_path, vehicle_positions=pings, stop_times=feeds.visits(*timetable))
+    recovered = cache(lambda: matching.run_trip_recovery(spark, feed))
+    assert shuffled_rows(spark, recovered) < trips * trips / 4
+    assert_matches_sql(recovered(), sql.statement("run_trip_recovery"), feed)
+
+
 def test_attributed_effects_solve_the_ridge_equations(spark, rough_feed):
     fitted = {(row.factor, row.level): row for row in operations.delay_attribution(spark, rough_feed).collect()}
     pings = sql_records("service_day_delay", rough_feed)
