@@ -14,7 +14,7 @@ from stopclock.operators.incremental import DelayTable
 from stopclock.operators.matching import TIMES_ONLY, match_schedule
 from stopclock.plans.inputs import STUDY_DAY, checked_matches, matched_pings, pings_and_timetable, relative_delays
 from stopclock.sources.feed import Feed, FeedLike
-from stopclock.storage.tables import new_folder, save_table
+from stopclock.storage.tables import DENSE_CODEC, new_folder, save_table
 
 FREE_TEXT_COLUMNS = ("trip_id", "route_id", "vehicle_label", "current_status")
 
@@ -64,8 +64,8 @@ def absolute_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, feed: FeedLike, output_dir: str | None = None) -> DataFrame:
     """Every matched ping with all of its time, route, traffic and delay features, saved as ``all_features``."""
-    matched = checked_matches(spark, feed)
-    return save_table(features.add_all_features(matched), f"{output_dir or new_folder(spark, 'features')}/all_features")
+    path = f"{output_dir or new_folder(spark, 'features')}/all_features"
+    return save_table(features.add_all_features(checked_matches(spark, feed)), path, codec=DENSE_CODEC)
 
 
 def category_codes(

@@ -8,7 +8,7 @@ from stopclock import Feed
 from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
-from stopclock.plans import exploration, inputs, training
+from stopclock.plans import exploration, features, inputs, training
 from stopclock.plans.workflow import run_workflow
 from stopclock.streaming import matching as stream_matching
 from stopclock.streaming.sinks import run_until_caught_up
@@ -81,3 +81,8 @@ def test_the_workflow_shuffles_pings_once_on_the_way_to_a_gzipped_training_table
     assert shuffled_rows(spark, lambda: run_workflow(spark, busy_feed, str(tmp_path), "training")) < 1.5 * PINGS
     (header,) = headers(tmp_path / "training" / "training_data.csv")
     assert header.endswith(",arrival_delay_minutes")
+
+
+def test_the_feature_table_is_stored_densely(spark, worked_feed):
+    files = features.feature_table_build(spark, worked_feed).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
