@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stopclock.functions.clock import utc_date
 from stopclock.storage.merged_table import MergedTable
-from stopclock.storage.tables import materialize, save_table, scratch_scope
+from stopclock.storage.tables import DENSE_CODEC, materialize, save_table, scratch_scope
 from stopclock.storage.versions import BatchLog
 
 _LEDGER_SLOT_SECONDS = 900
@@ -26,7 +26,8 @@ def append_each_batch(
     """Store each batch, transform it, and write it to its own ``batch_no`` partition, which a replay overwrites."""
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        save_table(transform(materialize(batch, "batch")), f"{output_dir}/{table}/batch_no={batch_no}")
+        stored = materialize(batch, "batch", codec=DENSE_CODEC)
+        save_table(transform(stored), f"{output_dir}/{table}/batch_no={batch_no}", codec=DENSE_CODEC)
 
     return for_each_batch(rows, output_dir, append)
 

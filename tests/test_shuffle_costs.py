@@ -86,3 +86,13 @@ def test_the_workflow_shuffles_pings_once_on_the_way_to_a_gzipped_training_table
 def test_the_feature_table_is_stored_densely(spark, worked_feed):
     files = features.feature_table_build(spark, worked_feed).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_matching_a_stream_shuffles_punctual_pings_once(spark, busy_feed, tmp_path):
+    pings, timetable = arriving_pings(spark, busy_feed, tmp_path), Feed(busy_feed).timetable(spark)
+
+    def matched():
+        run_until_caught_up(stream_matching.match_pings(pings, timetable, str(tmp_path)))
+        return spark.read.parquet(f"{tmp_path}/matched")
+
+    assert PINGS <= shuffled_rows(spark, matched) < 1.5 * PINGS
