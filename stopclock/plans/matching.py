@@ -9,17 +9,18 @@ from stopclock.operators import matching
 from stopclock.operators.matching import DEFAULT_RULES, SCHEDULED_TIMES, MatchRules
 from stopclock.operators.ping_quality import match_rates
 from stopclock.operators.recovery import recover_trips
-from stopclock.plans.inputs import matched_pings, pings_and_timetable
+from stopclock.plans.inputs import matched_pings, pings_and_timetable, stored_matches
 from stopclock.sources.feed import Feed, FeedLike
 
 
 def schedule_match(spark: SparkSession, feed: FeedLike, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Match every ping by trip and stop, then by stop sequence, then by nearest time, losing none."""
-    return matched_pings(spark, feed, rules, check=True).select(
+    columns = (
         "id", "trip_id", "route_id", "vehicle_id", "stop_id", "current_stop_sequence", "current_status",
         "datetime", "actual_time_seconds", "line_no", "stop_sequence", *SCHEDULED_TIMES,
         "route_code", "timepoint", "arrival_time_seq", "match_method",
     )
+    return stored_matches(spark, feed, *columns, rules=rules, check=True).select(*columns)
 
 
 def timetable_by_sequence(spark: SparkSession, feed: FeedLike) -> DataFrame:

@@ -8,7 +8,7 @@ from stopclock import Feed
 from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
-from stopclock.plans import exploration, features, inputs, training
+from stopclock.plans import exploration, features, inputs, matching, training
 from stopclock.plans.workflow import run_workflow
 from stopclock.streaming import matching as stream_matching
 from stopclock.streaming.sinks import run_until_caught_up
@@ -96,3 +96,7 @@ def test_matching_a_stream_shuffles_punctual_pings_once(spark, busy_feed, tmp_pa
         return spark.read.parquet(f"{tmp_path}/matched")
 
     assert PINGS <= shuffled_rows(spark, matched) < 1.5 * PINGS
+
+
+def test_the_schedule_match_shuffles_punctual_pings_once(spark, busy_feed):
+    assert shuffled_rows(spark, lambda: matching.schedule_match(spark, busy_feed)) < 1.5 * PINGS
