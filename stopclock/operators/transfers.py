@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.frames import look_up
@@ -19,7 +19,8 @@ def summarize_transfers(events: DataFrame, trips: DataFrame) -> DataFrame:
 
     A rider plans on the first vehicle scheduled at or after the feeder, and misses it if it leaves before the
     feeder comes. The rider really takes the first that leaves from then on, and is stranded if there is none.
-    Feeders meet each service at their stop once, not each of its vehicles.
+    Feeders meet each service at their stop once, not each of its vehicles, and search its departures.
+    These pairs are added up where they are formed, and are never shuffled or stored.
     """
     leaves = (F.col("arrived_seconds") + F.col("dwell_seconds")).alias("leaves")
     events = with_directions(events, trips).select(
@@ -28,37 +29,43 @@ def summarize_transfers(events: DataFrame, trips: DataFrame) -> DataFrame:
     events = materialize(events, "stop-events")
     vehicles = events.withColumnsRenamed({"route_id": "to_route_id", "direction_id": "to_direction_id"})
     feeders = events.groupBy(*_STOP_DAY, "route_id", "arrival_time_seconds", "arrived_seconds").count()
-    transfers = look_up(feeders, vehicles.select(*_SERVICE).distinct(), _STOP_DAY, "inner")
-    transfers = materialize(transfers.where(F.col("route_id") != F.col("to_route_id")), "transfers")
-    planned = _first_from(transfers, "arrival_time_seconds", vehicles, "arrival_time_seconds", "planned")
-    taken = _first_from(transfers, "arrived_seconds", vehicles, "leaves", "taken")
-    transfers = look_up(transfers, planned, [*_SERVICE, "arrival_time_seconds"], "inner")
+    planned, taken = _departures(vehicles, "arrival_time_seconds", "planned"), _departures(vehicles, "leaves", "taken")
+    services = materialize(planned.join(taken.drop("taken_leaves"), _SERVICE), "services")
+    (longest,) = services.agg(F.max(F.greatest(F.size("planned_times"), F.size("taken_times")))).first()
 
-    count, planned_wait = F.col("count"), F.col("planned.at") - F.col("arrival_time_seconds")
-    actual_wait = F.col("taken.at") - F.col("arrived_seconds")
+    scheduled, arrived = F.col("arrival_time_seconds"), F.col("arrived_seconds")
+    has_connection = (F.col("route_id") != F.col("to_route_id")) & (scheduled <= F.element_at("planned_times", -1))
+    transfers = look_up(feeders, services, _STOP_DAY, "inner").where(has_connection)
+    transfers = _add_first_from(transfers, "planned_times", scheduled, longest or 0, "planned")
+    transfers = _add_first_from(transfers, "taken_times", arrived, longest or 0, "taken")
+
+    count, planned_wait = F.col("count"), F.get("planned_times", "planned") - scheduled
+    actual_wait = F.get("taken_times", "taken") - arrived
     served = F.sum(F.when(actual_wait.isNotNull(), count))
-    return (
-        look_up(transfers, taken, [*_SERVICE, "arrived_seconds"])
-        .groupBy("stop_id", F.col("route_id").alias("from_route_id"), "to_route_id", "to_direction_id")
-        .agg(
-            F.sum(count).alias("transfer_count"),
-            total(F.when(F.col("planned.leaves") < F.col("arrived_seconds"), count)).alias("missed_count"),
-            total(F.when(actual_wait.isNull(), count)).alias("stranded_count"),
-            (F.sum(planned_wait * count) / F.sum(count)).alias("avg_planned_wait_seconds"),
-            (F.sum(actual_wait * count) / served).alias("avg_actual_wait_seconds"),
-        )
+    return transfers.groupBy("stop_id", F.col("route_id").alias("from_route_id"), "to_route_id", "to_direction_id").agg(
+        F.sum(count).alias("transfer_count"),
+        total(F.when(F.get("planned_leaves", "planned") < arrived, count)).alias("missed_count"),
+        total(F.when(actual_wait.isNull(), count)).alias("stranded_count"),
+        (F.sum(planned_wait * count) / F.sum(count)).alias("avg_planned_wait_seconds"),
+        (F.sum(actual_wait * count) / served).alias("avg_actual_wait_seconds"),
     )
 
 
-def _first_from(transfers: DataFrame, moment: str, vehicles: DataFrame, time: str, name: str) -> DataFrame:
-    """For each service and moment, the first vehicle by ``time`` from then on, if any; of several, the last to leave.
+def _departures(vehicles: DataFrame, time: str, name: str) -> DataFrame:
+    """Per service, its vehicles' times in order, and for each time when the last of those vehicles leaves.
 
-    Both sides are reduced to distinct seconds, so a window holds one day's seconds at most.
+    The times are distinct seconds, so a list holds one day's seconds at most.
     """
-    asked = transfers.select(*_SERVICE, F.col(moment).alias("at"))
-    offered = vehicles.select(*_SERVICE, F.col(time).alias("at"), "leaves")
-    seconds = asked.unionByName(offered, allowMissingColumns=True).groupBy(*_SERVICE, "at")
-    vehicle = F.when(F.col("leaves").isNotNull(), F.struct("at", "leaves"))
-    first = F.min(vehicle).over(Window.partitionBy(*_SERVICE).orderBy(F.desc("at"))).alias(name)
-    found = seconds.agg(F.max("leaves").alias("leaves")).select(*_SERVICE, F.col("at").alias(moment), first)
-    return found.where(F.col(name).isNotNull())
+    seconds = vehicles.groupBy(*_SERVICE, F.col(time).alias("at")).agg(F.max("leaves").alias("leaves"))
+    listed = seconds.groupBy(*_SERVICE).agg(F.sort_array(F.collect_list(F.struct("at", "leaves"))).alias("calls"))
+    calls = F.col("calls")
+    return listed.select(*_SERVICE, calls["at"].alias(f"{name}_times"), calls["leaves"].alias(f"{name}_leaves"))
+
+
+def _add_first_from(rows: DataFrame, times: str, moment: Column, longest: int, name: str) -> DataFrame:
+    """Add the position of the first of some sorted times from a moment on, or else their number, by binary search."""
+    rows, position = rows.withColumn(name, F.lit(0)), F.col(name)
+    for bit in reversed(range(longest.bit_length())):
+        further = position + 2**bit
+        rows = rows.withColumn(name, F.when(F.get(times, further - 1) < moment, further).otherwise(position))
+    return rows

@@ -8,6 +8,7 @@ from stopclock import Feed
 from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
+from stopclock.operators.transfers import summarize_transfers
 from stopclock.plans import exploration, features, inputs, matching, training
 from stopclock.plans.workflow import run_workflow
 from stopclock.streaming import matching as stream_matching
@@ -100,3 +101,15 @@ def test_matching_a_stream_shuffles_punctual_pings_once(spark, busy_feed, tmp_pa
 
 def test_the_schedule_match_shuffles_punctual_pings_once(spark, busy_feed):
     assert shuffled_rows(spark, lambda: matching.schedule_match(spark, busy_feed)) < 1.5 * PINGS
+
+
+def test_transfers_at_a_hub_are_added_up_without_shuffling_them(spark):
+    routes, calls = 40, 50
+    events = spark.range(routes * calls, numPartitions=1).selectExpr(
+        "'t' AS trip_id", "'hub' AS stop_id", "DATE '2025-11-04' AS service_date", f"string(id % {routes}) AS route_id",
+        "id AS arrival_time_seconds", "id + 5 AS arrived_seconds", "0L AS dwell_seconds",
+    )
+    trips = spark.sql("SELECT 't' AS trip_id, 0L AS direction_id")
+    assert shuffled_rows(spark, lambda: summarize_transfers(events, trips)) < routes * calls * routes / 2
+    (row,) = summarize_transfers(events, trips).where("from_route_id = '3' AND to_route_id = '1'").collect()
+    assert row[4:] == (calls - 1, 0, 0, 38, 38)
