@@ -17,7 +17,7 @@ from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
 from stopclock.operators.encoding import LABEL, LEAK_FREE_FEATURES, MODEL_FEATURES, ROW_KEYS, TEST_SHARE, split_of
 from stopclock.operators.features import GroupFigures, add_all_features
-from stopclock.operators.matching import TIMES_ONLY, match_schedule
+from stopclock.operators.matching import TIMES_ONLY, Schedule
 from stopclock.operators.profiling import match_rate_columns
 from stopclock.plans.features import feature_table_build
 from stopclock.plans.inputs import (
@@ -139,9 +139,8 @@ def training_audit(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """The missing, NaN and infinite inputs that the training table's zero filling hides, per column."""
     feed = Feed.of(feed)
     pings = clean_pings(ping_quality.note_raw_numbers(fill_cores(feed.raw_pings(spark))), feed.timezone)
-    matched = match_schedule(pings, prepared_timetable(spark, feed), TIMES_ONLY)
     readings = (f"{name}_reading" for name in NUMBER_PARSERS)
-    matched = materialize(matched.select(*MODEL_INPUTS, *readings), "matched")
+    matched = Schedule.of(prepared_timetable(spark, feed), TIMES_ONLY).match_and_store(pings, *MODEL_INPUTS, *readings)
     return ping_quality.audit_inputs(encoding.labelled(add_all_features(matched)), [*MODEL_FEATURES, LABEL])
 
 

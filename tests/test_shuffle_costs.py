@@ -113,3 +113,8 @@ def test_transfers_at_a_hub_are_added_up_without_shuffling_them(spark):
     assert shuffled_rows(spark, lambda: summarize_transfers(events, trips)) < routes * calls * routes / 2
     (row,) = summarize_transfers(events, trips).where("from_route_id = '3' AND to_route_id = '1'").collect()
     assert row[4:] == (calls - 1, 0, 0, 38, 38)
+
+
+def test_the_training_audit_shuffles_punctual_pings_once(spark, busy_feed, monkeypatch):
+    monkeypatch.setattr(training, "fill_cores", inputs.fill_cores)
+    assert shuffled_rows(spark, lambda: training.training_audit(spark, busy_feed)) < 1.5 * PINGS
