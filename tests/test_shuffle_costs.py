@@ -118,3 +118,7 @@ def test_transfers_at_a_hub_are_added_up_without_shuffling_them(spark):
 def test_the_training_audit_shuffles_punctual_pings_once(spark, busy_feed, monkeypatch):
     monkeypatch.setattr(training, "fill_cores", inputs.fill_cores)
     assert shuffled_rows(spark, lambda: training.training_audit(spark, busy_feed)) < 1.5 * PINGS
+
+
+def test_estimating_quartiles_shuffles_punctual_pings_once(spark, busy_feed):
+    assert shuffled_rows(spark, lambda: exploration.approx_feature_quartiles(spark, busy_feed)) < 1.5 * PINGS
