@@ -17,10 +17,13 @@ from stopclock.functions.clock import midnight, seconds_between
 from stopclock.functions.parsing import service_date
 from stopclock.operators.nearest import TripSpans
 from stopclock.session import run_concurrently
-from stopclock.storage.tables import materialize
+from stopclock.storage.tables import DENSE_CODEC, materialize
 
 RUN_KEYS = ("trip_id", "service_date")
 
+_CARRIED = ("trip_id", "route_id", "vehicle_id", "current_status", "timestamp", "service_date", "observed_seconds")
+_MAX_RUN_PINGS = 10_000
+
 
 def on_service_clock(pings: DataFrame) -> DataFrame:
     """Add ``service_date`` and ``observed_seconds``, which is null without a time or a valid ``start_date``."""
@@ -62,20 +65,23 @@ class TripVisits:
         The visit is its trip's nearest in time at the ping's stop, or failing any, at its stop sequence.
         ``keys`` are the columns that identify a ping.
         """
-        trip, observed = F.col("trip_id"), F.col("observed_seconds")
-        rows = self.by_stop.add_visit(on_service_clock(pings), trip, F.col("stop_id"), observed)
+        return _measure_delays(self._add_sequence_visit(self._add_stop_visit(pings)), keys)
+
+    def match_and_store(self, pings: DataFrame) -> DataFrame:
+        """The rows of ``match`` for a batch, stored. Only the pings without a visit at their stop are joined twice."""
+        rows = self._add_stop_visit(pings).select("id", *_CARRIED, "current_stop_sequence", "at_stop")
+        rows, at_stop = materialize(rows, "stop-visits", codec=DENSE_CODEC), F.col("at_stop")
+        by_stop = _measure_delays(rows.withColumn("visit", at_stop), ["id"])
+        by_sequence = _measure_delays(self._add_sequence_visit(rows.where(at_stop.isNull())), ["id"])
+        return by_stop.unionByName(materialize(by_sequence, "sequence-visits"))
+
+    def _add_stop_visit(self, pings: DataFrame) -> DataFrame:
+        sought = F.col("trip_id"), F.col("stop_id"), F.col("observed_seconds")
+        return self.by_stop.add_visit(on_service_clock(pings), *sought).withColumnRenamed("visit", "at_stop")
+
+    def _add_sequence_visit(self, rows: DataFrame) -> DataFrame:
         sequence = F.when(F.col("at_stop").isNull(), F.col("current_stop_sequence"))
-        rows = self.by_sequence.add_visit(rows.withColumnRenamed("visit", "at_stop"), trip, sequence, observed)
-        visit = F.coalesce("at_stop", "visit")
-        return rows.where(visit.isNotNull()).select(
-            *keys,
-            "trip_id", "route_id", "vehicle_id", "current_status", "timestamp",
-            "service_date",
-            "observed_seconds",
-            *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
-            F.when(F.col("at_stop").isNull(), "sequence").otherwise("trip_stop").alias("match_method"),
-            (F.col("observed_seconds") - visit["arrival_time_seconds"]).alias("delay_seconds"),
-        )
+        return self.by_sequence.add_visit(rows, F.col("trip_id"), sequence, F.col("observed_seconds"))
 
 
 def match_service_days(pings: DataFrame, timetable: DataFrame, *columns: str) -> DataFrame:
@@ -90,7 +96,38 @@ def match_service_days(pings: DataFrame, timetable: DataFrame, *columns: str) ->
 def add_run_relative_delay(delays: DataFrame) -> DataFrame:
     """Add ``relative_delay_seconds``: the delay gained since the run was first seen."""
     delays = materialize(delays, "service-day-delays")
+    return _relative_to(delays, _runs(delays))
+
+
+def relative_service_day_delays(pings: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The rows of ``match_service_days`` with the column of ``add_run_relative_delay``.
+
+    Repeats do not move the start of a run, so they are removed last, within the shuffle that brings pings to their
+    run. That would keep a run in one task, so a feed with a very long run pays for another shuffle instead.
+    """
+    delays = TripVisits.of(timetable).match_and_store(pings)
+    runs = _runs(delays)
+    rows = _relative_to(delays, runs)
+    return (rows if runs.where(F.col("run_pings") > _MAX_RUN_PINGS).isEmpty() else unpartitioned(rows)).distinct()
+
+
+def _measure_delays(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    visit = F.coalesce("at_stop", "visit")
+    return rows.where(visit.isNotNull()).select(
+        *keys,
+        *_CARRIED,
+        *(visit[name].alias(name) for name in ("line_no", "stop_id", "stop_sequence", "arrival_time_seconds")),
+        F.when(F.col("at_stop").isNull(), "sequence").otherwise("trip_stop").alias("match_method"),
+        (F.col("observed_seconds") - visit["arrival_time_seconds"]).alias("delay_seconds"),
+    )
+
+
+def _runs(delays: DataFrame) -> DataFrame:
     head_start = F.min("observed_seconds") - F.min("arrival_time_seconds")
-    runs = materialize(delays.groupBy(*RUN_KEYS).agg(head_start.alias("initial_delay")), "runs")
+    runs = delays.groupBy(*RUN_KEYS).agg(head_start.alias("initial_delay"), F.count("*").alias("run_pings"))
+    return materialize(runs, "runs")
+
+
+def _relative_to(delays: DataFrame, runs: DataFrame) -> DataFrame:
     relative = F.col("delay_seconds") - F.col("initial_delay")
     return look_up(delays, runs, RUN_KEYS).select(*delays.columns, relative.alias("relative_delay_seconds"))

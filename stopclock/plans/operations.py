@@ -11,7 +11,13 @@ from stopclock.models.attribution import attribute_delays
 from stopclock.models.forecasts import forecast_delays, forecast_travel_times
 from stopclock.operators import coverage, events, service_reports
 from stopclock.operators.routing import MORNING_START_SECONDS, earliest_arrivals
-from stopclock.operators.service_days import RUN_KEYS, TripVisits, add_run_relative_delay, match_service_days
+from stopclock.operators.service_days import (
+    RUN_KEYS,
+    TripVisits,
+    add_run_relative_delay,
+    match_service_days,
+    relative_service_day_delays,
+)
 from stopclock.operators.transfers import summarize_transfers
 from stopclock.plans.ingest import realtime_reports
 from stopclock.plans.inputs import STUDY_DAY, pings_and_timetable, prepared_timetable, service_day_delays
@@ -24,7 +30,7 @@ _STOP_TIMES = ("stop_id", "observed_seconds", "arrival_time_seconds")
 
 def service_day_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Each ping's one scheduled visit and its delay within its service day, right across midnight and on loops."""
-    return add_run_relative_delay(service_day_delays(spark, feed))
+    return relative_service_day_delays(*pings_and_timetable(spark, feed))
 
 
 def realtime_trip_delay(spark: SparkSession, feed: FeedLike) -> DataFrame:

@@ -9,7 +9,7 @@ from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
 from stopclock.operators.matching import MatchRules, Schedule
 from stopclock.operators.transfers import summarize_transfers
-from stopclock.plans import exploration, features, inputs, matching, training
+from stopclock.plans import exploration, features, inputs, matching, operations, training
 from stopclock.plans.workflow import run_workflow
 from stopclock.streaming import matching as stream_matching
 from stopclock.streaming.sinks import run_until_caught_up
@@ -122,3 +122,7 @@ def test_the_training_audit_shuffles_punctual_pings_once(spark, busy_feed, monke
 
 def test_estimating_quartiles_shuffles_punctual_pings_once(spark, busy_feed):
     assert shuffled_rows(spark, lambda: exploration.approx_feature_quartiles(spark, busy_feed)) < 1.5 * PINGS
+
+
+def test_service_day_delays_shuffle_pings_once_for_their_visit_and_once_for_their_run(spark, busy_feed):
+    assert PINGS <= shuffled_rows(spark, lambda: operations.service_day_delay(spark, busy_feed)) < 2.5 * PINGS
