@@ -12,12 +12,13 @@ from stopclock.operators.delays import DELAY_INPUTS, TRIP_STARTS, measure_from_s
 from stopclock.schemas import PING_COLUMNS
 from stopclock.storage.files import read_marker, write_json
 from stopclock.storage.merged_table import MergedTable
-from stopclock.storage.tables import save_table
+from stopclock.storage.tables import materialize, save_table
 from stopclock.storage.versions import BatchLog
 
 # Ids rise with time, so keeping neighbours together lets a new dump touch few partitions.
 _IDS_PER_RUN = 1 << 26
 _ARCHIVE_PARTITIONS = 1024
+_MAX_VERSIONS_PER_TASK = 1000
 
 
 class PingArchive:
@@ -35,12 +36,12 @@ class PingArchive:
         """Put in the pings known before any dump. Only the first call has an effect."""
         origin = {"exported_at": "timestamp_ntz", "file_name": "string", "record_no": "bigint"}
         rows = pings.withColumns({name: F.lit(None).cast(kind) for name, kind in origin.items()})
-        self._table.merge("start", self._stored_form(rows, was_archived=True), self._latest)
+        self._table.rewrite("start", self._stored_form(rows, was_archived=True), self._latest)
 
     def merge(self, dumped_pings: DataFrame) -> None:
         """Insert or replace whole rows by id. Pings without an id are ignored."""
         rows = self._stored_form(dumped_pings.where(F.col("id").isNotNull()), was_archived=False)
-        self._table.merge(uuid.uuid4().hex, rows, self._latest)
+        self._table.rewrite(uuid.uuid4().hex, rows, self._latest)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The pings, each ``kept``, ``replaced`` or ``inserted`` since the start, with the file that did so."""
@@ -53,9 +54,21 @@ class PingArchive:
         return pings.select(*PING_COLUMNS, *self._PRECEDENCE, F.lit(was_archived).alias("was_archived"), id_range)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
+        """One shuffle by ranges of ids both brings an id's versions together and lays the rows out for storing.
+
+        An id with very many versions would gather in one task, so those are reduced beforehand.
+        """
+        crowded = versions.groupBy("id").count().where(F.col("count") > _MAX_VERSIONS_PER_TASK)
+        crowded = F.broadcast(materialize(crowded, "crowded-ids"))
+        if not crowded.isEmpty():
+            reduced = self._winners(look_up(versions, crowded, ["id"], "left_semi"))
+            versions = look_up(versions, crowded, ["id"], "left_anti").unionByName(reduced)
+        return self._winners(versions.repartitionByRange("id_range", "id"))
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
         content = F.struct(*(name for name in PING_COLUMNS if name != "id"), *self._PRECEDENCE)
         return (
-            versions.groupBy("id", "id_range")
+            versions.groupBy("id_range", "id")
             .agg(
                 F.max_by(content, F.struct(*self._PRECEDENCE)).alias("winner"),
                 F.bool_or("was_archived").alias("was_archived"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stopclock.frames import look_up
 from stopclock.storage.files import ScratchFolder, exists, read_json, read_marker, require, write_json
-from stopclock.storage.tables import save_partitions, save_table
+from stopclock.storage.tables import DENSE_CODEC, save_partitions, save_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -54,16 +54,36 @@ class MergedTable:
         ``combine`` gets the changes together with the stored rows of the same keys, and returns the rows that
         replace both. Without it, the changes themselves replace the stored rows.
         """
-        spark, batch = changes.sparkSession, str(batch)
+
+        def new_rows(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return self._clustered(combine(changes) if combine else changes)
+            return self._clustered(self._merged_partitions(stored, changes, combine))
+
+        self._apply(str(batch), changes, new_rows)
+
+    def rewrite(self, batch: str | int, changes: DataFrame, combine: Combine) -> None:
+        """Like ``merge``, but ``combine`` gets the changes together with all stored rows of their partitions.
+
+        Nothing else is shuffled: its result is written as it lies, and should have each partition's rows together.
+        """
+
+        def new_rows(stored: DataFrame | None) -> DataFrame:
+            return combine(changes if stored is None else stored.unionByName(changes, allowMissingColumns=True))
+
+        self._apply(str(batch), changes, new_rows)
+
+    def _apply(self, batch: str, changes: DataFrame, new_rows: Callable[[DataFrame | None], DataFrame]) -> None:
+        spark = changes.sparkSession
         description = read_marker(spark, f"{self.folder}/table.json")
         if description is None:
-            self._create(batch, combine(changes) if combine else changes)
+            self._create(batch, new_rows(None))
             return
         self._publish_staged(spark)
         if batch == description["first_batch"] or exists(spark, self._receipt(batch)):
             return
         staging = ScratchFolder(spark, self.folder, "staging")
-        save_table(self._clustered(self._merged_partitions(changes, combine)), staging.path)
+        save_table(new_rows(self._touched_partitions(changes)), staging.path, codec=DENSE_CODEC)
         write_json(spark, f"{self.folder}/staged.json", {"batch": batch, "staging": staging.name})
         self._publish_staged(spark)
         staging.remove()
@@ -71,13 +91,15 @@ class MergedTable:
     def _create(self, batch: str, rows: DataFrame) -> None:
         if exists(rows.sparkSession, f"{self.folder}/applied"):
             raise FileNotFoundError(f"{self.folder} has merged batches but no readable table.json; not starting over")
-        save_table(self._clustered(rows), f"{self.folder}/rows", self.partition_column)
+        save_table(rows, f"{self.folder}/rows", self.partition_column, codec=DENSE_CODEC)
         description = {"first_batch": batch, "schema": rows.schema.jsonValue()}
         write_json(rows.sparkSession, f"{self.folder}/table.json", description)
 
-    def _merged_partitions(self, changes: DataFrame, combine: Combine | None) -> DataFrame:
+    def _touched_partitions(self, changes: DataFrame) -> DataFrame:
         touched = [value for (value,) in changes.select(self.partition_column).distinct().collect()]
-        stored = self.read(changes.sparkSession).where(F.col(self.partition_column).isin(touched))
+        return self.read(changes.sparkSession).where(F.col(self.partition_column).isin(touched))
+
+    def _merged_partitions(self, stored: DataFrame, changes: DataFrame, combine: Combine | None) -> DataFrame:
         changed_keys = changes.select(*self.keys).distinct()
         if combine:
             affected = look_up(stored, changed_keys, self.keys, "left_semi")
@@ -88,7 +110,7 @@ class MergedTable:
         staged = read_marker(spark, f"{self.folder}/staged.json")
         if staged and not exists(spark, self._receipt(staged["batch"])):
             rows = spark.read.parquet(f"{self.folder}/{staged['staging']}")
-            save_partitions(rows, f"{self.folder}/rows", self.partition_column)
+            save_partitions(rows, f"{self.folder}/rows", self.partition_column, codec=DENSE_CODEC)
             write_json(spark, self._receipt(staged["batch"]), staged)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def save_table(frame: DataFrame, path: str, *partition_columns: str, codec: str
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def save_partitions(frame: DataFrame, path: str, *partition_columns: str) -> None:
+def save_partitions(frame: DataFrame, path: str, *partition_columns: str, codec: str | None = None) -> None:
     """Write a Parquet table in which only the partitions that have rows in ``frame`` are replaced."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_columns).parquet(path)
+    writer.partitionBy(*partition_columns).parquet(path, compression=codec)
 
 
 def materialize(frame: DataFrame, label: str, *partition_columns: str, codec: str | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 from stopclock import Feed
 from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.features import GroupFigures
+from stopclock.operators.incremental import PingArchive
 from stopclock.operators.matching import MatchRules, Schedule
 from stopclock.operators.transfers import summarize_transfers
 from stopclock.plans import exploration, features, inputs, matching, operations, training
 from stopclock.plans.workflow import run_workflow
+from stopclock.storage.tables import materialize
 from stopclock.streaming import matching as stream_matching
 from stopclock.streaming.sinks import run_until_caught_up
 from stopclock.streaming.sources import ping_stream
@@ -126,3 +128,21 @@ def test_estimating_quartiles_shuffles_punctual_pings_once(spark, busy_feed):
 
 def test_service_day_delays_shuffle_pings_once_for_their_visit_and_once_for_their_run(spark, busy_feed):
     assert PINGS <= shuffled_rows(spark, lambda: operations.service_day_delay(spark, busy_feed)) < 2.5 * PINGS
+
+
+@pytest.mark.parametrize("copies", [1, 1500])
+def test_a_dump_is_merged_into_the_archive_with_one_shuffle_of_its_rows(spark, busy_feed, tmp_path, copies):
+    archive, pings = PingArchive(str(tmp_path)), Feed(busy_feed).pings(spark)
+    archive.start_with(pings)
+    dumped = pings.where("id = 7").selectExpr(
+        "*", "datetime AS exported_at", "'late.csv' AS file_name", f"explode(sequence(1L, {copies})) AS record_no"
+    )
+
+    def merged():
+        archive.merge(materialize(dumped.withColumn("timestamp", dumped["record_no"]), "dump"))
+        return archive.read(spark)
+
+    # The bare ids are shuffled as well, to be counted.
+    assert shuffled_rows(spark, merged) < 2.5 * PINGS
+    assert archive.read(spark).count() == PINGS
+    assert_rows(archive.read(spark).where("change_type != 'kept'").select("id", "timestamp"), [(7, copies)])
