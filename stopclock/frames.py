@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,10 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
 _MAX_PIECES_PER_SPLIT = 8
 _MAX_BROADCAST_KEY_BYTES = 128 << 20
 _BYTES_AROUND_A_KEY = 48
+_MAX_FILTER_WORDS = 1 << 21
+_ROWS_PER_FILTER_WORD = 4
+_ROWS_PER_SORT = 400_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def unpartitioned(frame: DataFrame) -> DataFrame:
@@ -43,6 +49,50 @@ def only_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:
     return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
 
 
+def likely_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:
+    """Like ``only_keys``, but for stored ``rows`` of any number, at the price that some other keys stay as well.
+
+    What is broadcast is a bitmap of bounded size, in which each wanted key sets the bit that its hash points to.
+    """
+    types = dict(table.dtypes)
+    if [types[name] for name in keys] != [kind for _, kind in rows.select(*keys.values()).dtypes]:
+        # Equal values of different types hash differently.
+        return table
+    words = min(rows.count() // _ROWS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+
+    def place(*key: Column | str) -> tuple[Column, Column]:
+        digest = F.xxhash64(*key)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
+        return F.pmod(F.shiftright(digest, 6), F.lit(words)), bit
+
+    word, bit = place(*keys.values())
+    bitmap = rows.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    word, bit = place(*keys)
+    is_set = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+@contextmanager
+def partitions_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, shuffles start with enough partitions to sort some stored rows without spilling them.
+
+    Adaptive execution merges those that turn out small. A session that has enough already is left alone.
+    """
+    conf, needed = rows.sparkSession.conf, math.ceil(rows.count() / _ROWS_PER_SORT)
+    before = conf.get(_INITIAL_PARTITIONS, None)
+    if needed <= int(before or conf.get("spark.sql.shuffle.partitions")):
+        yield
+        return
+    conf.set(_INITIAL_PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        if before:
+            conf.set(_INITIAL_PARTITIONS, before)
+        else:
+            conf.unset(_INITIAL_PARTITIONS)
+
+
 def mark_listed(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add a flag that says whether a row's key occurs in another table. A null key never does."""
     listed = table.select(key).distinct().withColumn(name, F.lit(True))

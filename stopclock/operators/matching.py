@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.frames import keys_fit_broadcast, look_up, only_keys
+from stopclock.frames import keys_fit_broadcast, likely_keys, look_up, only_keys
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.nearest import SLOT_SECONDS, TripSpans, add_nearest_visit, stop_slots
 from stopclock.storage.tables import DENSE_CODEC, materialize, materialize_all
@@ -95,18 +96,29 @@ class Schedule:
     def match_and_store(self, pings: DataFrame, *columns: str) -> DataFrame:
         """The rows of ``match`` for a batch, stored: with all columns, or with those that are among the given ones.
 
-        The later stages change only suspect and unmatched rows, so all others are shuffled once at most.
+        Only suspect rows can borrow times, and only unmatched ones fall back on their sequence. No row is both,
+        so each of these goes through one more join, and all others are shuffled once at most.
         """
 
         def narrowed(rows: DataFrame, *also: str) -> DataFrame:
             return rows.drop(*set(rows.columns) - {*columns, *also}) if columns else rows
 
         paired = materialize(narrowed(self._pair(pings), *_REMATCH_INPUTS), "paired", codec=DENSE_CODEC)
-        may_change = (F.col("match_method") == "none") & F.lit(self.by_sequence is not None)
+        settled, changed = paired, []
         if "actual_time_seconds" in pings.columns:
-            may_change |= flag(self._is_suspect())
-        rematched = materialize(narrowed(self._rematch(paired.where(may_change), pings.columns)), "rematched")
-        return narrowed(paired.where(~may_change)).unionByName(rematched, allowMissingColumns=True)
+            is_suspect = flag(self._is_suspect())
+            settled = settled.where(~is_suspect)
+            changed.append(self._borrow_nearer_times(paired.where(is_suspect)))
+        if self.by_sequence is not None and "current_stop_sequence" in pings.columns:
+            is_lost = (F.col("match_method") == "none") & all_known(["trip_id", "current_stop_sequence"])
+            settled, lost = settled.where(~is_lost), paired.where(is_lost)
+            keys = {"trip_id": F.col("trip_id"), "stop_sequence": F.col("current_stop_sequence")}
+            wanted = replace(self, by_sequence=likely_keys(self.by_sequence, lost, **keys))
+            changed.append(wanted._add_sequence_fallback(lost))
+        if not changed:
+            return narrowed(settled)
+        rematched = materialize(narrowed(reduce(_stack, changed)), "rematched", codec=DENSE_CODEC)
+        return _stack(narrowed(settled), rematched)
 
     def review_suspects(self, pings: DataFrame) -> DataFrame:
         """The suspect pairs of ping and visit, each with its candidate and whether that would replace it."""
@@ -231,6 +243,10 @@ def _without_clashes(timetable: DataFrame, pings: DataFrame) -> DataFrame:
     return timetable.withColumnsRenamed({name: f"{name}_scheduled" for name in clashes})
 
 
+def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
+
+
 def _gap_to(scheduled_seconds: str) -> Column:
     return F.abs(F.col("actual_time_seconds") - F.col(scheduled_seconds))
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopclock.frames import fill_cores
+from stopclock.frames import fill_cores, partitions_for
+from stopclock.functions.clock import local_datetime
 from stopclock.operators.cleaning import clean_pings, prepare_timetable
 from stopclock.operators.delays import DELAY_INPUTS, add_relative_delays
 from stopclock.operators.encoding import ROW_KEYS
@@ -65,9 +67,18 @@ def matched_pings(
 def stored_matches(
     spark: SparkSession, feed: FeedLike, *columns: str, rules: MatchRules = DEFAULT_RULES, check: bool = False
 ) -> DataFrame:
-    """All pings matched to the timetable and stored, with all columns or only the given ones."""
+    """All pings matched to the timetable and stored, with all columns or only the given ones.
+
+    With all columns, ``datetime`` is neither shuffled nor stored, because it follows from ``timestamp``.
+    """
+    feed = Feed.of(feed)
     pings, timetable = pings_and_timetable(spark, feed, check)
-    return Schedule.of(timetable, rules).match_and_store(pings, *columns)
+    schedule = Schedule.of(timetable, rules)
+    with partitions_for(pings):
+        if columns or "timestamp" not in pings.columns:
+            return schedule.match_and_store(pings, *columns)
+        matched = schedule.match_and_store(pings.withColumn("datetime", F.lit(None).cast("timestamp_ntz")))
+    return matched.withColumn("datetime", local_datetime(F.col("timestamp"), feed.timezone))
 
 
 def checked_matches(spark: SparkSession, feed: FeedLike) -> DataFrame:
