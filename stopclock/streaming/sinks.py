@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stopclock.frames import keys_fit_broadcast
 from stopclock.functions.clock import utc_date
 from stopclock.storage.merged_table import MergedTable
 from stopclock.storage.tables import DENSE_CODEC, materialize, save_table, scratch_scope
@@ -61,23 +62,37 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
 
 
 def first_sightings(pings: DataFrame, batch_no: int, output_dir: str) -> DataFrame:
-    """The pings whose id no earlier batch had, with their UTC ``report_date``. Ids must be unique in the batch.
+    """The distinct pings whose id no earlier batch had, with their UTC ``report_date``.
 
     A repeat may come however late, so a watermark cannot expire ids, and Spark's state store would have to
     hold them all. They are kept in the ledger ``seen_ids`` instead. Copies share their timestamp, so a batch
-    looks only at the quarter hours that it has pings for.
+    looks only at the quarter hours that it has pings for. Repeats are found from the bare ids, so that a ping
+    which comes once is not shuffled.
     """
     timestamp = F.col("timestamp")
     times = {"report_date": utc_date(timestamp), "ledger_slot": F.floor(timestamp / _LEDGER_SLOT_SECONDS)}
-    pings = materialize(pings.withColumns(times), "batch")
+    pings = materialize(pings.withColumns(times), "batch", codec=DENSE_CODEC)
     ledger = BatchLog(f"{output_dir}/seen_ids", _in_time_order, ["report_date"])
     ledger.append(batch_no, pings.select("id", "ledger_slot", "report_date"))
+    seen = pings.limit(0)
     if batch_no:
         days, slots = pings.agg(F.collect_set("report_date"), F.collect_set("ledger_slot")).first()
         seen = ledger.read(pings.sparkSession, batch_no)
         seen = seen.where(F.col("report_date").isin(days) & F.col("ledger_slot").isin(slots))
-        pings = pings.join(seen.join(pings, "id", "left_semi"), "id", "left_anti")
-    return pings.drop("ledger_slot")
+    return _without_repeats(pings.drop("ledger_slot"), seen.select("id"))
+
+
+def _without_repeats(pings: DataFrame, seen: DataFrame) -> DataFrame:
+    """The pings whose id occurs once, and one copy of the others unless their id is among the ``seen`` ones."""
+    sightings = pings.select("id", F.lit(True).alias("is_new")).union(seen.withColumn("is_new", F.lit(False)))
+    is_repeat = (F.count("*") > 1) & F.bool_or("is_new")
+    counted = sightings.groupBy(F.col("id").alias("repeated_id")).agg(is_repeat.alias("is_repeat"))
+    repeats = materialize(counted.where("is_repeat").select("repeated_id"), "repeats")
+    if keys_fit_broadcast(repeats, "repeated_id"):
+        repeats = F.broadcast(repeats)
+    same_id = F.col("id").eqNullSafe(F.col("repeated_id"))
+    copies, known = (rows.join(repeats, same_id, "left_semi") for rows in (pings, seen))
+    return pings.join(repeats, same_id, "left_anti").unionByName(copies.distinct().join(known, "id", "left_anti"))
 
 
 def _in_time_order(entries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from stopclock.frames import look_up
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.ordered import earlier_rows
 from stopclock.storage.merged_table import DEFAULT_BUCKETS, MergedTable, hash_bucket
-from stopclock.storage.tables import materialize
+from stopclock.storage.tables import DENSE_CODEC, materialize
 from stopclock.streaming.sinks import first_sightings, for_each_batch, upsert_into
 
 SESSION_GAP_SECONDS = 600
@@ -23,6 +23,7 @@ _LATEST_COLUMNS = (
 )
 _VEHICLE_DAY = ("vehicle_id", "report_date")
 _BOUNDS = ("start_timestamp", "end_timestamp")
+_MAX_PIECES_IN_ORDER = 50_000
 
 
 def track_latest_reports(pings: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
@@ -51,7 +52,7 @@ def track_sessions(pings: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, batch_no: int) -> None:
         pieces = (
-            first_sightings(batch.distinct(), batch_no, output_dir)
+            first_sightings(batch, batch_no, output_dir)
             .groupBy(*_VEHICLE_DAY, "trip_id", F.floor(F.col("timestamp") / SESSION_GAP_SECONDS).alias("slot"))
             .agg(
                 F.min("timestamp").alias("start_timestamp"),
@@ -59,7 +60,8 @@ def track_sessions(pings: DataFrame, output_dir: str) -> DataStreamWriter:
                 F.count("*").alias("ping_count"),
             )
         )
-        _sessions(output_dir).merge(batch_no, materialize(pieces.drop("slot"), "pieces"), _join_within_days)
+        pieces = materialize(pieces.drop("slot"), "pieces", codec=DENSE_CODEC)
+        _sessions(output_dir).rewrite(batch_no, pieces, _join_within_days)
 
     timed = pings.where(all_known(["vehicle_id", "datetime"])).select("id", "timestamp", "vehicle_id", "trip_id")
     return for_each_batch(timed, output_dir, update)
@@ -76,26 +78,33 @@ def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _join_within_days(pieces: DataFrame) -> DataFrame:
     widened = _widen_to_sessions(pieces, _VEHICLE_DAY)
-    return widened.groupBy(*_VEHICLE_DAY, "trip_id", *_BOUNDS).agg(F.sum("ping_count").alias("ping_count"))
+    joined = widened.groupBy(*_VEHICLE_DAY, "trip_id", *_BOUNDS).agg(F.sum("ping_count").alias("ping_count"))
+    return joined.hint("rebalance", "report_date")
 
 
 def _widen_to_sessions(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every piece the bounds of the session that it belongs to.
 
-    Pieces that start within one gap-long slot share a session, so only slots are put in order: 144 a day at
-    most, however many pings a vehicle sends.
+    A vehicle has few pieces, and one shuffle puts them in order. A placeholder id may have too many for one task.
+    Pieces that start within one gap-long slot share a session, so then only slots are put in order: 144 a day at most.
     """
-    pieces = pieces.withColumn("slot", F.floor(F.col("start_timestamp") / SESSION_GAP_SECONDS))
+    if pieces.groupBy(*keys).count().where(F.col("count") > _MAX_PIECES_IN_ORDER).isEmpty():
+        return _widen_in_order(pieces, keys)
     start, end = (F.col(name) for name in _BOUNDS)
-    continues = flag(start - F.max(end).over(earlier_rows(keys, "slot")) <= SESSION_GAP_SECONDS)
-    slots = (
-        pieces.groupBy(*keys, "slot")
-        .agg(F.min(start).alias("start_timestamp"), F.max(end).alias("end_timestamp"))
-        .withColumn("opening", F.when(~continues, start))
-        .withColumn("start_timestamp", F.max("opening").over(Window.partitionBy(*keys).orderBy("slot")))
+    pieces = pieces.withColumn("slot", F.floor(start / SESSION_GAP_SECONDS))
+    slots = pieces.groupBy(*keys, "slot").agg(F.min(start).alias("start_timestamp"), F.max(end).alias("end_timestamp"))
+    return look_up(pieces.drop(*_BOUNDS), _widen_in_order(slots, keys), [*keys, "slot"])
+
+
+def _widen_in_order(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    start, end = (F.col(name) for name in _BOUNDS)
+    continues = flag(start - F.max(end).over(earlier_rows(keys, "start_timestamp")) <= SESSION_GAP_SECONDS)
+    return (
+        spans.withColumn("opening", F.when(~continues, start))
+        .withColumn("start_timestamp", F.max("opening").over(Window.partitionBy(*keys).orderBy(start)))
         .withColumn("end_timestamp", F.max(end).over(Window.partitionBy(*keys, start)))
+        .drop("opening")
     )
-    return look_up(pieces.drop(*_BOUNDS), slots, [*keys, "slot"])
 
 
 def _vehicles(output_dir: str) -> MergedTable:
