@@ -14,6 +14,7 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
 _MAX_PIECES_PER_SPLIT = 8
 _MAX_BROADCAST_KEY_BYTES = 128 << 20
 _BYTES_AROUND_A_KEY = 48
+_SHARE_STEPS = 1024
 _MAX_FILTER_WORDS = 1 << 21
 _ROWS_PER_FILTER_WORD = 4
 _ROWS_PER_SORT = 400_000
@@ -36,8 +37,25 @@ def look_up(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how:
 
 def keys_fit_broadcast(rows: DataFrame, *keys: str) -> bool:
     """Whether some key columns would be small enough to broadcast even if no two rows had the same."""
+    return broadcast_share(rows, *keys) == 1
+
+
+def broadcast_share(rows: DataFrame, *keys: str) -> float:
+    """The share of some rows, up to 1, whose key columns are small enough to broadcast."""
     (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_AROUND_A_KEY)).first()
-    return (size or 0) <= _MAX_BROADCAST_KEY_BYTES
+    return min(_MAX_BROADCAST_KEY_BYTES / size, 1) if size else 1
+
+
+def look_up_in_part(facts: DataFrame, table: DataFrame, on: Sequence[str], share: float) -> DataFrame:
+    """``look_up`` with a share of the table broadcast, so that only the facts with other keys are shuffled.
+
+    Unless the share is 1, ``facts`` is read twice.
+    """
+    if share == 1:
+        return look_up(facts, F.broadcast(table), on)
+    is_near = F.pmod(F.xxhash64(F.concat_ws("", *on)), F.lit(_SHARE_STEPS)) < math.floor(share * _SHARE_STEPS)
+    near = look_up(facts.where(is_near), F.broadcast(table.where(is_near)), on)
+    return near.union(look_up(facts.where(~is_near), table.where(~is_near), on))
 
 
 def only_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.frames import keys_fit_broadcast, look_up
+from stopclock.frames import broadcast_share, look_up_in_part
 from stopclock.functions.clock import local_datetime, seconds_of_day
 from stopclock.functions.measures import all_known, flag
 from stopclock.functions.parsing import id_part
@@ -91,20 +91,23 @@ class GroupFigures:
         added = [name for key in self._lookups for name in _GROUP_FIGURES[key]]
         rows = rows.drop(*added)
         columns = [*rows.columns, *added]
-        for key, lookup in self._lookups.items():
-            rows = look_up(rows, lookup, _unique(*self.within, key))
+        for key, (lookup, share) in self._lookups.items():
+            rows = look_up_in_part(rows, lookup, _unique(*self.within, key), share)
         return rows.select(*columns)
 
     @cached_property
-    def _lookups(self) -> dict[str, DataFrame]:
-        """The figures of each id column. Spark would take the few routes to be as large as the whole table."""
+    def _lookups(self) -> dict[str, tuple[DataFrame, float]]:
+        """The figures of each id column, and the share of them to broadcast.
+
+        Spark would take the few routes to be as large as the whole table.
+        """
         lookups = {}
         for key, names in _GROUP_FIGURES.items():
             if key in self.table.columns:
                 on = _unique(*self.within, key)
                 values = names if key == "trip_id" else [F.col("row_count").alias(*names)]
                 lookup = self.table.where(F.col("grouped_by") == key).select(*on, *values)
-                lookups[key] = F.broadcast(lookup) if keys_fit_broadcast(lookup, *on) else lookup
+                lookups[key] = lookup, broadcast_share(lookup, *on)
         return lookups
 
 
