@@ -21,6 +21,8 @@ def spark():
             # Neither UTC nor the feed's zone, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
+            # Shuffled rows are added up from the records of stages, which Spark drops beyond this number.
+            "spark.ui.retainedStages": "100000",
             "spark.log.level": "ERROR",
         },
     )
