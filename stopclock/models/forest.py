@@ -10,6 +10,7 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED
+from stopclock.models.growth import grow_forest, levels_fit_memory
 from stopclock.operators.encoding import LABEL, encoded_columns
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
 from stopclock.storage.files import read_json, require, write_json
@@ -35,6 +37,7 @@ _LEAVES = "example_leaves"
 _ESTIMATE = "forest_estimate"
 _ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MIN_ROWS_FOR_HISTOGRAMS = 1_000_000
 _MIN_ROWS_TO_GROUP = 1_000_000
 _PILOT_ROWS = 20_000
 
@@ -75,10 +78,7 @@ class LabelSummary:
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded and stored training rows.
-
-    Equal rows become one weighted row, which keeps any number of copies out of one task.
-    """
+    """Encoded and stored training rows."""
 
     table: DataFrame
     features: Sequence[str]
@@ -90,33 +90,42 @@ class Examples:
     def of(cls, rows: DataFrame, features: Sequence[str], label: str = LABEL) -> Examples:
         """Encode and store the rows that have a label."""
         encoded = rows.where(F.col(label).isNotNull()).select(*encoded_columns(rows, [*features, label]))
-        weighted = encoded.groupBy(*encoded.columns).agg(F.count("*").alias(_WEIGHT))
-        table = materialize(weighted.withColumn(_DRAW, F.xxhash64(*encoded.columns)), "examples")
-        mean = F.sum(F.col(label) * F.col(_WEIGHT)) / F.sum(_WEIGHT)
-        size, *labels = table.agg(F.count("*"), F.sum(_WEIGHT), F.min(label), mean, F.max(label)).first()
-        return cls(table, features, label, size, LabelSummary(*labels))
+        table = materialize(encoded, "examples")
+        labels = LabelSummary(*table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first())
+        return cls(table, features, label, labels.count, labels)
 
     def vectors(self) -> DataFrame:
         """All examples as vectors. MLlib samples by partition and position, so both depend on the values alone."""
+        rows, order, distinct = self._weighted, [_DRAW], self._weighted.count()
         # Every task sends statistics for all open nodes, which is balanced against its rows by a square root.
-        tasks = math.ceil(max(math.sqrt(self.size / _ROWS_FOR_ONE_TASK), self.size / _MAX_ROWS_PER_TASK))
-        rows, order = self.table, [_DRAW]
-        if self.size >= _MIN_ROWS_TO_GROUP:
-            rows, order = self._with_pilot_leaves(), [_LEAVES, _DRAW]
+        tasks = math.ceil(max(math.sqrt(distinct / _ROWS_FOR_ONE_TASK), distinct / _MAX_ROWS_PER_TASK))
+        if distinct >= _MIN_ROWS_TO_GROUP:
+            rows, order = self._with_pilot_leaves(rows, distinct), [_LEAVES, _DRAW]
         return _with_vector(rows.repartition(tasks, _DRAW).sortWithinPartitions(*order), self.features)
 
-    def _with_pilot_leaves(self) -> DataFrame:
+    def suit_histograms(self, learner: RandomForestRegressor) -> bool:
+        """Whether the examples are so many that MLlib's own fit is slow, and ``grow_forest`` can take them."""
+        is_finite = math.isfinite(self.labels.greatest - self.labels.least)
+        return self.size >= _MIN_ROWS_FOR_HISTOGRAMS and is_finite and levels_fit_memory(learner, len(self.features))
+
+    @cached_property
+    def _weighted(self) -> DataFrame:
+        """Equal rows as one weighted row, which keeps any number of copies out of one task."""
+        weighted = self.table.groupBy(*self.table.columns).agg(F.count("*").alias(_WEIGHT))
+        return materialize(weighted.withColumn(_DRAW, F.xxhash64(*self.table.columns)), "weighted-examples")
+
+    def _with_pilot_leaves(self, rows: DataFrame, size: int) -> DataFrame:
         """Add a sort key that brings similar examples together: their leaves in a small forest fitted on a sample.
 
         Neighbours then take the same branches and update the same statistics, which stay in the processor's cache.
         The pilot decides only the order of the examples, and none is left out.
         """
-        sample = self.table.where(F.col(_DRAW) % max(self.size // _PILOT_ROWS, 1) == 0)
+        sample = rows.where(F.col(_DRAW) % max(size // _PILOT_ROWS, 1) == 0)
         sample = _with_vector(sample.repartition(1).sortWithinPartitions(_DRAW), self.features)
         pilot = _learner(_PILOT_FOREST, self.label).setLeafCol(_LEAVES).fit(sample)
         leaves, base = vector_to_array(F.col(_LEAVES)).cast("array<bigint>"), 2**_PILOT_FOREST.max_depth
         key = F.aggregate(leaves, F.lit(0).cast("bigint"), lambda earlier, leaf: earlier * base + leaf)
-        return pilot.transform(_with_vector(self.table, self.features)).select(*self.table.columns, key.alias(_LEAVES))
+        return pilot.transform(_with_vector(rows, self.features)).select(*rows.columns, key.alias(_LEAVES))
 
 
 @dataclass(frozen=True)
@@ -140,7 +149,12 @@ class Forest:
         """Fit on prepared examples, which several forests may share."""
         if not examples.size:
             raise NoTrainingRowsError(f"No training row has a value for {examples.label}")
-        return cls(_learner(settings, examples.label).fit(examples.vectors()), examples.features, examples.labels)
+        learner = _learner(settings, examples.label)
+        if examples.suit_histograms(learner):
+            model = grow_forest(examples.table, examples.features, learner)
+        else:
+            model = learner.fit(examples.vectors())
+        return cls(model, examples.features, examples.labels)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Forest:

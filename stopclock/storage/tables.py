@@ -72,6 +72,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder, which is removed when the block ends."""
+    folder = ScratchFolder(spark, _shared_folder(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
