@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.draws import DEFAULT_SEED
-from stopclock.models.growth import grow_forest, levels_fit_memory
+from stopclock.models.flat_trees import FlatTrees
+from stopclock.models.growth import as_model, grow_forest, levels_fit_memory
 from stopclock.operators.encoding import LABEL, encoded_columns
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
 from stopclock.storage.files import read_json, require, write_json
@@ -130,11 +131,15 @@ class Examples:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the ordered names of its features."""
+    """A fitted forest with the ordered names of its features.
+
+    A forest whose nodes are at hand, because it was loaded or grown from histograms, scores through ``flat_trees``.
+    """
 
     model: RandomForestRegressionModel
     features: Sequence[str]
     labels: LabelSummary
+    flat_trees: FlatTrees | None = None
 
     @classmethod
     def fit(
@@ -149,12 +154,11 @@ class Forest:
         """Fit on prepared examples, which several forests may share."""
         if not examples.size:
             raise NoTrainingRowsError(f"No training row has a value for {examples.label}")
-        learner = _learner(settings, examples.label)
-        if examples.suit_histograms(learner):
-            model = grow_forest(examples.table, examples.features, learner)
-        else:
-            model = learner.fit(examples.vectors())
-        return cls(model, examples.features, examples.labels)
+        learner, features = _learner(settings, examples.label), examples.features
+        if not examples.suit_histograms(learner):
+            return cls(learner.fit(examples.vectors()), features, examples.labels)
+        nodes = grow_forest(examples.table, features, learner)
+        return cls(as_model(nodes, learner, len(features)), features, examples.labels, FlatTrees(nodes))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Forest:
@@ -168,7 +172,8 @@ class Forest:
         model = RandomForestRegressionModel.load(f"{version}/{_FOREST_FOLDER}")
         if len(features) != model.numFeatures:
             raise ValueError(f"The model in {version} takes {model.numFeatures} features, not {len(features)}")
-        return cls(model, features, LabelSummary(**read_json(spark, f"{version}/{_LABELS_FILE}")))
+        labels = LabelSummary(**read_json(spark, f"{version}/{_LABELS_FILE}"))
+        return cls(model, features, labels, FlatTrees(spark.read.parquet(f"{version}/{_FOREST_FOLDER}/data")))
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str | None, features: Sequence[str] | None = None) -> Forest | None:
@@ -201,7 +206,11 @@ class Forest:
         Raises ``ValueError`` naming any feature that the rows lack. Predictions are held to the range of
         the training labels, which averaging could otherwise leave by a rounding error.
         """
-        scored = self.model.transform(_with_vector(rows, encoded_columns(rows, self.features)))
+        values = encoded_columns(rows, self.features)
+        if self.flat_trees:
+            scored = rows.withColumn(_ESTIMATE, self.flat_trees.estimate(values))
+        else:
+            scored = self.model.transform(_with_vector(rows, values))
         within_range = F.least(F.greatest(_ESTIMATE, F.lit(self.labels.least)), F.lit(self.labels.greatest))
         return scored.withColumn(name, within_range).drop(_VECTOR, _ESTIMATE)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.models.histograms import Bins, Request, binned, label_bits
@@ -35,10 +35,8 @@ def levels_fit_memory(learner: RandomForestRegressor, feature_count: int) -> boo
     return nodes <= _MAX_NODES_PER_LEVEL and bins <= _MAX_BINS_PER_LEVEL
 
 
-def grow_forest(
-    rows: DataFrame, features: Sequence[str], learner: RandomForestRegressor
-) -> RandomForestRegressionModel:
-    """Fit the forest that ``learner`` describes on all of some encoded and stored rows, whose labels are finite."""
+def grow_forest(rows: DataFrame, features: Sequence[str], learner: RandomForestRegressor) -> DataFrame:
+    """The nodes of the forest that ``learner`` describes, fitted on encoded and stored rows with finite labels."""
     label = F.col(learner.getLabelCol())
     size, least, greatest = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
     unit = 2.0 ** (math.frexp(greatest - least)[1] - label_bits(size))
@@ -49,7 +47,27 @@ def grow_forest(
             for number, histograms in examples.histograms(requests).items():
                 trees[number].add_level(histograms)
     nodes = [(number, node) for number, tree in enumerate(trees) for node in tree.saved_nodes(least, unit)]
-    return _as_model(rows.sparkSession, nodes, learner, len(features))
+    return rows.sparkSession.createDataFrame(nodes, _NODES_SCHEMA, verifySchema=False)
+
+
+def as_model(nodes: DataFrame, learner: RandomForestRegressor, feature_count: int) -> RandomForestRegressionModel:
+    """MLlib takes finished trees only from storage, so they are written in its format and loaded."""
+    spark = nodes.sparkSession
+    settings = {param.name: value for param, value in learner.extractParamMap().items() if learner.isSet(param)}
+
+    def metadata(kind: str, params: dict, **sizes: int) -> str:
+        header = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": learner.uid, "sparkVersion": spark.version}
+        return json.dumps({**header, "timestamp": 0, "paramMap": params, "defaultParamMap": {}, **sizes})
+
+    sizes = {"numFeatures": feature_count, "numTrees": learner.getNumTrees()}
+    forest = metadata("RandomForestRegressionModel", settings | {"impurity": learner.getImpurity()}, **sizes)
+    trees = [(number, metadata("DecisionTreeRegressionModel", {}), 1.0) for number in range(learner.getNumTrees())]
+    with scratch_folder(spark, "forest") as folder:
+        spark.range(1, numPartitions=1).select(F.lit(forest)).write.text(f"{folder}/metadata")
+        described = spark.createDataFrame(trees, "treeID int, metadata string, weights double")
+        described.write.parquet(f"{folder}/treesMetadata")
+        nodes.write.parquet(f"{folder}/data")
+        return RandomForestRegressionModel.load(folder)
 
 
 @dataclass
@@ -153,24 +171,3 @@ def _features_per_split(learner: RandomForestRegressor, count: int) -> int:
     named["auto"] = named["all" if learner.getNumTrees() == 1 else "onethird"]
     strategy = learner.getFeatureSubsetStrategy().lower()
     return int(strategy) if strategy.isdigit() else math.ceil(named.get(strategy) or float(strategy) * count)
-
-
-def _as_model(
-    spark: SparkSession, nodes: Sequence[tuple], learner: RandomForestRegressor, feature_count: int
-) -> RandomForestRegressionModel:
-    """MLlib takes finished trees only from storage, so they are written in its format and loaded."""
-    settings = {param.name: value for param, value in learner.extractParamMap().items() if learner.isSet(param)}
-
-    def metadata(kind: str, params: dict, **sizes: int) -> str:
-        header = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": learner.uid, "sparkVersion": spark.version}
-        return json.dumps({**header, "timestamp": 0, "paramMap": params, "defaultParamMap": {}, **sizes})
-
-    sizes = {"numFeatures": feature_count, "numTrees": learner.getNumTrees()}
-    forest = metadata("RandomForestRegressionModel", settings | {"impurity": learner.getImpurity()}, **sizes)
-    trees = [(number, metadata("DecisionTreeRegressionModel", {}), 1.0) for number in range(learner.getNumTrees())]
-    with scratch_folder(spark, "forest") as folder:
-        spark.range(1, numPartitions=1).select(F.lit(forest)).write.text(f"{folder}/metadata")
-        described = spark.createDataFrame(trees, "treeID int, metadata string, weights double")
-        described.write.parquet(f"{folder}/treesMetadata")
-        spark.createDataFrame(nodes, _NODES_SCHEMA, verifySchema=False).write.parquet(f"{folder}/data")
-        return RandomForestRegressionModel.load(folder)

@@ -88,3 +88,15 @@ def test_a_forest_too_deep_for_histograms_is_still_fitted(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS x", "id % 2 * 10 AS y")
     forest = Forest.fit(rows, ["id", "x"], "y", ForestSettings(trees=2, max_depth=25, features_per_split="all"))
     assert predictions(forest, rows) == [0, 10] * 100
+
+
+@pytest.mark.parametrize("min_rows_for_histograms", [1, 10**6])
+def test_a_loaded_forest_scores_in_batches_exactly_as_mllib_does(spark, monkeypatch, tmp_path, min_rows_for_histograms):
+    monkeypatch.setattr(forest_module, "_MIN_ROWS_FOR_HISTOGRAMS", min_rows_for_histograms)
+    settings = ForestSettings(trees=7, max_depth=6, min_rows_per_leaf=40)
+    Forest.fit(examples(spark), FEATURES, "y", settings).save(spark, str(tmp_path))
+    forest = Forest.load(spark, str(tmp_path))
+    on_thresholds_or_null = F.expr("if(id % 9 = 0, null, narrow + id % 2 / 2)")
+    rows = examples(spark, 25_000).withColumn("narrow", on_thresholds_or_null)
+    assert "ArrowEvalPython" in forest.score(rows)._jdf.queryExecution().executedPlan().toString()
+    assert predictions(forest, rows) == predictions(replace(forest, flat_trees=None), rows)
