@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from itertools import zip_longest
 from statistics import fmean
 
@@ -112,7 +111,7 @@ def cross_validate_depth(
         train, held_out = rows.where(fold_of_row != fold), rows.where(fold_of_row == fold)
         with scratch_scope():
             examples = Examples.of(train, features)
-            forests = [Forest.grow(examples, replace(settings, max_depth=depth)) for depth in depths if examples.size]
+            forests = Forest.grow_depths(examples, settings, depths) if examples.size else []
         common = {"fold": fold, "train_rows": train.count()}
         return [
             {"max_depth": depth, **common, **measure_errors(forest, held_out)}

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -152,13 +152,22 @@ class Forest:
     @classmethod
     def grow(cls, examples: Examples, settings: ForestSettings) -> Forest:
         """Fit on prepared examples, which several forests may share."""
+        return cls.grow_depths(examples, settings, [settings.max_depth])[0]
+
+    @classmethod
+    def grow_depths(cls, examples: Examples, settings: ForestSettings, depths: Sequence[int]) -> list[Forest]:
+        """One forest per depth. On many examples, the levels that they have in common are grown only once."""
         if not examples.size:
             raise NoTrainingRowsError(f"No training row has a value for {examples.label}")
-        learner, features = _learner(settings, examples.label), examples.features
-        if not examples.suit_histograms(learner):
-            return cls(learner.fit(examples.vectors()), features, examples.labels)
-        nodes = grow_forest(examples.table, features, learner)
-        return cls(as_model(nodes, learner, len(features)), features, examples.labels, FlatTrees(nodes))
+        features, labels = examples.features, examples.labels
+        learners = [_learner(replace(settings, max_depth=depth), examples.label) for depth in depths]
+        deepest = max(learners, key=RandomForestRegressor.getMaxDepth, default=None)
+        if not deepest or not examples.suit_histograms(deepest):
+            return [cls(learner.fit(examples.vectors()), features, labels) for learner in learners]
+        return [
+            cls(as_model(nodes, learner, len(features)), features, labels, FlatTrees(nodes))
+            for learner, nodes in zip(learners, grow_forest(examples.table, features, deepest, depths))
+        ]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Forest:

@@ -35,8 +35,13 @@ def levels_fit_memory(learner: RandomForestRegressor, feature_count: int) -> boo
     return nodes <= _MAX_NODES_PER_LEVEL and bins <= _MAX_BINS_PER_LEVEL
 
 
-def grow_forest(rows: DataFrame, features: Sequence[str], learner: RandomForestRegressor) -> DataFrame:
-    """The nodes of the forest that ``learner`` describes, fitted on encoded and stored rows with finite labels."""
+def grow_forest(
+    rows: DataFrame, features: Sequence[str], learner: RandomForestRegressor, depths: Sequence[int]
+) -> list[DataFrame]:
+    """Fit the forest that ``learner`` describes on encoded and stored rows with finite labels.
+
+    Returns its nodes down to each of ``depths``. These are the very forests that stopping at those depths would give.
+    """
     label = F.col(learner.getLabelCol())
     size, least, greatest = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
     unit = 2.0 ** (math.frexp(greatest - least)[1] - label_bits(size))
@@ -46,8 +51,12 @@ def grow_forest(rows: DataFrame, features: Sequence[str], learner: RandomForestR
         while requests := {number: tree.request() for number, tree in enumerate(trees) if tree.to_count}:
             for number, histograms in examples.histograms(requests).items():
                 trees[number].add_level(histograms)
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in tree.saved_nodes(least, unit)]
-    return rows.sparkSession.createDataFrame(nodes, _NODES_SCHEMA, verifySchema=False)
+
+    def down_to(depth: int) -> DataFrame:
+        nodes = [(number, node) for number, tree in enumerate(trees) for node in tree.saved_nodes(depth, least, unit)]
+        return rows.sparkSession.createDataFrame(nodes, _NODES_SCHEMA, verifySchema=False)
+
+    return [down_to(depth) for depth in depths]
 
 
 def as_model(nodes: DataFrame, learner: RandomForestRegressor, feature_count: int) -> RandomForestRegressionModel:
@@ -105,12 +114,14 @@ class _Tree:
                 sibling, of_parent = family
                 self._split(sibling, of_parent - histogram)
 
-    def saved_nodes(self, least: float, unit: float) -> Iterator[tuple]:
+    def saved_nodes(self, depth: int, least: float, unit: float) -> Iterator[tuple]:
         """The nodes as MLlib saves them. Their variances, which no prediction or importance needs, are NaN."""
         for number, node in enumerate(self.nodes):
+            if node.depth > depth:
+                return
             mean = least + unit * node.label_sum / max(node.draws, 1)
             figures = (number, mean, math.nan, [float(node.draws), mean * node.draws, math.nan], node.draws)
-            if node.left is None:
+            if node.left is None or node.depth == depth:
                 yield *figures, -1.0, -1, -1, (-1, [], -1)
             else:
                 feature = int(self.bins.feature_of[node.last_bin])

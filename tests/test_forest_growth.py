@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stopclock.models import evaluation, histograms
 from stopclock.models import forest as forest_module
-from stopclock.models import histograms
 from stopclock.models.forest import Examples, Forest, ForestSettings
+from stopclock.operators.encoding import LABEL
 from tests.costs import shuffled_rows
 
 FEATURES = ["wide", "narrow", "flag", "constant", "extreme"]
@@ -100,3 +101,26 @@ def test_a_loaded_forest_scores_in_batches_exactly_as_mllib_does(spark, monkeypa
     rows = examples(spark, 25_000).withColumn("narrow", on_thresholds_or_null)
     assert "ArrowEvalPython" in forest.score(rows)._jdf.queryExecution().executedPlan().toString()
     assert predictions(forest, rows) == predictions(replace(forest, flat_trees=None), rows)
+
+
+def test_a_forest_cut_short_is_the_one_grown_to_that_depth(spark):
+    rows = examples(spark)
+    stored = Examples.of(rows, FEATURES, "y")
+    cut, whole = Forest.grow_depths(stored, SMALL_FOREST, [2, 4])
+    alone = Forest.grow(stored, replace(SMALL_FOREST, max_depth=2))
+    assert predictions(cut, rows) == predictions(alone, rows) != predictions(whole, rows)
+    assert (cut.importances(), cut.model.getMaxDepth()) == (alone.importances(), 2)
+
+
+def test_cross_validation_passes_over_each_fold_once_per_level(spark, monkeypatch):
+    passes, count = [], histograms.BinnedExamples.histograms
+
+    def noted(self, requests):
+        passes.append(requests)
+        return count(self, requests)
+
+    monkeypatch.setattr(histograms.BinnedExamples, "histograms", noted)
+    rows = examples(spark).selectExpr("*", "string(id % 31) AS trip_id", f"y AS {LABEL}")
+    trials = evaluation.cross_validate_depth(rows, FEATURES, (1, 2, 4), 2, SMALL_FOREST).collect()
+    assert (len(passes), len(trials)) == (2 * 4, 6)
+    assert {row.max_depth for row in trials if row.is_best} == {4}
