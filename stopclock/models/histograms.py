@@ -23,10 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BLOCK = 1 << 19
 _MAX_ROWS_PER_TASK = 4_000_000
-_ROWS_AT_A_TIME = 1 << 15
+_ROWS_AT_A_TIME = 1 << 14
 _CELLS_PER_BUNDLE = 1024
 # The Poisson distribution of mean 1 at 65,536 even steps: how often a tree draws an example, from 0 to 8 times.
 _DRAWS = np.searchsorted(np.cumsum([65_536 / math.e / math.factorial(k) for k in range(9)]), np.arange(65_536) + 0.5)
+_DRAWS = _DRAWS.astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,9 @@ class Bins:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.feature_of = np.repeat(np.arange(len(thresholds)), self.sizes)
         self.bundles: list[list[int]] = []
-        room = np.maximum(self.sizes, 2)
-        for feature in np.argsort(-room, kind="stable"):
-            with_room = (bundle for bundle in self.bundles if room[[*bundle, feature]].prod() <= _CELLS_PER_BUNDLE)
+        for feature in np.argsort(-self.sizes, kind="stable"):
+            room = _CELLS_PER_BUNDLE // self.sizes[feature]
+            with_room = (bundle for bundle in self.bundles if self.sizes[bundle].prod() <= room)
             if bundle := next(with_room, None):
                 bundle.append(feature)
             else:
@@ -67,15 +68,18 @@ class Bins:
         self.record = np.dtype([cells, ("label", np.uint32), ("digest", np.uint32)])
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of features, label and digest into runs of packed records."""
+        """Turn rows of a feature array, label and digest into runs of packed records."""
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                *values, labels, digests = (column.to_numpy() for column in batch.slice(start, _ROWS_AT_A_TIME).columns)
+                arrays, labels, digests = batch.slice(start, _ROWS_AT_A_TIME).columns
+                values = arrays.flatten().to_numpy().reshape(len(labels), -1).T
                 records = np.empty(len(labels), self.record)
-                records["label"], records["digest"] = labels, digests
+                records["label"], records["digest"] = labels.to_numpy(), digests.to_numpy()
                 for number, bundle in enumerate(self.bundles):
-                    bins = [np.searchsorted(self.thresholds[feature], values[feature]) for feature in bundle]
-                    records["cells"][:, number] = np.ravel_multi_index(bins, self.sizes[bundle])
+                    cells = 0
+                    for feature in bundle:
+                        cells = cells * self.sizes[feature] + self.thresholds[feature].searchsorted(values[feature])
+                    records["cells"][:, number] = cells
                 yield pa.record_batch({"records": [records.tobytes()]})
 
     def blocks(self, runs: Iterable[Row]) -> Iterator[bytes]:
@@ -89,9 +93,22 @@ class Bins:
         if block:
             yield bytes(block)
 
-    def of_cells(self, bundle: Sequence[int]) -> np.ndarray:
-        """For each feature of a bundle, its bin in each cell."""
-        return np.indices(self.sizes[bundle]).reshape(len(bundle), -1) + self.starts[bundle, None]
+    def of_cells(self, bundle: Sequence[int], cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each feature of a bundle, with its own bin in each of some cells."""
+        for feature in reversed(bundle):
+            earlier = cells // int(self.sizes[feature])
+            yield feature, cells - earlier * int(self.sizes[feature])
+            cells = earlier
+
+    def by_bin(self, by_cell: np.ndarray) -> np.ndarray:
+        """Turn totals by bundle, node and cell into totals by node and bin, taking off one feature at a time."""
+        by_bin = np.empty((by_cell.shape[1], len(self.feature_of)), by_cell.dtype)
+        for bundle, totals in zip(self.bundles, by_cell):
+            totals = totals[:, : self.sizes[bundle].prod()]
+            for start, size in zip(self.starts[bundle], self.sizes[bundle]):
+                totals = totals.reshape(len(totals), size, -1)
+                by_bin[:, start : start + size], totals = totals.sum(axis=2), totals.sum(axis=1)
+        return by_bin
 
 
 @dataclass(frozen=True)
@@ -127,7 +144,7 @@ def binned(rows: DataFrame, size: int, features: Sequence[str], label: Column, b
     """All ``size`` rows, binned and cached for the length of a block. ``label`` is from 0 to 2**``label_bits``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = cores * math.ceil(size / (cores * _MAX_ROWS_PER_TASK))
-    values = rows.select(*features, label.alias("label_units"), F.xxhash64(*features, label).alias("example_digest"))
+    values = rows.select(F.array(*features), label, F.xxhash64(*features, label)).toDF("features", "label", "digest")
     runs = values.mapInArrow(bins.encode, "records binary").repartition(tasks)
     blocks = runs.rdd.mapPartitions(bins.blocks).persist(StorageLevel.DISK_ONLY)
     try:
@@ -140,41 +157,35 @@ class _Block:
     """Examples within a task. Sets of them are bitmaps, so following a split is one bitwise operation."""
 
     def __init__(self, records: bytes, bins: Bins):
-        fields = np.frombuffer(records, bins.record)
-        self.cells, self.labels, self.digests = (np.ascontiguousarray(fields[name]) for name in bins.record.names)
-        self.bins, self.up_to, self.margins = bins, {}, []
-        for bundle, cells in zip(bins.bundles, self.cells.T):
-            of_cells = bins.of_cells(bundle).astype(np.min_scalar_type(len(bins.feature_of)))
-            for of_feature in of_cells:
-                values = of_feature.take(cells)
-                self.up_to |= {int(last): np.packbits(values <= last) for last in np.unique(of_feature)[:-1]}
-            own = np.unique(of_cells)
-            self.margins.append((own, (of_cells[:, :, None] == own).any(axis=0).astype(float)))
+        self.records, self.bins, self.up_to = np.frombuffer(records, bins.record), bins, {}
+        self.digests = np.ascontiguousarray(self.records["digest"])
+        for bundle, cells in zip(bins.bundles, self.records["cells"].T):
+            for feature, values in bins.of_cells(bundle, np.ascontiguousarray(cells)):
+                start = int(bins.starts[feature])
+                self.up_to |= {start + last: np.packbits(values <= last) for last in range(bins.sizes[feature] - 1)}
 
     def histograms(self, request: Request) -> np.ndarray:
-        steps = self.digests * np.uint32(request.bootstrap)
-        steps >>= 16
-        members = {0: np.packbits(steps >= int(np.searchsorted(_DRAWS, 1)))}
+        bootstrap = np.uint32(request.bootstrap)
+        members = {0: np.packbits(self.digests * bootstrap >= int(_DRAWS.searchsorted(np.uint8(1))) << 16)}
         for number, (node, last_bin) in enumerate(request.splits):
             left = members[node] & self.up_to[last_bin]
-            members[2 * number + 1], members[2 * number + 2] = left, members.pop(node) ^ left
+            members[node] ^= left
+            members[2 * number + 1], members[2 * number + 2] = left, members.pop(node)
 
         # A complex number carries the draws and the label sum through one indexed addition.
-        by_cell = np.zeros((len(self.margins), len(request.nodes), self.bins.cell_count), complex)
+        by_cell = np.zeros((len(self.bins.bundles), len(request.nodes), self.bins.cell_count), complex)
         for place, node in enumerate(request.nodes):
             positions = _positions(members[node])
             for start in range(0, len(positions), _ROWS_AT_A_TIME):
-                rows = positions[start : start + _ROWS_AT_A_TIME]
-                sums = _DRAWS.take(steps.take(rows)).astype(complex)
-                sums.imag = sums.real * self.labels.take(rows)
-                for totals, cells in zip(by_cell[:, place], self.cells.take(rows, axis=0).T):
+                # A node's examples lie far apart, so each is fetched from memory once, as a whole record.
+                drawn = self.records.take(positions[start : start + _ROWS_AT_A_TIME])
+                sums = _DRAWS.take(drawn["digest"] * bootstrap >> 16).astype(complex)
+                np.multiply(sums.real, drawn["label"], out=sums.imag)
+                for totals, cells in zip(by_cell[:, place], drawn["cells"].T):
                     np.add.at(totals, cells.astype(np.intp), sums)
 
-        by_bin = np.empty((len(request.nodes), 2, len(self.bins.feature_of)), np.int64)
-        for totals, (own, margin) in zip(by_cell, self.margins):
-            for place, part in enumerate((totals.real, totals.imag)):
-                by_bin[:, place, own] = np.ascontiguousarray(part[:, : len(margin)]) @ margin
-        return by_bin
+        by_bin = self.bins.by_bin(by_cell)
+        return np.stack([by_bin.real, by_bin.imag], axis=1).astype(np.int64)
 
 
 def _positions(bitmap: np.ndarray) -> np.ndarray:
