@@ -1,7 +1,8 @@
 """A forest as flat arrays, which score a batch of rows one tree at a time.
 
 MLlib takes each row through all trees in turn, and so keeps fetching nodes from memory. Here a tree stays in the
-processor's cache for a whole batch. The trees are added up in the same order, so the predictions are the same.
+processor's cache for a whole batch. In its upper levels the rows at a node are a bitmap, so that 64 of them follow a
+split at once. The trees are added up in the same order, so the predictions are the same.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_AT_A_TIME = 5_000
+_ROWS_AT_A_TIME = 10_000
+# A row's turns on these levels fit one byte.
+_BITMAP_LEVELS = 8
 
 
 class FlatTrees:
@@ -40,26 +43,55 @@ class FlatTrees:
             column.to_numpy() for column in in_order.columns
         )
         self.children = np.stack([left, right], axis=1) + (np.arange(len(ids)) - ids)[:, None]
-        self.depths = {int(root): self._depth(root) for root in np.flatnonzero(ids == 0)}
+        roots = np.flatnonzero(ids == 0)
+        self.depths = [self._depth(root) for root in roots]
+
+        # The nodes of each tree by the turns that lead to them: those of level ``n`` take the places from ``2**n`` on.
+        levels = [roots[:, None], roots[:, None]]
+        for _ in range(_BITMAP_LEVELS):
+            levels.append(np.hstack([self.children[levels[-1], side] for side in (0, 1)]))
+        self.by_turns, upper = np.hstack(levels), np.hstack(levels[:-1])
+        splits = np.rec.fromarrays([self.features[upper], self.thresholds[upper]])
+        distinct, self.split_numbers = np.unique(splits, return_inverse=True)
+        self.splits = distinct.tolist()
 
     def estimate(self, values: Sequence[Column]) -> Column:
         """The mean prediction of the trees, from the encoded features in order."""
 
         def of_batch(*columns):
-            rows = np.stack([column.to_numpy() for column in columns], axis=1)
-            parts = np.split(rows, range(_ROWS_AT_A_TIME, len(rows), _ROWS_AT_A_TIME))
+            values = np.stack([column.to_numpy() for column in columns])
+            parts = np.split(values, range(_ROWS_AT_A_TIME, values.shape[1], _ROWS_AT_A_TIME), axis=1)
             return pa.array(np.concatenate([self._mean(part) for part in parts]))
 
         return F.arrow_udf(of_batch, "double")(*values)
 
-    def _mean(self, rows: np.ndarray) -> np.ndarray:
-        cells, starts, total = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))
-        for node, depth in self.depths.items():
-            for _ in range(depth):
-                goes_right = cells.take(starts + self.features.take(node)) > self.thresholds.take(node)
+    def _mean(self, values: np.ndarray) -> np.ndarray:
+        """``values`` has a line per feature. A split that many nodes share is evaluated once."""
+        count = values.shape[1]
+        values = np.pad(values, ((0, 0), (0, -count % 64)))
+        above = np.stack([np.packbits(values[feature] > threshold) for feature, threshold in self.splits])
+        rows, total = np.arange(values.shape[1]), np.zeros(values.shape[1])
+        for tree, depth in enumerate(self.depths):
+            node = self._descend(tree, min(depth, _BITMAP_LEVELS), above.view(np.uint64))
+            for _ in range(_BITMAP_LEVELS, depth):
+                goes_right = values.take(self.features.take(node) * len(rows) + rows) > self.thresholds.take(node)
                 node = self.children.take(2 * node + goes_right)
             total += self.predictions.take(node)
-        return total / len(self.depths)
+        return total[:count] / len(self.depths)
+
+    def _descend(self, tree: int, levels: int, above: np.ndarray) -> np.ndarray:
+        """The node that each row reaches after some levels, given the bitmaps of the rows above each split."""
+        members, turns = (np.empty((lines, above.shape[1]), np.uint64) for lines in (1 << levels, levels))
+        members[0] = ~np.uint64(0)
+        for level in range(levels):
+            places = slice(1 << level, 2 << level)
+            left, right = members[: 1 << level], members[places]
+            np.bitwise_and(left, above.take(self.split_numbers[tree, places], axis=0), out=right)
+            left ^= right
+            np.bitwise_or.reduce(right, out=turns[level])
+        bits = np.unpackbits(turns.view(np.uint8), axis=1)
+        bits <<= np.arange(levels, dtype=np.uint8)[:, None]
+        return self.by_turns[tree, 1 << levels :].take(np.bitwise_or.reduce(bits))
 
     def _depth(self, node: int) -> int:
         left, right = self.children[node]
