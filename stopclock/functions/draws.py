@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,9 @@ def digest(value: Column, seed: int = DEFAULT_SEED) -> Column:
 def draw(value: Column, seed: int = DEFAULT_SEED) -> Column:
     """A uniform number in [0, 1) from the first 32 bits of the value's digest."""
     return F.conv(digest(value, seed).substr(1, 8), 16, 10).cast("bigint") / 2**32
+
+
+def draws_below(value: Column, share: float, seed: int = DEFAULT_SEED) -> Column:
+    """Whether ``draw`` is less than a share. The digest is compared as text, as turning it into a number is slow."""
+    bound = "g" if share > 1 - 2**-32 else f"{math.ceil(max(share, 0) * 2**32):08x}"
+    return digest(value, seed) < bound

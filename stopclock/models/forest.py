@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.draws import DEFAULT_SEED
 from stopclock.models.flat_trees import FlatTrees
 from stopclock.models.growth import as_model, grow_forest, levels_fit_memory
-from stopclock.operators.encoding import LABEL, encoded_columns
+from stopclock.operators.encoding import LABEL, encoded_columns, store_encoded
 from stopclock.sources.training_tables import FEATURE_LIST_FILE
 from stopclock.storage.files import read_json, require, write_json
 from stopclock.storage.tables import materialize, scratch_scope
@@ -90,8 +90,10 @@ class Examples:
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], label: str = LABEL) -> Examples:
         """Encode and store the rows that have a label."""
-        encoded = rows.where(F.col(label).isNotNull()).select(*encoded_columns(rows, [*features, label]))
-        table = materialize(encoded, "examples")
+        return cls._of_stored(store_encoded(rows.where(F.col(label).isNotNull()), [*features, label]), features, label)
+
+    @classmethod
+    def _of_stored(cls, table: DataFrame, features: Sequence[str], label: str) -> Examples:
         labels = LabelSummary(*table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first())
         return cls(table, features, label, labels.count, labels)
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from stopclock.frames import look_up
-from stopclock.functions.draws import DEFAULT_SEED, draw
+from stopclock.frames import look_up, unpartitioned
+from stopclock.functions.draws import DEFAULT_SEED, draws_below
 from stopclock.functions.measures import total
 from stopclock.operators.features import SPEED_BANDS
 from stopclock.operators.ordered import add_position
+from stopclock.storage.tables import materialize
 
 LABEL = "arrival_delay_minutes"
 ROW_KEYS = ("id", "line_no")
@@ -66,6 +67,8 @@ CATEGORIES = {
 }
 UNKNOWN_CODE = -1
 
+_FLAGS_PER_WORD = 63
+
 
 def select_features(features: DataFrame) -> list[str]:
     """The numeric, boolean and categorical columns fit for training: the standard ones in order, then others."""
@@ -94,11 +97,28 @@ def encoded_columns(features: DataFrame, names: Sequence[str]) -> list[Column]:
         if types[name] == "string":
             codes = " ".join(f"WHEN '{value}' THEN {code}" for code, value in enumerate(CATEGORIES[name]))
             return f"CASE `{name}` {codes} ELSE {UNKNOWN_CODE} END"
+        if types[name] in ("boolean", "int", "bigint"):
+            # Needless tests for NaN would make the generated method too long for the JVM to compile.
+            return f"coalesce(double(`{name}`), 0)"
         return f"coalesce(nanvl(double(`{name}`), 0), 0)"
 
     return [F.expr(f"double({encode(name)})").alias(name) for name in names]
 
 
+def store_encoded(features: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+    """The other columns as they are and the ``encoded_columns``, computed once.
+
+    Writing costs about the same for every column, so flags are stored as the bits of one.
+    """
+    columns, types = dict(zip(names, encoded_columns(features, names))), dict(features.dtypes)
+    flags = [name for name in names if types[name] == "boolean"][:_FLAGS_PER_WORD]
+    word = " | ".join(["0L", *(f"if(`{name}`, {1 << bit}L, 0L)" for bit, name in enumerate(flags))])
+    numbers = (column for name, column in columns.items() if name not in flags)
+    stored = materialize(unpartitioned(features).select(*others, *numbers, F.expr(word).alias("flag_bits")), "examples")
+    unpacked = {name: f"double(shiftright(flag_bits, {bit}) & 1) AS `{name}`" for bit, name in enumerate(flags)}
+    return stored.selectExpr(*(unpacked.get(name, f"`{name}`") for name in (*others, *names)))
+
+
 def labelled(features: DataFrame) -> DataFrame:
     """The rows whose delay is known."""
     return features.where(F.col(LABEL).isNotNull())
@@ -124,7 +144,7 @@ def non_finite_columns(names: Sequence[str]) -> list[Column]:
 
 def split_of(key: Column, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """``train`` or ``test``, the same for all rows that share the key, whatever other rows there are."""
-    return F.when(draw(key, seed) < test_share, "test").otherwise("train")
+    return F.when(draws_below(key, test_share, seed), "test").otherwise("train")
 
 
 def fit_vocabularies(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -262,6 +262,6 @@ def _training_rows(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 
 def _test_residuals(spark: SparkSession, feed: FeedLike, model_dir: str | None) -> DataFrame:
-    rows = _training_rows(spark, feed)
+    rows = encoding.labelled(model_features(spark, feed))
     forest = Forest.load(spark, model_dir) if model_dir else _fit_if_possible(rows)
     return evaluation.residuals(forest, rows.where(_is_test_ping()))
