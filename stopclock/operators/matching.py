@@ -26,6 +26,8 @@ SCHEDULED_TIMES = ("arrival_time", "departure_time", "arrival_time_seconds", "de
 _REMATCH_INPUTS = (
     *VISIT_KEYS, *SCHEDULED_TIMES, "stop_sequence", "actual_time_seconds", "current_stop_sequence", "match_method",
 )
+_NEAREST_TIME_INPUTS = ("stop_id", "arrival_time_seconds", "actual_time_seconds")
+_SEQUENCE_INPUTS = ("trip_id", "current_stop_sequence", "match_method")
 
 
 @dataclass(frozen=True)
@@ -93,17 +95,20 @@ class Schedule:
         """
         return self._rematch(self._pair(pings), pings.columns)
 
-    def match_and_store(self, pings: DataFrame, *columns: str) -> DataFrame:
+    def match_and_store(self, pings: DataFrame, *columns: str, lean: bool = False) -> DataFrame:
         """The rows of ``match`` for a batch, stored: with all columns, or with those that are among the given ones.
 
         Only suspect rows can borrow times, and only unmatched ones fall back on their sequence. No row is both,
-        so each of these goes through one more join, and all others are shuffled once at most.
+        so each of these goes through one more join, and all others are shuffled once at most. With ``lean``, a column
+        that was not asked for is shuffled and written only if one of these joins needs it.
         """
 
         def narrowed(rows: DataFrame, *also: str) -> DataFrame:
             return rows.drop(*set(rows.columns) - {*columns, *also}) if columns else rows
 
-        paired = materialize(narrowed(self._pair(pings), *_REMATCH_INPUTS), "paired", codec=DENSE_CODEC)
+        needed = _NEAREST_TIME_INPUTS + (() if self.by_sequence is None else _SEQUENCE_INPUTS)
+        carried = needed if lean else _REMATCH_INPUTS
+        paired = materialize(narrowed(self._pair(pings), *carried), "paired", codec=DENSE_CODEC)
         settled, changed = paired, []
         if "actual_time_seconds" in pings.columns:
             is_suspect = flag(self._is_suspect())
@@ -256,6 +261,5 @@ def _candidate_is_nearer() -> Column:
 
 
 def _replace_where(frame: DataFrame, condition: Column, replacements: dict[str, Column]) -> DataFrame:
-    return frame.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in replacements.items()}
-    )
+    present = [name for name in replacements if name in frame.columns]
+    return frame.withColumns({name: F.when(condition, replacements[name]).otherwise(F.col(name)) for name in present})

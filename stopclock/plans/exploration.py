@@ -13,7 +13,7 @@ from stopclock.operators import distributions, features, profiling, sketches
 from stopclock.operators.encoding import LABEL, NUMERIC_FEATURES
 from stopclock.operators.matching import pair_with_visits
 from stopclock.operators.sampling import take_sample
-from stopclock.plans.inputs import checked_matches, model_features, relative_delays
+from stopclock.plans.inputs import checked_matches, model_features, model_inputs, relative_delays
 from stopclock.sources.csv_tables import write_csv
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.storage.files import write_json
@@ -85,7 +85,9 @@ def feature_describe(spark: SparkSession, feed: FeedLike) -> DataFrame:
 
 def approx_feature_quartiles(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """Estimated quartiles of every numeric model feature per day, to spot drift between training and scoring."""
-    dated = model_features(spark, feed).dropna(subset="datetime").withColumn("local_date", F.to_date("datetime"))
+    # Estimates depend on the order in which files are read, and so on their sizes. Leaner files would shift them.
+    rows = features.add_all_features(model_inputs(spark, feed, lean=False))
+    dated = rows.dropna(subset="datetime").withColumn("local_date", F.to_date("datetime"))
     return sketches.estimate_quantiles(dated, "local_date", [*NUMERIC_FEATURES, LABEL], distributions.QUARTILES)
 
 

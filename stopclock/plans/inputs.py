@@ -65,18 +65,24 @@ def matched_pings(
 
 
 def stored_matches(
-    spark: SparkSession, feed: FeedLike, *columns: str, rules: MatchRules = DEFAULT_RULES, check: bool = False
+    spark: SparkSession,
+    feed: FeedLike,
+    *columns: str,
+    rules: MatchRules = DEFAULT_RULES,
+    check: bool = False,
+    lean: bool = False,
 ) -> DataFrame:
     """All pings matched to the timetable and stored, with all columns or only the given ones.
 
     With all columns, ``datetime`` is neither shuffled nor stored, because it follows from ``timestamp``.
+    For ``lean``, see ``Schedule.match_and_store``.
     """
     feed = Feed.of(feed)
     pings, timetable = pings_and_timetable(spark, feed, check)
     schedule = Schedule.of(timetable, rules)
     with partitions_for(pings):
         if columns or "timestamp" not in pings.columns:
-            return schedule.match_and_store(pings, *columns)
+            return schedule.match_and_store(pings, *columns, lean=lean)
         matched = schedule.match_and_store(pings.withColumn("datetime", F.lit(None).cast("timestamp_ntz")))
     return matched.withColumn("datetime", local_datetime(F.col("timestamp"), feed.timezone))
 
@@ -98,9 +104,9 @@ def relative_delays(spark: SparkSession, feed: FeedLike, *columns: str) -> DataF
     return add_relative_delays(stored_matches(spark, feed, *DELAY_INPUTS, *columns, rules=TIMES_ONLY))
 
 
-def model_inputs(spark: SparkSession, feed: FeedLike, *columns: str) -> DataFrame:
+def model_inputs(spark: SparkSession, feed: FeedLike, *columns: str, lean: bool = True) -> DataFrame:
     """The stored matched pings, with what the model's features need and the given columns."""
-    return stored_matches(spark, feed, *MODEL_INPUTS, *columns, rules=TIMES_ONLY)
+    return stored_matches(spark, feed, *MODEL_INPUTS, *columns, rules=TIMES_ONLY, lean=lean)
 
 
 def model_features(spark: SparkSession, feed: FeedLike) -> DataFrame:

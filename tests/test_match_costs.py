@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import Feed, frames
-from stopclock.operators.matching import TIMES_ONLY
+from stopclock.operators.matching import TIMES_ONLY, MatchRules
 from stopclock.plans import inputs
 from tests import feeds
 from tests.compare import assert_rows
@@ -66,3 +66,12 @@ def test_more_pings_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
         files = inputs.stored_matches(spark, feed, "id").inputFiles()
         assert spark.conf.getAll == before
     assert sum("paired" in file for file in files) == 5
+
+
+@pytest.mark.parametrize("by_sequence", ["ignore", "report", "fill"])
+def test_a_lean_match_stores_no_times_that_nobody_asked_for(spark, rough_feed, by_sequence):
+    names, rules = ("id", "arrival_time_seconds"), MatchRules(by_sequence=by_sequence)
+    stored = inputs.stored_matches(spark, rough_feed, *names, rules=rules, lean=True)
+    written = spark.read.parquet(*stored.inputFiles(), mergeSchema=True).columns
+    assert not {"arrival_time", "departure_time", "departure_time_seconds", "stop_sequence"} & set(written)
+    assert_rows(stored, inputs.matched_pings(spark, rough_feed, rules).select(*names).collect())
