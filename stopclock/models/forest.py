@@ -35,6 +35,7 @@ _VECTOR = "feature_vector"
 _WEIGHT = "example_weight"
 _DRAW = "example_draw"
 _LEAVES = "example_leaves"
+_HELD_OUT = "example_held_out"
 _ESTIMATE = "forest_estimate"
 _ROWS_FOR_ONE_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -92,6 +93,16 @@ class Examples:
         """Encode and store the rows that have a label."""
         return cls._of_stored(store_encoded(rows.where(F.col(label).isNotNull()), [*features, label]), features, label)
 
+    @classmethod
+    def holding_out(
+        cls, rows: DataFrame, is_test: Column, features: Sequence[str], label: str = LABEL
+    ) -> tuple[Examples, DataFrame]:
+        """Encode and store the rows that have a label in one pass, as the examples and the rows held out from them."""
+        marked = rows.where(F.col(label).isNotNull()).withColumn(_HELD_OUT, is_test)
+        stored = store_encoded(marked, [*features, label], _HELD_OUT)
+        train, held_out = (stored.where(F.col(_HELD_OUT) == side).drop(_HELD_OUT) for side in (False, True))
+        return cls._of_stored(train, features, label), held_out
+
     @classmethod
     def _of_stored(cls, table: DataFrame, features: Sequence[str], label: str) -> Examples:
         labels = LabelSummary(*table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first())

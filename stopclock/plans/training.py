@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopclock.frames import fill_cores
 from stopclock.models import evaluation
-from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Forest, ForestSettings, saved_version
+from stopclock.models.forest import DEFAULT_FOREST, PREDICTION, Examples, Forest, ForestSettings, saved_version
 from stopclock.operators import encoding, ping_quality
 from stopclock.operators.cleaning import NUMBER_PARSERS, clean_pings
 from stopclock.operators.distributions import minutes_histogram
@@ -31,7 +31,7 @@ from stopclock.plans.inputs import (
 from stopclock.sources.feed import Feed, FeedLike
 from stopclock.sources.training_tables import FEATURE_LIST_FILE, TRAINING_FILE, TrainingTable
 from stopclock.storage.files import read_json, write_json
-from stopclock.storage.tables import materialize, new_folder
+from stopclock.storage.tables import materialize, new_folder, scratch_scope
 from stopclock.storage.versions import new_version
 
 _METRICS_SCHEMA = """train_rows bigint, test_rows bigint, feature_count int, mae double, mse double, rmse double,
@@ -67,14 +67,15 @@ def train_from_saved_table(
 ) -> dict:
     """Fit a forest on a saved training table, test it on the held-out rows, save it, and return its metrics.
 
-    Without training rows, the errors are ``None`` and nothing is saved.
+    The CSV is parsed once, for both sides. Without training rows, the errors are ``None`` and nothing is saved.
     """
     table = TrainingTable.load(spark, training_dir)
-    rows = table.rows.dropna(subset=table.label).withColumn("split", split_of(table.split_key, test_share))
-    train, held_out = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    forest = evaluation.fit_if_possible(train, table.features, table.label, settings)
-    metrics = {"train_rows": forest.labels.count if forest else 0, "feature_count": len(table.features)}
-    metrics |= evaluation.measure_errors(forest, held_out, table.label)
+    rows, is_test = table.rows.dropna(subset=table.label), split_of(table.split_key, test_share) == "test"
+    with scratch_scope():
+        examples, held_out = Examples.holding_out(rows, is_test, table.features, table.label)
+        forest = Forest.grow(examples, settings) if examples.size else None
+        metrics = {"train_rows": examples.size, "feature_count": len(table.features)}
+        metrics |= evaluation.measure_errors(forest, held_out, table.label)
     if forest:
         forest.save(spark, model_dir, metrics)
     return metrics
