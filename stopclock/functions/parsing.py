@@ -7,7 +7,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _CLOCK_TIME = r"\A *+[0-9]{1,4}(?::[0-9]{1,4}){1,2} *+\z"
 _DATE_1970_TO_2037 = r"\A(?:19[7-9][0-9]|20[0-2][0-9]|203[0-7])[0-9]{4}\z"
 _WHOLE_NUMBER_LIMIT = 1e15
@@ -18,15 +17,15 @@ def decimal_number(text: Column) -> Column:
 
     Spark's cast alone is too lenient: it also accepts ``NaN``, ``inf``, ``1d`` and hexadecimal floats.
     """
-    value = text.try_cast("double")
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max) & text.rlike(_DECIMAL), value)
+    value = _plain_decimal(text)
+    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
 
 
 def whole_number(text: Column) -> Column:
     """A bigint from decimal text without a fraction, so ``3.0`` is 3 and ``2.5`` is null."""
-    value = text.try_cast("double")
+    value = _plain_decimal(text)
     is_whole = (F.abs(value) < _WHOLE_NUMBER_LIMIT) & (value == F.rint(value))
-    return F.when(is_whole & text.rlike(_DECIMAL), value.try_cast("bigint"))
+    return F.when(is_whole, value.try_cast("bigint"))
 
 
 def service_seconds(text: Column) -> Column:
@@ -58,3 +57,13 @@ def spells_nan(text: Column) -> Column:
 def spells_infinity(text: Column) -> Column:
     """Whether raw text says "infinite"."""
     return text.rlike(r"(?i)\A *+[+-]?inf(?:inity)? *+\z")
+
+
+def _plain_decimal(text: Column) -> Column:
+    """Decimal text, with or without spaces around it, as a double that may have overflowed.
+
+    Whatever else the cast accepts starts with a control character, ends with one or with a letter, or holds an ``x``.
+    Looking for those is cheaper than matching a pattern, and spares the cast most of its costly failures.
+    """
+    has_plain_ends = (F.ltrim(text) >= "+") & F.substring(F.rtrim(text), -1, 1).between(".", "9")
+    return F.when(has_plain_ends & ~text.contains("x") & ~text.contains("X"), text.try_cast("double"))

@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +70,15 @@ def test_exact_ratio_separates_what_doubles_cannot(spark):
 def test_minutes_text(spark):
     expected = {2.44: "2.4 minutes", -0.01: "0.0 minutes", -1420.06: "-1420.1 minutes", None: None}
     assert evaluate(spark, measures.minutes_text, expected, "double") == expected
+
+
+def test_numbers_are_told_from_other_text_without_matching_a_pattern(spark):
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(signs) for length in range(5) for signs in product("09.+-eEdF/ \t\0", repeat=length)]
+    texts += ["0x1p3", "0X1P3", "-0x.8p1", "+Infinity", "-nan", " 1e+2 ", " \t1", "1\n ", " 1", "1_0"]
+    expected = {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+    whole = {text: value for text, value in expected.items() if value is not None and abs(value) < 1e15}
+    whole = dict.fromkeys(texts) | {text: value for text, value in whole.items() if value.is_integer()}
+    for function, values in ((parsing.decimal_number, expected), (parsing.whole_number, whole)):
+        assert evaluate(spark, function, texts) == values
+        assert "rlike" not in str(function(F.col("value"))).lower()
