Read only suspect and unmatched pings to rematch in training_table_build

Symptom: training_table_build read 36.4 million rows for 3.3 million pings and 0.9 million timetable lines.
Evidence: The stored pairs were scanned whole four times, twice with all 29 columns, to pick out the 12% that need another join.
Fix: Pairs with all columns go to one folder per kind (settled, suspect, unmatched) without a sort, the unmatched are counted during that write, and the look for a first match stops at one file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2779 -> 2446 s, shuffle 4.31 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.31 GB, longest task 59 -> 54 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 13087 -> 13381 s, shuffle 25.40 -> 25.18 GB, spill 0.46 -> 0.46 GB, read 50.65 -> 34.33 GB, longest task 64 -> 79 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2564 -> 2706 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 4.27 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -67,16 +67,18 @@ def only_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:
     return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
 
 
-def likely_keys(table: DataFrame, rows: DataFrame, **keys: Column) -> DataFrame:
+def likely_keys(table: DataFrame, rows: DataFrame, row_count: int | None = None, **keys: Column) -> DataFrame:
     """Like ``only_keys``, but for stored ``rows`` of any number, at the price that some other keys stay as well.
 
     What is broadcast is a bitmap of bounded size, in which each wanted key sets the bit that its hash points to.
+    Without a ``row_count`` to size it by, the rows are counted first.
     """
     types = dict(table.dtypes)
     if [types[name] for name in keys] != [kind for _, kind in rows.select(*keys.values()).dtypes]:
         # Equal values of different types hash differently.
         return table
-    words = min(rows.count() // _ROWS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    row_count = rows.count() if row_count is None else row_count
+    words = min(row_count // _ROWS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
 
     def place(*key: Column | str) -> tuple[Column, Column]:
         digest = F.xxhash64(*key)

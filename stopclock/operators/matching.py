@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stopclock.frames import keys_fit_broadcast, likely_keys, look_up, only_keys
 from stopclock.functions.measures import all_known, flag
 from stopclock.operators.nearest import SLOT_SECONDS, TripSpans, add_nearest_visit, stop_slots
-from stopclock.storage.tables import DENSE_CODEC, materialize, materialize_all
+from stopclock.storage.tables import DENSE_CODEC, materialize, materialize_all, materialize_parts
 
 VISIT_KEYS = ("trip_id", "stop_id")
 SCHEDULED_TIMES = ("arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds")
@@ -101,6 +101,8 @@ class Schedule:
         Only suspect rows can borrow times, and only unmatched ones fall back on their sequence. No row is both,
         so each of these goes through one more join, and all others are shuffled once at most. With ``lean``, a column
         that was not asked for is shuffled and written only if one of these joins needs it.
+
+        Rows with all columns are costly to read, so they are stored by kind, and each join reads only its own.
         """
 
         def narrowed(rows: DataFrame, *also: str) -> DataFrame:
@@ -108,18 +110,22 @@ class Schedule:
 
         needed = _NEAREST_TIME_INPUTS + (() if self.by_sequence is None else _SEQUENCE_INPUTS)
         carried = needed if lean else _REMATCH_INPUTS
-        paired = materialize(narrowed(self._pair(pings), *carried), "paired", codec=DENSE_CODEC)
-        settled, changed = paired, []
-        if "actual_time_seconds" in pings.columns:
-            is_suspect = flag(self._is_suspect())
-            settled = settled.where(~is_suspect)
-            changed.append(self._borrow_nearer_times(paired.where(is_suspect)))
-        if self.by_sequence is not None and "current_stop_sequence" in pings.columns:
-            is_lost = (F.col("match_method") == "none") & all_known(["trip_id", "current_stop_sequence"])
-            settled, lost = settled.where(~is_lost), paired.where(is_lost)
+        paired, kinds, counts = narrowed(self._pair(pings), *carried), self._kinds(pings.columns), Observation()
+        if "lost" in kinds:
+            paired = paired.observe(counts, F.count_if(kinds["lost"]).alias("lost"))
+        if columns:
+            paired = materialize(paired, "paired", codec=DENSE_CODEC)
+            parts = {kind: paired.where(condition) for kind, condition in kinds.items()}
+        else:
+            parts = materialize_parts(paired, "paired", kinds, codec=DENSE_CODEC)
+
+        settled, changed = parts["settled"], []
+        if "suspect" in parts:
+            changed.append(self._borrow_nearer_times(parts["suspect"]))
+        if "lost" in parts:
             keys = {"trip_id": F.col("trip_id"), "stop_sequence": F.col("current_stop_sequence")}
-            wanted = replace(self, by_sequence=likely_keys(self.by_sequence, lost, **keys))
-            changed.append(wanted._add_sequence_fallback(lost))
+            wanted = likely_keys(self.by_sequence, parts["lost"], counts.get["lost"], **keys)
+            changed.append(replace(self, by_sequence=wanted)._add_sequence_fallback(parts["lost"]))
         if not changed:
             return narrowed(settled)
         rematched = materialize(narrowed(reduce(_stack, changed)), "rematched", codec=DENSE_CODEC)
@@ -146,6 +152,15 @@ class Schedule:
         method = F.when(F.col("arrival_time").isNull(), "none").otherwise("trip_stop")
         return pair(pings, self.visits).withColumn("match_method", method)
 
+    def _kinds(self, ping_columns: Sequence[str]) -> dict[str, Column]:
+        """Tests for the paired rows that may borrow times, that fall back on their sequence, and that do neither."""
+        kinds = {}
+        if "actual_time_seconds" in ping_columns:
+            kinds["suspect"] = flag(self._is_suspect())
+        if self.by_sequence is not None and "current_stop_sequence" in ping_columns:
+            kinds["lost"] = (F.col("match_method") == "none") & all_known(["trip_id", "current_stop_sequence"])
+        return kinds | {"settled": reduce(lambda rest, kind: rest & ~kind, kinds.values(), F.lit(True))}
+
     def _rematch(self, matched: DataFrame, ping_columns: Sequence[str]) -> DataFrame:
         if "actual_time_seconds" in ping_columns:
             matched = self._borrow_nearer_times(matched)

@@ -94,7 +94,8 @@ def checked_matches(spark: SparkSession, feed: FeedLike) -> DataFrame:
     """
     feed = Feed.of(feed)
     matched = stored_matches(spark, feed)
-    if matched.where(matched["match_method"] != "none").isEmpty():
+    # Unlike ``isEmpty``, which here starts a task for every file, ``first`` stops at the first file with a match.
+    if not matched.select("match_method").where(F.col("match_method") != "none").first():
         warn_if_unrelated(feed.raw_pings(spark), feed.raw_timetable(spark))
     return matched
 

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopclock.session import run_concurrently
+from stopclock.session import changed_settings, run_concurrently
 from stopclock.storage.files import ScratchFolder
 
 # For wide tables with a row per ping, whose size matters more than the time to compress them.
 DENSE_CODEC = "zstd"
 
+_PART = "stored_part"
+_ROW_GROUP_BYTES = 128 << 20
+
 _scope_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scope_tables", default=None)
 
 
@@ -59,6 +63,25 @@ def materialize_all(frames: Sequence[DataFrame], label: str) -> list[DataFrame]:
     return run_concurrently(frames[0].sparkSession, lambda frame: materialize(frame, label), frames)
 
 
+def materialize_parts(
+    frame: DataFrame, label: str, parts: Mapping[str, Column], codec: str | None = None
+) -> dict[str, DataFrame]:
+    """``materialize`` a frame as a few named parts, each of which can be read without the others.
+
+    Every row should meet the condition of exactly one part. A task keeps a file open for each part, so that it need
+    not sort its rows, and these files share the buffer of one ordinary row group.
+    """
+    part = F.coalesce(*(F.when(condition, name) for name, condition in parts.items()))
+    settings = {
+        # Spark falls back on sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": len(parts) + 1,
+        "parquet.block.size": _ROW_GROUP_BYTES // len(parts),
+    }
+    with changed_settings(frame.sparkSession, settings):
+        stored = materialize(frame.withColumn(_PART, part), label, _PART, codec=codec)
+    return {name: stored.where(F.col(_PART) == name).drop(_PART) for name in parts}
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized within the block when it ends, so that long-lived jobs leave none behind."""

@@ -9,6 +9,15 @@ from tests.settings import spark_settings
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     """The rows shuffled to build and compute a frame if Spark finds no table small enough to broadcast."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The rows read from inputs and stored tables, under the same conditions."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
+def _stages(spark: SparkSession, job: Callable[[], DataFrame]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -16,4 +25,4 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     context.listenerBus().waitUntilEmpty(30_000)
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
