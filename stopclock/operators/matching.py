@@ -95,7 +95,9 @@ class Schedule:
         """
         return self._rematch(self._pair(pings), pings.columns)
 
-    def match_and_store(self, pings: DataFrame, *columns: str, lean: bool = False) -> DataFrame:
+    def match_and_store(
+        self, pings: DataFrame, *columns: str, lean: bool = False, read_once: bool = False
+    ) -> DataFrame:
         """The rows of ``match`` for a batch, stored: with all columns, or with those that are among the given ones.
 
         Only suspect rows can borrow times, and only unmatched ones fall back on their sequence. No row is both,
@@ -103,6 +105,7 @@ class Schedule:
         that was not asked for is shuffled and written only if one of these joins needs it.
 
         Rows with all columns are costly to read, so they are stored by kind, and each join reads only its own.
+        With ``read_once``, for a caller that only saves the result, the output of these joins is not stored first.
         """
 
         def narrowed(rows: DataFrame, *also: str) -> DataFrame:
@@ -128,7 +131,9 @@ class Schedule:
             changed.append(replace(self, by_sequence=wanted)._add_sequence_fallback(parts["lost"]))
         if not changed:
             return narrowed(settled)
-        rematched = materialize(narrowed(reduce(_stack, changed)), "rematched", codec=DENSE_CODEC)
+        rematched = narrowed(reduce(_stack, changed))
+        if not read_once:
+            rematched = materialize(rematched, "rematched", codec=DENSE_CODEC)
         return _stack(narrowed(settled), rematched)
 
     def review_suspects(self, pings: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock.models.forest import DEFAULT_FOREST, Forest, ForestSettings, NoTrainingRowsError
 from stopclock.operators.features import add_all_features
@@ -68,7 +69,7 @@ class Workflow:
         """Per stage, a function that saves its output at a path and returns the number of rows."""
 
         def table(build: Callable[[], DataFrame]) -> Callable[[str], int]:
-            return lambda path: save_table(build(), path, codec=DENSE_CODEC).count()
+            return lambda path: _save_and_count(build(), path)
 
         return {
             "pings": table(lambda: self.feed.pings(self.spark)),
@@ -83,7 +84,7 @@ class Workflow:
     def _match(self) -> DataFrame:
         pings, timetable = self.output("pings"), self.output("timetable")
         warn_if_unrelated(pings, timetable)
-        return Schedule.of(timetable).match_and_store(pings)
+        return Schedule.of(timetable).match_and_store(pings, read_once=True)
 
     def _train(self, path: str) -> int:
         metrics = train_from_saved_table(self.spark, self._path("training"), path, self.forest_settings)
@@ -118,3 +119,10 @@ def workflow_resume(spark: SparkSession, feed: FeedLike, output_dir: str | None
     output_dir = output_dir or new_folder(spark, "workflow")
     run_workflow(spark, feed, output_dir, stop_after="features")
     return run_workflow(spark, feed, output_dir)
+
+
+def _save_and_count(rows: DataFrame, path: str) -> int:
+    """Save a stage's table and return its number of rows, which are counted as they are written."""
+    written = Observation()
+    save_table(rows.observe(written, F.count("*").alias("rows")), path, codec=DENSE_CODEC)
+    return written.get["rows"]

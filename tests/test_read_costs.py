@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import Feed
-from stopclock.operators.matching import MatchRules, Schedule
+from stopclock.operators.matching import MatchRules, Schedule, match_schedule
 from stopclock.plans import training
+from stopclock.plans.workflow import Workflow, run_workflow
 from stopclock.storage.tables import materialize_parts
 from tests import feeds
 from tests.compare import assert_rows
@@ -56,3 +57,26 @@ def test_a_match_stored_by_kind_has_the_rows_of_a_lazy_one(spark, tmp_path, ping
     stored, lazy = schedule.match_and_store(feed.pings(spark)), schedule.match(feed.pings(spark))
     assert stored.dtypes == lazy.dtypes
     assert_rows(stored, lazy.collect())
+
+
+def test_the_workflow_does_not_read_its_tables_back_to_count_them(spark, busy_feed, tmp_path):
+    # To clean the pings, compare ids, pair and save them, then for the group figures, the features and the CSV.
+    assert rows_read(spark, lambda: run_workflow(spark, busy_feed, str(tmp_path), "training")) < 7.5 * PINGS
+
+
+@pytest.mark.filterwarnings("ignore:The timetable knows")
+@pytest.mark.parametrize(
+    ("pings", "timetable"),
+    [([], TIMETABLE), (ODD_PINGS, []), (ODD_PINGS * 2, TIMETABLE)],
+    ids=["no pings", "no timetable", "odd and repeated"],
+)
+def test_the_workflow_records_the_rows_that_it_saved(spark, tmp_path, pings, timetable):
+    feed = Feed(feeds.write_feed(tmp_path / "feed", vehicle_positions=pings, stop_times=timetable))
+    workflow = Workflow(spark, feed, str(tmp_path / "output"))
+    workflow.run(stop_after="features")
+    counts = {record["stage"]: record["row_count"] for record in workflow.finished()}
+    assert list(counts.values()) == [len(pings), len(timetable), len(pings), len(pings)]
+    assert counts == {stage: workflow.output(stage).count() for stage in counts}
+    lazy = match_schedule(feed.pings(spark), feed.timetable(spark))
+    assert workflow.output("matched").dtypes == lazy.dtypes
+    assert_rows(workflow.output("matched"), lazy.collect())
