@@ -55,12 +55,13 @@ TIMES_ONLY = MatchRules(by_sequence="ignore")
 
 @dataclass(frozen=True)
 class Schedule:
-    """A timetable arranged for the three stages of matching."""
+    """A timetable arranged for the three stages of matching. A part made by ``around`` knows its ``whole``."""
 
     rules: MatchRules
     visits: DataFrame
     by_time: DataFrame
     by_sequence: DataFrame | None = None
+    whole: Schedule | None = None
 
     @classmethod
     def of(cls, timetable: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Schedule:
@@ -71,21 +72,14 @@ class Schedule:
         return cls(rules, timetable, by_time, by_sequence)
 
     def stored(self) -> Schedule:
-        """Compute the tables once, for matching many batches against them."""
-        tables = [table for table in (self.visits, self.by_time, self.by_sequence) if table is not None]
-        return Schedule(self.rules, *materialize_all(tables, "schedule"))
+        """Compute the whole timetable's tables once, for matching many batches. Its source is read and parsed once."""
+        parsed = Schedule.of(materialize((self.whole or self).visits, "schedule"), self.rules)
+        derived = [table for table in (parsed.by_time, parsed.by_sequence) if table is not None]
+        return Schedule(self.rules, parsed.visits, *materialize_all(derived, "schedule"))
 
     def around(self, pings: DataFrame) -> Schedule:
         """Only what a stored batch can match, so that matching it shuffles nothing else. A huge batch gets it all."""
-        if not keys_fit_broadcast(pings, *VISIT_KEYS):
-            return self
-        trip, slot = F.col("trip_id"), F.floor(F.col("actual_time_seconds") / SLOT_SECONDS)
-        return Schedule(
-            self.rules,
-            only_keys(self.visits, pings, trip_id=trip),
-            only_keys(self.by_time, pings, slot_stop_id=F.col("stop_id"), slot=slot),
-            None if self.by_sequence is None else only_keys(self.by_sequence, pings, trip_id=trip),
-        )
+        return self._part_for(pings) if keys_fit_broadcast(pings, *VISIT_KEYS) else self
 
     def match(self, pings: DataFrame) -> DataFrame:
         """Every ping with its timetable columns, the ``_seq`` fallback columns and ``match_method``.
@@ -122,12 +116,16 @@ class Schedule:
         else:
             parts = materialize_parts(paired, "paired", kinds, codec=DENSE_CODEC)
 
+        def schedule_for(kind: str) -> Schedule:
+            """Pings that are stored apart find their timetable rows without another pass over the whole batch."""
+            return self._part_for(parts[kind]) if self.whole and not columns else self
+
         settled, changed = parts["settled"], []
         if "suspect" in parts:
-            changed.append(self._borrow_nearer_times(parts["suspect"]))
+            changed.append(schedule_for("suspect")._borrow_nearer_times(parts["suspect"]))
         if "lost" in parts:
             keys = {"trip_id": F.col("trip_id"), "stop_sequence": F.col("current_stop_sequence")}
-            wanted = likely_keys(self.by_sequence, parts["lost"], counts.get["lost"], **keys)
+            wanted = likely_keys(schedule_for("lost").by_sequence, parts["lost"], counts.get["lost"], **keys)
             changed.append(replace(self, by_sequence=wanted)._add_sequence_fallback(parts["lost"]))
         if not changed:
             return narrowed(settled)
@@ -152,6 +150,18 @@ class Schedule:
             _candidate_is_nearer().alias("rematched"),
         )
 
+    def _part_for(self, pings: DataFrame) -> Schedule:
+        """The part of the whole timetable that some pings can match. Their keys must fit a broadcast."""
+        whole = self.whole or self
+        trip, slot = F.col("trip_id"), F.floor(F.col("actual_time_seconds") / SLOT_SECONDS)
+        return Schedule(
+            self.rules,
+            only_keys(whole.visits, pings, trip_id=trip),
+            only_keys(whole.by_time, pings, slot_stop_id=F.col("stop_id"), slot=slot),
+            None if whole.by_sequence is None else only_keys(whole.by_sequence, pings, trip_id=trip),
+            whole,
+        )
+
     def _pair(self, pings: DataFrame) -> DataFrame:
         pair = _pair_with_nearest_visit if self.rules.one_match_per_ping else pair_with_visits
         method = F.when(F.col("arrival_time").isNull(), "none").otherwise("trip_stop")

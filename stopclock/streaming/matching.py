@@ -22,7 +22,11 @@ def match_pings(
 ) -> DataStreamWriter:
     """Match clean pings to a static timetable as they arrive, and append them to ``matched``."""
     schedule = Schedule.of(timetable, rules).stored()
-    return append_each_batch(pings, output_dir, "matched", lambda batch: schedule.around(batch).match_and_store(batch))
+
+    def match(batch: DataFrame) -> DataFrame:
+        return schedule.around(batch).match_and_store(batch, read_once=True)
+
+    return append_each_batch(pings, output_dir, "matched", match)
 
 
 def score_pings(pings: DataFrame, timetable: DataFrame, output_dir: str, model_dir: str) -> DataStreamWriter:

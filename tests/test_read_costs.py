@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import Feed
+from stopclock.operators.cleaning import clean_pings
 from stopclock.operators.matching import MatchRules, Schedule, match_schedule
 from stopclock.plans import training
 from stopclock.plans.workflow import Workflow, run_workflow
 from stopclock.storage.tables import materialize_parts
+from stopclock.streaming.matching import match_pings
+from stopclock.streaming.sinks import run_until_caught_up
+from stopclock.streaming.sources import ping_stream
 from tests import feeds
 from tests.compare import assert_rows
 from tests.costs import rows_read
@@ -34,6 +38,12 @@ def busy_feed(tmp_path_factory):
     return feeds.write_feed(tmp_path_factory.mktemp("busy"), vehicle_positions=pings, stop_times=TIMETABLE)
 
 
+def streamed_matches(spark, feed, folder):
+    pings = clean_pings(ping_stream(spark, f"{feed}/vehicle_positions*"))
+    run_until_caught_up(match_pings(pings, Feed(feed).timetable(spark), str(folder)))
+    return spark.read.parquet(f"{folder}/matched").drop("batch_no")
+
+
 def test_parts_are_written_without_a_sort_and_read_apart(spark):
     rows, before = spark.range(100, numPartitions=1), spark.conf.getAll
     parts = materialize_parts(rows, "rows", {"few": F.col("id") % 10 == 0, "many": F.col("id") % 10 > 0})
@@ -80,3 +90,29 @@ def test_the_workflow_records_the_rows_that_it_saved(spark, tmp_path, pings, tim
     lazy = match_schedule(feed.pings(spark), feed.timetable(spark))
     assert workflow.output("matched").dtypes == lazy.dtypes
     assert_rows(workflow.output("matched"), lazy.collect())
+
+
+def test_a_stream_does_not_read_its_batch_again_to_rematch_a_few_pings(spark, busy_feed, tmp_path):
+    # To store the batch, size its keys, list its trips, pair and save it, and for the result.
+    assert rows_read(spark, lambda: streamed_matches(spark, busy_feed, tmp_path)) < 6.5 * PINGS
+
+
+def test_a_stored_schedule_reads_its_source_once(spark, busy_feed):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        parsed.add(1)
+        return True
+
+    watched = Feed(busy_feed).timetable(spark).where(F.udf(counted, "boolean").asNondeterministic()("line_no"))
+    Schedule.of(watched).stored()
+    assert parsed.value == len(TIMETABLE)
+
+
+@pytest.mark.parametrize("pings", [[], ODD_PINGS * 2], ids=["none", "odd and repeated"])
+def test_a_stream_matches_odd_pings_like_a_batch(spark, tmp_path, pings):
+    feed = feeds.write_feed(tmp_path / "feed", vehicle_positions=pings, stop_times=TIMETABLE)
+    streamed = streamed_matches(spark, feed, tmp_path)
+    lazy = match_schedule(Feed(feed).pings(spark), Feed(feed).timetable(spark))
+    assert streamed.dtypes == lazy.dtypes
+    assert_rows(streamed, lazy.collect())
